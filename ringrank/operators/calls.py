@@ -23,6 +23,11 @@ FACT_SCHEMA = (
     "cc90 int"
 )
 FACT_COLUMNS = column_names(FACT_SCHEMA)
+LEG_SUMMARY_SCHEMA = (
+    "call_id bigint, talk_duration int, long_leg int, "
+    "calling_id bigint, calling_active_id bigint, calling_created_at timestamp_ntz, "
+    "called_id bigint, called_active_id bigint, called_created_at timestamp_ntz"
+)
 
 
 def countable_calls(calls: DataFrame, rules: Rules) -> DataFrame:
@@ -53,8 +58,7 @@ def summarize_legs(sources: Sources, with_dialer: bool = False) -> DataFrame:
 
     The two logs are stacked rather than joined, so a call with many rows in both costs their sum
     and not their product. Which side names the contact depends on the call's direction, so both
-    are kept: ``calling_*`` from the originators and ``called_*`` from the dial legs. Summaries of
-    separate loads can be merged by taking the maxima again.
+    are kept: ``calling_*`` from the originators and ``called_*`` from the dial legs.
     """
     rules = sources.rules
     originators = sources["originators"].select(
@@ -97,6 +101,12 @@ def summarize_legs(sources: Sources, with_dialer: bool = False) -> DataFrame:
     return legs.groupBy("call_id").agg(*named(**maxima))
 
 
+def merge_leg_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries that separate loads gave for the same calls."""
+    maxima = {name: f"max({name})" for name in summaries.columns if name != "call_id"}
+    return summaries.groupBy("call_id").agg(*named(**maxima))
+
+
 def collapse_legs(headers: DataFrame, leg_summaries: DataFrame) -> DataFrame:
     """Complete call headers with the contact, talk time and CC90 flag that their legs give."""
 

@@ -33,6 +33,26 @@ FEATURES = (
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name != CHANNEL_GROUP)
 LABELS = ("cc90", "closed_that_call", "closed_ever")
 
+# The columns of the lead snapshot from which the features are computed.
+STATE_COLUMNS = (
+    "contact_id",
+    "date_contact",
+    "dow_contact_created",
+    "hr_contact_created",
+    "latitude",
+    "longitude",
+    CHANNEL_GROUP,
+    "is_phone_lead",
+    "is_test_prep",
+    "previous_attempts",
+    "total_connects",
+    "total_inbounds",
+    "total_talktime_mins",
+    "last_cc90_timestamp",
+    "prior_cc90s",
+    "cc90",
+)
+
 # Stand-ins for missing snapshot values, as SQL literals. Models are trained on these values.
 STAND_INS = {
     "latitude": "-200D",

@@ -34,6 +34,7 @@ RUNNING_TOTALS = (
     "cumulative_talktime_secs",
 )
 CC90_TIME = "if(cc90 = 1, call_created_at, NULL)"
+TIMED_CC90_ID = "if(cc90 = 1 AND call_created_at IS NOT NULL, call_id, NULL)"
 
 
 def by_call_id(facts: DataFrame) -> Timeline:

@@ -22,6 +22,7 @@ from ringrank.functions.leads import (
 from ringrank.sources.tables import Sources
 
 DEFAULT_CHANNEL_CLASS = "GW"
+IS_CONTACT_TAGGING = "taggable_type = 'Contact'"
 
 # What a lead without a profile, or with a gap in it, is given. Models are trained on these values.
 PROFILE_DEFAULTS = {
@@ -115,7 +116,7 @@ def profiles_with_visits(sources: Sources) -> DataFrame:
 
 def contact_taggings(sources: Sources) -> DataFrame:
     """The tagging rows that are about contacts, repeats included."""
-    rows = sources["taggings"].where("taggable_type = 'Contact'")
+    rows = sources["taggings"].where(IS_CONTACT_TAGGING)
     return rows.selectExpr("taggable_id AS contact_id", "tag_id")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.clock import local_clock, wall_time
-from ringrank.functions.columns import named
 from ringrank.functions.scores import logistic, round_score
 from ringrank.operators.encoding import has_inputs, model_input
 from ringrank.operators.features import features_at
@@ -32,9 +31,10 @@ def predict(
     values = {slot: F.coalesce(value_of(name), F.lit(0.0)) for name, slot in slots.items()}
     probability = F.when(has_inputs(model.inputs), logistic(_margin(model, slots)))
     return (
-        features.select("*", *named(**values))
+        features.withColumns(values)
         .withColumn("probability", probability)
-        .select(F.expr(f"* EXCEPT ({', '.join(values)})" if values else "*"), _score_column())
+        .withColumn("score_final", round_score("probability"))
+        .drop(*values)
     )
 
 
@@ -43,16 +43,21 @@ def score(features: DataFrame, model: TreeModel) -> DataFrame:
     return predict(features.where(has_inputs(model.inputs)), model)
 
 
+def score_side_by_side(features: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
+    """Add each model's ``score_final`` under the given column name, in one pass over the rows."""
+    for name, model in models.items():
+        features = predict(features, model).selectExpr(
+            "* EXCEPT (probability, score_final)", f"score_final AS {name}"
+        )
+    return features
+
+
 def lead_features(calls: DataFrame, sources: Sources, as_of: datetime) -> DataFrame:
     """From materialized ``active_lead_calls``, each lead's features for a call at ``as_of``."""
     now = wall_time(local_clock(as_of, sources.rules.zone))
     return features_at(lead_states(calls, sources), now)
 
 
-def _score_column() -> Column:
-    return round_score("probability").alias("score_final")
-
-
 def _margin(model: TreeModel, slots: Mapping[str, str]) -> str:
     """The model's log-odds as SQL text, which is far quicker to build than nested columns."""
     nodes = {(node.tree_id, node.node_id): node for node in model.nodes}

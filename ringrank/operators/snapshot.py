@@ -12,7 +12,7 @@ from ringrank.operators.attribution import closing_calls
 from ringrank.operators.calls import resolve_calls
 from ringrank.operators.joins import skew_join
 from ringrank.operators.leads import classify_channel, join_leads, purchases, with_lead_traits
-from ringrank.sources.schemas import column_names
+from ringrank.sources.schemas import CALL_FEATURE_SCHEMA, column_names
 from ringrank.sources.tables import Sources
 
 # The columns of the call facts from which all call-derived features are computed.
@@ -21,22 +21,7 @@ LEAD_CALL_SCHEMA = (
     "contact_created_at timestamp_ntz, is_inbound int, is_answered int, talk_duration int, cc90 int"
 )
 LEAD_CALL_COLUMNS = column_names(LEAD_CALL_SCHEMA)
-
-CALL_FEATURE_SCHEMA = (
-    "call_id bigint, date_call timestamp_ntz, hr_call_made int, day_call_made int, "
-    "dow_call_made int, week_call_made int, is_phone_lead int, hrs_response_weblead double, "
-    "is_inbound int, contact_id bigint, date_contact timestamp_ntz, dow_contact_created int, "
-    "hr_contact_created int, is_test_prep int, is_subject_na int, is_ew_lead int, "
-    "latitude double, longitude double, tags_name string, lead_source_roll_up string, "
-    "created_internally int, requested_specific_tutor int, is_email_id_given int, "
-    "attempt_ord bigint, previous_attempts bigint, lead_age double, total_connects bigint, "
-    "total_inbounds bigint, total_talktime_mins double, last_call_cc90 int, "
-    "last_cc90_timestamp timestamp_ntz, prior_cc90s bigint, percent_inbounds bigint, "
-    "frequency_cc90s double, talk_duration_mins double, cc90 int, closed_that_call int, "
-    "closed_ever int"
-)
 CALL_FEATURE_COLUMNS = column_names(CALL_FEATURE_SCHEMA)
-SNAPSHOT_SCHEMA = f"{CALL_FEATURE_SCHEMA}, rn int"
 
 
 def active_lead_calls(sources: Sources, *extra: str) -> DataFrame:
@@ -54,7 +39,6 @@ def latest_calls(calls: DataFrame) -> DataFrame:
         *named(latest_id="max(call_id)", latest_at="max_by(call_created_at, call_id)")
     )
     own = ("call_created_at", "contact_created_at", "is_inbound", "talk_duration", "cc90")
-    timed_cc90 = f"if({history.CC90_TIME} IS NULL, NULL, call_id)"
     return (
         skew_join(calls, ends, "contact_id")
         .groupBy("contact_id")
@@ -68,7 +52,7 @@ def latest_calls(calls: DataFrame) -> DataFrame:
                 total_inbounds="sum(is_inbound)",
                 cumulative_talktime_secs="sum(talk_duration)",
                 last_call_cc90="max_by(cc90, if(call_id < latest_id, call_id, NULL))",
-                last_cc90_timestamp=f"max_by(call_created_at, {timed_cc90})",
+                last_cc90_timestamp=f"max_by(call_created_at, {history.TIMED_CC90_ID})",
                 prior_cc90s="sum(if(cc90 = 1 AND call_created_at < latest_at, 1, NULL))",
                 first_call="named_struct('call_created_at', min_by(call_created_at, call_id))",
                 last_outbound_at="max(if(is_inbound = 0, call_created_at, NULL))",

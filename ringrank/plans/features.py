@@ -106,13 +106,17 @@ def current_features(sources: Sources, as_of: datetime) -> DataFrame:
     return lead_features(materialize(snapshot.active_lead_calls(sources)), sources, as_of)
 
 
-def past_call_features(sources: Sources) -> DataFrame:
+def past_call_features(sources: Sources, calls: DataFrame | None = None) -> DataFrame:
     """``next_call_features``, plus the call's own ``is_answered`` and ``talk_duration``.
 
     Every measure spans only the calls with a lower id, so no outcome leaks into its own features.
     That includes ``prior_cc90s``, which here goes by id rather than by time.
+
+    Args:
+        calls: The materialized ``active_lead_calls``, if the caller has them already.
     """
-    calls = materialize(snapshot.active_lead_calls(sources))
+    if calls is None:
+        calls = materialize(snapshot.active_lead_calls(sources))
     before = history.by_call_id(calls).scan(
         attach=with_lead_traits(active_leads(sources), sources),
         predecessor=previous("struct(cc90, contact_created_at)"),

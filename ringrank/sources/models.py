@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -51,7 +52,7 @@ class TreeModel:
         """The dimensions that the trees may use, ordered by name."""
         return sorted(set(self.dimensions) - set(IDENTIFIERS))
 
-    @property
+    @cached_property
     def split_counts(self) -> Counter[str]:
         """How many nodes split on each input."""
         return Counter(node.feature for node in self.nodes if node.feature is not None)

@@ -1,4 +1,4 @@
-"""Declared layouts of the input tables."""
+"""Declared layouts of the input tables, and of the lead snapshot that may be delivered instead."""
 
 from __future__ import annotations
 
@@ -73,3 +73,18 @@ TABLES = {
         f"model_name string, intercept double, dimensions array<string>, nodes array<{NODE_TYPE}>",
     ),
 }
+
+CALL_FEATURE_SCHEMA = (
+    "call_id bigint, date_call timestamp_ntz, hr_call_made int, day_call_made int, "
+    "dow_call_made int, week_call_made int, is_phone_lead int, hrs_response_weblead double, "
+    "is_inbound int, contact_id bigint, date_contact timestamp_ntz, dow_contact_created int, "
+    "hr_contact_created int, is_test_prep int, is_subject_na int, is_ew_lead int, "
+    "latitude double, longitude double, tags_name string, lead_source_roll_up string, "
+    "created_internally int, requested_specific_tutor int, is_email_id_given int, "
+    "attempt_ord bigint, previous_attempts bigint, lead_age double, total_connects bigint, "
+    "total_inbounds bigint, total_talktime_mins double, last_call_cc90 int, "
+    "last_cc90_timestamp timestamp_ntz, prior_cc90s bigint, percent_inbounds bigint, "
+    "frequency_cc90s double, talk_duration_mins double, cc90 int, closed_that_call int, "
+    "closed_ever int"
+)
+SNAPSHOT_SCHEMA = f"{CALL_FEATURE_SCHEMA}, rn int"

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ringrank.concurrency import run_together
 from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.sources.schemas import TABLES, Table
 
@@ -51,7 +53,7 @@ class Sources:
             SourceError: naming every missing table and every missing or mistyped column.
         """
         stored = [role for role in roles or TABLES if role not in self.replacements]
-        problems = [problem for role in stored for problem in self._problems(role)]
+        problems = list(chain.from_iterable(run_together(self.spark, self._problems, stored)))
         if problems:
             raise SourceError(f"unusable input in {self.location}: " + "; ".join(problems))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(given).toString()
@@ -33,18 +34,16 @@ class Folder:
 
     def create(self, name: str, text: str = "") -> None:
         """Write a small file that does not exist yet."""
-        stream = self._fs.create(self._at(name), False)
-        try:
+        with closing(self._fs.create(self._at(name), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not taken yet."""
-        if self.exists(new_name):
-            raise FileExistsError(self / new_name)
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not rename {self / name} to {self / new_name}")
+    def move(self, name: str, path: str) -> None:
+        """Move a file to a path on the same file system that is not taken yet."""
+        target = self._new_path(path)
+        if self._fs.exists(target):
+            raise FileExistsError(path)
+        if not self._fs.rename(self._at(name), target):
+            raise OSError(f"could not move {self / name} to {path}")
 
     def concatenate(self, parts: Sequence[str], name: str) -> None:
         """Join files of one folder into a new file beside them.
@@ -53,22 +52,17 @@ class Folder:
         through a fixed buffer.
         """
         target = self._at(name)
+        paths = [path for path in map(self._at, parts) if self._fs.getFileStatus(path).getLen()]
         if self._fs.hasPathCapability(target, _CONCAT_CAPABILITY):
+            array = self._gateway.new_array(self._new_path, len(paths))
+            array[:] = paths
             self.create(name)
-            as_text = self._jvm.java.util.List.copyOf([self / part for part in parts])
-            strings = self._jvm.org.apache.hadoop.util.StringUtils
-            self._fs.concat(target, strings.stringToPath(as_text))
+            self._fs.concat(target, array)
             return
-        stream = self._fs.create(target, False)
-        try:
-            for part in parts:
-                source = self._fs.open(self._at(part))
-                try:
-                    source.transferTo(stream)
-                finally:
-                    source.close()
-        finally:
-            stream.close()
+        with closing(self._fs.create(target, False)) as joined:
+            for path in paths:
+                with closing(self._fs.open(path)) as part:
+                    part.transferTo(joined)
 
     def _at(self, name: str):
         return self._new_path(self / name)

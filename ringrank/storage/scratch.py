@@ -28,13 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A newly made folder under the shared root.
+    """A newly made, uniquely named folder inside the shared root or another ``parent``.
 
-    It is removed at the end of its ``with`` block, or otherwise when the application exits.
+    That new folder, and nothing else, is removed at the end of its ``with`` block or otherwise
+    when the application exits.
     """
 
-    def __init__(self, spark: SparkSession):
-        self.path = f"{shared_root(spark).rstrip('/')}/ringrank-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self.path = f"{(parent or shared_root(spark)).rstrip('/')}/ringrank-{uuid.uuid4().hex}"
         self._spark = spark
         self._own_folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
