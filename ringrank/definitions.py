@@ -11,11 +11,13 @@ A definition can read another as a table, after naming it in a line that starts
 from __future__ import annotations
 
 from importlib import resources
+from importlib.resources.abc import Traversable
 from string import Template
 
 from ringrank.config import TEST_PREP_SUBJECTS
 from ringrank.operators.features import FEATURES, NUMERIC_FEATURES
 
+_PACKAGES = ("ringrank.plans", "ringrank.jobs")
 _USES = "-- uses:"
 _LISTS = {
     "features": ", ".join(FEATURES),
@@ -25,6 +27,11 @@ _LISTS = {
 }
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states the result of the query called ``name``."""
+    return _file(name) is not None
+
+
 def sql_definition(name: str) -> str:
     """The self-contained statement for the query called ``name``."""
     return with_definitions(_text(name))
@@ -54,8 +61,15 @@ def _uses(text: str) -> list[str]:
     return [name.strip() for names in listed for name in names]
 
 
+def _file(name: str) -> Traversable | None:
+    places = (resources.files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((place for place in places if place.is_file()), None)
+
+
 def _text(name: str) -> str:
-    file = resources.files("ringrank.plans") / "sql" / f"{name}.sql"
+    file = _file(name)
+    if file is None:
+        raise FileNotFoundError(f"{name} has no SQL definition")
     template = Template(file.read_text(encoding="utf-8"))
     return template.substitute(
         {part: _LISTS.get(part) or _text(part) for part in template.get_identifiers()}

@@ -50,8 +50,10 @@ def channel_key(rules: Rules) -> Column:
 
 def form_answers() -> dict[str, Column]:
     """The answers in ``message``: empty text for a missing label, null for a null message."""
-    message, separator = F.col("message"), F.lit(FORM_SEPARATOR)
-    return {
-        name: F.split_part(F.split_part(message, F.lit(label), F.lit(2)), separator, F.lit(1))
-        for name, label in FORM_LABELS.items()
-    }
+    return {name: _answer_after(label) for name, label in FORM_LABELS.items()}
+
+
+def _answer_after(label: str) -> Column:
+    # A label added at the end gives a message that lacks it an empty answer.
+    before_repeat = F.substring_index(F.concat("message", F.lit(label)), label, 2)
+    return F.substring_index(F.substring_index(before_repeat, label, -1), FORM_SEPARATOR, 1)

@@ -13,7 +13,7 @@ from ringrank.functions.columns import named
 from ringrank.operators.features import NUMERIC_FEATURES
 from ringrank.operators.metrics import score_quality
 from ringrank.operators.ranking import rank_by_score
-from ringrank.operators.scoring import lead_features, score, score_side_by_side
+from ringrank.operators.scoring import lead_features, predict, score_side_by_side
 from ringrank.operators.snapshot import active_lead_calls
 from ringrank.plans.features import past_call_features
 from ringrank.sources.models import load_model, load_models
@@ -45,7 +45,7 @@ def backtest_gain_table(
 ) -> DataFrame:
     """How many of the real conversations each tenth of past calls, best scored first, captured."""
     sources = Sources(spark, location, rules)
-    scored = score(past_call_features(sources), load_model(sources["models"], model_name))
+    scored = predict(past_call_features(sources), load_model(sources["models"], model_name))
     ranked = rank_by_score(
         materialize(scored.select("call_id", "cc90", "score_final")), "score_final", "call_id"
     )

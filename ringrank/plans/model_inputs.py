@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, PRODUCTION_MODEL, Rules
+from ringrank.functions.clock import local_clock, wall_time
 from ringrank.functions.columns import named
-from ringrank.operators.encoding import DUMMY_PREFIX, input_vector, one_hot
-from ringrank.operators.features import CHANNEL_GROUP, NUMERIC_FEATURES
-from ringrank.operators.leads import with_lead_traits
-from ringrank.operators.snapshot import active_lead_calls
+from ringrank.operators.encoding import DUMMY_PREFIX, input_vector, null_inputs, one_hot
+from ringrank.operators.features import CHANNEL_GROUP, NUMERIC_FEATURES, features_at
+from ringrank.operators.history import inflate_by_tags
+from ringrank.operators.leads import active_leads, join_leads, tag_counts, with_lead_traits
+from ringrank.operators.scoring import score
+from ringrank.operators.snapshot import active_lead_calls, describe_calls, latest_calls
 from ringrank.plans.features import current_features
 from ringrank.sources.literals import literal_table
-from ringrank.sources.models import IDENTIFIERS, load_models
+from ringrank.sources.models import IDENTIFIERS, load_model, load_models
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import materialize
 
@@ -78,6 +82,55 @@ def model_input_coverage(
     )
 
 
+def unscored_leads(
+    spark: SparkSession,
+    location: str,
+    model_name: str = PRODUCTION_MODEL,
+    as_of: datetime = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The active leads that a scoring run leaves out: ``no_calls``, or which ``null_inputs``."""
+    sources = Sources(spark, location, rules)
+    gaps = null_inputs(load_model(sources["models"], model_name).inputs)
+    called = current_features(sources, as_of).select("contact_id", gaps.alias("null_inputs"))
+    return (
+        join_leads(active_leads(sources), called)
+        .where("null_inputs IS DISTINCT FROM ''")
+        .selectExpr("*", "if(null_inputs IS NULL, 'no_calls', 'null_inputs') AS reason")
+    )
+
+
+def tag_fanout_score_shift(
+    spark: SparkSession,
+    location: str,
+    model_name: str = PRODUCTION_MODEL,
+    as_of: datetime = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each lead's score with every call counted once, and counted once per tag of the lead.
+
+    This shows how much hangs on ``Rules.tag_fanout`` for a model whose training data is unknown.
+    """
+    sources = Sources(spark, location, dataclasses.replace(rules, tag_fanout=False))
+    model = load_model(sources["models"], model_name)
+    latest = with_lead_traits(latest_calls(materialize(active_lead_calls(sources))), sources)
+    both_ways = join_leads(latest, tag_counts(sources)).withColumn(
+        "tag_rows", F.expr("explode(array_distinct(array(0, coalesce(tag_rows, 0))))")
+    )
+    states = describe_calls(inflate_by_tags(both_ways), sources.rules)
+    return (
+        score(features_at(states, wall_time(local_clock(as_of, rules.zone))), model)
+        .groupBy("contact_id")
+        .agg(
+            *named(
+                tag_rows="max(tag_rows)",
+                score_final="min_by(score_final, tag_rows)",
+                inflated_score="max_by(score_final, tag_rows)",
+            )
+        )
+    )
+
+
 def _offered_inputs(features: DataFrame) -> DataFrame:
     """The non-zero and null counts of every numeric feature and of every channel group."""
     features = materialize(features.selectExpr(CHANNEL_GROUP, *NUMERIC_FEATURES))

@@ -101,7 +101,7 @@ class ContactState(StreamJob):
         )
         stored = self.states.read(matching=calls.select("contact_id").distinct())
         both = one_call_states.unionByName(stored)
-        return self.states.upsert(load, both.groupBy("contact_id").agg(*merged))
+        return self.states.upsert(load, both.groupBy("contact_id").agg(*merged)).drop(ACTION)
 
     def result(self) -> DataFrame:
         return self.states.read().drop("last_timed_cc90_id", "date_contact")

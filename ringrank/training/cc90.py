@@ -97,7 +97,7 @@ def calibrate_lead_scores(
     model = load_model(sources["models"], model_name)
     calls = materialize(active_lead_calls(sources))
     today = score(lead_features(calls, sources, as_of), model).select("contact_id", "score_final")
-    return calibrate(today, score(past_call_features(sources, calls), model))
+    return calibrate(today, predict(past_call_features(sources, calls), model))
 
 
 def calibrate(scores: DataFrame, past: DataFrame) -> DataFrame:
