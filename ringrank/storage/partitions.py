@@ -11,6 +11,7 @@ earlier data in force, and never touches another partition.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ringrank.storage.files import Folder
 Partition = tuple[str, ...]
 
 _MARKER = "_FINISHED"
+_PLAIN_VALUE = re.compile(r"[\w.-]+")
 
 
 class PartitionedOutput:
@@ -41,7 +43,7 @@ class PartitionedOutput:
         self._schema = schema
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._any_partition = self._name(("*",) * len(partition_by))
+        self._any_partition = "/".join(f"{name}=*" for name in partition_by)
 
     def finished(self) -> dict[Partition, str]:
         """Each finished partition, with the folder that holds its current data."""
@@ -64,6 +66,7 @@ class PartitionedOutput:
             covering: Partitions that become empty if they do not occur.
         """
         number = self._next_number(self._any_partition)
+        covered = [f"{self._name(partition)}/revision={number}" for partition in covering]
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
         data = rows.select(*column_names(self._schema), *self._partition_by).hint(
             "rebalance", *self._partition_by
@@ -72,7 +75,6 @@ class PartitionedOutput:
             self._folder.path, self._format, "append", [*self._partition_by, "revision"]
         )
         written = self._folder.find(f"{self._any_partition}/revision={number}")
-        covered = [f"{self._name(partition)}/revision={number}" for partition in covering]
         for revision in {*written, *covered}:
             self._folder.create(f"{revision}/{_MARKER}")
 
@@ -88,6 +90,8 @@ class PartitionedOutput:
         return reader.load(folders, self._format, schema).drop("revision")
 
     def _name(self, partition: Partition) -> str:
+        if not all(map(_PLAIN_VALUE.fullmatch, partition)):
+            raise ValueError(f"partition {partition} may hold only letters, digits, _, . and -")
         pairs = zip(self._partition_by, partition, strict=True)
         return "/".join(f"{name}={value}" for name, value in pairs)
 

@@ -58,11 +58,11 @@ def lead_territories(
 
 
 def _find_centres(points: DataFrame, count: int, restarts: int) -> list[list[float]]:
-    size = points.count()
-    if size == 0:
-        return [[0.0, 0.0]]
+    places = points.select("latitude", "longitude").distinct().take(count + 1)
+    if len(places) <= count:
+        return sorted(map(list, places)) or [[0.0, 0.0]]
     position = array_to_vector(F.array("latitude", "longitude")).alias("features")
-    vectors = fit_sized(points.select(position), size)
+    vectors = fit_sized(points.select(position), points.count())
 
     def search(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, tol=_SETTLED_DEGREES, maxIter=_MAX_PASSES).fit(vectors)

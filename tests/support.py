@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,11 +12,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ringrank.sources.schemas import TABLES
 
+STOPPED = "stopped on purpose"
+
 
 def sample_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as ``sf0.01``."""
@@ -28,11 +31,14 @@ def arrow_table(role: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[role].schema)))
 
 
-def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
-    """Write a complete input folder. Tables that are not given are empty."""
+def write_tables(
+    folder: Path, tables: Mapping[str, list[dict]], without: Sequence[str] = ()
+) -> str:
+    """Write an input folder. Tables that are not given are empty, or left out by ``without``."""
     folder.mkdir(parents=True, exist_ok=True)
-    for role, table in TABLES.items():
-        pq.write_table(arrow_table(role, tables.get(role, [])), folder / f"{table.name}.parquet")
+    for role in TABLES.keys() - without:
+        file = folder / f"{TABLES[role].name}.parquet"
+        pq.write_table(arrow_table(role, tables.get(role, [])), file)
     return str(folder)
 
 
@@ -63,6 +69,22 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
 
 
+def stop(*_arguments) -> None:
+    """Stands in for the step at which a job is to break off."""
+    raise RuntimeError(STOPPED)
+
+
+def stopping(rows: DataFrame, column: str) -> DataFrame:
+    """``rows``, except that a task fails with ``STOPPED`` when it computes ``column``."""
+    failure = F.when(F.rand() >= 0, F.raise_error(F.lit(STOPPED))).otherwise(F.col(column))
+    return rows.repartition(2).withColumn(column, failure)
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """Every file under ``folder``, with its bytes."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the duration of a block."""
