@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringrank").setLevel(logging.INFO)
-    rules = Rules(zone=args.zone, same_clock_attribution=args.same_clock, tag_fanout=args.tag_fanout)
+    rules = Rules(args.zone, same_clock_attribution=args.same_clock, tag_fanout=args.tag_fanout)
     try:
         rows = args.handler(Sources(build_session(), args.input, rules), args)
     except SourceError as error:

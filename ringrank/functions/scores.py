@@ -24,9 +24,3 @@ def round_score(probability: Expression) -> Column:
 def score_points(score: Expression) -> Column:
     """A score as whole points, in which sums and differences are exact."""
     return F.rint(column(score) * POINTS).cast("bigint")
-
-
-def log_loss(probability: Expression, label: Expression) -> Column:
-    """The loss of one prediction, held one point away from certainty so that it is finite."""
-    held = F.least(F.greatest(column(probability), F.lit(1 / POINTS)), F.lit(1 - 1 / POINTS))
-    return -F.log(F.when(column(label) == 1, held).otherwise(1 - held))

@@ -11,7 +11,7 @@ from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.calls import screening_verdict
 from ringrank.functions.clock import to_local_time
 from ringrank.functions.columns import named
-from ringrank.operators.calls import FACT_SCHEMA, resolve_calls
+from ringrank.operators.calls import FACT_SCHEMA, cc90_calls
 from ringrank.sources.schemas import TABLES
 from ringrank.sources.tables import Sources
 from ringrank.storage.partitions import PartitionedOutput
@@ -42,7 +42,7 @@ def cc90_call_archive(
     """
     archive = open_archive(spark, output_folder(spark, output))
     month = "coalesce(date_format(date(call_created_at), 'yyyy-MM'), 'unknown') AS call_month"
-    cc90s = resolve_calls(Sources(spark, location, rules)).where("cc90 = 1").selectExpr("*", month)
+    cc90s = cc90_calls(Sources(spark, location, rules)).selectExpr("*", month)
     if months is None:
         archive.write(cc90s, covering=archive.finished())
     else:

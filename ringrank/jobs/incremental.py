@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.functions.columns import named
 from ringrank.operators import calls, snapshot
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup
 from ringrank.operators.leads import classify_channel, join_leads, purchases
 from ringrank.sources.schemas import CALL_FEATURE_SCHEMA, column_names
 from ringrank.sources.tables import Sources
@@ -77,18 +76,20 @@ class SnapshotStore:
             arrived = snapshot.active_lead_calls(arrivals)
             unseen = arrived.join(self._calls.read(), "call_id", "left_anti")
             touched = self._calls.append(load, unseen).select("contact_id").distinct()
-            histories = skew_join(self._calls.read(), touched, "contact_id")
-            known = self.leads.read(matching=touched).selectExpr("contact_id", "true AS known")
-            states = join_leads(
-                snapshot.lead_states(histories, arrivals), purchases(arrivals), known
-            )
-            outcome = {
-                "closed_ever": "int(client_id IS NOT NULL)",
-                ACTION: "if(known, 'refreshed', 'inserted')",
-            }
-            self.leads.upsert(load, classify_channel(states, arrivals).select("*", *named(**outcome)))
+            with Scratch(self._spark) as scratch:
+                histories = scratch.keep(lookup(self._calls.read(), touched, "contact_id"))
+                self.leads.upsert(load, self._recompute(histories, touched, arrivals))
         return self.leads.outcome_of(load, otherwise="untouched")
 
+    def _recompute(self, histories: DataFrame, touched: DataFrame, sources: Sources) -> DataFrame:
+        known = self.leads.read(matching=touched).selectExpr("contact_id", "true AS known")
+        states = join_leads(snapshot.lead_states(histories, sources), purchases(sources), known)
+        return classify_channel(states, sources).selectExpr(
+            "*",
+            "int(client_id IS NOT NULL) AS closed_ever",
+            f"if(known, 'refreshed', 'inserted') AS {ACTION}",
+        )
+
 
 class CurrentScores:
     """The table of every active lead's latest score."""

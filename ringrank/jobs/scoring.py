@@ -100,8 +100,7 @@ def assess_leads(
             null_inputs(model.inputs).alias("null_inputs"),
         )
     )
-    report_contact_ids(assessed)
-    set_aside = assessed.where("score_final IS NULL").count()
+    set_aside = report_contact_ids(assessed, set_aside="score_final IS NULL")["set_aside"]
     level = logging.WARNING if set_aside else logging.INFO
     logger.log(level, "%d leads set aside because an input of %r is null", set_aside, model.name)
     return assessed

@@ -16,12 +16,16 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
 
 
-def audit_key(counted: DataFrame, key: str) -> DataFrame:
+def audit_key(counted: DataFrame, key: str, **conditions: str) -> DataFrame:
     """One row that describes the repeats in a table that went through ``count_copies``.
 
     A key is *repeated* if it is on several rows, and *conflicting* if those rows differ.
+
+    Args:
+        conditions: Further counts to take in the same pass, of the distinct rows that meet each.
     """
-    per_key = counted.groupBy(key).agg(*named(copies="sum(copies)", variants="count(*)"))
+    met = {name: f"count_if({condition})" for name, condition in conditions.items()}
+    per_key = counted.groupBy(key).agg(*named(copies="sum(copies)", variants="count(*)", **met))
     return per_key.agg(
         *named(
             row_count="coalesce(sum(copies), 0)",
@@ -30,13 +34,14 @@ def audit_key(counted: DataFrame, key: str) -> DataFrame:
             distinct_keys=f"count({key})",
             repeated_keys=f"count({key}) FILTER (WHERE copies > 1)",
             conflicting_keys=f"count({key}) FILTER (WHERE variants > 1)",
+            **{name: f"coalesce(sum({name}), 0)" for name in conditions},
         )
     )
 
 
-def report_contact_ids(counted: DataFrame) -> dict[str, int]:
+def report_contact_ids(counted: DataFrame, **conditions: str) -> dict[str, int]:
     """Run ``audit_key`` on ``contact_id`` and log it, as a warning if anything is amiss."""
-    audit = audit_key(counted, "contact_id").first().asDict()
+    audit = audit_key(counted, "contact_id", **conditions).first().asDict()
     logger.log(
         logging.WARNING if audit["null_keys"] or audit["repeated_keys"] else logging.INFO,
         "%(row_count)d lead rows, %(distinct_rows)d after dropping repeats; "
@@ -46,10 +51,10 @@ def report_contact_ids(counted: DataFrame) -> dict[str, int]:
     return audit
 
 
-def audit_link(values: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row that counts the null and dangling entries of a one-column table of ``values``."""
-    uses = values.toDF("value").groupBy("value").agg(*named(uses="count(*)"))
-    known = targets.toDF("value").distinct().selectExpr("value", "true AS known")
+def audit_link(rows: DataFrame, pointer: str, targets: DataFrame, key: str) -> DataFrame:
+    """One row that counts the ``pointer`` values that are null, or not a ``key`` of ``targets``."""
+    uses = rows.groupBy(*named(value=pointer)).agg(*named(uses="count(*)"))
+    known = targets.select(key).distinct().selectExpr(f"{key} AS value", "true AS known")
     dangling = "value IS NOT NULL AND known IS NULL"
     return uses.join(known, "value", "left").agg(
         *named(

@@ -10,7 +10,7 @@ from ringrank.functions.calls import is_answered, is_countable, is_dialer, is_lo
 from ringrank.functions.clock import to_local_time
 from ringrank.functions.columns import flag, named
 from ringrank.functions.leads import is_active
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup, skew_join
 from ringrank.sources.schemas import column_names
 from ringrank.sources.tables import Sources
 
@@ -86,9 +86,8 @@ def summarize_legs(sources: Sources, with_dialer: bool = False) -> DataFrame:
             active=is_active(rules),
         )
     )
-    legs = skew_join(
-        originators.unionByName(dials, allowMissingColumns=True), contacts, "party_id", "left"
-    )
+    stacked = originators.unionByName(dials, allowMissingColumns=True)
+    legs = lookup(stacked, contacts, "party_id", "left")
     maxima = {"talk_duration": "max(talk_duration)", "long_leg": "max(long_leg)"}
     for side, rows in (("calling", "NOT dialled"), ("called", "dialled")):
         maxima[f"{side}_id"] = f"max(if({rows}, contact_id, NULL))"
@@ -117,7 +116,7 @@ def collapse_legs(headers: DataFrame, leg_summaries: DataFrame) -> DataFrame:
         "contact_id": outsider("id"),
         "contact_created_at": outsider("created_at"),
         "talk_duration": "talk_duration",
-        "cc90": "is_answered * coalesce(long_leg, 0)",
+        "cc90": "if(is_answered = 1 AND long_leg = 1, 1, 0)",
         "is_active": f"coalesce({outsider('id')} = {outsider('active_id')}, false)",
     }
     if "manual" in leg_summaries.columns:
@@ -137,6 +136,16 @@ def resolve_calls(sources: Sources, with_dialer: bool = False) -> DataFrame:
     return collapse_legs(headers, summarize_legs(sources, with_dialer))
 
 
+def answered_calls(sources: Sources) -> DataFrame:
+    """``resolve_calls`` for answered calls, leaving the others out before the first shuffle."""
+    return resolve_calls(sources.replace(calls=sources["calls"].where(is_answered(sources.rules))))
+
+
+def cc90_calls(sources: Sources) -> DataFrame:
+    """``resolve_calls`` for the calls that became conversations."""
+    return answered_calls(sources).where("cc90 = 1")
+
+
 def classify_dialer(sources: Sources) -> DataFrame:
     """Mark every logged call, countable or not, as placed by the auto-dialler (1) or not (2)."""
     manual = (
@@ -160,19 +169,20 @@ def expand_legs(sources: Sources) -> DataFrame:
     rules = sources.rules
     calls = call_headers(sources["calls"], rules).select("call_id", "call_type", "is_answered")
     legs = calls
-    for role in ("originators", "dials"):
+    for role, party in (("originators", "originator_id"), ("dials", "dialed_id")):
         side = sources[role].withColumnRenamed("v_call_log_id", "call_id")
+        contacts = sources["contacts"].selectExpr(f"id AS {party}", f"id AS known_{party}")
         # A row of nulls stands in for a missing side. That makes the join an inner one, in which
         # a call with very many rows can be split on either side.
-        absent = calls.select("call_id").join(
-            side.select("call_id").distinct(), "call_id", "left_anti"
+        absent = calls.join(side.select("call_id").distinct(), "call_id", "left_anti")
+        padded = lookup(side, contacts, party, "left").unionByName(
+            absent.select("call_id"), allowMissingColumns=True
         )
-        legs = skew_join(legs, side.unionByName(absent, allowMissingColumns=True), "call_id")
-
-    party = F.expr(f"if(call_type = {INBOUND}, originator_id, dialed_id)")
-    contacts = sources["contacts"].selectExpr("id AS party_id", "id AS contact_id")
-    return (
-        skew_join(legs.withColumn("party_id", party), contacts, "party_id", "left")
-        .withColumn("leg_cc90", F.col("is_answered") * flag(is_long_leg(rules)))
-        .drop("party_id", "is_answered")
+        legs = skew_join(legs, padded, "call_id")
+    return legs.select(
+        F.expr("* EXCEPT (is_answered, known_originator_id, known_dialed_id)"),
+        *named(
+            contact_id=f"if(call_type = {INBOUND}, known_originator_id, known_dialed_id)",
+            leg_cc90=F.col("is_answered") * flag(is_long_leg(rules)),
+        ),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ringrank.functions.columns import named
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup, skew_join
 from ringrank.storage.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def link_by_shared_value(holdings: DataFrame, node: str, value: str) -> DataFram
         .agg(*named(low=f"min({node})", top=f"max({node})"))
         .where("low < top")
     )
-    return skew_join(holdings, lowest, value).selectExpr(f"{node} AS high", "low")
+    return lookup(holdings, lowest, value).selectExpr(f"{node} AS high", "low")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's own lowest neighbour."""
     onward = _parents(edges).withColumnRenamed("high", "low")
-    return skew_join(edges, onward, "low", "left").selectExpr(
+    return lookup(edges, onward, "low", "left").selectExpr(
         "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
     )
 

@@ -143,7 +143,9 @@ def inflate_by_tags(history: DataFrame) -> DataFrame:
     """
     present = set(history.columns)
     inflated = {
-        name: F.expr(f"{name} * greatest(tag_rows, 1)") for name in RUNNING_TOTALS if name in present
+        name: F.expr(f"{name} * greatest(tag_rows, 1)")
+        for name in RUNNING_TOTALS
+        if name in present
     }
     if "last_call_cc90" in present:
         inflated["last_call_cc90"] = F.expr("if(tag_rows > 1, cc90, last_call_cc90)")

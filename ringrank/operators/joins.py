@@ -5,6 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringrank.operators.sizing import hot_key_rows, is_small
+
+# The bound on what a lookup broadcasts. Any key beyond these has under 1/2,000 of the rows.
+MAX_HOT_KEYS = 2_000
+_DRAWS_PER_HOT_KEY = 32
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a ``table`` that has at most one row per key.
+
+    Unless one side is small, the rows of the most frequent keys are not shuffled at all: the few
+    table rows that they need are broadcast to them. The other rows take a ``skew_join``. The
+    frequent keys come from a random draw, which decides only the route of a row, never its result.
+
+    Args:
+        rows: May be read three times, so it should be a stored or materialized table.
+    """
+    hot = None if is_small(table) or is_small(rows) else _hot_keys(rows, key)
+    if hot is None:
+        return skew_join(rows, table, key, how)
+    is_hot = F.expr(f"{key} <=> _hot_key")
+    needed = F.broadcast(table.join(hot, is_hot, "left_semi"))
+    in_place = rows.join(hot, is_hot, "left_semi").join(needed, key, how)
+    return skew_join(rows.join(hot, is_hot, "left_anti"), table, key, how).unionByName(in_place)
+
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left equi-join whose hot partitions adaptive execution is always free to split.
@@ -15,7 +40,22 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     the join, silently rules that out. Joining on an equal-valued copy of the key hides the
     connection from the planner. In a left join, only the left side can be split.
     """
-    copy = f"greatest({key}, {key})"
-    left = left.withColumn("_join_key", F.expr(copy))
-    right = right.selectExpr(f"* EXCEPT ({key})", f"{copy} AS _join_key")
+    copy = f"greatest({key}, {key}) AS _join_key"
+    left, right = left.selectExpr("*", copy), right.selectExpr(f"* EXCEPT ({key})", copy)
     return left.join(right, "_join_key", how).drop("_join_key")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The most frequent keys, null included, as a fixed table; None if no key is frequent."""
+    spark = rows.sparkSession
+    frequent = (
+        rows.sample(fraction=min(1.0, _DRAWS_PER_HOT_KEY / hot_key_rows(spark)), seed=0)
+        .groupBy(F.expr(f"{key} AS _hot_key"))
+        .count()
+        .where(f"count >= {_DRAWS_PER_HOT_KEY // 2}")
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+        .select(["_hot_key"])
+    )
+    return F.broadcast(spark.createDataFrame(frequent)) if frequent.num_rows else None

@@ -19,6 +19,7 @@ from ringrank.functions.leads import (
     phone_lead_flag,
     subject_flags,
 )
+from ringrank.operators.joins import lookup
 from ringrank.sources.tables import Sources
 
 DEFAULT_CHANNEL_CLASS = "GW"
@@ -57,7 +58,7 @@ def active_leads(sources: Sources) -> DataFrame:
 def purchases(sources: Sources) -> DataFrame:
     """One row per contact whose account exists, with the purchase time in UTC and locally."""
     owners = sources["contacts"].selectExpr("id AS contact_id", "client_id")
-    return owners.join(client_accounts(sources), "client_id")
+    return lookup(owners.where("client_id IS NOT NULL"), client_accounts(sources), "client_id")
 
 
 def client_accounts(sources: Sources) -> DataFrame:

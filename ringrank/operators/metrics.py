@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.functions.scores import log_loss
+from ringrank.functions.scores import POINTS
 
 
 def score_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -22,9 +21,9 @@ def score_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     up_to_here = f"sum(misses) OVER (PARTITION BY {', '.join(groups)} ORDER BY score_final)"
     calls = "sum(hits + misses)"
-    losses = F.col("hits") * log_loss("score_final", "1") + F.col("misses") * log_loss(
-        "score_final", "0"
-    )
+    squared_errors = "hits * pow(1 - score_final, 2) + misses * pow(score_final, 2)"
+    # A score is held one point away from certainty, so that every loss is finite.
+    held = f"least(greatest(score_final, 1 / {POINTS}), 1 - 1 / {POINTS})"
     return (
         histogram.selectExpr("*", f"{up_to_here} - misses / 2 AS outscored")
         .groupBy(*groups)
@@ -33,8 +32,8 @@ def score_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
                 calls=calls,
                 cc90s="sum(hits)",
                 mean_score=f"sum((hits + misses) * score_final) / {calls}",
-                brier=f"sum(hits * pow(1 - score_final, 2) + misses * pow(score_final, 2)) / {calls}",
-                log_loss=F.sum(losses) / F.expr(calls),
+                brier=f"sum({squared_errors}) / {calls}",
+                log_loss=f"-sum(hits * ln({held}) + misses * ln(1 - {held})) / {calls}",
                 auc="try_divide(sum(hits * outscored), double(sum(hits)) * sum(misses))",
             )
         )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringrank.config import Rules
 from ringrank.functions.columns import column, named
 from ringrank.operators import history
 from ringrank.operators.attribution import closing_calls
 from ringrank.operators.calls import resolve_calls
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup
 from ringrank.operators.leads import classify_channel, join_leads, purchases, with_lead_traits
 from ringrank.sources.schemas import CALL_FEATURE_SCHEMA, column_names
 from ringrank.sources.tables import Sources
@@ -40,7 +39,7 @@ def latest_calls(calls: DataFrame) -> DataFrame:
     )
     own = ("call_created_at", "contact_created_at", "is_inbound", "talk_duration", "cc90")
     return (
-        skew_join(calls, ends, "contact_id")
+        lookup(calls, ends, "contact_id")
         .groupBy("contact_id")
         .agg(
             *named(

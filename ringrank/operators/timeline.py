@@ -3,7 +3,7 @@
 A window sends each group to a single task, and adaptive execution cannot split it. The catch-all
 contact, or the calls without a contact, can be a third of a table. A ``Timeline`` therefore
 
-1. finds the large groups and cuts each into consecutive slices of about equal size;
+1. finds the hot groups and cuts each into consecutive slices of about equal size;
 2. evaluates the window within each slice; and
 3. combines the result with a one-row summary of the group's other slices.
 
@@ -15,19 +15,17 @@ from __future__ import annotations
 
 import enum
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringrank.functions.columns import Expression, column, named
+from ringrank.functions.columns import named
+from ringrank.operators.sizing import hot_key_rows
 
-MIN_SLICE_ROWS_SETTING = "spark.ringrank.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
-
-# The bound on the cut points of a whole table, and so on everything that is broadcast here.
-MAX_CUTS = 50_000
+# About how many slices a whole table gets at most. This bounds all that is broadcast here.
+MAX_SLICES = 50_000
 _SLICES_PER_PARTITION = 4
 _DRAWS_PER_SLICE = 32
 
@@ -35,75 +33,73 @@ _DRAWS_PER_SLICE = 32
 class Span(enum.Enum):
     """The rows of its group that a measure covers for each row."""
 
-    THROUGH = (Window.unboundedPreceding, Window.currentRow)
-    BEFORE = (Window.unboundedPreceding, -1)
-    WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+    THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An associative aggregate that skips nulls, and is null where its span has no value."""
+    """An associative aggregate that skips nulls, and is null where its span has no value.
+
+    Attributes:
+        value: The SQL expression that is aggregated.
+        fold: The aggregate, as a template for one expression.
+        combine: A template that merges a slice's ``own`` result with that of ``other`` slices.
+        needs_order: Whether the aggregate depends on the order of its values.
+    """
 
-    value: Column
+    value: str
     span: Span
-    fold: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    fold: str
+    combine: str
     needs_order: bool = False
 
 
-def total(value: Expression, span: Span = Span.THROUGH) -> Measure:
+def total(value: str, span: Span = Span.THROUGH) -> Measure:
     """The sum of the values."""
-    return Measure(column(value), span, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Measure(value, span, "sum({})", "coalesce({own} + {other}, {own}, {other})")
 
 
-def highest(value: Expression, span: Span = Span.THROUGH) -> Measure:
+def highest(value: str, span: Span = Span.THROUGH) -> Measure:
     """The greatest value."""
-    return Measure(column(value), span, F.max, F.greatest)
+    return Measure(value, span, "max({})", "greatest({own}, {other})")
 
 
-def lowest(value: Expression, span: Span = Span.THROUGH) -> Measure:
+def lowest(value: str, span: Span = Span.THROUGH) -> Measure:
     """The least value."""
-    return Measure(column(value), span, F.min, F.least)
+    return Measure(value, span, "min({})", "least({own}, {other})")
 
 
-def latest(value: Expression) -> Measure:
-    """The last non-null value, this row's included."""
-    return Measure(column(value), Span.THROUGH, _last_value, F.coalesce, needs_order=True)
+def latest(value: str, span: Span = Span.THROUGH) -> Measure:
+    """The last non-null value up to this row, or before it."""
+    if span is Span.WHOLE:
+        raise ValueError("take the highest struct of position and value instead")
+    return Measure(value, span, "last({}, true)", "coalesce({own}, {other})", needs_order=True)
 
 
-def previous(value: Expression) -> Measure:
+def previous(value: str) -> Measure:
     """The last non-null value before this row."""
-    return Measure(column(value), Span.BEFORE, _last_value, F.coalesce, needs_order=True)
-
-
-def _last_value(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def _window(partition: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
-    direction = F.desc if descending else F.asc
-    return Window.partitionBy(*partition).orderBy(*map(direction, order))
+    return latest(value, Span.BEFORE)
 
 
 class Timeline:
     """The rows of ``basis``, grouped by ``key`` (null is a group) and ordered by ``order``.
 
     Args:
-        basis: Read three times, so it should be a stored or materialized table.
+        basis: Read several times, so it should be a stored or materialized table.
         key: The grouping column.
         order: Columns that together are unique within a group.
         descending: Walk each group from its greatest row to its least.
     """
 
-    def __init__(
-        self, basis: DataFrame, key: str, order: Sequence[str], descending: bool = False
-    ):
+    def __init__(self, basis: DataFrame, key: str, order: Sequence[str], descending: bool = False):
         self._basis = basis
         self._key = key
         self._order = list(order)
         self._descending = descending
         self._position = f"struct({', '.join(order)})"
-        self._cuts = self._find_cuts()
+        self._cuts, self._most_cuts = self._find_cuts()
 
     def scan(
         self, rows: DataFrame | None = None, attach: DataFrame | None = None, **measures: Measure
@@ -125,99 +121,103 @@ class Timeline:
         scanned = self._within(self._sliced(rows, "left"), partition, measures)
         if attach is not None:
             scanned = scanned.join(self._once_per_slice(attach), partition, "left")
-        carried = {name: f"_carried_{name}" for name in measures}
-        combined = {
-            name: measure.combine(column(name), column(carried[name]))
+        partial = ", ".join(f"{name}, _other_{name}" for name in measures)
+        combined = (
+            f"{measure.combine.format(own=name, other=f'_other_{name}')} AS {name}"
             for name, measure in measures.items()
-        }
-        return (
-            scanned.join(F.broadcast(self._carry(measures, carried)), "_slice", "left")
-            .withColumns(combined)
-            .drop("_slice", *carried.values())
+        )
+        return scanned.join(F.broadcast(self._carry(measures)), "_slice", "left").selectExpr(
+            f"* EXCEPT (_slice, {partial})", *combined
         )
 
-    def _find_cuts(self) -> DataFrame | None:
-        """Each large group's sorted cut points and first slice number; None without such groups."""
+    def _find_cuts(self) -> tuple[DataFrame | None, int]:
+        """Each hot group's sorted cut points and first slice number, and the most cuts of any."""
         spark = self._basis.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        row_count = self._basis.count()
-        slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS)
-        slice_rows = max(smallest, math.ceil(row_count / slices))
-        if row_count <= slice_rows:
-            return None
+        row_count, hot_rows = self._basis.count(), hot_key_rows(spark)
+        if row_count <= hot_rows:
+            return None, 0
 
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = math.ceil(
+            max(row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES), hot_rows / 8)
+        )
         draws = min(_DRAWS_PER_SLICE, slice_rows)
         cuts = (
             self._basis.selectExpr(f"{self._key} AS _group", f"{self._position} AS _at")
             .sample(fraction=draws / slice_rows, seed=0)
             .selectExpr("*", "row_number() OVER (PARTITION BY _group ORDER BY _at) AS _draw")
-            .groupBy("_group", F.expr(f"_draw div {draws} AS _part"))
+            .where(f"_draw >= {draws}")
+            .groupBy("_group", F.expr(f"_draw div {draws}"))
             .agg(F.expr("min(_at) AS _at"))
-            .where("_part > 0")
             .groupBy("_group")
             .agg(F.expr("sort_array(collect_list(_at)) AS _cuts"))
+            .where(f"size(_cuts) >= {hot_rows // slice_rows}")
             .toArrow()
         )
         if cuts.num_rows == 0:
-            return None
-        self._most_cuts = max(len(points) for points in cuts["_cuts"])
-        first_slices = [1 + index * (self._most_cuts + 1) for index in range(cuts.num_rows)]
-        return F.broadcast(spark.createDataFrame(cuts.append_column("_first", [first_slices])))
+            return None, 0
+        most_cuts = max(map(len, cuts["_cuts"]))
+        first_slices = [1 + index * (most_cuts + 1) for index in range(cuts.num_rows)]
+        numbered = spark.createDataFrame(cuts.append_column("_first", [first_slices]))
+        return F.broadcast(numbered), most_cuts
 
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._cuts, F.expr(f"{self._key} <=> _group"), how)
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice by binary search in its group's cuts; 0 in an uncut group."""
-        rows = self._with_cuts(rows, how).withColumn("_slice", F.lit(0))
+        rows = self._with_cuts(rows, how).selectExpr("*", "0 AS _passed")
         for bit in reversed(range(self._most_cuts.bit_length())):
-            step = 1 << bit
-            passed = f"try_element_at(_cuts, _slice + {step}) <= {self._position}"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-        numbered = rows.withColumn("_slice", F.expr("coalesce(_first + _slice, 0)"))
-        return numbered.drop("_group", "_cuts", "_first")
+            further = f"_passed + {1 << bit}"
+            reached = f"try_element_at(_cuts, {further}) <= {self._position}"
+            rows = rows.withColumn("_passed", F.expr(f"if({reached}, {further}, _passed)"))
+        return rows.selectExpr(
+            "* EXCEPT (_group, _cuts, _first, _passed)", "coalesce(_first + _passed, 0) AS _slice"
+        )
 
     def _once_per_slice(self, per_key: DataFrame) -> DataFrame:
-        slices = "explode(coalesce(sequence(_first, _first + size(_cuts)), array(0L))) AS _slice"
+        slices = "coalesce(sequence(_first, _first + size(_cuts)), array(0L))"
         return self._with_cuts(per_key, "left").selectExpr(
-            "* EXCEPT (_group, _cuts, _first)", slices
+            "* EXCEPT (_group, _cuts, _first)", f"explode({slices}) AS _slice"
         )
 
     def _within(
         self, rows: DataFrame, partition: Sequence[str], measures: dict[str, Measure]
     ) -> DataFrame:
         window = _window(partition, self._order, self._descending)
-        return rows.withColumns(
-            {
-                name: measure.fold(measure.value).over(window.rowsBetween(*measure.span.value))
-                for name, measure in measures.items()
-            }
+        folded = (
+            f"{measure.fold.format(measure.value)} OVER ({window} {measure.span.value}) AS {name}"
+            for name, measure in measures.items()
         )
+        return rows.selectExpr("*", *folded)
 
-    def _carry(self, measures: dict[str, Measure], carried: dict[str, str]) -> DataFrame:
+    def _carry(self, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a cut group, what its other slices contribute to each measure."""
-        at_end = F.min_by if self._descending else F.max_by
+        at_end = "min_by" if self._descending else "max_by"
         earlier, later = (
-            _window([self._key], ["_slice"], descending).rowsBetween(*Span.BEFORE.value)
+            f"OVER ({_window([self._key], ['_slice'], descending)} {Span.BEFORE.value})"
             for descending in (self._descending, not self._descending)
         )
-        summaries, contributions = {}, {}
+        summaries, contributions = {}, []
         for name, measure in measures.items():
             if measure.needs_order:
-                position = F.when(F.isnotnull(measure.value), F.expr(self._position))
-                summaries[name] = at_end(measure.value, position)
+                position = f"if(({measure.value}) IS NULL, NULL, {self._position})"
+                summaries[name] = f"{at_end}({measure.value}, {position})"
             else:
-                summaries[name] = measure.fold(measure.value)
-            folded = measure.fold(column(name))
-            contributions[carried[name]] = (
-                measure.combine(folded.over(earlier), folded.over(later))
-                if measure.span is Span.WHOLE
-                else folded.over(earlier)
-            )
+                summaries[name] = measure.fold.format(measure.value)
+            folded = measure.fold.format(name)
+            others = f"{folded} {earlier}"
+            if measure.span is Span.WHOLE:
+                others = measure.combine.format(own=others, other=f"{folded} {later}")
+            contributions.append(f"{others} AS _other_{name}")
         return (
             self._sliced(self._basis, "inner")
             .groupBy(self._key, "_slice")
             .agg(*named(**summaries))
-            .select("_slice", *named(**contributions))
+            .selectExpr("_slice", *contributions)
         )
+
+
+def _window(partition: Sequence[str], order: Sequence[str], descending: bool) -> str:
+    sorted_by = (f"{name} DESC" if descending else name for name in order)
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(sorted_by)}"

@@ -51,7 +51,10 @@ def backtest_gain_table(
     )
     deciles = ranked.groupBy("decile").agg(
         *named(
-            calls="count(*)", cc90s="sum(cc90)", mean_score="avg(score_final)", cc90_rate="avg(cc90)"
+            calls="count(*)",
+            cc90s="sum(cc90)",
+            mean_score="avg(score_final)",
+            cc90_rate="avg(cc90)",
         )
     )
     # These windows span ten rows.

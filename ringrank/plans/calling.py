@@ -51,7 +51,8 @@ def attempt_yield_curve(
     from ``last_attempt`` on share one row.
     """
     sources = Sources(spark, location, rules)
-    facts = stored_facts(sources, "is_inbound", "is_answered", "cc90", where="contact_id IS NOT NULL")
+    measured = ("is_inbound", "is_answered", "cc90")
+    facts = stored_facts(sources, *measured, where="contact_id IS NOT NULL")
     attempt = F.least(history.ordinals()["ob_attempt_ordinal"], F.lit(last_attempt)).cast("int")
     curve = (
         history.by_call_id(facts)
@@ -138,7 +139,7 @@ def provider_outage_days(
     base_days: int = 28,
     min_calls: int = 20,
 ) -> DataFrame:
-    """Each carrier's days, flagged where its answer rate fell below half that of the days before."""
+    """Each carrier's days, flagged where its answer rate fell below half of its recent rate."""
     daily = (
         call_headers(Sources(spark, location, rules)["calls"], rules)
         .where("call_created_at IS NOT NULL")
@@ -152,13 +153,14 @@ def provider_outage_days(
     )
     # Cross-multiplied in decimals, which is exact and cannot overflow.
     halved = (
-        "2 * CAST(connects AS DECIMAL(18)) * base_calls < CAST(base_connects AS DECIMAL(18)) * calls"
+        "2 * connects::DECIMAL(18) * base_calls < base_connects::DECIMAL(18) * calls "
+        f"AND least(calls, base_calls) >= {int(min_calls)}"
     )
     return daily.selectExpr(
         "*",
         f"coalesce(sum(calls) {base}, 0) AS base_calls",
         f"coalesce(sum(connects) {base}, 0) AS base_connects",
-    ).selectExpr("*", f"int(least(calls, base_calls) >= {int(min_calls)} AND {halved}) AS is_outage")
+    ).selectExpr("*", f"int({halved}) AS is_outage")
 
 
 def missed_inbound_callbacks(

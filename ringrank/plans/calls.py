@@ -10,8 +10,14 @@ from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from ringrank.functions.columns import named
 from ringrank.functions.leads import phone_lead_flag
 from ringrank.operators import history, leads
-from ringrank.operators.attribution import attribute_sales, closing_calls
-from ringrank.operators.calls import FACT_COLUMNS, classify_dialer, expand_legs, resolve_calls
+from ringrank.operators.attribution import CONVERSATION_COLUMNS, attribute_sales, closing_calls
+from ringrank.operators.calls import (
+    FACT_COLUMNS,
+    cc90_calls,
+    classify_dialer,
+    expand_legs,
+    resolve_calls,
+)
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import materialize
 
@@ -33,6 +39,11 @@ def stored_facts(sources: Sources, *columns: str, where: str = "true") -> DataFr
     return materialize(facts.selectExpr("call_id", "contact_id", *columns))
 
 
+def stored_conversations(sources: Sources) -> DataFrame:
+    """Materialize as much of each CC90 as attribution needs."""
+    return materialize(cc90_calls(sources).selectExpr(*CONVERSATION_COLUMNS))
+
+
 def call_facts(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per countable call, with its contact, talk time and CC90 flag."""
     return resolve_calls(Sources(spark, location, rules)).selectExpr(*FACT_COLUMNS)
@@ -164,7 +175,7 @@ def contact_call_totals(
 def sale_attribution(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each purchase with the last CC90 before it, across all contacts of the account."""
     sources = Sources(spark, location, rules)
-    return attribute_sales(resolve_calls(sources), sources).drop("qualifying_cc90s")
+    return attribute_sales(stored_conversations(sources), sources).drop("qualifying_cc90s")
 
 
 def call_history(

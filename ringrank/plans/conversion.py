@@ -11,7 +11,8 @@ from ringrank.functions.columns import named
 from ringrank.functions.leads import FORM_LABELS, phone_lead_flag
 from ringrank.operators import history, leads
 from ringrank.operators.calls import resolve_calls
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup
+from ringrank.plans.calls import stored_facts
 from ringrank.sources.tables import Sources
 
 # Each band of hours until the first call, with the highest value in it.
@@ -97,10 +98,11 @@ def tag_call_outcomes(
     sources = Sources(spark, location, rules)
     tagged = leads.contact_taggings(sources).where("tag_id IS NOT NULL").distinct()
     buyers, everyone = (
-        rows.select(F.count("*")).scalar() for rows in (leads.purchases(sources), sources["contacts"])
+        rows.select(F.count("*")).scalar()
+        for rows in (leads.purchases(sources), sources["contacts"])
     )
     return (
-        skew_join(tagged, _lead_outcomes(sources), "contact_id")
+        tagged.join(_lead_outcomes(sources), "contact_id")
         .groupBy("tag_id")
         .agg(
             *named(
@@ -139,9 +141,10 @@ def cohort_conversion(
 def effort_to_close(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The calls, talk and days that each purchase took, over all contacts of the account."""
     sources = Sources(spark, location, rules)
-    buyers = leads.purchases(sources)
+    measured = ("call_created_at", "talk_duration", "cc90")
+    facts = stored_facts(sources, *measured, where="contact_id IS NOT NULL")
     effort = (
-        skew_join(resolve_calls(sources), buyers, "contact_id")
+        lookup(facts, leads.purchases(sources), "contact_id")
         .where("call_created_at <= sold_at")
         .groupBy("client_id")
         .agg(

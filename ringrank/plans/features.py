@@ -13,7 +13,7 @@ from ringrank.functions.columns import named
 from ringrank.operators import history, snapshot
 from ringrank.operators.audit import count_copies, report_contact_ids
 from ringrank.operators.calls import resolve_calls
-from ringrank.operators.features import FEATURES, LABELS, features_at, fill_missing
+from ringrank.operators.features import FEATURES, LABELS, STATE_COLUMNS, features_at, fill_missing
 from ringrank.operators.leads import active_leads, with_lead_traits
 from ringrank.operators.scoring import lead_features
 from ringrank.operators.timeline import Span, previous, total
@@ -67,7 +67,9 @@ def scoring_features(
     Repeated snapshot rows are dropped, and the counts are logged with those of null and repeated
     contact ids.
     """
-    distinct = materialize(count_copies(unordered_snapshot(Sources(spark, location, rules))))
+    used = dict.fromkeys((*STATE_COLUMNS, *LABELS))
+    states = unordered_snapshot(Sources(spark, location, rules)).selectExpr(*used)
+    distinct = materialize(count_copies(states))
     report_contact_ids(distinct)
     features = features_at(distinct, wall_time(local_clock(as_of, rules.zone)))
     return features.selectExpr(*IDENTIFIERS, *FEATURES, *LABELS)

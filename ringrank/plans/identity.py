@@ -11,7 +11,7 @@ from ringrank.functions.calls import outside_phone
 from ringrank.functions.columns import named
 from ringrank.operators.calls import resolve_calls
 from ringrank.operators.components import connected_components, link_by_shared_value
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup
 from ringrank.operators.leads import join_leads
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import materialize
@@ -34,7 +34,7 @@ def unmatched_call_recovery(
         .groupBy("phone")
         .agg(*named(candidates="count(*)", best="max(struct(calls, contact_id))"))
     )
-    return skew_join(calls.where("contact_id IS NULL"), evidence, "phone", "left").selectExpr(
+    return lookup(calls.where("contact_id IS NULL"), evidence, "phone", "left").selectExpr(
         "call_id",
         "phone",
         "coalesce(candidates, 0) AS candidates",
@@ -62,22 +62,20 @@ def duplicate_contact_clusters(
     handles = materialize(_handles(contacts, sources["profiles"], lines))
     roots = connected_components(link_by_shared_value(handles, "contact_id", "handle"))
 
-    members = join_leads(contacts, roots.withColumnRenamed("node", "contact_id")).selectExpr(
-        "contact_id", "coalesce(root, contact_id) AS cluster_id"
-    )
     totals = lines.groupBy("contact_id").agg(*named(calls="sum(calls)", cc90s="sum(cc90s)"))
-    clusters = (
-        join_leads(members, totals)
-        .groupBy("cluster_id")
-        .agg(
-            *named(
-                cluster_size="count(*)",
-                cluster_calls="coalesce(sum(calls), 0)",
-                cluster_cc90s="coalesce(sum(cc90s), 0)",
-            )
+    members = materialize(
+        join_leads(contacts, roots.withColumnRenamed("node", "contact_id"), totals).selectExpr(
+            "contact_id", "coalesce(root, contact_id) AS cluster_id", "calls", "cc90s"
+        )
+    )
+    clusters = members.groupBy("cluster_id").agg(
+        *named(
+            cluster_size="count(*)",
+            cluster_calls="coalesce(sum(calls), 0)",
+            cluster_cc90s="coalesce(sum(cc90s), 0)",
         )
     )
-    return skew_join(members, clusters, "cluster_id")
+    return lookup(members.select("contact_id", "cluster_id"), clusters, "cluster_id")
 
 
 def _handles(contacts: DataFrame, profiles: DataFrame, lines: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def count_steps(sources: Sources) -> DataFrame:
 
 
 def solve_chain(counts: Mapping[tuple[str, str], int]) -> list[tuple[str, float, float | None]]:
-    """Each state with its chance of ending in a win, and its removal effect where that is defined."""
+    """Each state with its chance of ending in a win, and its removal effect if it has one."""
     states = sorted({state for state, _ in counts})
     chances = _win_chances(counts, states)
     solved = []

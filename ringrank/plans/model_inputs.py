@@ -75,7 +75,8 @@ def model_input_coverage(
     return offered.join(wanted, ["model_name", "input_name"], "full").selectExpr(
         "model_name",
         "input_name",
-        "if(split_count IS NULL, 'dropped', if(null_leads IS NULL, 'zero_filled', 'used')) AS state",
+        "CASE WHEN split_count IS NULL THEN 'dropped' WHEN null_leads IS NULL THEN 'zero_filled' "
+        "ELSE 'used' END AS state",
         "coalesce(split_count, 0) AS split_count",
         "coalesce(nonzero_leads, 0) AS nonzero_leads",
         "coalesce(null_leads, 0) AS null_leads",

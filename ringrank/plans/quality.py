@@ -13,9 +13,8 @@ from ringrank.functions.columns import named
 from ringrank.operators import history, leads
 from ringrank.operators.attribution import buyer_conversations, precedes_sale
 from ringrank.operators.audit import audit_key, audit_link, count_copies
-from ringrank.operators.calls import resolve_calls
 from ringrank.operators.timeline import Span, highest
-from ringrank.plans.calls import stored_facts
+from ringrank.plans.calls import stored_conversations, stored_facts
 from ringrank.sources.schemas import TABLES
 from ringrank.sources.tables import Sources
 
@@ -54,7 +53,7 @@ def source_link_audit(spark: SparkSession, location: str) -> DataFrame:
     sources = Sources(spark, location)
     sources = sources.replace(taggings=sources["taggings"].where(leads.IS_CONTACT_TAGGING))
     audits = (
-        audit_link(sources[role].select(name), sources[target].select(TABLES[target].key)).selectExpr(
+        audit_link(sources[role], name, sources[target], TABLES[target].key).selectExpr(
             f"'{TABLES[role].name}' AS table_name", f"'{name}' AS column_name", "*"
         )
         for role, name, target in LINKS
@@ -85,8 +84,9 @@ def attribution_clock_check(
         name: F.max(F.when(precedes_sale(same_clock), F.col("call_id")))
         for name, same_clock in (("mixed_call_id", False), ("same_clock_call_id", True))
     }
-    conversations = buyer_conversations(resolve_calls(sources), sources)
+    conversations = buyer_conversations(stored_conversations(sources), sources)
     per_account = conversations.groupBy("client_id").agg(*named(**credited))
     differs = "int(mixed_call_id IS DISTINCT FROM same_clock_call_id) AS differs"
     accounts = leads.client_accounts(sources)
-    return accounts.join(per_account, "client_id", "left").selectExpr("client_id", *credited, differs)
+    compared = accounts.join(per_account, "client_id", "left")
+    return compared.selectExpr("client_id", *credited, differs)

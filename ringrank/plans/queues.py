@@ -135,7 +135,7 @@ def best_call_hour_per_lead(
     rules: Rules = DEFAULT_RULES,
     hours: Sequence[int] = range(8, 21),
 ) -> DataFrame:
-    """For each lead, the local hour tomorrow at which it scores highest; ties go to the earliest."""
+    """For each lead, the earliest local hour tomorrow at which it scores highest."""
     sources = Sources(spark, location, rules)
     model = load_model(sources["models"], model_name)
     tomorrow = local_clock(as_of, rules.zone).date() + timedelta(days=1)

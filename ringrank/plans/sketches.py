@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringrank.config import DEFAULT_RULES, INBOUND, Rules
 from ringrank.functions.columns import named
-from ringrank.operators.calls import resolve_calls
+from ringrank.operators.calls import answered_calls, resolve_calls
 from ringrank.sources.tables import Sources
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
@@ -57,11 +57,11 @@ def approx_rolling_reach(
 def approx_talk_quantiles(
     spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The spread of talk time on answered calls per carrier and direction, to judge the threshold."""
+    """The spread of talk time on answered calls, per carrier and direction."""
     shares = list(_TALK_QUANTILES.values())
     return (
-        resolve_calls(Sources(spark, location, rules))
-        .where("is_answered = 1 AND talk_duration >= 0")
+        answered_calls(Sources(spark, location, rules))
+        .where("talk_duration >= 0")
         .groupBy("provider", "is_inbound")
         .agg(
             *named(

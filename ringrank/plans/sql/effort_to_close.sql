@@ -4,7 +4,8 @@ SELECT a.id AS client_id, sold_at, count(DISTINCT c.id) AS contacts, count(call_
        min(call_created_at) AS first_call_at,
        floor((epoch_us(sold_at) - epoch_us(first_call_at)) / 864e8)::BIGINT AS days_to_close
 FROM (
-    SELECT id, timezone('America/Chicago', timezone('UTC', created_at)) AS sold_at FROM client_accounts
+    SELECT id, timezone('America/Chicago', timezone('UTC', created_at)) AS sold_at
+    FROM client_accounts
 ) a
 LEFT JOIN contacts c ON c.client_id = a.id
 LEFT JOIN call_facts f ON f.contact_id = c.id AND call_created_at <= sold_at

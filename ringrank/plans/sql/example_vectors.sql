@@ -2,7 +2,7 @@
 SELECT e.*, [
            CASE
                WHEN list_contains([$numeric_feature_names], name)
-                   THEN ([$numeric_features]::DOUBLE[])[list_position([$numeric_feature_names], name)]
+                   THEN [$numeric_features][list_position([$numeric_feature_names], name)]::DOUBLE
                ELSE (name = 'is_lead_source_roll_up_' || lead_source_roll_up)::DOUBLE
            END
            FOR name IN m.inputs

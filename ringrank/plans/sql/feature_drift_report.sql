@@ -15,7 +15,7 @@ SELECT feature,
        count(*) FILTER (NOT is_past AND value IS NULL) AS current_nulls,
        avg(value) FILTER (NOT is_past) AS current_mean,
        stddev_pop(value) FILTER (NOT is_past) AS current_stddev,
-       if(count(DISTINCT value) FILTER (is_past) > 1, (current_mean - past_mean) / past_stddev, NULL)
+       if(count(DISTINCT value) FILTER (is_past) > 1, current_mean - past_mean, NULL) / past_stddev
            AS mean_shift
 FROM (SELECT unnest([$numeric_feature_names]) AS feature)
 LEFT JOIN observed USING (feature)

@@ -3,7 +3,9 @@ WITH own AS (
     SELECT model_name, contact_id, features AS own_features, score_final AS own_score,
            unnest(inputs) AS input_name, unnest(features) AS input_value,
            generate_subscripts(inputs, 1) AS changed
-    FROM aligned_feature_matrix JOIN model_inputs USING (model_name) JOIN score_leads USING (contact_id)
+    FROM aligned_feature_matrix
+    JOIN model_inputs USING (model_name)
+    JOIN score_leads USING (contact_id)
     WHERE model_name = 'production'
 ),
 medians AS (
@@ -16,7 +18,7 @@ vectors AS (
     FROM own JOIN medians USING (input_name)
 )
 SELECT contact_id,
-       (row_number() OVER (PARTITION BY contact_id ORDER BY abs(effect_points) DESC, input_name))::INT
+       row_number() OVER (PARTITION BY contact_id ORDER BY abs(effect_points) DESC, input_name)::INT
            AS reason_rank,
        input_name, input_value, typical_value, effect_points
 FROM (SELECT *, ((own_score - score_final) * 1e5)::BIGINT AS effect_points FROM ($vector_scores))

@@ -7,4 +7,5 @@ LEFT JOIN (SELECT * FROM call_facts WHERE is_inbound = 0) back
     ON back.contact_id = missed.contact_id AND back.call_created_at > missed.call_created_at
 WHERE missed.is_inbound = 1 AND missed.is_answered = 0
     AND missed.contact_id IS NOT NULL AND missed.call_created_at IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY missed.call_id ORDER BY back.call_created_at, back.call_id) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY missed.call_id ORDER BY back.call_created_at, back.call_id) = 1

@@ -15,7 +15,7 @@ offered AS (
 ),
 wanted AS (SELECT model_name, unnest(inputs) AS input_name, nodes FROM model_inputs)
 SELECT model_name, input_name,
-       CASE WHEN nodes IS NULL THEN 'dropped' WHEN nonzero IS NULL THEN 'zero_filled' ELSE 'used' END
+       if(nodes IS NULL, 'dropped', if(nonzero IS NULL, 'zero_filled', 'used'))
            AS state,
        coalesce(len([n FOR n IN nodes IF n.feature = input_name]), 0) AS split_count,
        coalesce(nonzero, 0) AS nonzero_leads, coalesce(missing, 0) AS null_leads

@@ -4,7 +4,8 @@ WITH daily AS (
            count(*) FILTER (call_result IN (2, 6)) AS connects
     FROM countable_calls WHERE local_time IS NOT NULL GROUP BY ALL
 )
-SELECT *, (calls >= 20 AND base_calls >= 20 AND 2 * connects * base_calls < base_connects * calls)::INT
+SELECT *,
+       (calls >= 20 AND base_calls >= 20 AND 2 * connects * base_calls < base_connects * calls)::INT
            AS is_outage
 FROM (
     SELECT today.*, coalesce(sum(base.calls), 0)::BIGINT AS base_calls,

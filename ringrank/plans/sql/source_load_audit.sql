@@ -8,12 +8,14 @@ WITH inputs(table_name, key_column) AS (
 ),
 all_rows(table_name, key, content) AS (
     SELECT 'v_call_logs', id::VARCHAR, t::VARCHAR FROM v_call_logs t
-    UNION ALL SELECT 'v_call_originator_logs', v_call_log_id, t::VARCHAR FROM v_call_originator_logs t
+    UNION ALL SELECT 'v_call_originator_logs', v_call_log_id, t::VARCHAR
+              FROM v_call_originator_logs t
     UNION ALL SELECT 'v_call_dial_logs', v_call_log_id, t::VARCHAR FROM v_call_dial_logs t
     UNION ALL SELECT 'contacts', id, t::VARCHAR FROM contacts t
     UNION ALL SELECT 'client_accounts', id, t::VARCHAR FROM client_accounts t
     UNION ALL SELECT 'lead_source', lead_id, t::VARCHAR FROM lead_source t
-    UNION ALL SELECT 'subject_campaign_lookup', ad_group_id, t::VARCHAR FROM subject_campaign_lookup t
+    UNION ALL SELECT 'subject_campaign_lookup', ad_group_id, t::VARCHAR
+              FROM subject_campaign_lookup t
     UNION ALL SELECT 'ew_gw_lookup', identifier, t::VARCHAR FROM ew_gw_lookup t
     UNION ALL SELECT 'lead_throttling_leads', contact_id, t::VARCHAR FROM lead_throttling_leads t
     UNION ALL SELECT 'lead_throttling_visitors_agg', contact_id, t::VARCHAR

@@ -1,7 +1,9 @@
 -- For each complete row of `vectors` (features and a model_name), its five-decimal score.
 WITH RECURSIVE
 complete AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS vector_id FROM vectors WHERE list_count(features) = len(features)
+    SELECT *, row_number() OVER () AS vector_id
+    FROM vectors
+    WHERE list_count(features) = len(features)
 ),
 cells AS MATERIALIZED (
     SELECT vector_id, unnest(features) AS value, generate_subscripts(features, 1) AS slot

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions shuffle block sizes are averaged, which would hide a hot partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Results are the same in any zone, but converting to local time is fastest from UTC.
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -29,8 +29,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+        matches = self._fs.globStatus(self._at(pattern))
+        if not matches:
+            return []
+        # The paths are joined in the JVM, so a long listing costs no more calls than a short one.
+        paths = getattr(self._gateway.jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._gateway.jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.removeprefix(f"{self.path}/") for path in listing.split("\n"))
 
     def create(self, name: str, text: str = "") -> None:
         """Write a small file that does not exist yet."""

@@ -5,14 +5,16 @@
     <table>/00000003/part-*.parquet      the rows of one load
     <table>/_commits/00000003.<load>     created last; without it the folder is ignored
 
-A load writes only its own rows, so its cost does not grow with the table. A table has one writer
-at a time, and any number of readers.
+A load writes only its own rows, so its cost does not grow with the table. After ``compact_after``
+loads the current rows are written out once more, which bounds the folders that a read opens; the
+older ones are then unused but left in place. A table has one writer at a time, and any number of
+readers.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,68 +27,92 @@ from ringrank.storage.files import Folder
 ACTION = "merge_action"
 DELETED = "deleted"
 
-_COMPACTION = "_compaction"
+DEFAULT_COMPACT_AFTER = 32
+_COMPACTION = "_compaction-through-"
 
 
-class Commit(NamedTuple):
-    """A completed load, and the number of the folder that holds it."""
+class _LoadLog(ABC):
+    """Numbered folders of rows, each of which counts once its load is committed."""
 
-    revision: int
-    load: str
-
-
-class AppendTable:
-    """A table that only grows."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        compact_after: int | None = DEFAULT_COMPACT_AFTER,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._compact_after = compact_after
 
     def has(self, load: str) -> bool:
         """Whether the load was completed."""
-        return any(commit.load == load for commit in self.commits())
+        return load in self._commits()
 
-    def append(self, load: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` unless the load was completed before, and return its stored rows."""
-        if not self.has(load):
-            # A folder left by a load that stopped keeps its number, so it is never written twice.
-            revision = 1 + max(map(int, self._folder.find("[0-9]*")), default=0)
-            numbered = rows.selectExpr(*column_names(self._schema), f"{revision} AS _revision")
-            numbered.write.parquet(self._folder / f"{revision:08d}")
-            self._folder.create(f"_commits/{revision:08d}.{quote(load, safe='')}")
-        return self.rows_of(load)
-
-    def read(self) -> DataFrame:
-        """The rows of all completed loads."""
-        return self.read_commits(self.commits()).drop("_revision")
-
-    def rows_of(self, load: str) -> DataFrame:
-        """The rows of one load."""
-        own = [commit for commit in self.commits() if commit.load == load]
-        return self.read_commits(own).drop("_revision")
+    @abstractmethod
+    def _compacted(self) -> DataFrame:
+        """The rows of a single load that can stand for all loads so far."""
 
-    def commits(self) -> list[Commit]:
-        """The completed loads, oldest first."""
+    def _apply(self, load: str, rows: DataFrame) -> DataFrame:
+        if not self.has(load):
+            live = self._live_revisions()
+            if self._compact_after and len(live) > self._compact_after:
+                self._commit(f"{_COMPACTION}{live[-1]}", self._compacted())
+            self._commit(load, rows)
+        return self._rows_of(load)
+
+    def _commit(self, load: str, rows: DataFrame) -> None:
+        # A folder left by a load that stopped keeps its number, so it is never written twice.
+        revision = 1 + max(map(int, self._folder.find("[0-9]*")), default=0)
+        numbered = rows.selectExpr(*column_names(self._schema), f"{revision} AS _revision")
+        numbered.write.parquet(self._folder / f"{revision:08d}")
+        self._folder.create(f"_commits/{revision:08d}.{quote(load, safe='')}")
+
+    def _commits(self) -> dict[str, int]:
+        """The revision of each completed load, oldest first."""
         markers = (name.removeprefix("_commits/") for name in self._folder.find("_commits/[0-9]*"))
         parts = (marker.split(".", 1) for marker in markers)
-        return sorted(Commit(int(revision), unquote(load)) for revision, load in parts)
+        return {unquote(load): int(revision) for revision, load in parts}
+
+    def _live_revisions(self, before: str | None = None) -> list[int]:
+        live: list[int] = []
+        for load, revision in self._commits().items():
+            if load == before:
+                break
+            if load.startswith(_COMPACTION):
+                live.clear()
+            live.append(revision)
+        return live
+
+    def _rows_of(self, load: str) -> DataFrame:
+        return self._read_revisions([self._commits()[load]]).drop("_revision")
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of the given loads, each with its load's ``_revision``."""
+    def _read_revisions(self, revisions: Sequence[int]) -> DataFrame:
         schema = f"{self._schema}, _revision int"
-        if not commits:
+        if not revisions:
             return literal_table(self._spark, [], schema)
-        folders = [self._folder / f"{commit.revision:08d}" for commit in commits]
+        folders = [self._folder / f"{revision:08d}" for revision in revisions]
         return self._spark.read.schema(schema).parquet(*folders)
 
 
-class KeyedTable:
-    """A table with one row per key, stored as a log of changes in which the newest one wins.
+class AppendTable(_LoadLog):
+    """A table that only grows. Pass ``compact_after=None`` if it is too large to rewrite."""
+
+    def append(self, load: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` unless the load was completed before, and return its stored rows."""
+        return self._apply(load, rows)
+
+    def read(self) -> DataFrame:
+        """The rows of all completed loads."""
+        return self._read_revisions(self._live_revisions()).drop("_revision")
+
+    def _compacted(self) -> DataFrame:
+        return self.read()
+
 
-    After ``compact_after`` loads the current rows are written out once more, so that a read never
-    meets more versions of a key than that. Older folders are then unused but left in place.
-    """
+class KeyedTable(_LoadLog):
+    """A table with one row per key, stored as a log of changes in which the newest one wins."""
 
     def __init__(
         self,
@@ -94,30 +120,26 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_after: int = 32,
+        compact_after: int = DEFAULT_COMPACT_AFTER,
     ):
+        super().__init__(spark, path, f"{schema}, {ACTION} string", compact_after)
         self.columns = column_names(schema)
         self._key = list(key)
-        self._compact_after = compact_after
-        self._log = AppendTable(spark, path, f"{schema}, {ACTION} string")
-
-    def has(self, load: str) -> bool:
-        """Whether the load was completed."""
-        return self._log.has(load)
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             matching: Keep only rows that agree with one of these on all their columns, which
-                must be columns that never change for a key. Applied before any shuffle.
+                must be columns that never change for a key. Applied before versions are compared.
             before: Give the table as it was before this load, if the load was completed.
         """
-        commits = self._live_commits(before)
-        rows = self._log.read_commits(commits)
+        revisions = self._live_revisions(before)
+        rows = self._read_revisions(revisions)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(commits) > 1:
+        if len(revisions) > 1:
+            # A key has at most one row per live revision, so these groups are tiny.
             age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _revision DESC)"
             rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return rows.where(f"{ACTION} != '{DELETED}'").selectExpr(*self.columns)
@@ -128,47 +150,34 @@ class KeyedTable:
         An optional ``merge_action`` column is kept with each change, and ``deleted`` there removes
         the key.
         """
-        if not self.has(load) and len(self._live_commits()) > self._compact_after:
-            self._log.append(f"{_COMPACTION}-before-{load}", _with_action(self.read(), "kept"))
         if ACTION not in changes.columns:
             changes = _with_action(changes, "upserted")
-        return self._log.append(load, changes)
+        return self._apply(load, changes)
 
-    def merge(self, load: str, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Upsert only those ``rows`` that are new (``inserted``) or different (``updated``).
+    def merge(self, load: str, rows: DataFrame, replacing: DataFrame) -> DataFrame:
+        """Upsert only what differs between ``rows`` and the stored rows that they supersede.
+
+        A row is ``inserted`` or ``updated``, and a superseded key that has no row is ``deleted``.
 
         Args:
-            replacing: The stored rows that ``rows`` supersede, such as ``read()`` for all of them.
-                Those whose key is not in ``rows`` are ``deleted``. By default none is.
+            replacing: The result of a ``read`` that covers at least the keys of ``rows``.
         """
-        stored = self.read(matching=rows.select(*self._key)) if replacing is None else replacing
-        values = [name for name in self.columns if name not in self._key]
-        old, new = (
-            side.selectExpr(*self._key, f"struct({', '.join(values)}) AS {name}")
-            for side, name in ((stored, "old"), (rows, "new"))
-        )
-        paired = new.join(old, self._key, "left" if replacing is None else "full")
+        values = ", ".join(name for name in self.columns if name not in self._key)
+        old = replacing.selectExpr(*self._key, f"struct({values}) AS old")
+        new = rows.selectExpr(*self._key, f"struct({values}) AS new")
         action = f"if(old IS NULL, 'inserted', if(new IS NULL, '{DELETED}', 'updated')) AS {ACTION}"
-        changes = paired.where("old IS DISTINCT FROM new").selectExpr(*self._key, "new.*", action)
-        return self.upsert(load, changes)
+        different = new.join(old, self._key, "full").where("old IS DISTINCT FROM new")
+        return self.upsert(load, different.selectExpr(*self._key, "new.*", action))
 
     def outcome_of(self, load: str, otherwise: str = "unchanged") -> DataFrame:
         """The table just after a load, with what the load did to each row in ``merge_action``."""
-        changes = self._log.rows_of(load)
+        changes = self._rows_of(load)
         untouched = self.read(before=load).join(changes, self._key, "left_anti")
-        return changes.where(f"{ACTION} != '{DELETED}'").unionByName(
-            _with_action(untouched, otherwise)
-        )
-
-    def _live_commits(self, before: str | None = None) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self._log.commits():
-            if commit.load == before:
-                break
-            if commit.load.startswith(_COMPACTION):
-                live.clear()
-            live.append(commit)
-        return live
+        kept = changes.where(f"{ACTION} != '{DELETED}'")
+        return kept.unionByName(_with_action(untouched, otherwise))
+
+    def _compacted(self) -> DataFrame:
+        return _with_action(self.read(), "kept")
 
 
 def _with_action(rows: DataFrame, action: str) -> DataFrame:

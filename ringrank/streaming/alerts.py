@@ -64,7 +64,8 @@ class RedialBursts(StreamJob):
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         in_order = "PARTITION BY dialed_number ORDER BY first_call_at"
-        reach = f"max(last_call_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reach = f"max(last_call_at) OVER ({in_order} {before})"
         opens = f"first_call_at > {reach} + INTERVAL {self.gap_minutes} MINUTES"
         return (
             spans.selectExpr("*", f"{opens} AS opens_burst")
@@ -120,7 +121,8 @@ class UnreturnedInbounds(StreamJob):
 
         phones = batch.select("phone").distinct()
         missed = batch.where("NOT outbound").selectExpr("id", "phone", "created_at", "false")
-        open_calls = self.alerts.read(matching=phones).selectExpr("*", "true AS listed").union(missed)
+        listed = self.alerts.read(matching=phones).selectExpr("*", "true AS listed")
+        open_calls = listed.union(missed)
         checked = self._check(open_calls, self.dialled.read().join(phones, "phone", "left_semi"))
         changes = checked.where("listed = returned").selectExpr(
             "*", f"if(returned, '{DELETED}', 'inserted') AS {ACTION}"

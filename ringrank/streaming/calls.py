@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringrank.config import INBOUND
 from ringrank.functions.calls import is_answered, is_long_leg
 from ringrank.functions.columns import flag, named
-from ringrank.operators.attribution import attribute_sales
+from ringrank.operators.attribution import CONVERSATION_COLUMNS, attribute_sales
 from ringrank.operators.calls import FACT_SCHEMA, call_headers
 from ringrank.storage.scratch import Scratch
 from ringrank.storage.tables import AppendTable, KeyedTable
@@ -22,7 +22,7 @@ class CallFacts(StreamJob):
 
     @cached_property
     def facts(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/facts", FACT_SCHEMA)
+        return AppendTable(self.spark, f"{self.store}/facts", FACT_SCHEMA, compact_after=None)
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
         self.facts.append(load, self.resolve(batch))
@@ -105,9 +105,12 @@ class SaleAttribution(StreamJob):
         schema = "client_id bigint, call_id bigint, contact_id bigint, qualifying_cc90s bigint"
         return KeyedTable(self.spark, f"{self.store}/credits", schema, ["client_id"])
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return super().prepare(arrivals.where(is_answered(self.sources.rules)))
+
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        in_batch = attribute_sales(self.resolve(batch), self.sources)
-        arrived = scratch.keep(in_batch.select(*self.credits.columns))
+        cc90s = scratch.keep(self.resolve(batch).where("cc90 = 1").select(*CONVERSATION_COLUMNS))
+        arrived = attribute_sales(cc90s, self.sources).select(*self.credits.columns)
         stored = self.credits.read(matching=arrived.select("client_id"))
         merged = named(
             call_id="max(call_id)",

@@ -48,7 +48,7 @@ class StreamJob(ABC):
         self._forget_after = forget_after
 
     def read_arrivals(self, inbox: str, files_per_batch: int) -> DataFrame:
-        """The Parquet files that land in ``inbox``, as a stream with the input's declared schema."""
+        """The Parquet files that land in ``inbox``, as a stream with the declared schema."""
         reader = self.spark.readStream.schema(TABLES[self.role].schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
 
@@ -69,7 +69,7 @@ class StreamJob(ABC):
         return self.result()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the job; by default, each countable call the first time it comes."""
+        """The streaming part of the job; by default, each countable call when it first comes."""
         return self.first_arrivals(arrivals.where(is_countable(self.sources.rules)), ["id"])
 
     @abstractmethod

@@ -13,7 +13,7 @@ from ringrank.functions.columns import named
 from ringrank.functions.leads import is_active, phone_lead_flag, subject_flags
 from ringrank.operators import history, leads
 from ringrank.operators.features import features_at
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup
 from ringrank.operators.scoring import predict
 from ringrank.operators.snapshot import LEAD_CALL_COLUMNS
 from ringrank.sources.models import load_model
@@ -142,7 +142,7 @@ class LeadScores(ContactState):
 
     def _features(self, states: DataFrame) -> DataFrame:
         prior = (
-            skew_join(self._cc90s.read(), states.select("contact_id", "date_call"), "contact_id")
+            lookup(self._cc90s.read(), states.select("contact_id", "date_call"), "contact_id")
             .where("call_created_at < date_call")
             .groupBy("contact_id")
             .agg(*named(prior_cc90s="count(*)"))

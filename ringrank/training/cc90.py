@@ -49,7 +49,8 @@ def train_cc90_model(
     registry.save(fit_tree_model(training, "cc90", settings=settings))
 
     production = {"production_score": load_model(sources["models"], PRODUCTION_MODEL)}
-    return predict(score_side_by_side(examples, production), registry.load_trees("cc90")).selectExpr(
+    compared = score_side_by_side(examples, production)
+    return predict(compared, registry.load_trees("cc90")).selectExpr(
         "call_id", "is_holdout", "cc90", "production_score", "probability AS prob_cc90"
     )
 
@@ -74,7 +75,8 @@ def retrain_and_rescore_leads(
     calls = materialize(active_lead_calls(sources))
     now = local_clock(as_of, rules.zone)
     recent = F.col("date_call").between(wall_time(now - lookback), wall_time(now))
-    examples = materialize(past_call_features(sources, calls).where(recent).select("cc90", *FEATURES))
+    past = past_call_features(sources, calls)
+    examples = materialize(past.where(recent).select("cc90", *FEATURES))
     registry = ModelRegistry(spark, output)
     registry.save(fit_tree_model(TrainingSet(examples, "cc90"), model_name, features, settings))
 

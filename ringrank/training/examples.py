@@ -23,6 +23,9 @@ _MIN_LEVEL_SHARE = 0.001
 # A fit makes many passes, and below this size a task costs more to start than to run.
 _MIN_ROWS_PER_TASK = 25_000
 
+# MLlib refuses infinite inputs, which a broken coordinate would be.
+_FINITE_EXTREMES = {math.inf: 1e30, -math.inf: -1e30}
+
 
 def holdout_flag(holdout_from: datetime) -> Column:
     """``is_holdout``: 1 for calls from that local time on."""
@@ -60,7 +63,9 @@ class TrainingSet:
 
     def for_mllib(self, inputs: Column) -> DataFrame:
         """``label``, and the array ``inputs`` as the vector ``features``."""
-        vectors = self._rows.select(*named(label=self._label, features=array_to_vector(inputs)))
+        doubles = [name for name, kind in self._rows.dtypes if kind == "double"]
+        finite = self._rows.replace(_FINITE_EXTREMES, subset=doubles) if doubles else self._rows
+        vectors = finite.select(*named(label=self._label, features=array_to_vector(inputs)))
         return fit_sized(vectors, self.size)
 
 

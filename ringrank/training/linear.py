@@ -77,7 +77,7 @@ def _fit(
     inputs: tuple[str, ...],
 ) -> LinearModel:
     fitted = learner.fit(training.for_mllib(F.array(*map(_input, inputs))))
-    return LinearModel(name, fitted.intercept, inputs, tuple(fitted.coefficients.toArray().tolist()))
+    return LinearModel(name, fitted.intercept, inputs, tuple(map(float, fitted.coefficients)))
 
 
 def _input(name: str) -> Column:

@@ -67,8 +67,10 @@ def train_lead_close_model(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict from each lead's first call whether it will ever buy. Saved as ``lead_close``."""
-    first_calls = _split(call_features(spark, location, rules).where("attempt_ord = 1"), holdout_from)
-    margin = _learn(fit_logistic, first_calls, "closed_ever", "lead_close", FIRST_CALL_INPUTS, output)
+    calls = call_features(spark, location, rules)
+    first_calls = _split(calls.where("attempt_ord = 1"), holdout_from)
+    label = "closed_ever"
+    margin = _learn(fit_logistic, first_calls, label, "lead_close", FIRST_CALL_INPUTS, output)
     return first_calls.select(
         "contact_id", "is_holdout", "closed_ever", logistic(margin).alias("prob_close")
     )

@@ -30,7 +30,7 @@ class ModelRegistry:
         shelf.write_partition((model.name,), model.to_table(self._spark))
 
     def tree_table(self) -> DataFrame:
-        """The current tree models as a model table, to be used as ``Sources.replace(models=...)``."""
+        """The current tree models as a model table, for ``Sources.replace(models=...)``."""
         return self._trees.read().drop("name")
 
     def load_trees(self, name: str) -> TreeModel:

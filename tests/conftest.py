@@ -3,7 +3,7 @@
 import pytest
 
 from ringrank import build_session
-from ringrank.operators.timeline import MIN_SLICE_ROWS_SETTING
+from ringrank.operators.sizing import HOT_KEY_ROWS_SETTING
 from tests.messy import messy_tables
 from tests.support import write_tables
 from tests.worked_example import WORKED_EXAMPLE
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Small enough that the busy contacts of the test tables are cut into slices.
-        MIN_SLICE_ROWS_SETTING: "20",
+        HOT_KEY_ROWS_SETTING: "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -56,7 +56,8 @@ class _Maker(random.Random):
         return self.sometimes_null(self.choice(_MOMENTS) + offset)
 
     def party(self):
-        return CATCH_ALL if self.random() < 0.33 else self.choice([*_CONTACT_IDS, *[9999, None] * 5])
+        known_or_not = [*_CONTACT_IDS, *[9999, None] * 5]
+        return CATCH_ALL if self.random() < 0.33 else self.choice(known_or_not)
 
     def phone(self, party):
         line = f"{self.choice([party or 0] * 30 + [self.randint(3000, 3030)]) % 10000:04d}"
@@ -155,7 +156,7 @@ def _lead_details(make: _Maker) -> dict[str, list[dict]]:
             {
                 "contact_id": contact_id,
                 "latitude": make.choice([make.uniform(25, 48)] * 8 + [0.0, 95.0, math.nan, None]),
-                "longitude": make.choice([make.uniform(-120, -70)] * 8 + [0.0, math.nan, None]),
+                "longitude": make.choice([make.uniform(-120, -70)] * 8 + [0.0, math.inf, None]),
                 "tags_name": make.choice(["online", "None", "", None]),
                 "lead_source_roll_up": make.choice(_GROUPS),
                 "created_internally": make.choice([0] * 12 + [1, None]),
@@ -225,7 +226,8 @@ def _model(make: _Maker, name: str) -> dict:
                 "right_id": 2 * node_id + 2,
             }
             leaf = {"leaf_value": make.uniform(-0.4, 0.4)}
-            nodes.append({"tree_id": tree_id, "node_id": node_id, **(split if node_id < 3 else leaf)})
+            content = split if node_id < 3 else leaf
+            nodes.append({"tree_id": tree_id, "node_id": node_id, **content})
     make.shuffle(nodes)
     dimensions = make.sample([*inputs, "contact_id", "date_contact"], len(inputs) + 2)
     return {"model_name": name, "intercept": -1.0, "dimensions": dimensions, "nodes": nodes}

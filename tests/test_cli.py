@@ -50,7 +50,8 @@ def test_a_load(run, tmp_path):
 
 def test_a_stream(run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table("contacts", WORKED_EXAMPLE["contacts"]), tmp_path / "inbox/0.parquet")
+    contacts = arrow_table("contacts", WORKED_EXAMPLE["contacts"])
+    pq.write_table(contacts, tmp_path / "inbox" / "0.parquet")
     leads = run("stream_lead_intake", "--inbox", tmp_path / "inbox", "--store", tmp_path / "store")
     assert by_key(leads, "contact_id", "is_test_prep") == {1: 1, 2: 0, 4: 0}
 

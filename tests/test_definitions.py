@@ -1,50 +1,52 @@
 """Every query that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ringrank.catalog import BATCH_JOBS
 from ringrank.definitions import has_definition, sql_definition
+from ringrank.operators.sizing import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
+from tests.messy import messy_tables
 from tests.support import assert_same_table, run_sql, sample_folder, session_settings, write_tables
 
 DEFINED = [name for name in BATCH_JOBS if has_definition(name)]
 
+# Each setting as its tables and the session settings under which they are read.
+SETTINGS = {
+    "odd rows": (messy_tables(seed=7), {HOT_KEY_ROWS_SETTING: str(DEFAULT_HOT_KEY_ROWS)}),
+    "hot keys, no broadcasts, another zone": (
+        messy_tables(seed=8),
+        {
+            HOT_KEY_ROWS_SETTING: "20",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.session.timeZone": "America/New_York",
+        },
+    ),
+    "empty tables": ({"models": messy_tables(seed=7)["models"]}, {}),
+}
+
 
 def check(spark, name, location):
     assert_same_table(BATCH_JOBS[name](spark, location), run_sql(sql_definition(name), location))
 
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def outcomes(request, spark, tmp_path_factory):
+    """The finished check of each selected query. Tiny queries mostly wait, so they run together."""
+    tables, settings = SETTINGS[request.param]
+    location = write_tables(tmp_path_factory.mktemp("tables"), tables)
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = {item.callspec.params["name"] for item in selected}
+    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, spark, name, location) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, messy, name):
-    check(spark, name, messy)
+def test_on_built_tables(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", ["call_history", "score_leads", "provider_outage_days"])
 def test_on_the_sample_tables(spark, name):
     check(spark, name, sample_folder("sf0.01"))
-
-
-@pytest.mark.parametrize("name", ["scoring_features", "cohort_conversion", "cc90_call_archive"])
-def test_in_another_session_zone_and_without_broadcasts(spark, messy, name):
-    settings = {
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
-        check(spark, name, messy)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "score_leads",
-        "lead_score_ranking",
-        "roll_up_dummies",
-        "model_input_coverage",
-        "feature_drift_report",
-        "source_link_audit",
-        "channel_funnel",
-        "cc90_call_archive",
-    ],
-)
-def test_on_empty_tables(spark, messy_rows, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, {"models": messy_rows["models"]}))

@@ -70,7 +70,8 @@ def test_the_snapshot_is_refreshed_only_for_contacts_with_new_calls(
     attempts = {row.contact_id: row.previous_attempts for row in before}
     rows = after.collect()
     for row in rows:
-        grown = "untouched" if attempts.get(row.contact_id) == row.previous_attempts else "refreshed"
+        same = attempts.get(row.contact_id) == row.previous_attempts
+        grown = "untouched" if same else "refreshed"
         assert row.merge_action == (grown if row.contact_id in attempts else "inserted")
     assert {"untouched", "refreshed"} <= {row.merge_action for row in rows}
 

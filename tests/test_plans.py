@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringrank import DEFAULT_AS_OF, Sources
-from ringrank.operators.joins import skew_join
+from ringrank.operators.joins import lookup, skew_join
 from ringrank.plans.calls import call_facts, call_history, contact_call_totals
 from ringrank.plans.queues import call_queue_top_leads, current_scores
-from tests.support import session_settings
+from tests.support import assert_same_table, session_settings
 
 # No broadcasts, and skew thresholds scaled down to the size of a test.
 AS_IF_LARGE = {
@@ -59,3 +60,16 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark):
         below = skew_join(rows, peaks, "key").where("v < peak").groupBy("key").count()
         assert [tuple(row) for row in below.collect()] == [(0, 29_999)]
     assert "skew=true" in physical_plan(below)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_leaves_hot_rows_where_they_are(spark, how):
+    keys = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
+    rows = spark.range(0, 8000, 1, 16).selectExpr("id", keys)
+    table = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    unaided = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, unaided):
+        joined = lookup(rows, table, "key", how)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert_same_table(joined, rows.join(table, "key", how).select("id", "key", "value"))
+    assert max(size for _, size in tasks) <= 8000 / 16

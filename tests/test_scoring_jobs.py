@@ -78,7 +78,8 @@ def test_a_run_that_stopped_is_completed_once(
 def test_exports_at_one_time_on_two_days_are_separate_ordered_arrays(spark, example, tmp_path):
     exported = score_run_export(spark, example, output=tmp_path)
     score_run_export(spark, example, output=tmp_path, as_of=DEFAULT_AS_OF + timedelta(days=5))
-    today, later = (json.loads(file.read_text()) for file in sorted(tmp_path.glob("*/scores_180000.json")))
+    files = sorted(tmp_path.glob("*/scores_180000.json"))
+    today, later = (json.loads(file.read_text()) for file in files)
     assert today == RECORDS
     assert later == [{"contact_id": 2, "score_final": 0.15447}, RECORDS[1]]
     assert sorted(map(tuple, exported.collect())) == [

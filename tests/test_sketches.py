@@ -35,7 +35,8 @@ def test_rolling_reach(spark, location):
     found = approx_rolling_reach(spark, location).collect()
     assert sorted(row.call_date for row in found) == sorted(days)
     for row in found:
-        span = [fact for back in range(28) for fact in days.get(row.call_date - timedelta(back), [])]
+        dates = (row.call_date - timedelta(days=back) for back in range(28))
+        span = [fact for day in dates for fact in days.get(day, [])]
         called = {fact["contact_id"] for fact in span}
         reached = {fact["contact_id"] for fact in span if fact["cc90"]}
         assert row.calls == len(span)
@@ -59,7 +60,8 @@ def test_talk_quantiles(spark, location):
 
 
 def test_frequent_callers(spark, location):
-    inbound = run_sql("SELECT DISTINCT id, caller_id FROM v_call_logs WHERE call_type = 1", location)
+    each_once = "SELECT DISTINCT id, caller_id FROM v_call_logs WHERE call_type = 1"
+    inbound = run_sql(each_once, location)
     counts = Counter(filter(None, inbound["caller_id"].to_pylist()))
     assert by_key(approx_frequent_callers(spark, location), "caller_id", "estimated_calls") == {
         number: calls for number, calls in counts.items() if calls >= 0.0015 * counts.total()

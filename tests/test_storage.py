@@ -34,7 +34,7 @@ def test_a_load_is_appended_once(spark, rows, tmp_path):
 
 def test_a_merge_writes_only_differences(spark, rows, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["id"])
-    table.merge("first", rows({1: "same", 2: "old", 3: None, 4: "gone", 5: None}))
+    table.merge("first", rows({1: "same", 2: "old", 3: None, 4: "gone", 5: None}), table.read())
     second = {1: "same", 2: None, 3: None, 5: "set", 6: None}
     changes = table.merge("second", rows(second), replacing=table.read())
     actions = {2: "updated", 5: "updated", 6: "inserted"}
@@ -42,7 +42,7 @@ def test_a_merge_writes_only_differences(spark, rows, tmp_path):
     assert by_key(table.read(), "id", "value") == second
     outcome = by_key(table.outcome_of("second"), "id", "merge_action")
     assert outcome == {**actions, 1: "unchanged", 3: "unchanged"}
-    assert table.merge("third", rows(second)).count() == 0
+    assert table.merge("third", rows(second), replacing=table.read()).count() == 0
 
 
 def test_a_stopped_load_is_invisible_and_can_be_rerun(spark, rows, tmp_path):

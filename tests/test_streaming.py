@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ringrank import Sources
 from ringrank.definitions import sql_definition
-from ringrank.storage.tables import AppendTable
+from ringrank.storage.files import Folder
 from ringrank.streaming.alerts import RedialBursts, UnreturnedInbounds
 from ringrank.streaming.calls import CallFacts, HourlyCallVolume, LateDialLegs, SaleAttribution
 from ringrank.streaming.leads import ContactState, LeadIntake, LeadScores
@@ -30,10 +30,10 @@ def deliver(job, inbox, rows):
 @pytest.fixture
 def replay(spark, messy, messy_rows, tmp_path, monkeypatch):
     """Run a job over two batches. The second stops after its first commit, and is resumed."""
-    append = AppendTable.append
+    create = Folder.create
 
-    def append_and_stop(table, load, rows):
-        append(table, load, rows)
+    def commit_and_stop(folder, marker):
+        create(folder, marker)
         raise RuntimeError(STOPPED)
 
     def run(job_type):
@@ -43,7 +43,7 @@ def replay(spark, messy, messy_rows, tmp_path, monkeypatch):
         rows, inbox = messy_rows[job_type.role], tmp_path / "inbox"
         deliver(new_job(), inbox, rows[::2])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOPPED):
-            patch.setattr(AppendTable, "append", append_and_stop)
+            patch.setattr(Folder, "create", commit_and_stop)
             deliver(new_job(), inbox, rows[1::2])
         resumed = new_job()
         return resumed.catch_up(resumed.read_arrivals(inbox, files_per_batch=1))
@@ -90,16 +90,19 @@ def test_hourly_call_volume(replay, defined):
         )
         for hour, calls in hours.items()
     ]
-    assert sorted(map(tuple, replay(HourlyCallVolume).collect()), key=str) == sorted(expected, key=str)
+    found = map(tuple, replay(HourlyCallVolume).collect())
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_sale_attribution(replay, defined):
     qualifying = [
         row
         for row in defined("call_history").to_pylist()
-        if row["cc90"] and row["date_call"] and row["date_call"] <= (row["client_created_at"] or datetime.min)
+        if row["cc90"] and row["date_call"] and row["client_created_at"]
+        if row["date_call"] <= row["client_created_at"]
     ]
-    found = by_key(replay(SaleAttribution), "client_id", "call_id", "contact_id", "qualifying_cc90s")
+    credited = replay(SaleAttribution)
+    found = by_key(credited, "client_id", "call_id", "contact_id", "qualifying_cc90s")
     assert found == {
         account: (*max((row["call_id"], row["contact_id"]) for row in calls), len(calls))
         for account, calls in grouped(qualifying, lambda row: row["client_id"]).items()
@@ -132,7 +135,7 @@ def test_lead_intake(replay, defined, messy_rows):
         batch = {row["contact_id"]: row for row in defined(name).to_pylist()}
         for lead in found:
             wanted = batch[lead.contact_id]
-            assert all(wanted.get(column, value) == value for column, value in lead.asDict().items())
+            assert all(lead[column] == wanted[column] for column in wanted if column in lead)
 
 
 def test_redial_bursts(replay, defined):
@@ -155,7 +158,8 @@ def test_redial_bursts(replay, defined):
 
 def test_unreturned_inbounds(replay, defined):
     def phone(row):
-        return re.sub("[^0-9]", "", row["caller_id" if row["call_type"] == 1 else "dialed_number"] or "")
+        number = row["caller_id" if row["call_type"] == 1 else "dialed_number"]
+        return re.sub("[^0-9]", "", number or "")
 
     calls = defined("countable_calls").to_pylist()
     calls = [row for row in calls if row["created_at"] and len(phone(row)) >= 7]

@@ -8,16 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ringrank.operators.ranking import lower_medians, rank_by_score
-from ringrank.operators.timeline import (
-    MIN_SLICE_ROWS_SETTING,
-    Span,
-    Timeline,
-    highest,
-    latest,
-    lowest,
-    previous,
-    total,
-)
+from ringrank.operators.sizing import HOT_KEY_ROWS_SETTING
+from ringrank.operators.timeline import Span, Timeline, highest, latest, lowest, previous, total
 from ringrank.sources.literals import literal_table
 from tests.support import by_key, session_settings
 
@@ -94,7 +86,7 @@ def test_hot_and_null_groups_with_ties_and_long_gaps(spark, descending):
 )
 def test_slices_as_small_as_one_row(spark, drawn, descending):
     rows = [(number, *row) for number, row in enumerate(drawn)]
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1"}):
         assert scan(spark, rows, descending) == by_loop(rows, descending)
 
 
@@ -121,7 +113,8 @@ def test_a_group_with_most_rows_is_spread_over_tasks_and_keeps_its_attached_row(
 
 def test_ranking_with_one_score_on_most_rows(spark):
     make = random.Random(2)
-    rows = [(n, make.choice([0.25, 0.25, 0.25, 0.0, 1.0, make.randint(0, 300) / 1e5])) for n in range(503)]
+    common = [0.25, 0.25, 0.25, 0.0, 1.0]
+    rows = [(number, make.choice([*common, make.randint(0, 300) / 1e5])) for number in range(503)]
     ranked = rank_by_score(literal_table(spark, rows, "id bigint, score double"), "score", "id")
     in_order = sorted(rows, key=lambda row: (-row[1], row[0]))
     assert by_key(ranked, "id", "queue_position", "decile", "expected_cc90s") == {

@@ -1,4 +1,4 @@
-"""Fitted models beat simple baselines on later calls, and never see the labels they are tested on."""
+"""Fitted models beat simple baselines on later calls, whose labels they never see."""
 
 from datetime import datetime
 
@@ -105,7 +105,9 @@ def test_held_out_calls_do_not_change_the_model(spark, messy, messy_rows, tmp_pa
     assert leaves[0] == pytest.approx(leaves[1])
 
 
-@pytest.mark.parametrize("train", [train_cc90_model, train_closing_call_model, train_talk_time_model])
+@pytest.mark.parametrize(
+    "train", [train_cc90_model, train_closing_call_model, train_talk_time_model]
+)
 def test_without_training_rows_every_call_still_gets_a_prediction(spark, example, train):
     earlier, later = earlier_and_later(train(spark, example))
     assert (len(earlier), len(later)) == (0, 2)

@@ -70,7 +70,7 @@ def test_a_call_hours_after_the_sale_is_credited_only_on_mixed_clocks(
 @pytest.mark.parametrize("query", [call_history, call_features, lead_snapshot])
 def test_tag_fanout_inflates_totals_but_not_ordinals(spark, example, query):
     calls = query(spark, example, rules=Rules(tag_fanout=True))
-    columns = ("attempt_ord", "previous_attempts", "total_connects", "prior_cc90s", "last_call_cc90")
+    columns = "attempt_ord previous_attempts total_connects prior_cc90s last_call_cc90".split()
     found = by_key(calls, "call_id", *columns)
     assert (found[104], found[201]) == ((4, 8, 6, 1, 1), (1, 1, 0, None, None))
 
