@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringrank.operators import calls, snapshot
-from ringrank.operators.joins import lookup
+from ringrank.operators.joins import lookup, prefilter
 from ringrank.operators.leads import classify_channel, join_leads, purchases
 from ringrank.sources.schemas import CALL_FEATURE_SCHEMA, column_names
 from ringrank.sources.tables import Sources
@@ -35,20 +35,14 @@ class CallFactStore:
         Returns the whole table, each call marked ``inserted``, ``updated`` or ``unchanged``.
         """
         if not self.facts.has(load):
-            with Scratch(self._spark) as scratch:
-                new_legs = self._legs.append(load, calls.summarize_legs(arrivals))
-                header_columns = column_names(calls.HEADER_SCHEMA)
-                new_calls = calls.call_headers(arrivals["calls"], arrivals.rules)
-                touched = new_legs.select("call_id").union(new_calls.select("call_id"))
-                stored = scratch.keep(self.facts.read(matching=touched))
-                headers = (
-                    new_calls.select(*header_columns)
-                    .union(stored.select(*header_columns))
-                    .dropDuplicates(["call_id"])
-                )
-                legs = self._legs.read().join(touched, "call_id", "left_semi")
-                resolved = calls.collapse_legs(headers, calls.merge_leg_summaries(legs))
-                self.facts.merge(load, resolved, replacing=stored)
+            new_legs = self._legs.append(load, calls.summarize_legs(arrivals))
+            touched = new_legs.select("call_id").union(arrivals["calls"].select("id"))
+            stored = self.facts.read(matching=touched)
+            known = stored.select(*column_names(calls.HEADER_SCHEMA))
+            logged = calls.call_headers(arrivals["calls"], arrivals.rules).select(*known.columns)
+            headers = logged.join(known, "call_id", "left_anti").union(known)
+            legs = calls.merge_leg_summaries(prefilter(self._legs.read(), touched))
+            self.facts.merge(load, calls.collapse_legs(headers, legs), replacing=stored)
         return self.facts.outcome_of(load)
 
 

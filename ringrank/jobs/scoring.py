@@ -59,10 +59,13 @@ class ScoreHistory:
             spark, f"{folder}/set_aside", "contact_id bigint, null_inputs string", by_run, "json"
         )
 
-    def unfinished(self, run_times: Iterable[datetime]) -> list[datetime]:
-        """Those of the runs that have no complete output."""
-        finished = self.scores.finished()
-        return [as_of for as_of in run_times if run_name(as_of) not in finished]
+    def pending(self, run_times: Iterable[datetime], redo: bool = False) -> list[datetime]:
+        """The runs to make, each once: those without a complete output, or all if ``redo``."""
+        runs = {run_name(as_of): as_of for as_of in run_times}
+        complete = set() if redo else runs.keys() & self.scores.finished().keys()
+        for name in sorted(complete):
+            logger.warning("the run of %s at %s is already complete and is kept", *name)
+        return [as_of for name, as_of in runs.items() if name not in complete]
 
     def publish(self, as_of: datetime, assessed: DataFrame) -> None:
         """Write the result of ``assess_leads``. The scores come last, and complete the run."""
@@ -121,10 +124,8 @@ def score_leads(
     complete is kept, unless ``redo`` asks for a new revision of it. Returns the scores as written.
     """
     history = ScoreHistory(spark, output_folder(spark, output))
-    if redo or history.unfinished([as_of]):
+    if history.pending([as_of], redo):
         history.publish(as_of, _assess_tables(Sources(spark, location, rules), model_name, as_of))
-    else:
-        logger.warning("the run at %s is already complete and is kept", as_of)
     return history.read([as_of]).drop("as_of")
 
 
@@ -169,8 +170,7 @@ def score_backfill(
     """
     sources = Sources(spark, location, rules)
     history = ScoreHistory(spark, output_folder(spark, output))
-    distinct = {run_name(as_of): as_of for as_of in run_times}.values()
-    pending = list(distinct) if redo else history.unfinished(distinct)
+    pending = history.pending(run_times, redo)
     if pending:
         model = load_model(sources["models"], model_name)
         calls = materialize(active_lead_calls(sources, "started_at"))
@@ -189,6 +189,7 @@ def score_snapshot(
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
+    redo: bool = False,
 ) -> DataFrame:
     """The scoring half alone: publish a run from a lead snapshot that was made elsewhere.
 
@@ -196,7 +197,9 @@ def score_snapshot(
     """
     spark = snapshot.sparkSession
     assessed = assess_leads(snapshot, model, as_of, rules)
-    ScoreHistory(spark, output_folder(spark, output)).publish(as_of, assessed)
+    history = ScoreHistory(spark, output_folder(spark, output))
+    if history.pending([as_of], redo):
+        history.publish(as_of, assessed)
     return assessed.where("score_final IS NOT NULL").drop("probability", "null_inputs")
 
 

@@ -141,6 +141,13 @@ def answered_calls(sources: Sources) -> DataFrame:
     return resolve_calls(sources.replace(calls=sources["calls"].where(is_answered(sources.rules))))
 
 
+def outbound_calls(sources: Sources) -> DataFrame:
+    """``resolve_calls`` for outbound calls, which do not need the originator log at all."""
+    calls = sources["calls"].where(f"call_type = {OUTBOUND}")
+    unneeded = sources["originators"].where("false")
+    return resolve_calls(sources.replace(calls=calls, originators=unneeded))
+
+
 def cc90_calls(sources: Sources) -> DataFrame:
     """``resolve_calls`` for the calls that became conversations."""
     return answered_calls(sources).where("cc90 = 1")

@@ -35,6 +35,7 @@ RUNNING_TOTALS = (
 )
 CC90_TIME = "if(cc90 = 1, call_created_at, NULL)"
 TIMED_CC90_ID = "if(cc90 = 1 AND call_created_at IS NOT NULL, call_id, NULL)"
+_CAN_BE_PRIOR = "cc90 = 1 AND contact_id IS NOT NULL AND call_created_at IS NOT NULL"
 
 
 def by_call_id(facts: DataFrame) -> Timeline:
@@ -130,12 +131,33 @@ def count_prior_cc90s(facts: DataFrame) -> DataFrame:
     sum of ticks then replaces the quadratic self-join, even if very many calls share one time.
     ``facts`` should be materialized.
     """
-    counts = "cc90 = 1 AND contact_id IS NOT NULL AND call_created_at IS NOT NULL"
-    ticked = facts.selectExpr("*", f"explode(if({counts}, array(0, 1), array(0))) AS tick")
+    ticked = facts.selectExpr("*", f"explode(if({_CAN_BE_PRIOR}, array(0, 1), array(0))) AS tick")
     by_time = Timeline(ticked, "contact_id", ["call_created_at", "tick", "call_id"])
     return by_time.scan(prior_cc90s=total("if(tick = 1, 1, NULL)")).where("tick = 0").drop("tick")
 
 
+def with_history(facts: DataFrame, leads: DataFrame, **measures: Measure) -> DataFrame:
+    """Add the measures by call id, ``prior_cc90s`` by time, and the contact's row of ``leads``.
+
+    An ordinary contact's calls are shuffled once for all three. Only a hot contact, which has to
+    be cut differently for the two orders, gets its prior CC90s in a pass of its own.
+    """
+    timeline = by_call_id(facts)
+    ordinary, hot = timeline.split()
+    rows = ordinary.selectExpr("*", "bigint(NULL) AS prior_cc90s", "false AS is_counted")
+    if hot is not None:
+        rows = rows.unionByName(count_prior_cc90s(hot).selectExpr("*", "true AS is_counted"))
+    in_place = (
+        f"sum(if({_CAN_BE_PRIOR}, 1, NULL)) "
+        "OVER (PARTITION BY {partition} ORDER BY call_created_at "
+        "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior_in_place"
+    )
+    return timeline.scan(rows, leads, [in_place], **measures).selectExpr(
+        "* EXCEPT (prior_cc90s, is_counted, prior_in_place)",
+        "if(is_counted, prior_cc90s, prior_in_place) AS prior_cc90s",
+    )
+
+
 def inflate_by_tags(history: DataFrame) -> DataFrame:
     """Restate running totals as if each call were repeated ``tag_rows`` times.
 

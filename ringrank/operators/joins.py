@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.operators.sizing import hot_key_rows, is_small
+from ringrank.sources.literals import literal_table
 
 # The bound on what a lookup broadcasts. Any key beyond these has under 1/2,000 of the rows.
 MAX_HOT_KEYS = 2_000
@@ -45,6 +46,14 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     return left.join(right, "_join_key", how).drop("_join_key")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of ``keys``, if that can be done without a shuffle.
+
+    Only for rows that a later join would drop anyway.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The most frequent keys, null included, as a fixed table; None if no key is frequent."""
     spark = rows.sparkSession
@@ -55,7 +64,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
         .where(f"count >= {_DRAWS_PER_HOT_KEY // 2}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .toArrow()
-        .select(["_hot_key"])
+        .drop("count")
     )
-    return F.broadcast(spark.createDataFrame(frequent)) if frequent.num_rows else None
+    keys = frequent.collect()
+    return F.broadcast(literal_table(spark, keys, frequent.schema.toDDL())) if keys else None

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ringrank.functions.columns import named
 from ringrank.operators.sizing import hot_key_rows
@@ -101,24 +102,35 @@ class Timeline:
         self._position = f"struct({', '.join(order)})"
         self._cuts, self._most_cuts = self._find_cuts()
 
+    def split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the groups that stay whole, and those of the cut groups if there are any."""
+        if self._cuts is None:
+            return self._basis, None
+        return self._with_cuts(self._basis, "left_anti"), self._with_cuts(self._basis, "left_semi")
+
     def scan(
-        self, rows: DataFrame | None = None, attach: DataFrame | None = None, **measures: Measure
+        self,
+        rows: DataFrame | None = None,
+        attach: DataFrame | None = None,
+        per_slice: Sequence[str] = (),
+        **measures: Measure,
     ) -> DataFrame:
         """Add one column per measure.
 
         Args:
-            rows: The basis with further columns, such as the result of another timeline's scan.
-                The measures may use only columns of the basis.
+            rows: The basis with further columns. The measures may use only those of the basis.
             attach: A table with at most one row per key, to be left-joined. The join reuses the
                 window's sliced partitioning, so it neither reshuffles the rows nor has a hot key.
+            per_slice: Further SQL window expressions that share the shuffle, with ``{partition}``
+                for their partition columns. They see a whole group only if it is not cut.
         """
         rows = self._basis if rows is None else rows
         if self._cuts is None:
-            scanned = self._within(rows, [self._key], measures)
+            scanned = self._within(rows, [self._key], measures, per_slice)
             return scanned if attach is None else scanned.join(attach, self._key, "left")
 
         partition = [self._key, "_slice"]
-        scanned = self._within(self._sliced(rows, "left"), partition, measures)
+        scanned = self._within(self._sliced(rows, "left"), partition, measures, per_slice)
         if attach is not None:
             scanned = scanned.join(self._once_per_slice(attach), partition, "left")
         partial = ", ".join(f"{name}, _other_{name}" for name in measures)
@@ -142,7 +154,7 @@ class Timeline:
             max(row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES), hot_rows / 8)
         )
         draws = min(_DRAWS_PER_SLICE, slice_rows)
-        cuts = (
+        hot_groups = (
             self._basis.selectExpr(f"{self._key} AS _group", f"{self._position} AS _at")
             .sample(fraction=draws / slice_rows, seed=0)
             .selectExpr("*", "row_number() OVER (PARTITION BY _group ORDER BY _at) AS _draw")
@@ -152,13 +164,15 @@ class Timeline:
             .groupBy("_group")
             .agg(F.expr("sort_array(collect_list(_at)) AS _cuts"))
             .where(f"size(_cuts) >= {hot_rows // slice_rows}")
-            .toArrow()
         )
+        # Fetching the cuts fixes them, so that every branch of the plan and every retry agree.
+        cuts = hot_groups.toArrow()
         if cuts.num_rows == 0:
             return None, 0
         most_cuts = max(map(len, cuts["_cuts"]))
         first_slices = [1 + index * (most_cuts + 1) for index in range(cuts.num_rows)]
-        numbered = spark.createDataFrame(cuts.append_column("_first", [first_slices]))
+        schema = StructType([*hot_groups.schema, StructField("_first", LongType())])
+        numbered = spark.createDataFrame(cuts.append_column("_first", [first_slices]), schema)
         return F.broadcast(numbered), most_cuts
 
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
@@ -182,14 +196,19 @@ class Timeline:
         )
 
     def _within(
-        self, rows: DataFrame, partition: Sequence[str], measures: dict[str, Measure]
+        self,
+        rows: DataFrame,
+        partition: Sequence[str],
+        measures: dict[str, Measure],
+        per_slice: Sequence[str],
     ) -> DataFrame:
         window = _window(partition, self._order, self._descending)
         folded = (
             f"{measure.fold.format(measure.value)} OVER ({window} {measure.span.value}) AS {name}"
             for name, measure in measures.items()
         )
-        return rows.selectExpr("*", *folded)
+        further = (template.format(partition=", ".join(partition)) for template in per_slice)
+        return rows.selectExpr("*", *folded, *further)
 
     def _carry(self, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a cut group, what its other slices contribute to each measure."""

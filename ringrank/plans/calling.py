@@ -10,7 +10,7 @@ from ringrank.functions.clock import month_start, seconds_between, week_start
 from ringrank.functions.columns import named
 from ringrank.operators import history
 from ringrank.operators.attribution import attribute_sales
-from ringrank.operators.calls import call_headers, resolve_calls
+from ringrank.operators.calls import call_headers, outbound_calls, resolve_calls
 from ringrank.operators.joins import skew_join
 from ringrank.operators.timeline import Timeline, latest
 from ringrank.plans.calls import stored_facts
@@ -26,8 +26,8 @@ def cc90_rate_by_hour_weekday(
 ) -> DataFrame:
     """Connect and CC90 rates of outbound calls by local weekday (Monday 0) and hour."""
     return (
-        resolve_calls(Sources(spark, location, rules))
-        .where(_TIMED_OUTBOUND)
+        outbound_calls(Sources(spark, location, rules))
+        .where("call_created_at IS NOT NULL")
         .groupBy(*named(call_weekday="weekday(call_created_at)", call_hour="hour(call_created_at)"))
         .agg(
             *named(

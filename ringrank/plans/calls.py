@@ -200,9 +200,9 @@ def call_history(
     )
     if rules.tag_fanout:
         records = leads.join_leads(records, leads.tag_counts(sources))
-    calls = history.by_call_id(facts).scan(
-        history.count_prior_cc90s(facts),
-        attach=records,
+    calls = history.with_history(
+        facts,
+        records,
         **history.running_totals(),
         **history.recency(),
         **history.lifetime_totals(),

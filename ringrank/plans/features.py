@@ -37,11 +37,10 @@ def call_features(spark: SparkSession, location: str, rules: Rules = DEFAULT_RUL
     """Features and outcome labels for every call of every active lead."""
     sources = Sources(spark, location, rules)
     facts = _labelling_facts(sources)
-    calls = facts.where("is_active")
     leads = with_lead_traits(active_leads(sources), sources)
-    scanned = history.by_call_id(calls).scan(
-        history.count_prior_cc90s(calls),
-        attach=snapshot.with_lead_outcomes(leads, facts, sources),
+    scanned = history.with_history(
+        facts.where("is_active"),
+        snapshot.with_lead_outcomes(leads, facts, sources),
         **history.running_totals(),
         **history.recency(),
         **history.first_call(),

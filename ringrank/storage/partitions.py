@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from ringrank.storage.files import Folder
 Partition = tuple[str, ...]
 
 _MARKER = "_FINISHED"
+_CLAIMS = "_claims"
 _PLAIN_VALUE = re.compile(r"[\w.-]+")
 
 
@@ -60,17 +62,17 @@ class PartitionedOutput:
         self._folder.create(f"{revision}/{_MARKER}")
 
     def write(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
-        """Replace all partitions that occur in ``rows`` with one job.
+        """Replace all partitions that occur in ``rows``, with one job and no shuffle.
 
         Args:
             covering: Partitions that become empty if they do not occur.
         """
         number = self._next_number(self._any_partition)
         covered = [f"{self._name(partition)}/revision={number}" for partition in covering]
-        # Rebalancing gathers a small partition into one file and spreads a large one over many.
-        data = rows.select(*column_names(self._schema), *self._partition_by).hint(
-            "rebalance", *self._partition_by
-        )
+        # A killed job leaves task files that the next job's commit moves into place. Claiming the
+        # number first makes them land in a revision that is never finished.
+        self._folder.create(f"{_CLAIMS}/revision={number}")
+        data = rows.select(*column_names(self._schema), *self._partition_by)
         data.withColumn("revision", F.lit(number)).write.save(
             self._folder.path, self._format, "append", [*self._partition_by, "revision"]
         )
@@ -96,7 +98,8 @@ class PartitionedOutput:
         return "/".join(f"{name}={value}" for name, value in pairs)
 
     def _next_number(self, pattern: str) -> int:
-        return 1 + max(map(_number, self._folder.find(f"{pattern}/revision=*")), default=0)
+        taken = (self._folder.find(f"{folder}/revision=*") for folder in (pattern, _CLAIMS))
+        return 1 + max(map(_number, chain.from_iterable(taken)), default=0)
 
 
 def _values(folder: str) -> Partition:
@@ -104,4 +107,4 @@ def _values(folder: str) -> Partition:
 
 
 def _number(revision: str) -> int:
-    return int(_values(revision)[-1])
+    return int(revision.rsplit("=", 1)[1])

@@ -53,7 +53,7 @@ class LateDialLegs(StreamJob):
         )
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        logged = self.rows_about(batch.select("call_id"), "calls")["calls"]
+        logged = self.narrowed_to(batch.select("call_id"), "calls")["calls"]
         changed = batch.join(call_headers(logged, self.sources.rules), "call_id")
         self.calls.upsert(load, changed.selectExpr("*", "is_answered * long_leg AS cc90"))
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringrank.functions.calls import is_countable
 from ringrank.operators.calls import resolve_calls
+from ringrank.operators.joins import prefilter
 from ringrank.sources.schemas import TABLES
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import Scratch
@@ -93,23 +94,22 @@ class StreamJob(ABC):
         )
 
     def resolve(self, calls: DataFrame) -> DataFrame:
-        """The facts of a batch of calls, from only those legs that belong to them."""
-        legs = self.rows_about(calls.select("id"), "originators", "dials")
-        return resolve_calls(self.sources.replace(calls=calls, **legs))
+        """The facts of a batch of calls."""
+        sources = self.narrowed_to(calls.select("id"), "originators", "dials")
+        return resolve_calls(sources.replace(calls=calls))
 
-    def rows_about(self, ids: DataFrame, *roles: str) -> dict[str, DataFrame]:
-        """The rows of static tables whose first column is one of the given distinct ``ids``.
+    def narrowed_to(self, ids: DataFrame, *roles: str) -> Sources:
+        """The sources, with the named tables cut down as far as is cheap to rows about ``ids``.
 
         The range of the ids reaches the scan, so a table stored in id order is mostly skipped.
         """
-        low, high = ids.toDF("id").agg(F.min("id"), F.max("id")).first()
-        keys = {role: TABLES[role].key for role in roles}
-        return {
-            role: self.sources[role]
-            .where(F.col(key).between(low, high))
-            .join(ids.toDF(key), key, "left_semi")
-            for role, key in keys.items()
-        }
+        low, high = ids.toDF("id").selectExpr("min(id)", "max(id)").first()
+        narrowed = {}
+        for role in roles:
+            key = TABLES[role].key
+            in_range = self.sources[role].where(F.col(key).between(low, high))
+            narrowed[role] = prefilter(in_range, ids.toDF(key))
+        return self.sources.replace(**narrowed)
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:

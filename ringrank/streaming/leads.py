@@ -43,7 +43,7 @@ class LeadIntake(StreamJob):
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
         rules = self.sources.rules
-        theirs = self.sources.replace(**self.rows_about(batch.select("contact_id"), "lead_sources"))
+        theirs = self.narrowed_to(batch.select("contact_id"), "lead_sources")
         sourced = leads.join_leads(batch, leads.lead_campaigns(theirs))
         flags = {"is_phone_lead": phone_lead_flag(rules), **subject_flags(rules)}
         self.intake.append(load, leads.classify_channel(sourced, theirs).withColumns(flags))

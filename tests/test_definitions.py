@@ -37,9 +37,10 @@ def outcomes(request, spark, tmp_path_factory):
     tables, settings = SETTINGS[request.param]
     location = write_tables(tmp_path_factory.mktemp("tables"), tables)
     selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    names = {item.callspec.params["name"] for item in selected}
+    cases = [item.callspec.params for item in selected]
+    names = [case["name"] for case in cases if case[request.fixturename] == request.param]
     with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(check, spark, name, location) for name in sorted(names)}
+        return {name: pool.submit(check, spark, name, location) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)

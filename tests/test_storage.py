@@ -74,6 +74,10 @@ def test_partitions_are_rebuilt_independently(spark, rows, tmp_path):
     with pytest.raises(Exception, match=STOPPED):
         output.write(stopping(rows({4: "b"}), "id"), covering=[("c",)])
     assert by_key(output.read(), "id", "value") == {1: "007", 2: "b", 3: "c"}
+
+    # What a finished task would have left behind, had that job been killed outright.
+    leftover = tmp_path / "_temporary/0/task_0_0000_m_000000/value=b/revision=2"
+    rows({99: "b"}).select("id").write.parquet(str(leftover))
     output.write(rows({4: "b"}), covering=[("c",)])
     assert by_key(output.read(), "id", "value") == {1: "007", 4: "b"}
     assert by_key(output.read([("b",), ("never written",)]), "id", "value") == {4: "b"}
