@@ -16,12 +16,15 @@ from ringrank.catalog import BATCH_JOBS, STREAM_JOBS
 from ringrank.config import PRODUCTION_MODEL, Rules
 from ringrank.jobs.incremental import CallFactStore, CurrentScores, SnapshotStore
 from ringrank.jobs.scoring import run_name, score_snapshot
+from ringrank.operators.calls import share_call_facts
 from ringrank.plans.queues import current_scores
 from ringrank.session import build_session
 from ringrank.sources.extracts import read_extract
+from ringrank.sources.literals import literal_table
 from ringrank.sources.models import load_model
 from ringrank.sources.tables import SourceError, Sources
 from ringrank.sources.warehouse import Warehouse
+from ringrank.training.registry import ModelRegistry
 
 Handler = Callable[[Sources, argparse.Namespace], DataFrame]
 
@@ -44,9 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringrank").setLevel(logging.INFO)
-    rules = Rules(args.zone, same_clock_attribution=args.same_clock, tag_fanout=args.tag_fanout)
     try:
-        rows = args.handler(Sources(build_session(), args.input, rules), args)
+        rows = args.handler(_sources(args), args)
     except SourceError as error:
         raise SystemExit(f"ringrank: {error}") from error
     if args.save:
@@ -60,10 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, job: Callable, handler: Handler) -> argparse.ArgumentParser:
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--save", help="write the returned rows to this new Parquet folder")
+        command.add_argument("--registry", help="also use the models that were trained into here")
         command.add_argument("--zone", default=Rules.zone, help="the sales floor's time zone")
         command.add_argument("--same-clock", action="store_true", help="make sale times local")
         command.add_argument("--tag-fanout", action="store_true", help="count calls once per tag")
@@ -86,33 +89,56 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--store", required=True, help="the folder of the stored table")
         load.add_argument("--load", required=True, help="a name that is unique to this load")
 
+    several = add("run_several", _run_several, _run_several)
+    several.add_argument("--queries", nargs="+", required=True, choices=BATCH_JOBS, metavar="QUERY")
+    several.add_argument("--into", required=True, help="gets one new Parquet folder per query")
     merge = add("merge_scores", CurrentScores, _merge_scores)
     merge.add_argument("--store", required=True, help="the folder of the stored table")
-    merge.add_argument("--as-of", default=argparse.SUPPRESS, **_OPTIONS["as_of"])
     snapshot = add("score_snapshot", score_snapshot, _score_snapshot)
     origin = snapshot.add_mutually_exclusive_group(required=True)
     origin.add_argument("--extract", help="a folder of JSON-lines files")
     origin.add_argument("--warehouse", type=Path, help="a JSON file with url, query and options")
+    for command in (several, merge):
+        command.add_argument("--as-of", default=argparse.SUPPRESS, **_OPTIONS["as_of"])
     for command in (merge, snapshot):
         command.add_argument("--model-name", default=PRODUCTION_MODEL, **_OPTIONS["model_name"])
     return parser
 
 
+def _sources(args: argparse.Namespace) -> Sources:
+    rules = Rules(args.zone, same_clock_attribution=args.same_clock, tag_fanout=args.tag_fanout)
+    sources = Sources(build_session(), args.input, rules, strict=True)
+    if args.registry is None:
+        return sources
+    trained = ModelRegistry(sources.spark, args.registry).tree_table()
+    others = sources["models"].join(trained, "model_name", "left_anti")
+    return sources.replace(models=others.unionByName(trained))
+
+
 def _settable(job: Callable) -> list[str]:
     return [name for name in inspect.signature(job).parameters if name in _OPTIONS]
 
 
-def _given(args: argparse.Namespace) -> dict[str, object]:
-    return {name: getattr(args, name) for name in _settable(args.job) if name in args}
+def _given(job: Callable, args: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in _settable(job) if name in args}
 
 
 def _run_batch(sources: Sources, args: argparse.Namespace) -> DataFrame:
-    ruled = {"rules": sources.rules} if "rules" in inspect.signature(args.job).parameters else {}
-    return args.job(sources.spark, sources.location, **ruled, **_given(args))
+    return args.job(sources.spark, sources, **_given(args.job, args))
+
+
+def _run_several(sources: Sources, args: argparse.Namespace) -> DataFrame:
+    """Run several queries on call facts that are resolved once, writing each to its own folder."""
+    spark, shared = sources.spark, share_call_facts(sources)
+    written = [(name, f"{args.into.rstrip('/')}/{name}") for name in args.queries]
+    for name, folder in written:
+        query = BATCH_JOBS[name]
+        query(spark, shared, **_given(query, args)).write.parquet(folder)
+    return literal_table(spark, written, "query string, folder string")
 
 
 def _run_stream(sources: Sources, args: argparse.Namespace) -> DataFrame:
-    job = args.job(sources, args.store, **_given(args))
+    job = args.job(sources, args.store, **_given(args.job, args))
     arrivals = job.read_arrivals(args.inbox, args.files_per_batch)
     if args.every is None:
         return job.catch_up(arrivals)
@@ -136,4 +162,5 @@ def _score_snapshot(sources: Sources, args: argparse.Namespace) -> DataFrame:
         settings = json.loads(args.warehouse.read_text(encoding="utf-8"))
         query = settings.pop("query")
         snapshot = Warehouse(**settings).read_snapshot(sources.spark, query)
-    return score_snapshot(snapshot, load_model(sources["models"], args.model_name), **_given(args))
+    model = load_model(sources["models"], args.model_name)
+    return score_snapshot(snapshot, model, **_given(score_snapshot, args))

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.calls import screening_verdict
 from ringrank.functions.clock import to_local_time
 from ringrank.functions.columns import named
 from ringrank.operators.calls import FACT_SCHEMA, cc90_calls
 from ringrank.sources.schemas import TABLES
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.partitions import PartitionedOutput
 from ringrank.storage.scratch import output_folder
 
@@ -30,10 +29,9 @@ def open_screened_log(spark: SparkSession, folder: str) -> PartitionedOutput:
 
 def cc90_call_archive(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     months: Sequence[str] | None = None,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the facts of all CC90s split by local month, and return the archive as read back.
 
@@ -42,7 +40,7 @@ def cc90_call_archive(
     """
     archive = open_archive(spark, output_folder(spark, output))
     month = "coalesce(date_format(date(call_created_at), 'yyyy-MM'), 'unknown') AS call_month"
-    cc90s = cc90_calls(Sources(spark, location, rules)).selectExpr("*", month)
+    cc90s = cc90_calls(Sources.at(spark, location)).selectExpr("*", month)
     if months is None:
         archive.write(cc90s, covering=archive.finished())
     else:
@@ -52,16 +50,18 @@ def cc90_call_archive(
 
 
 def call_log_screening(
-    spark: SparkSession, location: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Write each logged call once, under ``verdict=kept`` or under the reason it is quarantined.
 
     Returns each call's local date, verdict and number of rows in the log.
     """
-    calls = Sources(spark, location, rules)["calls"]
+    sources = Sources.at(spark, location)
+    calls = sources["calls"]
     details = {name: f"first({name})" for name in calls.columns if name != "id"}
     once = calls.groupBy("id").agg(*named(**details, copies="count(*)"))
     screened = open_screened_log(spark, output_folder(spark, output))
-    screened.write(once.withColumn("verdict", screening_verdict(rules)), screened.finished())
-    local_date = to_local_time("created_at", rules.zone).cast("date")
+    labelled = once.withColumn("verdict", screening_verdict(sources.rules))
+    screened.write(labelled, covering=screened.finished())
+    local_date = to_local_time("created_at", sources.rules.zone).cast("date")
     return screened.read().select(*named(call_id="id", call_date=local_date), "copies", "verdict")

@@ -27,7 +27,7 @@ from ringrank.operators.features import STATE_COLUMNS, features_at
 from ringrank.operators.scoring import lead_features, predict, score
 from ringrank.operators.snapshot import active_lead_calls, lead_states
 from ringrank.sources.models import TreeModel, load_model
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.files import Folder
 from ringrank.storage.json_array import read_json_array, write_json_array
 from ringrank.storage.partitions import Partition, PartitionedOutput
@@ -111,11 +111,10 @@ def assess_leads(
 
 def score_leads(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
     redo: bool = False,
 ) -> DataFrame:
     """The whole job: write each active lead's chance that a call at ``as_of`` becomes a CC90.
@@ -125,17 +124,16 @@ def score_leads(
     """
     history = ScoreHistory(spark, output_folder(spark, output))
     if history.pending([as_of], redo):
-        history.publish(as_of, _assess_tables(Sources(spark, location, rules), model_name, as_of))
+        history.publish(as_of, _assess_tables(Sources.at(spark, location), model_name, as_of))
     return history.read([as_of]).drop("as_of")
 
 
 def score_run_export(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a run as one JSON array, ``<output>/run_date=<date>/scores_<HHMMSS>.json``.
 
@@ -147,7 +145,7 @@ def score_run_export(
     if day.exists(file_name):
         logger.warning("%s is already published and is kept", day / file_name)
     else:
-        assessed = _assess_tables(Sources(spark, location, rules), model_name, as_of)
+        assessed = _assess_tables(Sources.at(spark, location), model_name, as_of)
         scored = assessed.where("score_final IS NOT NULL")
         write_json_array(scored, SCORE_ORDER, ["contact_id", "score_final"], day / file_name)
     origin = named(run_date=f"DATE '{run_date}'", file_name=F.lit(file_name))
@@ -156,11 +154,10 @@ def score_run_export(
 
 def score_backfill(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     output: str | None = None,
     run_times: Sequence[datetime] = LAST_FOUR_WEEKLY_RUNS,
-    rules: Rules = DEFAULT_RULES,
     redo: bool = False,
 ) -> DataFrame:
     """Replay scoring for past run times, each seeing only the calls made by then.
@@ -168,7 +165,7 @@ def score_backfill(
     The call facts are resolved once for all runs. Each run completes on its own, and only the
     unfinished ones are made unless ``redo`` is set. Returns the runs as read back.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     history = ScoreHistory(spark, output_folder(spark, output))
     pending = history.pending(run_times, redo)
     if pending:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ringrank.functions.leads import is_active
 from ringrank.operators.joins import lookup, skew_join
 from ringrank.sources.schemas import column_names
 from ringrank.sources.tables import Sources
+from ringrank.storage.scratch import materialize
 
 HEADER_SCHEMA = (
     "call_id bigint, call_created_at timestamp_ntz, call_type int, is_inbound int, "
@@ -31,7 +34,7 @@ LEG_SUMMARY_SCHEMA = (
 
 
 def countable_calls(calls: DataFrame, rules: Rules) -> DataFrame:
-    """The log rows of countable calls, each call once. Works on tables and on streams."""
+    """The log rows of countable calls, each call once."""
     return calls.where(is_countable(rules)).dropDuplicates(["id"])
 
 
@@ -128,24 +131,35 @@ def collapse_legs(headers: DataFrame, leg_summaries: DataFrame) -> DataFrame:
 def resolve_calls(sources: Sources, with_dialer: bool = False) -> DataFrame:
     """The call facts: ``FACT_COLUMNS`` for every countable call.
 
-    Three more columns save later joins and cost nothing unless they are used: ``started_at``
-    (UTC), ``is_active`` (whether the contact is an active lead) and, if ``with_dialer`` is set,
-    ``auto_1_manual_2``.
+    Two more columns save later joins and cost nothing unless they are used: ``started_at`` (UTC)
+    and ``is_active`` (whether the contact is an active lead). ``with_dialer`` adds
+    ``auto_1_manual_2``, for which the originator rows of staff must be shuffled too.
     """
+    if sources.resolved_calls is not None:
+        return sources.resolved_calls
     headers = call_headers(sources["calls"], sources.rules)
     return collapse_legs(headers, summarize_legs(sources, with_dialer))
 
 
+def share_call_facts(sources: Sources) -> Sources:
+    """Resolve the calls now, once, for all queries that are then given the returned sources.
+
+    That step is most of the cost of nearly every query. Changing the tables or rules afterwards
+    discards the shared facts.
+    """
+    facts = materialize(resolve_calls(sources, with_dialer=True))
+    return dataclasses.replace(sources, resolved_calls=facts)
+
+
 def answered_calls(sources: Sources) -> DataFrame:
-    """``resolve_calls`` for answered calls, leaving the others out before the first shuffle."""
-    return resolve_calls(sources.replace(calls=sources["calls"].where(is_answered(sources.rules))))
+    """``resolve_calls`` for answered calls."""
+    return _resolve_some(sources, is_answered(sources.rules))
 
 
 def outbound_calls(sources: Sources) -> DataFrame:
     """``resolve_calls`` for outbound calls, which do not need the originator log at all."""
-    calls = sources["calls"].where(f"call_type = {OUTBOUND}")
     unneeded = sources["originators"].where("false")
-    return resolve_calls(sources.replace(calls=calls, originators=unneeded))
+    return _resolve_some(sources, F.expr(f"call_type = {OUTBOUND}"), originators=unneeded)
 
 
 def cc90_calls(sources: Sources) -> DataFrame:
@@ -153,6 +167,13 @@ def cc90_calls(sources: Sources) -> DataFrame:
     return answered_calls(sources).where("cc90 = 1")
 
 
+def _resolve_some(sources: Sources, wanted: Column, **narrowed: DataFrame) -> DataFrame:
+    """Leave unwanted calls out before the first shuffle, which the optimizer cannot do here."""
+    if sources.resolved_calls is not None:
+        return sources.resolved_calls.where(wanted)
+    return resolve_calls(sources.replace(calls=sources["calls"].where(wanted), **narrowed))
+
+
 def classify_dialer(sources: Sources) -> DataFrame:
     """Mark every logged call, countable or not, as placed by the auto-dialler (1) or not (2)."""
     manual = (

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, PRODUCTION_MODEL, Rules
+from ringrank.config import DEFAULT_AS_OF, PRODUCTION_MODEL
 from ringrank.functions.clock import month_start
 from ringrank.functions.columns import named
 from ringrank.operators.features import NUMERIC_FEATURES
@@ -17,15 +17,13 @@ from ringrank.operators.scoring import lead_features, predict, score_side_by_sid
 from ringrank.operators.snapshot import active_lead_calls
 from ringrank.plans.features import past_call_features
 from ringrank.sources.models import load_model, load_models
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 
-def backtest_model_metrics(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def backtest_model_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """Brier score, log loss and exact AUC of every stored model on each month's past calls."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     models = {f"score_{at}": model for at, model in enumerate(load_models(sources["models"]))}
     pairs = [
         F.struct(F.lit(model.name), F.col(name).alias("score")) for name, model in models.items()
@@ -38,13 +36,10 @@ def backtest_model_metrics(
 
 
 def backtest_gain_table(
-    spark: SparkSession,
-    location: str,
-    model_name: str = PRODUCTION_MODEL,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, model_name: str = PRODUCTION_MODEL
 ) -> DataFrame:
     """How many of the real conversations each tenth of past calls, best scored first, captured."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     scored = predict(past_call_features(sources), load_model(sources["models"], model_name))
     ranked = rank_by_score(
         materialize(scored.select("call_id", "cc90", "score_final")), "score_final", "call_id"
@@ -66,16 +61,13 @@ def backtest_gain_table(
 
 
 def feature_drift_report(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each numeric feature among today's leads against past calls, to see a model go out of range.
 
     ``mean_shift`` is the change of the mean in past standard deviations.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     calls = materialize(active_lead_calls(sources))
     past = _describe(past_call_features(sources, calls)).alias("past")
     current = _describe(lead_features(calls, sources, as_of)).alias("now")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.clock import month_start, seconds_between, week_start
 from ringrank.functions.columns import named
 from ringrank.operators import history
@@ -14,19 +13,17 @@ from ringrank.operators.calls import call_headers, outbound_calls, resolve_calls
 from ringrank.operators.joins import skew_join
 from ringrank.operators.timeline import Timeline, latest
 from ringrank.plans.calls import stored_facts
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 _TIMED_OUTBOUND = "is_inbound = 0 AND call_created_at IS NOT NULL"
 _CALL_COUNTS = {"calls": "count(*)", "connects": "sum(is_answered)", "cc90s": "sum(cc90)"}
 
 
-def cc90_rate_by_hour_weekday(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def cc90_rate_by_hour_weekday(spark: SparkSession, location: Location) -> DataFrame:
     """Connect and CC90 rates of outbound calls by local weekday (Monday 0) and hour."""
     return (
-        outbound_calls(Sources(spark, location, rules))
+        outbound_calls(Sources.at(spark, location))
         .where("call_created_at IS NOT NULL")
         .groupBy(*named(call_weekday="weekday(call_created_at)", call_hour="hour(call_created_at)"))
         .agg(
@@ -43,14 +40,14 @@ def cc90_rate_by_hour_weekday(
 
 
 def attempt_yield_curve(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES, last_attempt: int = 30
+    spark: SparkSession, location: Location, last_attempt: int = 30
 ) -> DataFrame:
     """How the yield of an outbound call falls with each attempt, to decide when to stop calling.
 
     ``first_cc90s`` counts the calls that were their contact's first conversation. All attempts
     from ``last_attempt`` on share one row.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     measured = ("is_inbound", "is_answered", "cc90")
     facts = stored_facts(sources, *measured, where="contact_id IS NOT NULL")
     attempt = F.least(history.ordinals()["ob_attempt_ordinal"], F.lit(last_attempt)).cast("int")
@@ -72,11 +69,9 @@ def attempt_yield_curve(
     return curve.selectExpr("*", f"{share} AS cumulative_first_share")
 
 
-def dialer_weekly_performance(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def dialer_weekly_performance(spark: SparkSession, location: Location) -> DataFrame:
     """The auto-dialler (1) against manual calling (2), by local week."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     grain = ["week_start", "auto_1_manual_2"]
     facts = materialize(
         resolve_calls(sources, with_dialer=True)
@@ -99,11 +94,9 @@ def dialer_weekly_performance(
     )
 
 
-def agent_leaderboard(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def agent_leaderboard(spark: SparkSession, location: Location) -> DataFrame:
     """Sales agents ranked each month by closing calls, then by conversations."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     timed = "call_created_at IS NOT NULL"
     facts = stored_facts(sources, "call_created_at", "is_inbound", "cc90", where=timed)
     sales = attribute_sales(facts, sources).select("call_id", "client_id")
@@ -133,15 +126,12 @@ def _call_agents(sources: Sources) -> DataFrame:
 
 
 def provider_outage_days(
-    spark: SparkSession,
-    location: str,
-    rules: Rules = DEFAULT_RULES,
-    base_days: int = 28,
-    min_calls: int = 20,
+    spark: SparkSession, location: Location, base_days: int = 28, min_calls: int = 20
 ) -> DataFrame:
     """Each carrier's days, flagged where its answer rate fell below half of its recent rate."""
+    sources = Sources.at(spark, location)
     daily = (
-        call_headers(Sources(spark, location, rules)["calls"], rules)
+        call_headers(sources["calls"], sources.rules)
         .where("call_created_at IS NOT NULL")
         .groupBy("provider", *named(call_date="date(call_created_at)"))
         .agg(*named(calls="count(*)", connects="sum(is_answered)"))
@@ -163,9 +153,7 @@ def provider_outage_days(
     ).selectExpr("*", f"int({halved}) AS is_outage")
 
 
-def missed_inbound_callbacks(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def missed_inbound_callbacks(spark: SparkSession, location: Location) -> DataFrame:
     """For every missed inbound call, the contact's next outbound call and how long it took.
 
     Each contact's calls are walked backwards in time, remembering the last outbound call seen.
@@ -175,7 +163,7 @@ def missed_inbound_callbacks(
         "contact_id IS NOT NULL AND call_created_at IS NOT NULL "
         "AND (is_inbound = 0 OR is_answered = 0)"
     )
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     facts = stored_facts(sources, "call_created_at", "is_inbound", "cc90", where=relevant)
     order = ["call_created_at", "is_inbound", "call_id"]
     return (

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from ringrank.config import DEFAULT_AS_OF
 from ringrank.functions.columns import named
 from ringrank.functions.leads import phone_lead_flag
 from ringrank.operators import history, leads
@@ -18,7 +18,7 @@ from ringrank.operators.calls import (
     expand_legs,
     resolve_calls,
 )
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 CALL_HISTORY_COLUMNS = FACT_COLUMNS + (
@@ -44,49 +44,43 @@ def stored_conversations(sources: Sources) -> DataFrame:
     return materialize(cc90_calls(sources).selectExpr(*CONVERSATION_COLUMNS))
 
 
-def call_facts(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def call_facts(spark: SparkSession, location: Location) -> DataFrame:
     """One row per countable call, with its contact, talk time and CC90 flag."""
-    return resolve_calls(Sources(spark, location, rules)).selectExpr(*FACT_COLUMNS)
+    return resolve_calls(Sources.at(spark, location)).selectExpr(*FACT_COLUMNS)
 
 
-def call_legs(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def call_legs(spark: SparkSession, location: Location) -> DataFrame:
     """The leg-level rows behind each call, to trace why it got its contact and CC90 flag."""
-    return expand_legs(Sources(spark, location, rules))
+    return expand_legs(Sources.at(spark, location))
 
 
-def dialer_classification(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def dialer_classification(spark: SparkSession, location: Location) -> DataFrame:
     """Every logged call, marked 1 if the auto-dialler alone placed it and 2 otherwise."""
-    return classify_dialer(Sources(spark, location, rules))
+    return classify_dialer(Sources.at(spark, location))
 
 
-def call_ordinals(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def call_ordinals(spark: SparkSession, location: Location) -> DataFrame:
     """Each call's position in its contact's history: overall, by direction and among CC90s.
 
     The calls without a contact are numbered as one history of their own.
     """
-    facts = stored_facts(Sources(spark, location, rules), "is_inbound", "cc90")
+    facts = stored_facts(Sources.at(spark, location), "is_inbound", "cc90")
     counted = history.by_call_id(facts).scan(**history.counters())
     return counted.select("call_id", "contact_id", "attempt_ord", *named(**history.ordinals()))
 
 
-def call_running_totals(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def call_running_totals(spark: SparkSession, location: Location) -> DataFrame:
     """The contact's attempts, connects, inbound calls, CC90s and talk time as of every call."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     facts = stored_facts(sources, "is_inbound", "is_answered", "talk_duration", "cc90")
     totals = history.only_with_contact(*history.RUNNING_TOTALS)
     summed = history.by_call_id(facts).scan(**history.running_totals())
     return summed.select("call_id", "contact_id", *named(**totals))
 
 
-def tag_fanout_totals(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def tag_fanout_totals(spark: SparkSession, location: Location) -> DataFrame:
     """The running totals as they come out when each call counts once per tag of its contact."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     measured = ("is_inbound", "is_answered", "talk_duration", "cc90")
     facts = stored_facts(sources, *measured, where="contact_id IS NOT NULL")
     summed = history.by_call_id(facts).scan(
@@ -101,11 +95,9 @@ def tag_fanout_totals(
     )
 
 
-def call_cc90_recency(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def call_cc90_recency(spark: SparkSession, location: Location) -> DataFrame:
     """For every call, how the one before went and when the contact last had a CC90."""
-    facts = stored_facts(Sources(spark, location, rules), "call_created_at", "cc90")
+    facts = stored_facts(Sources.at(spark, location), "call_created_at", "cc90")
     scanned = history.by_call_id(facts).scan(**history.recency(), **history.lifetime_totals())
     return scanned.select(
         "call_id",
@@ -117,38 +109,33 @@ def call_cc90_recency(
     )
 
 
-def prior_cc90_counts(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def prior_cc90_counts(spark: SparkSession, location: Location) -> DataFrame:
     """For every call, the number of its contact's CC90s at a strictly earlier local time."""
-    facts = stored_facts(Sources(spark, location, rules), "call_created_at", "cc90")
+    facts = stored_facts(Sources.at(spark, location), "call_created_at", "cc90")
     return history.count_prior_cc90s(facts).select(
         "call_id", "contact_id", "call_created_at", "prior_cc90s"
     )
 
 
 def call_calendar_ages(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Local calendar fields of each call and its lead, and the lead's age then and at ``as_of``."""
-    fields = named(**history.calendar_and_age(), lead_age_current=history.current_age(as_of, rules))
-    return resolve_calls(Sources(spark, location, rules)).select("call_id", *fields)
+    sources = Sources.at(spark, location)
+    age_now = history.current_age(as_of, sources.rules)
+    fields = named(**history.calendar_and_age(), lead_age_current=age_now)
+    return resolve_calls(sources).select("call_id", *fields)
 
 
-def first_response_hours(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def first_response_hours(spark: SparkSession, location: Location) -> DataFrame:
     """How many hours a web lead waited for its first call, shown on each of its calls."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     facts = stored_facts(sources, "call_created_at", "contact_created_at")
     origins = leads.lead_origins(sources).select("contact_id", "lead_source")
     return (
         history.by_call_id(facts)
         .scan(attach=origins, **history.first_call())
-        .withColumn("is_phone_lead", phone_lead_flag(rules))
+        .withColumn("is_phone_lead", phone_lead_flag(sources.rules))
         .select(
             "call_id",
             "contact_id",
@@ -160,11 +147,9 @@ def first_response_hours(
     )
 
 
-def contact_call_totals(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def contact_call_totals(spark: SparkSession, location: Location) -> DataFrame:
     """Lifetime attempts and CC90s, and the last CC90, of every contact that has calls."""
-    return history.contact_totals(resolve_calls(Sources(spark, location, rules))).selectExpr(
+    return history.contact_totals(resolve_calls(Sources.at(spark, location))).selectExpr(
         "contact_id",
         "calls AS total_attempts",
         "nullif(cc90s, 0) AS total_cc90s",
@@ -172,24 +157,21 @@ def contact_call_totals(
     )
 
 
-def sale_attribution(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sale_attribution(spark: SparkSession, location: Location) -> DataFrame:
     """Each purchase with the last CC90 before it, across all contacts of the account."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     return attribute_sales(stored_conversations(sources), sources).drop("qualifying_cc90s")
 
 
 def call_history(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The master call table: every countable call with its history, lead record and outcome.
 
     Calls of inactive contacts and calls without a contact are included. ``as_of`` only sets
     ``lead_age_current``; it does not cut the history.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     resolved = resolve_calls(sources, with_dialer=True)
     facts = materialize(resolved.selectExpr(*FACT_COLUMNS, "auto_1_manual_2"))
     records = leads.join_leads(
@@ -198,7 +180,7 @@ def call_history(
         leads.purchases(sources),
         closing_calls(facts, sources),
     )
-    if rules.tag_fanout:
+    if sources.rules.tag_fanout:
         records = leads.join_leads(records, leads.tag_counts(sources))
     calls = history.with_history(
         facts,
@@ -213,9 +195,9 @@ def call_history(
         *named(
             **history.ordinals(),
             **history.calendar_and_age(),
-            lead_age_current=history.current_age(as_of, rules),
+            lead_age_current=history.current_age(as_of, sources.rules),
             last_cc90=history.last_cc90_flag(),
-            is_phone_lead=phone_lead_flag(rules),
+            is_phone_lead=phone_lead_flag(sources.rules),
             date_call="call_created_at",
             date_contact="contact_created_at",
             connects="string(is_answered)",
@@ -223,7 +205,7 @@ def call_history(
             client_closed_this_call="int(call_id <=> closing_call_id)",
         ),
     )
-    if rules.tag_fanout:
+    if sources.rules.tag_fanout:
         calls = history.inflate_by_tags(calls)
     masked = history.only_with_contact(*history.RUNNING_TOTALS, "total_cc90s", "total_attempts")
     return calls.withColumns(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.clock import week_start, whole_days
 from ringrank.functions.columns import named
 from ringrank.functions.leads import FORM_LABELS, phone_lead_flag
@@ -13,7 +12,7 @@ from ringrank.operators import history, leads
 from ringrank.operators.calls import resolve_calls
 from ringrank.operators.joins import lookup
 from ringrank.plans.calls import stored_facts
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 
 # Each band of hours until the first call, with the highest value in it.
 RESPONSE_BANDS = {"negative": -1, "0": 0, "1": 1, "2-4": 4, "5-24": 24, "25-72": 72}
@@ -22,11 +21,9 @@ SLOWEST_BAND = "73+"
 LEAD_ATTRIBUTES = (*FORM_LABELS, "subject", "device", "browser_name", "first_page")
 
 
-def speed_to_lead_conversion(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def speed_to_lead_conversion(spark: SparkSession, location: Location) -> DataFrame:
     """Reach and close rates of web leads by how many hours they waited for their first call."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     first_calls = (
         resolve_calls(sources)
         .where("contact_id IS NOT NULL")
@@ -42,7 +39,7 @@ def speed_to_lead_conversion(
     bands = " ".join(f"WHEN waited <= {top} THEN '{band}'" for band, top in RESPONSE_BANDS.items())
     return (
         leads.join_leads(first_calls, leads.lead_origins(sources), leads.purchases(sources))
-        .withColumn("is_phone_lead", phone_lead_flag(rules))
+        .withColumn("is_phone_lead", phone_lead_flag(sources.rules))
         .withColumn("waited", history.response_hours())
         .where("waited IS NOT NULL")
         .groupBy(*named(response_band=f"CASE {bands} ELSE '{SLOWEST_BAND}' END"))
@@ -50,9 +47,9 @@ def speed_to_lead_conversion(
     )
 
 
-def channel_funnel(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def channel_funnel(spark: SparkSession, location: Location) -> DataFrame:
     """From lead to purchase per channel, with subtotals per channel class and a grand total."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     channels = leads.classify_channel(leads.lead_campaigns(sources), sources)
     return (
         leads.join_leads(_lead_outcomes(sources), channels)
@@ -74,11 +71,9 @@ def channel_funnel(spark: SparkSession, location: str, rules: Rules = DEFAULT_RU
     )
 
 
-def lead_attribute_conversion(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def lead_attribute_conversion(spark: SparkSession, location: Location) -> DataFrame:
     """Reach and close rates of valid leads by each value of each of ``LEAD_ATTRIBUTES``."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     visits = leads.profiles_with_visits(sources).selectExpr(
         "contact_id", "browser_name", "substring_index(first_page, '?', 1) AS first_page"
     )
@@ -91,11 +86,9 @@ def lead_attribute_conversion(
     )
 
 
-def tag_call_outcomes(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def tag_call_outcomes(spark: SparkSession, location: Location) -> DataFrame:
     """Calling effort and purchases per tag; ``close_lift`` compares the tag with all contacts."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     tagged = leads.contact_taggings(sources).where("tag_id IS NOT NULL").distinct()
     buyers, everyone = (
         rows.select(F.count("*")).scalar()
@@ -116,16 +109,14 @@ def tag_call_outcomes(
     )
 
 
-def cohort_conversion(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def cohort_conversion(spark: SparkSession, location: Location) -> DataFrame:
     """For each week's new valid leads, how many were reached, and bought, within how many days."""
 
     def within(moment: str, days: int) -> str:
         return f"count_if({moment} < date_contact + INTERVAL {days * 24} HOURS)"
 
     return (
-        _lead_outcomes(Sources(spark, location, rules))
+        _lead_outcomes(Sources.at(spark, location))
         .where("valid_lead = 1 AND date_contact IS NOT NULL")
         .groupBy(week_start("date_contact").alias("cohort_week"))
         .agg(
@@ -138,9 +129,9 @@ def cohort_conversion(
     )
 
 
-def effort_to_close(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def effort_to_close(spark: SparkSession, location: Location) -> DataFrame:
     """The calls, talk and days that each purchase took, over all contacts of the account."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     measured = ("call_created_at", "talk_duration", "cc90")
     facts = stored_facts(sources, *measured, where="contact_id IS NOT NULL")
     effort = (

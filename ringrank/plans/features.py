@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from ringrank.config import DEFAULT_AS_OF
 from ringrank.functions.clock import local_clock, wall_time, weekday_from_sunday
 from ringrank.functions.columns import named
 from ringrank.operators import history, snapshot
@@ -18,7 +18,7 @@ from ringrank.operators.leads import active_leads, with_lead_traits
 from ringrank.operators.scoring import lead_features
 from ringrank.operators.timeline import Span, previous, total
 from ringrank.sources.models import IDENTIFIERS
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 FILLED_METRICS = (
@@ -33,9 +33,9 @@ FILLED_METRICS = (
 )
 
 
-def call_features(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def call_features(spark: SparkSession, location: Location) -> DataFrame:
     """Features and outcome labels for every call of every active lead."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     facts = _labelling_facts(sources)
     leads = with_lead_traits(active_leads(sources), sources)
     scanned = history.with_history(
@@ -45,40 +45,36 @@ def call_features(spark: SparkSession, location: str, rules: Rules = DEFAULT_RUL
         **history.recency(),
         **history.first_call(),
     )
-    return snapshot.project_call_features(snapshot.describe_calls(scanned, rules))
+    return snapshot.project_call_features(snapshot.describe_calls(scanned, sources.rules))
 
 
-def lead_snapshot(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def lead_snapshot(spark: SparkSession, location: Location) -> DataFrame:
     """Each active lead's highest-id row of ``call_features``, most recently called first."""
-    return unordered_snapshot(Sources(spark, location, rules)).orderBy(
+    return unordered_snapshot(Sources.at(spark, location)).orderBy(
         F.desc_nulls_first("date_call"), "contact_id"
     )
 
 
 def scoring_features(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The model frame: two identifiers, the 19 features of a call at ``as_of``, and three labels.
 
     Repeated snapshot rows are dropped, and the counts are logged with those of null and repeated
     contact ids.
     """
+    sources = Sources.at(spark, location)
     used = dict.fromkeys((*STATE_COLUMNS, *LABELS))
-    states = unordered_snapshot(Sources(spark, location, rules)).selectExpr(*used)
+    states = unordered_snapshot(sources).selectExpr(*used)
     distinct = materialize(count_copies(states))
     report_contact_ids(distinct)
-    features = features_at(distinct, wall_time(local_clock(as_of, rules.zone)))
+    features = features_at(distinct, wall_time(local_clock(as_of, sources.rules.zone)))
     return features.selectExpr(*IDENTIFIERS, *FEATURES, *LABELS)
 
 
-def filled_lead_metrics(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def filled_lead_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """Each lead's engagement measures with stand-ins for missing values, and how many it needed."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     states = snapshot.lead_states(materialize(snapshot.active_lead_calls(sources)), sources)
     gaps = " + ".join(f"int({name} IS NULL)" for name in FILLED_METRICS)
     return fill_missing(states.selectExpr("*", f"{gaps} AS filled_values")).selectExpr(
@@ -86,11 +82,9 @@ def filled_lead_metrics(
     )
 
 
-def next_call_features(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def next_call_features(spark: SparkSession, location: Location) -> DataFrame:
     """What the scorer would have seen just before each past outbound call, and how it went."""
-    examples = past_call_features(Sources(spark, location, rules))
+    examples = past_call_features(Sources.at(spark, location))
     return examples.selectExpr("call_id", "contact_id", "date_call", *FEATURES, "cc90")
 
 

@@ -6,26 +6,23 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.calls import outside_phone
 from ringrank.functions.columns import named
 from ringrank.operators.calls import resolve_calls
 from ringrank.operators.components import connected_components, link_by_shared_value
 from ringrank.operators.joins import lookup
 from ringrank.operators.leads import join_leads
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 
-def unmatched_call_recovery(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def unmatched_call_recovery(spark: SparkSession, location: Location) -> DataFrame:
     """For each call without a contact, the contact that most often used the same phone number.
 
     The evidence is reduced to one row per number first, so a shared line costs no more than any
     other. Ties go to the highest contact id.
     """
-    facts = resolve_calls(Sources(spark, location, rules))
+    facts = resolve_calls(Sources.at(spark, location))
     calls = materialize(facts.select("call_id", "contact_id", outside_phone().alias("phone")))
     evidence = (
         calls.where("contact_id IS NOT NULL AND phone IS NOT NULL")
@@ -43,15 +40,13 @@ def unmatched_call_recovery(
     )
 
 
-def duplicate_contact_clusters(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def duplicate_contact_clusters(spark: SparkSession, location: Location) -> DataFrame:
     """Group contacts into households, and total the call histories that they split among them.
 
     Contacts are linked by a common account, email or phone, through chains of any length. A
     household is named after its lowest contact id.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     contacts = sources["contacts"].selectExpr("id AS contact_id", "client_id")
     lines = materialize(
         resolve_calls(sources)

@@ -7,14 +7,13 @@ from collections.abc import Mapping
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.columns import named
 from ringrank.operators import history
 from ringrank.operators.leads import purchases
 from ringrank.operators.timeline import Span, highest, previous
 from ringrank.plans.calls import stored_facts
 from ringrank.sources.literals import literal_table
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 START, WON, LOST = "start", "won", "lost"
@@ -25,15 +24,13 @@ _CALL_STATE = (
 )
 
 
-def multi_touch_attribution(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, location: Location) -> DataFrame:
     """For each kind of call, the chance of a purchase from there, and its removal effect.
 
     A contact's path runs from ``start`` through its calls to won or lost. The removal effect is
     the share of all wins that would be lost if every call of that kind ended its path.
     """
-    steps = materialize(count_steps(Sources(spark, location, rules)))
+    steps = materialize(count_steps(Sources.at(spark, location)))
     # There are seven states and two endings, so this is at most 56 counts.
     counts = {(row.state, row.next_state): row.steps for row in steps.collect()}
     solved = literal_table(

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.columns import named
 from ringrank.functions.leads import FORM_LABELS, phone_lead_flag, subject_flags
 from ringrank.operators import leads
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 
 
-def contact_dimensions(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def contact_dimensions(spark: SparkSession, location: Location) -> DataFrame:
     """One wide record per contact: status, account, acquisition channel and advertised subject."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     return leads.join_leads(_with_campaign(sources), leads.purchases(sources)).selectExpr(
         "contact_id",
         "jurisdiction_id",
@@ -32,38 +29,33 @@ def contact_dimensions(
     )
 
 
-def lead_channel_class(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def lead_channel_class(spark: SparkSession, location: Location) -> DataFrame:
     """Each contact's acquisition channel classified as EW or GW, and whether it came by phone."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     return leads.classify_channel(_with_campaign(sources), sources).select(
         "contact_id",
         "channel_key",
         "ew_gw",
         "is_ew_lead",
-        phone_lead_flag(rules).alias("is_phone_lead"),
+        phone_lead_flag(sources.rules).alias("is_phone_lead"),
     )
 
 
-def campaign_subject_flags(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def campaign_subject_flags(spark: SparkSession, location: Location) -> DataFrame:
     """Whether the subject advertised to each contact is test preparation, or empty."""
-    contacts = _with_campaign(Sources(spark, location, rules))
-    return contacts.select("contact_id", "subject", *named(**subject_flags(rules)))
+    sources = Sources.at(spark, location)
+    contacts = _with_campaign(sources)
+    return contacts.select("contact_id", "subject", *named(**subject_flags(sources.rules)))
 
 
-def lead_form_fields(spark: SparkSession, location: str) -> DataFrame:
+def lead_form_fields(spark: SparkSession, location: Location) -> DataFrame:
     """Urgency, grade level and who needs the tutor, from each contact's web form text."""
-    return leads.contact_records(Sources(spark, location)).select("contact_id", *FORM_LABELS)
+    return leads.contact_records(Sources.at(spark, location)).select("contact_id", *FORM_LABELS)
 
 
-def external_lead_profiles(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def external_lead_profiles(spark: SparkSession, location: Location) -> DataFrame:
     """The profiles of recent, externally created leads, with their web visits."""
-    return leads.profiles_with_visits(Sources(spark, location, rules))
+    return leads.profiles_with_visits(Sources.at(spark, location))
 
 
 def _with_campaign(sources: Sources) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import dataclasses
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, PRODUCTION_MODEL, Rules
+from ringrank.config import DEFAULT_AS_OF, PRODUCTION_MODEL
 from ringrank.functions.clock import local_clock, wall_time
 from ringrank.functions.columns import named
 from ringrank.operators.encoding import DUMMY_PREFIX, input_vector, null_inputs, one_hot
@@ -20,26 +19,23 @@ from ringrank.operators.snapshot import active_lead_calls, describe_calls, lates
 from ringrank.plans.features import current_features
 from ringrank.sources.literals import literal_table
 from ringrank.sources.models import IDENTIFIERS, load_model, load_models
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 
-def roll_up_dummies(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def roll_up_dummies(spark: SparkSession, location: Location) -> DataFrame:
     """One-hot encode each lead's channel group by the levels in the batch, dropping the first."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     called = active_lead_calls(sources).select("contact_id").distinct()
     groups = materialize(with_lead_traits(called, sources).select("contact_id", CHANNEL_GROUP))
     return one_hot(groups).drop(CHANNEL_GROUP)
 
 
 def aligned_feature_matrix(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each stored model's own input vector for every lead, ordered by input name."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     vectors = [
         F.struct(F.lit(model.name), input_vector(model.inputs))
         for model in load_models(sources["models"])
@@ -53,17 +49,14 @@ def aligned_feature_matrix(
 
 
 def model_input_coverage(
-    spark: SparkSession,
-    location: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """For each stored model, the inputs that are ``used``, ``zero_filled`` or ``dropped``.
 
     Scoring quietly gives 0 for an input that the leads lack, and ignores what a model does not
     ask for. This is where either shows.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     models = load_models(sources["models"])
     wanted = literal_table(
         spark,
@@ -85,13 +78,12 @@ def model_input_coverage(
 
 def unscored_leads(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The active leads that a scoring run leaves out: ``no_calls``, or which ``null_inputs``."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     gaps = null_inputs(load_model(sources["models"], model_name).inputs)
     called = current_features(sources, as_of).select("contact_id", gaps.alias("null_inputs"))
     return (
@@ -103,16 +95,15 @@ def unscored_leads(
 
 def tag_fanout_score_shift(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each lead's score with every call counted once, and counted once per tag of the lead.
 
     This shows how much hangs on ``Rules.tag_fanout`` for a model whose training data is unknown.
     """
-    sources = Sources(spark, location, dataclasses.replace(rules, tag_fanout=False))
+    sources = Sources.at(spark, location).with_rules(tag_fanout=False)
     model = load_model(sources["models"], model_name)
     latest = with_lead_traits(latest_calls(materialize(active_lead_calls(sources))), sources)
     both_ways = join_leads(latest, tag_counts(sources)).withColumn(
@@ -120,7 +111,7 @@ def tag_fanout_score_shift(
     )
     states = describe_calls(inflate_by_tags(both_ways), sources.rules)
     return (
-        score(features_at(states, wall_time(local_clock(as_of, rules.zone))), model)
+        score(features_at(states, wall_time(local_clock(as_of, sources.rules.zone))), model)
         .groupBy("contact_id")
         .agg(
             *named(

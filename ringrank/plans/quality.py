@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.clock import seconds_between
 from ringrank.functions.columns import named
 from ringrank.operators import history, leads
@@ -16,7 +15,7 @@ from ringrank.operators.audit import audit_key, audit_link, count_copies
 from ringrank.operators.timeline import Span, highest
 from ringrank.plans.calls import stored_conversations, stored_facts
 from ringrank.sources.schemas import TABLES
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 
 # Each link as the role and column that refer, and the role to whose first column they point.
 LINKS = (
@@ -31,13 +30,13 @@ LINKS = (
 )
 
 
-def source_load_audit(spark: SparkSession, location: str) -> DataFrame:
+def source_load_audit(spark: SparkSession, location: Location) -> DataFrame:
     """For every input table, its repeated rows and its null, repeated and conflicting keys.
 
     Raises:
         SourceError: if a table or column is missing or mistyped. Repeats are only reported.
     """
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     sources.verify()
     audits = (
         audit_key(count_copies(sources[role]), table.key).selectExpr(
@@ -48,9 +47,9 @@ def source_load_audit(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
-def source_link_audit(spark: SparkSession, location: str) -> DataFrame:
+def source_link_audit(spark: SparkSession, location: Location) -> DataFrame:
     """For every link between tables, the rows that a join would silently turn into nulls."""
-    sources = Sources(spark, location)
+    sources = Sources.at(spark, location)
     sources = sources.replace(taggings=sources["taggings"].where(leads.IS_CONTACT_TAGGING))
     audits = (
         audit_link(sources[role], name, sources[target], TABLES[target].key).selectExpr(
@@ -61,12 +60,10 @@ def source_link_audit(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
-def out_of_order_calls(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def out_of_order_calls(spark: SparkSession, location: Location) -> DataFrame:
     """Calls that took place before a lower-id call of the same contact, and by how much."""
     timed = "contact_id IS NOT NULL AND call_created_at IS NOT NULL"
-    facts = stored_facts(Sources(spark, location, rules), "call_created_at", where=timed)
+    facts = stored_facts(Sources.at(spark, location), "call_created_at", where=timed)
     return (
         history.by_call_id(facts)
         .scan(latest_before=highest("call_created_at", Span.BEFORE))
@@ -75,11 +72,9 @@ def out_of_order_calls(
     )
 
 
-def attribution_clock_check(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def attribution_clock_check(spark: SparkSession, location: Location) -> DataFrame:
     """Each purchase's credited call with its time left in UTC, and with it made local."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     credited = {
         name: F.max(F.when(precedes_sale(same_clock), F.col("call_id")))
         for name, same_clock in (("mixed_call_id", False), ("same_clock_call_id", True))

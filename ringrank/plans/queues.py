@@ -8,13 +8,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import (
-    CANDIDATE_MODEL,
-    DEFAULT_AS_OF,
-    DEFAULT_RULES,
-    PRODUCTION_MODEL,
-    Rules,
-)
+from ringrank.config import CANDIDATE_MODEL, DEFAULT_AS_OF, PRODUCTION_MODEL
 from ringrank.functions.clock import local_clock, wall_time
 from ringrank.functions.columns import named
 from ringrank.functions.scores import score_points
@@ -28,7 +22,7 @@ from ringrank.operators.scoring import predict, score, score_side_by_side
 from ringrank.operators.snapshot import active_lead_calls, lead_states
 from ringrank.plans.features import current_features
 from ringrank.sources.models import load_model
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
 # A quantile sketch of this accuracy is off by at most one ten-thousandth of the rows.
@@ -43,13 +37,12 @@ def current_scores(sources: Sources, model_name: str, as_of: datetime) -> DataFr
 
 def lead_score_ranking(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """All scored leads in one calling order, with deciles and the CC90s to expect so far down."""
-    scores = current_scores(Sources(spark, location, rules), model_name, as_of)
+    scores = current_scores(Sources.at(spark, location), model_name, as_of)
     return rank_by_score(
         materialize(scores.select("contact_id", "score_final")), "score_final", "contact_id"
     )
@@ -57,16 +50,15 @@ def lead_score_ranking(
 
 def approx_score_cutoffs(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The 99 score percentiles that a dialler uses as cut-offs, from a sketch instead of a sort."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in range(1, 100))
     cutoffs = f"percentile_approx(score_final, array({shares}), {_SKETCH_ACCURACY})"
     return (
-        current_scores(Sources(spark, location, rules), model_name, as_of)
+        current_scores(Sources.at(spark, location), model_name, as_of)
         .agg(*named(leads="count(*)", cutoffs=cutoffs))
         .selectExpr("leads", "posexplode(cutoffs) AS (place, cutoff)")
         .selectExpr("place + 1 AS score_percentile", "leads", "cutoff")
@@ -75,10 +67,9 @@ def approx_score_cutoffs(
 
 def call_queue_top_leads(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
     per_area: int = 50,
     rest: timedelta = timedelta(days=1),
 ) -> DataFrame:
@@ -87,10 +78,10 @@ def call_queue_top_leads(
     Spark keeps only each task's best ``per_area`` rows before the shuffle, so a large area is
     never sorted in one place.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     last_dialled = F.col("last_outbound_at")
     rested = last_dialled.isNull() | (
-        last_dialled <= wall_time(local_clock(as_of, rules.zone) - rest)
+        last_dialled <= wall_time(local_clock(as_of, sources.rules.zone) - rest)
     )
     place = "row_number() OVER (PARTITION BY jurisdiction_id ORDER BY score_final DESC, contact_id)"
     return (
@@ -102,14 +93,13 @@ def call_queue_top_leads(
 
 def neglected_leads(
     spark: SparkSession,
-    location: str,
+    location: Location,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
     quiet: timedelta = timedelta(days=14),
 ) -> DataFrame:
     """Active leads that nobody is calling, including those that have no call and so no score."""
-    sources = Sources(spark, location, rules)
-    quiet_since = wall_time(local_clock(as_of, rules.zone) - quiet)
+    sources = Sources.at(spark, location)
+    quiet_since = wall_time(local_clock(as_of, sources.rules.zone) - quiet)
     reason = (
         F.when(F.expr("calls IS NULL"), "no_calls")
         .when(F.expr("last_outbound_at IS NULL"), "never_dialled")
@@ -129,16 +119,15 @@ def neglected_leads(
 
 def best_call_hour_per_lead(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
     hours: Sequence[int] = range(8, 21),
 ) -> DataFrame:
     """For each lead, the earliest local hour tomorrow at which it scores highest."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     model = load_model(sources["models"], model_name)
-    tomorrow = local_clock(as_of, rules.zone).date() + timedelta(days=1)
+    tomorrow = local_clock(as_of, sources.rules.zone).date() + timedelta(days=1)
     moments = F.array(*(wall_time(datetime.combine(tomorrow, time(hour))) for hour in hours))
     states = lead_states(materialize(active_lead_calls(sources)), sources)
     hourly = score(features_at(states.withColumn("moment", F.explode(moments)), "moment"), model)
@@ -154,14 +143,13 @@ def best_call_hour_per_lead(
 
 def model_decile_migration(
     spark: SparkSession,
-    location: str,
+    location: Location,
     production: str = PRODUCTION_MODEL,
     candidate: str = CANDIDATE_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """How the leads that both models can score would move between deciles under the candidate."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     models = {
         "production": load_model(sources["models"], production),
         "candidate": load_model(sources["models"], candidate),
@@ -190,10 +178,9 @@ def model_decile_migration(
 
 def lead_score_reasons(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
     reasons: int = 3,
 ) -> DataFrame:
     """The inputs that move each lead's score most.
@@ -202,7 +189,7 @@ def lead_score_reasons(
     of all scored leads, in points of 0.00001. Inputs that no tree uses, or that already equal
     the median, have no effect and are not scored again.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     model = load_model(sources["models"], model_name)
     inputs = sorted(model.split_counts)
     scored = materialize(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_RULES, INBOUND, Rules
+from ringrank.config import INBOUND
 from ringrank.functions.columns import named
 from ringrank.operators.calls import answered_calls, resolve_calls
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _HLL_BITS = 14
@@ -18,16 +18,14 @@ _QUANTILE_ACCURACY = 2_000
 _TALK_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_rolling_reach(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES, days: int = 28
-) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, location: Location, days: int = 28) -> DataFrame:
     """For each day, about how many different contacts were called and reached in the last ``days``.
 
     Calls are sketched once per day. Only those daily sketches are repeated for the spans they
     fall in.
     """
     daily = (
-        resolve_calls(Sources(spark, location, rules))
+        resolve_calls(Sources.at(spark, location))
         .where("contact_id IS NOT NULL AND call_created_at IS NOT NULL")
         .groupBy(*named(day="date(call_created_at)"))
         .agg(
@@ -54,19 +52,18 @@ def approx_rolling_reach(
     )
 
 
-def approx_talk_quantiles(
-    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def approx_talk_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     """The spread of talk time on answered calls, per carrier and direction."""
+    sources = Sources.at(spark, location)
     shares = list(_TALK_QUANTILES.values())
     return (
-        answered_calls(Sources(spark, location, rules))
+        answered_calls(sources)
         .where("talk_duration >= 0")
         .groupBy("provider", "is_inbound")
         .agg(
             *named(
                 calls="count(*)",
-                calls_90_plus=f"count_if(talk_duration >= {rules.cc90_seconds})",
+                calls_90_plus=f"count_if(talk_duration >= {sources.rules.cc90_seconds})",
                 quantiles=F.percentile_approx("talk_duration", shares, _QUANTILE_ACCURACY),
             )
         )
@@ -78,14 +75,15 @@ def approx_talk_quantiles(
 
 
 def approx_frequent_callers(
-    spark: SparkSession, location: str, min_share: float = 0.0015
+    spark: SparkSession, location: Location, min_share: float = 0.0015
 ) -> DataFrame:
     """The numbers that place at least ``min_share`` of all inbound calls, such as robot callers.
 
     Counting each call once takes a shuffle anyway, and the per-number counts that follow it are
     smaller, so a sketch would save little here and the estimates are exact.
     """
-    inbound = Sources(spark, location)["calls"].where(f"call_type = {INBOUND} AND caller_id != ''")
+    logged = Sources.at(spark, location)["calls"]
+    inbound = logged.where(f"call_type = {INBOUND} AND caller_id != ''")
     calls = inbound.select("id", "caller_id").distinct()
     threshold = calls.select(F.count("*") * min_share).scalar()
     counts = calls.groupBy("caller_id").agg(*named(estimated_calls="count(*)"))

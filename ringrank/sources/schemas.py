@@ -17,9 +17,14 @@ class Table(NamedTuple):
         return column_names(self.schema)[0]
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a DDL schema whose types are written without spaces."""
+    return dict(field.split() for field in schema.split(", "))
+
+
 def column_names(schema: str) -> list[str]:
-    """The names in a flat DDL schema."""
-    return [field.split()[0] for field in schema.split(", ")]
+    """The column names of such a schema."""
+    return list(column_types(schema))
 
 
 NODE_TYPE = (

@@ -5,13 +5,14 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Mapping
 from itertools import chain
+from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ringrank.concurrency import run_together
 from ringrank.config import DEFAULT_RULES, Rules
-from ringrank.sources.schemas import TABLES, Table
+from ringrank.sources.schemas import TABLES, Table, column_types
 
 
 class SourceError(ValueError):
@@ -22,18 +23,31 @@ class SourceError(ValueError):
 class Sources:
     """Where a job finds its tables, and the rules by which it reads them.
 
-    ``sources["calls"]`` is ``<location>/v_call_logs.parquet``; ``schemas.TABLES`` lists all roles.
+    ``sources["calls"]`` is ``<folder>/v_call_logs.parquet``; ``schemas.TABLES`` lists all roles.
     ``replace`` puts any other DataFrame in a role, such as a catalog table or one day's load.
+
+    Attributes:
+        strict: ``verify`` each stored table whenever it is read.
+        resolved_calls: The call facts, once ``share_call_facts`` has computed them.
     """
 
     spark: SparkSession
-    location: str
+    folder: str | PathLike
     rules: Rules = DEFAULT_RULES
     replacements: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
+    strict: bool = False
+    resolved_calls: DataFrame | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: Location) -> Sources:
+        """The sources that a query was given; a bare folder is read by the default rules."""
+        return location if isinstance(location, cls) else cls(spark, location)
 
     def __getitem__(self, role: str) -> DataFrame:
         if role in self.replacements:
             return self.replacements[role]
+        if self.strict:
+            self.verify(role)
         table = TABLES[role]
         return self.spark.read.schema(table.schema).parquet(self._path(table))
 
@@ -42,7 +56,15 @@ class Sources:
         unknown = sorted(set(tables) - set(TABLES))
         if unknown:
             raise SourceError(f"unknown table roles {unknown}; expected some of {list(TABLES)}")
-        return dataclasses.replace(self, replacements={**self.replacements, **tables})
+        replacements = {**self.replacements, **tables}
+        return dataclasses.replace(self, replacements=replacements, resolved_calls=None)
+
+    def with_rules(self, **changes: object) -> Sources:
+        """The same tables, with the named fields of the rules changed."""
+        rules = dataclasses.replace(self.rules, **changes)
+        if rules == self.rules:
+            return self
+        return dataclasses.replace(self, rules=rules, resolved_calls=None)
 
     def verify(self, *roles: str) -> None:
         """Compare the stored tables (all, if none is named) with their declared schemas.
@@ -55,10 +77,10 @@ class Sources:
         stored = [role for role in roles or TABLES if role not in self.replacements]
         problems = list(chain.from_iterable(run_together(self.spark, self._problems, stored)))
         if problems:
-            raise SourceError(f"unusable input in {self.location}: " + "; ".join(problems))
+            raise SourceError(f"unusable input in {self.folder}: " + "; ".join(problems))
 
     def _path(self, table: Table) -> str:
-        return f"{str(self.location).rstrip('/')}/{table.name}.parquet"
+        return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
 
     def _problems(self, role: str) -> list[str]:
         table = TABLES[role]
@@ -68,6 +90,10 @@ class Sources:
             return [f"table {table.name} is missing or unreadable ({error.getCondition()})"]
         return [
             f"column {table.name}.{name} is {found.get(name, 'missing')}, expected {declared}"
-            for name, declared in self[role].dtypes
+            for name, declared in column_types(table.schema).items()
             if found.get(name) != declared
         ]
+
+
+# What every query takes as its input: the folder of the tables, or sources set up by the caller.
+Location = str | PathLike | Sources

@@ -46,6 +46,7 @@ def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
         )
         .where("value NOT IN ('[', ']')")
     )
+    # One count per file split, that is, per task.
     splits = sorted(lines.groupBy("split").count().collect())
     starts = accumulate((count for _, count in splits), initial=0)
     offsets = [(split, start) for (split, _), start in zip(splits, starts, strict=False)]

@@ -11,7 +11,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, PRODUCTION_MODEL, Rules
+from ringrank.config import DEFAULT_AS_OF, PRODUCTION_MODEL
 from ringrank.functions.clock import local_clock, wall_time
 from ringrank.functions.columns import named
 from ringrank.operators.features import FEATURES
@@ -20,7 +20,7 @@ from ringrank.operators.snapshot import active_lead_calls
 from ringrank.plans.features import past_call_features
 from ringrank.sources.literals import literal_table
 from ringrank.sources.models import load_model
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 from ringrank.training.boosting import DEFAULT_TREE_SETTINGS, TreeSettings, fit_tree_model
 from ringrank.training.examples import DEFAULT_HOLDOUT_FROM, TrainingSet, holdout_flag
@@ -29,10 +29,9 @@ from ringrank.training.registry import ModelRegistry
 
 def train_cc90_model(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
-    rules: Rules = DEFAULT_RULES,
     settings: TreeSettings = DEFAULT_TREE_SETTINGS,
 ) -> DataFrame:
     """Fit boosted trees on earlier calls, save them as ``cc90``, and predict all past calls.
@@ -40,7 +39,7 @@ def train_cc90_model(
     Each call also gets the production model's score, so the two can be compared on the held-out
     calls.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     examples = materialize(
         past_call_features(sources).select("call_id", holdout_flag(holdout_from), "cc90", *FEATURES)
     )
@@ -57,11 +56,10 @@ def train_cc90_model(
 
 def retrain_and_rescore_leads(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = "retrained",
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
     lookback: timedelta = timedelta(days=365),
     features: Sequence[str] = FEATURES,
     settings: TreeSettings = DEFAULT_TREE_SETTINGS,
@@ -71,9 +69,9 @@ def retrain_and_rescore_leads(
     The model is published in the layout of the model table. Each lead's new ``score_final`` comes
     with its ``production_score``, to show what switching would change.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     calls = materialize(active_lead_calls(sources))
-    now = local_clock(as_of, rules.zone)
+    now = local_clock(as_of, sources.rules.zone)
     recent = F.col("date_call").between(wall_time(now - lookback), wall_time(now))
     past = past_call_features(sources, calls)
     examples = materialize(past.where(recent).select("cc90", *FEATURES))
@@ -89,13 +87,12 @@ def retrain_and_rescore_leads(
 
 def calibrate_lead_scores(
     spark: SparkSession,
-    location: str,
+    location: Location,
     model_name: str = PRODUCTION_MODEL,
     as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Today's scores, corrected by how often past calls with such scores became CC90s."""
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     model = load_model(sources["models"], model_name)
     calls = materialize(active_lead_calls(sources))
     today = score(lead_features(calls, sources, as_of), model).select("contact_id", "score_final")

@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.functions.scores import logistic
 from ringrank.plans.features import call_features, past_call_features
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 from ringrank.training.examples import DEFAULT_HOLDOUT_FROM, TrainingSet, holdout_flag
 from ringrank.training.linear import LinearModel, fit_least_squares, fit_logistic
@@ -61,13 +60,12 @@ TALK_TIME_INPUTS = (
 
 def train_lead_close_model(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict from each lead's first call whether it will ever buy. Saved as ``lead_close``."""
-    calls = call_features(spark, location, rules)
+    calls = call_features(spark, location)
     first_calls = _split(calls.where("attempt_ord = 1"), holdout_from)
     label = "closed_ever"
     margin = _learn(fit_logistic, first_calls, label, "lead_close", FIRST_CALL_INPUTS, output)
@@ -78,13 +76,12 @@ def train_lead_close_model(
 
 def train_closing_call_model(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict which conversations close a sale. Saved as ``closing_call``."""
-    cc90s = _split(call_features(spark, location, rules).where("cc90 = 1"), holdout_from)
+    cc90s = _split(call_features(spark, location).where("cc90 = 1"), holdout_from)
     label = "closed_that_call"
     margin = _learn(fit_logistic, cc90s, label, "closing_call", CLOSING_CALL_INPUTS, output)
     return cc90s.select("call_id", "is_holdout", label, logistic(margin).alias("prob_closing"))
@@ -92,17 +89,16 @@ def train_closing_call_model(
 
 def train_talk_time_model(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict how long an outbound call lasts if it is answered. Saved as ``talk_time``.
 
     The model learns ``ln(1 + minutes)``, so a few day-long calls do not dominate it.
     """
     answered = _split(
-        past_call_features(Sources(spark, location, rules))
+        past_call_features(Sources.at(spark, location))
         .where("is_answered = 1 AND talk_duration >= 0")
         .selectExpr("*", "talk_duration / 60 AS talk_duration_mins"),
         holdout_from,

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.concurrency import run_together
-from ringrank.config import DEFAULT_RULES, Rules
 from ringrank.operators.leads import active_leads
-from ringrank.sources.tables import Sources
+from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 from ringrank.training.examples import fit_sized
 
@@ -26,18 +25,14 @@ _MAX_PASSES = 300
 
 
 def lead_territories(
-    spark: SparkSession,
-    location: str,
-    rules: Rules = DEFAULT_RULES,
-    territories: int = 12,
-    restarts: int = 3,
+    spark: SparkSession, location: Location, territories: int = 12, restarts: int = 3
 ) -> DataFrame:
     """Each located active lead with the nearest of up to ``territories`` k-means centres.
 
     Distance is Euclidean in degrees. The best of ``restarts`` searches is kept, and its
     territories are numbered from south to north.
     """
-    sources = Sources(spark, location, rules)
+    sources = Sources.at(spark, location)
     points = materialize(
         sources["profiles"]
         .where(_IS_LOCATED)

@@ -5,10 +5,13 @@ import pytest
 
 from ringrank import Sources
 from ringrank.cli import main
+from ringrank.definitions import sql_definition
 from ringrank.jobs.scoring import ScoreHistory
 from ringrank.plans.features import unordered_snapshot
 from ringrank.sources.extracts import write_extract
-from tests.support import arrow_table, by_key
+from ringrank.sources.models import IDENTIFIERS, TreeModel
+from ringrank.training.registry import ModelRegistry
+from tests.support import arrow_table, assert_same_table, by_key, run_sql
 from tests.worked_example import EXPECTED_SCORES, WORKED_EXAMPLE
 
 AS_OF = ("--as-of", "2024-02-01T12:00:00-06:00")
@@ -44,6 +47,20 @@ def test_a_rule_option(run):
     assert by_key(run("sale_attribution", "--same-clock"), "client_id", "call_id") == {900: 102}
 
 
+def test_several_queries_on_shared_facts(spark, example, run, tmp_path):
+    names = ["call_history", "sale_attribution", "cc90_rate_by_hour_weekday", "lead_score_ranking"]
+    written = run("run_several", "--queries", *names, "--into", tmp_path, *AS_OF)
+    folders = by_key(written, "query", "folder")
+    for name in names:
+        assert_same_table(spark.read.parquet(folders[name]), run_sql(sql_definition(name), example))
+
+
+def test_a_model_from_the_registry(spark, run, tmp_path):
+    ModelRegistry(spark, tmp_path).save(TreeModel("even", 0.0, IDENTIFIERS, nodes=()))
+    ranked = run("lead_score_ranking", "--registry", tmp_path, "--model-name", "even")
+    assert by_key(ranked, "contact_id", "score_final") == {1: 0.5, 2: 0.5}
+
+
 def test_a_load(run, tmp_path):
     assert run("upsert_call_facts", "--store", tmp_path / "store", "--load", "monday").count() == 6
 

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from ringrank import DEFAULT_AS_OF, Rules
+from ringrank import DEFAULT_AS_OF, Rules, Sources, share_call_facts
 from ringrank.config import TEST_PREP_SUBJECTS
 from ringrank.plans.calls import call_facts, call_history, prior_cc90_counts, sale_attribution
 from ringrank.plans.features import (
@@ -63,20 +63,22 @@ def test_a_past_call_sees_only_the_calls_before_it(spark, example):
 def test_a_call_hours_after_the_sale_is_credited_only_on_mixed_clocks(
     spark, example, same_clock, credited
 ):
-    sales = sale_attribution(spark, example, Rules(same_clock_attribution=same_clock))
+    sources = Sources(spark, example, Rules(same_clock_attribution=same_clock))
+    sales = sale_attribution(spark, sources)
     assert by_key(sales, "client_id", "call_id") == {900: credited}
 
 
 @pytest.mark.parametrize("query", [call_history, call_features, lead_snapshot])
 def test_tag_fanout_inflates_totals_but_not_ordinals(spark, example, query):
-    calls = query(spark, example, rules=Rules(tag_fanout=True))
+    calls = query(spark, Sources(spark, example, Rules(tag_fanout=True)))
     columns = "attempt_ord previous_attempts total_connects prior_cc90s last_call_cc90".split()
     found = by_key(calls, "call_id", *columns)
     assert (found[104], found[201]) == ((4, 8, 6, 1, 1), (1, 1, 0, None, None))
 
 
-def test_rules_change_the_threshold_and_the_zone(spark, example):
-    facts = call_facts(spark, example, Rules(cc90_seconds=89, zone="Europe/Berlin"))
+def test_new_rules_apply_even_after_facts_were_shared(spark, example):
+    shared = share_call_facts(Sources(spark, example))
+    facts = call_facts(spark, shared.with_rules(cc90_seconds=89, zone="Europe/Berlin"))
     assert by_key(facts, "call_id", "cc90", "call_created_at")[103] == (1, datetime(2024, 1, 9, 19))
 
 
