@@ -43,7 +43,7 @@ def has_inputs(inputs: Sequence[str]) -> Column:
 def null_inputs(inputs: Sequence[str]) -> Column:
     """The names of the inputs that are null, separated by commas; empty text if there is none."""
     names = [f"if({name} IS NULL, '{name}', NULL)" for name in inputs if name in NUMERIC_FEATURES]
-    return F.concat_ws(",", *map(F.expr, names))
+    return F.expr(f"concat_ws(',', array({', '.join(names)})::array<string>)")
 
 
 def batch_levels(features: DataFrame) -> list[str]:

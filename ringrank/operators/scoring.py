@@ -28,7 +28,8 @@ def predict(
     """
     slots = {name: f"_input_{index}" for index, name in enumerate(sorted(model.split_counts))}
     # Inputs that cannot be null spare each of the thousands of splits a null check.
-    values = {slot: F.coalesce(value_of(name), F.lit(0.0)) for name, slot in slots.items()}
+    zero = F.lit(0.0)
+    values = {slot: F.coalesce(value_of(name), zero) for name, slot in slots.items()}
     probability = F.when(has_inputs(model.inputs), logistic(_margin(model, slots)))
     return (
         features.withColumns(values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs that start from different threads must not take each other's defaults away.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Reads one input as a stream, the others as tables, and keeps a result under ``store``.
@@ -61,7 +65,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store}/_checkpoint")
             .foreachBatch(self._commit)
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _STARTING, _defaults(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:

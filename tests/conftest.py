@@ -14,10 +14,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Many short queries finish sooner with quick compilation and a large code cache.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Many tiny queries finish sooner with small buffers and room for their generated code.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         # Small enough that the busy contacts of the test tables are cut into slices.
         HOT_KEY_ROWS_SETTING: "20",
     }

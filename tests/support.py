@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -69,6 +70,12 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
 
 
+def run_each(action: Callable, items: Iterable) -> dict[object, Future]:
+    """The finished outcome of ``action`` per item. Small jobs mostly wait, so they run together."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {item: pool.submit(action, item) for item in items}
+
+
 def stop(*_arguments) -> None:
     """Stands in for the step at which a job is to break off."""
     raise RuntimeError(STOPPED)

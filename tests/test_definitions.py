@@ -1,14 +1,19 @@
 """Every query that has a SQL definition returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ringrank.catalog import BATCH_JOBS
 from ringrank.definitions import has_definition, sql_definition
 from ringrank.operators.sizing import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from tests.messy import messy_tables
-from tests.support import assert_same_table, run_sql, sample_folder, session_settings, write_tables
+from tests.support import (
+    assert_same_table,
+    run_each,
+    run_sql,
+    sample_folder,
+    session_settings,
+    write_tables,
+)
 
 DEFINED = [name for name in BATCH_JOBS if has_definition(name)]
 
@@ -33,14 +38,14 @@ def check(spark, name, location):
 
 @pytest.fixture(scope="module", params=SETTINGS)
 def outcomes(request, spark, tmp_path_factory):
-    """The finished check of each selected query. Tiny queries mostly wait, so they run together."""
+    """The finished check of each selected query."""
     tables, settings = SETTINGS[request.param]
     location = write_tables(tmp_path_factory.mktemp("tables"), tables)
     selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
     cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case[request.fixturename] == request.param]
-    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(check, spark, name, location) for name in names}
+    with session_settings(spark, settings):
+        return run_each(lambda name: check(spark, name, location), names)
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -9,12 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ringrank import Sources
+from ringrank.catalog import STREAM_JOBS
 from ringrank.definitions import sql_definition
 from ringrank.storage.files import Folder
 from ringrank.streaming.alerts import RedialBursts, UnreturnedInbounds
 from ringrank.streaming.calls import CallFacts, HourlyCallVolume, LateDialLegs, SaleAttribution
 from ringrank.streaming.leads import ContactState, LeadIntake, LeadScores
-from tests.support import STOPPED, arrow_table, assert_same_table, by_key, run_sql, write_tables
+from tests.support import (
+    STOPPED,
+    arrow_table,
+    assert_same_table,
+    by_key,
+    run_each,
+    run_sql,
+    write_tables,
+)
 from tests.worked_example import TWO_STUMPS, call, contact, dial
 
 ANSWERED = (2, 6)
@@ -27,28 +36,35 @@ def deliver(job, inbox, rows):
     return job.catch_up(job.read_arrivals(inbox, files_per_batch=1))
 
 
-@pytest.fixture
-def replay(spark, messy, messy_rows, tmp_path, monkeypatch):
-    """Run a job over two batches. The second stops after its first commit, and is resumed."""
-    create = Folder.create
+@pytest.fixture(scope="module")
+def replay(spark, messy, messy_rows, tmp_path_factory):
+    """Each job's result after two batches. The second stops after its first commit, and resumes."""
+    root, create, doomed = tmp_path_factory.mktemp("streams"), Folder.create, set()
 
-    def commit_and_stop(folder, marker):
+    def commit_and_stop_if_doomed(folder, marker):
         create(folder, marker)
-        raise RuntimeError(STOPPED)
+        if doomed & set(folder.path.split("/")):
+            raise RuntimeError(STOPPED)
 
     def run(job_type):
+        name, rows = job_type.__name__, messy_rows[job_type.role]
+        inbox = root / f"inbox of {name}"
+
         def new_job():
-            return job_type(Sources(spark, messy), tmp_path / "store")
+            return job_type(Sources(spark, messy), root / name)
 
-        rows, inbox = messy_rows[job_type.role], tmp_path / "inbox"
         deliver(new_job(), inbox, rows[::2])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOPPED):
-            patch.setattr(Folder, "create", commit_and_stop)
+        doomed.add(name)
+        with pytest.raises(StreamingQueryException, match=STOPPED):
             deliver(new_job(), inbox, rows[1::2])
+        doomed.remove(name)
         resumed = new_job()
         return resumed.catch_up(resumed.read_arrivals(inbox, files_per_batch=1))
 
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create", commit_and_stop_if_doomed)
+        outcomes = run_each(run, STREAM_JOBS.values())
+    return lambda job_type: outcomes[job_type].result()
 
 
 @pytest.fixture

@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from ringrank import Sources
+from ringrank import Sources, share_call_facts
 from ringrank.definitions import sql_definition
 from ringrank.operators.encoding import input_vector
 from ringrank.operators.features import FEATURES
 from ringrank.operators.scoring import predict
+from ringrank.operators.sizing import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from ringrank.plans.features import past_call_features
 from ringrank.plans.queues import current_scores
 from ringrank.sources.literals import literal_table
@@ -32,7 +33,15 @@ from ringrank.training.outcomes import (
 from ringrank.training.registry import ModelRegistry
 from ringrank.training.selection import choose_features_and_settings
 from ringrank.training.territories import lead_territories
-from tests.support import assert_same_table, by_key, run_sql, sample_folder, write_tables
+from tests.support import (
+    assert_same_table,
+    by_key,
+    run_each,
+    run_sql,
+    sample_folder,
+    session_settings,
+    write_tables,
+)
 from tests.worked_example import call, dial
 
 SMALL_TREES = TreeSettings(trees=3, depth=3, min_leaf_rows=5)
@@ -53,8 +62,17 @@ def earlier_and_later(predictions):
     return rows[rows.is_holdout == 0], rows[rows.is_holdout == 1]
 
 
-def test_the_cc90_model_beats_production_on_later_calls(spark):
-    earlier, later = earlier_and_later(train_cc90_model(spark, sample_folder("sf0.1")))
+@pytest.fixture(scope="module")
+def on_the_sample(spark):
+    """Each model's predictions for the largest sample tables, split by ``is_holdout``."""
+    jobs = train_cc90_model, train_closing_call_model, train_lead_close_model, train_talk_time_model
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: str(DEFAULT_HOT_KEY_ROWS)}):
+        sources = share_call_facts(Sources(spark, sample_folder("sf0.1")))
+        return run_each(lambda train: earlier_and_later(train(spark, sources)), jobs)
+
+
+def test_the_cc90_model_beats_production_on_later_calls(on_the_sample):
+    earlier, later = on_the_sample[train_cc90_model].result()
     assert auc(later.cc90, later.prob_cc90) > auc(later.cc90, later.production_score)
     assert log_loss(later.cc90, later.prob_cc90) < log_loss(later.cc90, earlier.cc90.mean())
 
@@ -70,9 +88,9 @@ def test_the_cc90_model_beats_production_on_later_calls(spark):
     ],
     ids=["closing call", "lead close"],
 )
-def test_purchase_models_beat_their_best_single_input(spark, train, baseline):
+def test_purchase_models_beat_their_best_single_input(on_the_sample, train, baseline):
     location = sample_folder("sf0.1")
-    earlier, later = earlier_and_later(train(spark, location))
+    earlier, later = on_the_sample[train].result()
     label, chance = later.columns[-2:]
     single = run_sql(baseline.format(facts=sql_definition("call_facts")), location).to_pandas()
     later = later.merge(single)
@@ -80,8 +98,8 @@ def test_purchase_models_beat_their_best_single_input(spark, train, baseline):
     assert log_loss(later[label], later[chance]) < log_loss(later[label], earlier[label].mean())
 
 
-def test_the_talk_time_model_beats_the_mean(spark):
-    earlier, later = earlier_and_later(train_talk_time_model(spark, sample_folder("sf0.1")))
+def test_the_talk_time_model_beats_the_mean(on_the_sample):
+    earlier, later = on_the_sample[train_talk_time_model].result()
     actual = np.log1p(later.talk_duration_mins)
     errors = actual - np.log1p(later.predicted_mins)
     plain_errors = actual - np.log1p(earlier.talk_duration_mins).mean()
