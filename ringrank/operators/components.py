@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from ringrank.functions.columns import named
 from ringrank.operators.joins import lookup, skew_join
-from ringrank.storage.scratch import materialize
+from ringrank.storage.scratch import Scratch
 
 
 def link_by_shared_value(holdings: DataFrame, node: str, value: str) -> DataFrame:
@@ -34,9 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     edges = edges.toDF("a", "b").where("a != b")
-    edges = materialize(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    held = Scratch(edges.sparkSession)
+    edges = held.keep(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = held.supersede(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS root")
 

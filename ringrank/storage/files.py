@@ -37,10 +37,10 @@ class Folder:
         listing = getattr(self._gateway.jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.removeprefix(f"{self.path}/") for path in listing.split("\n"))
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = b"") -> None:
         """Write a small file that does not exist yet."""
         with closing(self._fs.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def move(self, name: str, path: str) -> None:
         """Move a file to a path on the same file system that is not taken yet."""

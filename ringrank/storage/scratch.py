@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringrank-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 class Scratch:
@@ -37,7 +37,9 @@ class Scratch:
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.path = f"{(parent or shared_root(spark)).rstrip('/')}/ringrank-{uuid.uuid4().hex}"
         self._spark = spark
-        self._own_folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._own_folder = self._new_path(self.path)
+        self._own_tables: list[str] = []
         self._fs = self._own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
         self._fs.mkdirs(self._own_folder)
         self._fs.deleteOnExit(self._own_folder)
@@ -46,8 +48,16 @@ class Scratch:
         """Compute ``rows`` now, and return them as a table without lineage."""
         table = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(table)
+        self._own_tables.append(table)
         return self._spark.read.schema(rows.schema).parquet(table)
 
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """``keep`` the next state of a loop, then remove the tables that were kept before it."""
+        kept = self.keep(rows)
+        while len(self._own_tables) > 1:
+            self._fs.delete(self._new_path(self._own_tables.pop(0)), True)
+        return kept
+
     def __enter__(self) -> Scratch:
         return self
 
