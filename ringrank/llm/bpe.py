@@ -1,33 +1,45 @@
-"""Byte-pair encoding of one piece of text, by dynamic programming over its prefixes.
+"""Byte-pair encoding of pieces of text, by dynamic programming over their prefixes.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are *compatible*,
 that is, are the encoding of their own bytes (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023). So each prefix has one last token: the only token that ends there and is
 compatible with the last token of what precedes it. An automaton lists the tokens that end at each
 byte, and following the last tokens back from the end spells out the ids. No merge is ever replayed,
-and the time is linear in the length of the piece.
+and the time is linear in the length of a piece.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
-# Entries per lookup table. This bounds a worker's memory at some tens of megabytes for each.
-_MEMO_ENTRIES = 600_000
+import numpy as np
 
+from ringrank.llm.arrays import offsets_of
 
-class Memo(dict):
-    """The results of a function, which are all forgotten when there are too many."""
+_MEMO_BITS = 21
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+# Advancing fewer pieces than this by array operations is slower than a plain loop over each.
+_FEWEST_ABREAST = 64
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
 
-    def __missing__(self, key: Hashable):
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        self[key] = value = self._compute(key)
-        return value
+class Memo:
+    """The remembered results of a function between small whole numbers, in a fixed space."""
+
+    def __init__(self, compute: Callable[[int], int]):
+        self.one = lru_cache(maxsize=1 << 17)(compute)
+        self._slots = np.full(1 << _MEMO_BITS, -1, [("key", np.int64), ("value", np.int64)])
+
+    def many(self, keys: np.ndarray) -> np.ndarray:
+        """The result for each key. A key has one slot, and pushes out whatever was there."""
+        slots = (keys.view(np.uint64) * _SCATTER >> (64 - _MEMO_BITS)).view(np.int64)
+        found = self._slots.take(slots)
+        missing = np.flatnonzero(found["key"] != keys)
+        if len(missing):
+            found[missing] = [(key, self.one(key)) for key in keys[missing].tolist()]
+            self._slots[slots[missing]] = found[missing]
+        return found["value"]
 
 
 class BytePairModel:
@@ -48,45 +60,77 @@ class BytePairModel:
             if None not in halves and self._stay_apart(*halves, until=rank):
                 self._tokens[left + right] = vocabulary[left + right]
                 self._origin[vocabulary[left + right]] = (rank, *halves)
-        self._lengths = {token: len(text) for text, token in self._tokens.items()}
 
-        # A state of the automaton is the longest suffix of the input that begins some token.
+        # A state of the automaton is the longest suffix of the input that begins some token. The
+        # tokens that end there are its longest match, and each match's next shorter one.
         starts = {text[:end] for text in self._tokens for end in range(len(text) + 1)}
         self._state_texts = sorted(starts)
         self._states = {text: state for state, text in enumerate(self._state_texts)}
-        self._endings = Memo(self._list_endings)
-        self._steps = Memo(self._step)
-        self._compatible = Memo(self._test_pair)
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids that applying the merges in their order would give."""
-        steps, compatible, stride = self._steps, self._compatible, self._stride
-        last, state = [self._nothing], 0
+        self._longest = np.array([self._longest_match(text) for text in self._state_texts])
+        self._shorter, self._length = np.zeros((2, self._stride), np.int64)
+        for text, token in self._tokens.items():
+            self._shorter[token], self._length[token] = self._longest_match(text[1:]), len(text)
+        self._step, self._compatible = Memo(self._follow), Memo(self._test_pair)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces between ``offsets``, and the offset of each piece's first id."""
+        lengths = np.diff(offsets)
+        longest, others = np.split(np.argsort(-lengths), [_FEWEST_ABREAST])
+        token_ending_at = np.full(len(data) + 1, -1, np.int32)
+        for piece in longest:
+            start, end = offsets[piece : piece + 2]
+            self._encode_alone(data[start:end].tobytes(), token_ending_at[start:])
+        self._encode_abreast(data, offsets[others], lengths[others], token_ending_at)
+        ends = np.flatnonzero(token_ending_at >= 0)
+        return token_ending_at[ends], np.searchsorted(ends, offsets, "right")
+
+    def _encode_alone(self, piece: bytes, token_ending_at: np.ndarray) -> None:
+        last, state, length = [self._nothing], 0, self._length.item
         for byte in piece:
-            state, endings = steps[state + byte]
-            for token, back in endings:
-                if compatible[last[back] * stride + token]:
-                    last.append(token)
-                    break
-        ids, end = [], len(piece)
+            state = self._step.one(state * 256 + byte)
+            token = self._longest.item(state)
+            while not self._compatible.one(last[-length(token)] * self._stride + token):
+                token = self._shorter.item(token)
+            last.append(token)
+        end = len(piece)
         while end:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        return ids[::-1]
-
-    def _step(self, move: int) -> tuple[int, tuple]:
-        """Follow a move, which is 256 times a state plus a byte."""
+            token_ending_at[end] = last[end]
+            end -= length(last[end])
+
+    def _encode_abreast(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, token_ending_at: np.ndarray
+    ) -> None:
+        """``_encode_alone`` for pieces of falling lengths, which all advance one byte per step."""
+        bases = offsets_of(lengths + 1)
+        last = np.full(bases[-1], self._nothing)
+        state = np.zeros(len(starts), np.int64)
+        for done, count in enumerate(len(starts) - np.cumsum(np.bincount(lengths))[:-1]):
+            state = self._step.many(state[:count] * 256 + data.take(starts[:count] + done))
+            at, token = bases[:count] + (done + 1), self._longest.take(state)
+            while len(at):
+                last[at] = token
+                pairs = last.take(at - self._length.take(token)) * self._stride + token
+                refused = np.flatnonzero(self._compatible.many(pairs) == 0)
+                at, token = at[refused], self._shorter.take(token[refused])
+        piece = np.flatnonzero(lengths)
+        end = lengths[piece]
+        while len(piece):
+            token_ending_at[starts[piece] + end] = token = last.take(bases[piece] + end)
+            end = end - self._length.take(token)
+            piece, end = piece[end > 0], end[end > 0]
+
+    def _follow(self, move: int) -> int:
+        """The state after a move, which is 256 times a state plus a byte."""
         state, byte = divmod(move, 256)
         text = self._state_texts[state] + bytes([byte])
         while text not in self._states:
             text = text[1:]
-        return self._endings[text]
+        return self._states[text]
 
-    def _list_endings(self, text: bytes) -> tuple[int, tuple]:
-        """256 times a state, and the tokens that end in it with minus their lengths."""
-        suffixes = (text[start:] for start in range(len(text)))
-        tokens = ((self._tokens[end], -len(end)) for end in suffixes if end in self._tokens)
-        return 256 * self._states[text], tuple(tokens)
+    def _longest_match(self, text: bytes) -> int:
+        while text and text not in self._tokens:
+            text = text[1:]
+        return self._tokens.get(text, self._nothing)
 
     def _test_pair(self, pair: int) -> bool:
         left, right = divmod(pair, self._stride)

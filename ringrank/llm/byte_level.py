@@ -1,7 +1,7 @@
 """A byte-level BPE tokenizer file, applied to Arrow batches.
 
-Texts are cut into pieces (words, numbers, punctuation and white space) by array operations. Only
-pieces that the worker has not met before go through the model.
+Texts are cut into pieces (words, numbers, punctuation and white space) by array operations, and
+each distinct piece of a batch goes through the model once.
 """
 
 from __future__ import annotations
@@ -9,21 +9,19 @@ from __future__ import annotations
 import functools
 import json
 import re
-from array import array
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ringrank.llm.arrays import binary_array, flat_bytes, offsets_of
-from ringrank.llm.bpe import BytePairModel, Memo
+from ringrank.llm.bpe import BytePairModel
 
 _UNKNOWN, _LETTER, _NUMBER, _MARK, _SPACE = range(5)
 # What forms one piece with an apostrophe before it.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Longer pieces seldom recur, and would make the size of the cache unpredictable.
-_LONGEST_CACHED = 64
 
 
 @functools.lru_cache(maxsize=1)
@@ -55,31 +53,30 @@ class ByteLevelCodec:
         # The file spells visible Latin-1 bytes as themselves, and the others from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         letters = {256 + number: byte for number, byte in enumerate(hidden)}
-        vocab = spec["model"]["vocab"]
-        raw = {spelled: spelled.translate(letters).encode("latin-1", "replace") for spelled in vocab}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-        ids = {raw[spelled]: token for spelled, token in vocab.items()}
-
+        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        raw = {name: name.translate(letters).encode("latin-1", "replace") for name in vocab}
+        ids = {raw[name]: token for name, token in vocab.items()}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         self._model = BytePairModel(ids, [(raw[left], raw[right]) for left, right in pairs])
-        self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
+
+        added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        longest_first = sorted(added, key=len, reverse=True)
         self._added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        texts = {token: text for text, token in (ids | self._added).items()}
+        self._added = pa.array(list(added), pa.large_binary())
+        self._added_ids = binary_array(np.int32([*added.values()]), np.arange(len(added) + 1))
+        texts = {token: text for text, token in [*ids.items(), *added.items()]}
         self._texts = pa.array(map(texts.get, range(max(texts) + 1)), pa.large_binary())
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
-        self._known = Memo(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first id. Null is empty."""
         data, offsets = flat_bytes(texts)
         borders = self._piece_borders(data, offsets)
         pieces = binary_array(data, borders).dictionary_encode()
-        known, encode = self._known, self._encode_piece
-        encoded = [
-            known[piece] if len(piece) <= _LONGEST_CACHED else encode(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        distinct = pieces.dictionary
+        encoded = binary_array(*self._model.encode(*flat_bytes(distinct)))
+        encoded = pc.coalesce(self._added_ids.take(pc.index_in(distinct, self._added)), encoded)
+        ids, ends = flat_bytes(encoded.take(pieces.indices))
         return ids.view(np.int32), ends[np.searchsorted(borders, offsets)] // 4
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -90,10 +87,6 @@ class ByteLevelCodec:
         borders = ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         return [str(data[start:end], "utf-8", "replace") for start, end in pairwise(borders)]
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        ids = [self._added[piece]] if piece in self._added else self._model.encode(piece)
-        return array("i", ids).tobytes()
-
     def _piece_borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte offsets at which pieces start or end."""
         raw = data.tobytes()
