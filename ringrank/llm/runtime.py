@@ -1,13 +1,9 @@
-"""What the operators need of the cluster: space for their steps, and their code on the workers."""
+"""Keeping the steps of an operator within bounded disk space and worker memory."""
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ringrank.storage.files import Folder
 from ringrank.storage.scratch import Scratch
+from ringrank.workers import ship_package
 
 # Array code makes temporaries of some twenty times its input, so it gets this much at a time.
 _SLICE_BYTES = 2 << 20
 
-_shipped_to: set[str] = set()
-_shipping = threading.Lock()
-
 
 class Workspace(Scratch):
     """Scratch space for an operator whose steps each shuffle a good part of the corpus."""
@@ -40,22 +33,6 @@ class Workspace(Scratch):
         return table
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the Python workers, once per application."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        package, archive = Path(__file__).parents[1], io.BytesIO()
-        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
-            for module in package.rglob("*.py"):
-                modules.write(module, module.relative_to(package.parent))
-        folder = Folder(spark, Scratch(spark).path)
-        folder.create("ringrank-modules.zip", archive.getvalue())
-        context.addPyFile(folder / "ringrank-modules.zip")
-        _shipped_to.add(context.applicationId)
-
-
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, bulk: str = "text"
 ) -> DataFrame:

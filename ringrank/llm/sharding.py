@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
 from ringrank.llm.offsets import with_offsets
-from ringrank.llm.runtime import ship_package
 from ringrank.operators.joins import skew_join
 from ringrank.storage.scratch import Scratch, materialize
+from ringrank.workers import ship_package
 
 _QUOTAS_PER_BATCH = 50_000
 

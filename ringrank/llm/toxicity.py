@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
 from ringrank.llm.ftrl import Ftrl, sigmoid
-from ringrank.llm.runtime import Workspace, map_slices, ship_package, slices
+from ringrank.llm.runtime import Workspace, map_slices, slices
 from ringrank.llm.words import ALPHANUMERIC, combine, hash_each, split_words
 from ringrank.sources.literals import literal_table
+from ringrank.workers import ship_package
 
 logger = logging.getLogger(__name__)
 
