@@ -27,9 +27,9 @@ class Ftrl:
         l2: The penalty on squared weights.
     """
 
-    alpha: float = 2.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 10.0
     l2: float = 0.1
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:

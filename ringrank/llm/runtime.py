@@ -19,17 +19,22 @@ from ringrank.workers import ship_package
 _SLICE_BYTES = 2 << 20
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps removed now.
+
+    Spark removes them only when the JVM collects their plan, which it otherwise forces every half
+    hour. Until then the files of all steps would pile up on the executors.
+    """
+    spark._jvm.System.gc()
+
+
 class Workspace(Scratch):
     """Scratch space for an operator whose steps each shuffle a good part of the corpus."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Store one step's result, and let go of the shuffle files that led to it.
-
-        Spark removes those only when the JVM collects the finished plan, which it otherwise
-        forces every half hour. Until then the files of all steps would pile up on the executors.
-        """
+        """Store one step's result, and let go of the shuffle files that led to it."""
         table = super().keep(rows)
-        rows.sparkSession._jvm.System.gc()
+        release_shuffles(rows.sparkSession)
         return table
 
 

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
+from ringrank.llm.arrays import flat_bytes
 from ringrank.llm.ftrl import Ftrl, sigmoid
-from ringrank.llm.runtime import Workspace, map_slices, slices
+from ringrank.llm.runtime import map_slices, release_shuffles, slices
 from ringrank.llm.words import ALPHANUMERIC, combine, hash_each, split_words
 from ringrank.sources.literals import literal_table
+from ringrank.storage.scratch import Scratch
 from ringrank.workers import ship_package
 
 logger = logging.getLogger(__name__)
@@ -34,6 +36,8 @@ _DISTANCES = (1, 2, 3)
 # A word also counts by its first bytes, so that one inflected form speaks for the others.
 _STEM_BYTES = 4
 _BIAS = 0
+# The shards' states are averaged in this many blocks of coordinates, side by side.
+_BLOCKS = 256
 _TEXT = "make_valid_utf8(text) AS text"
 _MODEL = "hash_bits int, features array<int>, weights array<float>"
 
@@ -50,7 +54,7 @@ class Training:
 
     rule: Ftrl = Ftrl()
     hash_bits: int = 22
-    epochs: int = 3
+    epochs: int = 4
     max_examples: int = 500_000
     shard_examples: int = 12_000
 
@@ -117,16 +121,16 @@ def train_toxicity(
         .limit(training.max_examples)
     )
     state = np.zeros((2, 1 << training.hash_bits), np.float32)
-    with Workspace(spark) as work:
+    with Scratch(spark) as scratch:
         examples = docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id")
-        examples = work.keep(examples)
+        examples = scratch.keep(examples)
         count, classes = examples.selectExpr("count(*)", "count(DISTINCT toxic)").first()
         if classes < 2:
             logger.warning("the %d examples do not include both toxic and clean texts", count)
         shards = max(1, math.ceil(count / training.shard_examples))
         for epoch in range(training.epochs):
-            changes = work.keep(_epoch(examples, state, shards, epoch, training)).toArrow()
-            state[:, changes["feature"].to_numpy()] += [changes[part].to_numpy() for part in "zn"]
+            release_shuffles(spark)
+            state = _epoch(examples, state, shards, epoch, training)
     weights = training.rule.weights(*state)
     features = np.flatnonzero(weights).astype(np.int32)
     return ToxicityModel(training.hash_bits, features, weights[features])
@@ -134,8 +138,8 @@ def train_toxicity(
 
 def _epoch(
     examples: DataFrame, state: np.ndarray, shards: int, epoch: int, training: Training
-) -> DataFrame:
-    """For each ``feature``, the shards' mean change of ``z`` and ``n`` over one pass."""
+) -> np.ndarray:
+    """The mean of the states that the shards reach in one pass each."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,18 +148,26 @@ def _epoch(
             features = feature_sets(batch["text"], training.hash_bits)
             for example, label in zip(features, batch["toxic"].to_pylist(), strict=True):
                 training.rule.learn(z, n, example, label)
-        own -= start.value
-        changed = np.flatnonzero(own.any(axis=0)).astype(np.int32)
-        yield pa.record_batch({"feature": changed, "z": z[changed], "n": n[changed]})
+        blocks = [block.tobytes() for block in np.array_split(own.ravel(), _BLOCKS)]
+        yield pa.record_batch({"block": np.arange(_BLOCKS), "values": blocks})
 
-    order = F.expr(f"xxhash64({epoch}, doc_id, text)")
-    return (
+    def average(block: pa.Table) -> pa.Table:
+        values = [np.frombuffer(own, np.float32) for own in block["values"].to_pylist()]
+        mean = np.mean(values, axis=0, dtype=np.float64).astype(np.float32)
+        return pa.table({"block": block["block"][:1], "values": [mean.tobytes()]})
+
+    order, schema = F.expr(f"xxhash64({epoch}, doc_id, text)"), "block bigint, values binary"
+    mixed = (
         examples.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
         .sortWithinPartitions(order)
-        .mapInArrow(learn, "feature int, z float, n float")
-        .groupBy("feature")
-        .agg(*named(z=f"float(sum(z) / {shards})", n=f"float(sum(n) / {shards})"))
+        .mapInArrow(learn, schema)
+        .groupBy("block")
+        .applyInArrow(average, schema)
+        .toArrow()
     )
+    start.destroy()
+    data, _ = flat_bytes(mixed.sort_by("block")["values"].combine_chunks())
+    return data.view(np.float32).reshape(state.shape)
 
 
 def feature_sets(texts: pa.Array, hash_bits: int) -> list[np.ndarray]:
@@ -180,7 +192,7 @@ def _occurrences(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarra
         together = owner[:-distance] == owner[distance:]
         owners.append(owner[distance:][together])
         hashes.append(combine(words[:-distance] + distance, words[distance:])[together])
-    coordinates = [np.maximum(own >> (64 - hash_bits), _BIAS + 1).astype(np.int32) for own in hashes]
+    coordinates = (np.maximum(np.int32(own >> (64 - hash_bits)), _BIAS + 1) for own in hashes)
     biases = np.full_like(every_text, _BIAS)
     return np.concatenate([every_text, *owners]), np.concatenate([biases, *coordinates])
 
