@@ -8,6 +8,7 @@ compare; call the operators themselves for the real thing.
 from __future__ import annotations
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,11 @@ URL_RULES = (
 _HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 
 
+def sql_definition(name: str) -> str:
+    """The plain SQL statement ``sql/<name>.sql``, which says exactly what a query returns."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     """The byte-level tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Tokenizer(spark, Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
