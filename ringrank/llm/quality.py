@@ -109,8 +109,8 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def _norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language and source, the estimate of its closest peer group that is large enough."""
     with Scratch(measured.sparkSession) as scratch:
-        points = scratch.keep(measured.select("origin", "circles", "x").distinct())
-        in_circles = points.select(F.explode("circles").alias("peers"), "x").distinct()
+        points = scratch.keep(measured.select("origin", "circles", "x", "content").distinct())
+        in_circles = points.select(F.explode("circles").alias("peers"), "x")
         estimates = fit_mcd(scratch.keep(in_circles), list(_COORDINATES.values()), rules.support)
         choices = (
             points.select("origin", "circles")
