@@ -25,22 +25,28 @@ class Ftrl:
         alpha: With ``beta``, gives a coordinate the rate ``alpha / (beta + sqrt(n))``.
         l1: The gradient sum up to which a weight stays zero.
         l2: The penalty on squared weights.
+        positive_weight: How many times an example of the rare class 1 counts.
     """
 
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 30.0
     l2: float = 0.1
+    positive_weight: float = 3.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that a state stands for."""
         excess = z - np.clip(z, -self.l1, self.l1)
         return -excess / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, features: np.ndarray, label: int) -> None:
-        """Update the state in place with one example, given as its distinct coordinates."""
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
+        """Update the state in place with one example: its distinct coordinates and their values."""
+        z, n = state
         own_z, own_n = z[features], n[features]
         weights = self.weights(own_z, own_n)
-        gradient = sigmoid(weights.sum()) - label
+        error = float(sigmoid((weights * values).sum()) - label)
+        gradient = error * (self.positive_weight if label else 1) * values
         n[features] = grown = own_n + gradient * gradient
         z[features] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights

@@ -85,9 +85,9 @@ class ToxicityModel:
         text, feature = _occurrences(texts, self.hash_bits)
         weighted = np.zeros(1 << self.hash_bits, bool)
         weighted[self.features] = True
-        counts = weighted[feature]
-        text, feature = _distinct(text[counts], feature[counts])
-        terms = self.weights[np.searchsorted(self.features, feature)]
+        matters = weighted[feature]
+        text, feature, value = _count(text[matters], feature[matters])
+        terms = value * self.weights[np.searchsorted(self.features, feature)]
         return sigmoid(np.bincount(text, terms, minlength=len(texts)))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -132,6 +132,9 @@ def train_toxicity(
             release_shuffles(spark)
             state = _epoch(examples, state, shards, epoch, training)
     weights = training.rule.weights(*state)
+    if classes == 2:
+        # Counting toxic examples several times has multiplied all odds by as much.
+        weights[_BIAS] -= math.log(training.rule.positive_weight)
     features = np.flatnonzero(weights).astype(np.int32)
     return ToxicityModel(training.hash_bits, features, weights[features])
 
@@ -143,11 +146,11 @@ def _epoch(
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        z, n = own = start.value.copy()
+        own = start.value.copy()
         for batch in slices(batches):
-            features = feature_sets(batch["text"], training.hash_bits)
-            for example, label in zip(features, batch["toxic"].to_pylist(), strict=True):
-                training.rule.learn(z, n, example, label)
+            vectors = feature_vectors(batch["text"], training.hash_bits)
+            for vector, label in zip(vectors, batch["toxic"].to_pylist(), strict=True):
+                training.rule.learn(own, *vector, label)
         blocks = [block.tobytes() for block in np.array_split(own.ravel(), _BLOCKS)]
         yield pa.record_batch({"block": np.arange(_BLOCKS), "values": blocks})
 
@@ -170,11 +173,11 @@ def _epoch(
     return data.view(np.float32).reshape(state.shape)
 
 
-def feature_sets(texts: pa.Array, hash_bits: int) -> list[np.ndarray]:
-    """The distinct coordinates of each text, the bias among them."""
-    text, feature = _distinct(*_occurrences(texts, hash_bits))
+def feature_vectors(texts: pa.Array, hash_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct coordinates of each text, the bias among them, and their values."""
+    text, feature, value = _count(*_occurrences(texts, hash_bits))
     borders = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
-    return [feature[start:end] for start, end in pairwise(borders)]
+    return [(feature[start:end], value[start:end]) for start, end in pairwise(borders)]
 
 
 def _occurrences(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +200,9 @@ def _occurrences(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([every_text, *owners]), np.concatenate([biases, *coordinates])
 
 
-def _distinct(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct text and coordinate, with the value ``1 + ln(occurrences)``."""
     pairs = np.sort(text.astype(np.int64) << 32 | feature)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs, counts = pairs[firsts], np.diff(firsts, append=len(pairs))
+    return pairs >> 32, pairs & 0xFFFFFFFF, 1 + np.log(counts, dtype=np.float32)

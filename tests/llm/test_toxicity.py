@@ -10,7 +10,7 @@ import pytest
 from ringrank.llm.corpus import read_table
 from ringrank.llm.ftrl import Ftrl
 from ringrank.llm.queries import toxicity_scores
-from ringrank.llm.toxicity import ToxicityModel, Training, feature_sets, train_toxicity
+from ringrank.llm.toxicity import ToxicityModel, Training, feature_vectors, train_toxicity
 from ringrank.sources.literals import literal_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, with_clashes
 from tests.support import assert_same_table, by_key, sample_folder
@@ -63,24 +63,25 @@ def test_odd_rows_are_scored_on_their_whole_text(spark, model, tmp_path):
 
 def test_features_do_not_reach_into_the_next_text():
     texts = ["a b c d", "", "e", None, "f g"]
-    together = feature_sets(pa.array(texts), 22)
-    apart = [feature_sets(pa.array([text], pa.string()), 22)[0] for text in texts]
-    assert [own.tolist() for own in together] == [own.tolist() for own in apart]
+    together = [own.tolist() for own, _ in feature_vectors(pa.array(texts), 22)]
+    apart = [feature_vectors(pa.array([text], pa.string()), 22)[0] for text in texts]
+    assert together == [own.tolist() for own, _ in apart]
     assert [len(own) for own in together] == [15, 1, 3, 1, 6]
 
 
 def test_updates_follow_the_published_rule():
-    rule, draw = Ftrl(alpha=0.5, beta=1, l1=0.4, l2=0.2), np.random.default_rng(0)
+    rule, draw = Ftrl(0.5, beta=1, l1=0.4, l2=0.2, positive_weight=1), np.random.default_rng(0)
     state, z, n = np.zeros((2, 6)), [0.0] * 6, [0.0] * 6
     for _ in range(200):
-        features = np.flatnonzero(draw.random(6) < 0.5)
+        features, x = np.flatnonzero(draw.random(6) < 0.5), 1 + draw.random(6)
         label, weights = int(0 in features), {}
-        rule.learn(*state, features, label)
+        rule.learn(state, features, x[features], label)
         for i in features:
             shrunk = 0 if abs(z[i]) <= 0.4 else z[i] - math.copysign(0.4, z[i])
             weights[i] = -shrunk / ((1 + math.sqrt(n[i])) / 0.5 + 0.2)
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
+        chance = 1 / (1 + math.exp(-sum(weights[i] * x[i] for i in features)))
         for i in features:
+            gradient = (chance - label) * x[i]
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.5 * weights[i]
             n[i] += gradient**2
     assert np.allclose(state, [z, n])
