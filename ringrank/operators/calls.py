@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ringrank.functions.calls import is_answered, is_countable, is_dialer, is_lo
 from ringrank.functions.clock import to_local_time
 from ringrank.functions.columns import flag, named
 from ringrank.functions.leads import is_active
-from ringrank.operators.joins import lookup, skew_join
+from ringrank.operators.joins import lookup, skew_join, without_copies
 from ringrank.sources.schemas import column_names
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import materialize
@@ -26,6 +27,8 @@ FACT_SCHEMA = (
     "cc90 int"
 )
 FACT_COLUMNS = column_names(FACT_SCHEMA)
+# The text columns of a call, which most queries do not need and which are read only on request.
+CALL_DETAILS = ("caller_id", "dialed_number", "provider")
 LEG_SUMMARY_SCHEMA = (
     "call_id bigint, talk_duration int, long_leg int, "
     "calling_id bigint, calling_active_id bigint, calling_created_at timestamp_ntz, "
@@ -33,27 +36,24 @@ LEG_SUMMARY_SCHEMA = (
 )
 
 
-def countable_calls(calls: DataFrame, rules: Rules) -> DataFrame:
-    """The log rows of countable calls, each call once."""
-    return calls.where(is_countable(rules)).dropDuplicates(["id"])
+def call_headers(calls: DataFrame, rules: Rules, details: Sequence[str] = ()) -> DataFrame:
+    """What the call log alone says about each countable call. ``started_at`` stays in UTC.
 
-
-def call_headers(calls: DataFrame, rules: Rules) -> DataFrame:
-    """What the call log alone says about each countable call. ``started_at`` stays in UTC."""
-    return countable_calls(calls, rules).select(
-        *named(
-            call_id="id",
-            call_created_at=to_local_time("created_at", rules.zone),
-            call_type="call_type",
-            is_inbound=f"int(call_type = {INBOUND})",
-            is_answered=flag(is_answered(rules)),
-            call_result="call_result",
-            caller_id="caller_id",
-            dialed_number="dialed_number",
-            provider="provider",
-            started_at="created_at",
-        )
+    Args:
+        details: Which of the ``CALL_DETAILS`` to keep.
+    """
+    needed = ("id", "created_at", "call_type", "call_result", *details)
+    derived = named(
+        call_id="id",
+        call_created_at=to_local_time("created_at", rules.zone),
+        call_type="call_type",
+        is_inbound=f"int(call_type = {INBOUND})",
+        is_answered=flag(is_answered(rules)),
+        call_result="call_result",
+        started_at="created_at",
     )
+    countable = calls.where(is_countable(rules)).select(*needed)
+    return without_copies(countable, "id").select(*derived, *details)
 
 
 def summarize_legs(sources: Sources, with_dialer: bool = False) -> DataFrame:
@@ -90,7 +90,7 @@ def summarize_legs(sources: Sources, with_dialer: bool = False) -> DataFrame:
         )
     )
     stacked = originators.unionByName(dials, allowMissingColumns=True)
-    legs = lookup(stacked, contacts, "party_id", "left")
+    legs = lookup(stacked, contacts, "party_id", "left", spread_by="call_id")
     maxima = {"talk_duration": "max(talk_duration)", "long_leg": "max(long_leg)"}
     for side, rows in (("calling", "NOT dialled"), ("called", "dialled")):
         maxima[f"{side}_id"] = f"max(if({rows}, contact_id, NULL))"
@@ -128,8 +128,10 @@ def collapse_legs(headers: DataFrame, leg_summaries: DataFrame) -> DataFrame:
     return joined.select("header.*", *named(**resolved))
 
 
-def resolve_calls(sources: Sources, with_dialer: bool = False) -> DataFrame:
-    """The call facts: ``FACT_COLUMNS`` for every countable call.
+def resolve_calls(
+    sources: Sources, details: Sequence[str] = (), with_dialer: bool = False
+) -> DataFrame:
+    """The call facts: ``FACT_COLUMNS`` for every countable call, with only the named ``details``.
 
     Two more columns save later joins and cost nothing unless they are used: ``started_at`` (UTC)
     and ``is_active`` (whether the contact is an active lead). ``with_dialer`` adds
@@ -137,7 +139,7 @@ def resolve_calls(sources: Sources, with_dialer: bool = False) -> DataFrame:
     """
     if sources.resolved_calls is not None:
         return sources.resolved_calls
-    headers = call_headers(sources["calls"], sources.rules)
+    headers = call_headers(sources["calls"], sources.rules, details)
     return collapse_legs(headers, summarize_legs(sources, with_dialer))
 
 
@@ -147,31 +149,32 @@ def share_call_facts(sources: Sources) -> Sources:
     That step is most of the cost of nearly every query. Changing the tables or rules afterwards
     discards the shared facts.
     """
-    facts = materialize(resolve_calls(sources, with_dialer=True))
+    facts = materialize(resolve_calls(sources, CALL_DETAILS, with_dialer=True))
     return dataclasses.replace(sources, resolved_calls=facts)
 
 
-def answered_calls(sources: Sources) -> DataFrame:
+def answered_calls(sources: Sources, details: Sequence[str] = ()) -> DataFrame:
     """``resolve_calls`` for answered calls."""
-    return _resolve_some(sources, is_answered(sources.rules))
+    return _resolve_some(sources, is_answered(sources.rules), details)
 
 
 def outbound_calls(sources: Sources) -> DataFrame:
     """``resolve_calls`` for outbound calls, which do not need the originator log at all."""
-    unneeded = sources["originators"].where("false")
-    return _resolve_some(sources, F.expr(f"call_type = {OUTBOUND}"), originators=unneeded)
+    if sources.resolved_calls is None:
+        sources = sources.replace(originators=sources["originators"].where("false"))
+    return _resolve_some(sources, F.expr(f"call_type = {OUTBOUND}"))
 
 
-def cc90_calls(sources: Sources) -> DataFrame:
+def cc90_calls(sources: Sources, details: Sequence[str] = ()) -> DataFrame:
     """``resolve_calls`` for the calls that became conversations."""
-    return answered_calls(sources).where("cc90 = 1")
+    return answered_calls(sources, details).where("cc90 = 1")
 
 
-def _resolve_some(sources: Sources, wanted: Column, **narrowed: DataFrame) -> DataFrame:
-    """Leave unwanted calls out before the first shuffle, which the optimizer cannot do here."""
+def _resolve_some(sources: Sources, wanted: Column, details: Sequence[str] = ()) -> DataFrame:
+    """Leave unwanted calls out before the first shuffle, which the optimizer may not see."""
     if sources.resolved_calls is not None:
         return sources.resolved_calls.where(wanted)
-    return resolve_calls(sources.replace(calls=sources["calls"].where(wanted), **narrowed))
+    return resolve_calls(sources.replace(calls=sources["calls"].where(wanted)), details)
 
 
 def classify_dialer(sources: Sources) -> DataFrame:
@@ -181,7 +184,7 @@ def classify_dialer(sources: Sources) -> DataFrame:
         .groupBy(F.expr("v_call_log_id AS call_id"))
         .agg(*named(manual=1 - F.min(flag(is_dialer(sources.rules)))))
     )
-    calls = sources["calls"].selectExpr("id AS call_id", "call_type").dropDuplicates(["call_id"])
+    calls = without_copies(sources["calls"].selectExpr("id AS call_id", "call_type"), "call_id")
     return calls.join(manual, "call_id", "left").select(
         "call_id", *named(auto_1_manual_2=_dialer_code())
     )
@@ -203,7 +206,7 @@ def expand_legs(sources: Sources) -> DataFrame:
         # A row of nulls stands in for a missing side. That makes the join an inner one, in which
         # a call with very many rows can be split on either side.
         absent = calls.join(side.select("call_id").distinct(), "call_id", "left_anti")
-        padded = lookup(side, contacts, party, "left").unionByName(
+        padded = lookup(side, contacts, party, "left", spread_by="call_id").unionByName(
             absent.select("call_id"), allowMissingColumns=True
         )
         legs = skew_join(legs, padded, "call_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,39 @@ from ringrank.sources.literals import literal_table
 # The bound on what a lookup broadcasts. Any key beyond these has under 1/2,000 of the rows.
 MAX_HOT_KEYS = 2_000
 _DRAWS_PER_HOT_KEY = 32
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str = "*"
+) -> DataFrame:
     """An inner or left join with a ``table`` that has at most one row per key.
 
-    Unless one side is small, the rows of the most frequent keys are not shuffled at all: the few
-    table rows that they need are broadcast to them. The other rows take a ``skew_join``. The
-    frequent keys come from a random draw, which decides only the route of a row, never its result.
+    Unless one side is small, the rows of each frequent key are salted in proportion to their
+    number, and its table row is repeated for every salt. The frequent keys come from a random draw,
+    which decides only the route of a row, never its result. It is one ``skew_join`` either way.
 
     Args:
-        rows: May be read three times, so it should be a stored or materialized table.
+        rows: May be read twice, so it should be a stored or materialized table.
+        spread_by: The columns of ``rows`` whose hash picks a row's salt.
     """
     hot = None if is_small(table) or is_small(rows) else _hot_keys(rows, key)
     if hot is None:
         return skew_join(rows, table, key, how)
-    is_hot = F.expr(f"{key} <=> _hot_key")
-    needed = F.broadcast(table.join(hot, is_hot, "left_semi"))
-    in_place = rows.join(hot, is_hot, "left_semi").join(needed, key, how)
-    return skew_join(rows.join(hot, is_hot, "left_anti"), table, key, how).unionByName(in_place)
 
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, F.expr(f"{key} <=> _hot_key"), "left")
+        return marked.selectExpr("* EXCEPT (_hot_key, _salts)", f"{salt} AS _salt")
+
+    rows = salted(rows, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
+    table = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return skew_join(rows, table, key, how, also_on=["_salt"]).drop("_salt")
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+
+def skew_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
     """An inner or left equi-join whose hot partitions adaptive execution is always free to split.
 
     Spark broadcasts a side that it finds to be small. Otherwise it splits oversized partitions,
@@ -43,7 +56,20 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -
     """
     copy = f"greatest({key}, {key}) AS _join_key"
     left, right = left.selectExpr("*", copy), right.selectExpr(f"* EXCEPT ({key})", copy)
-    return left.join(right, "_join_key", how).drop("_join_key")
+    return left.join(right, ["_join_key", *also_on], how).drop("_join_key")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, partitioned by it for a later join. Rows with one key must be equal.
+
+    Spark can pick one text per key only by sorting, but can compare whole rows in a hash table.
+    If some key is frequent, its copies are first removed on the map side.
+    """
+    if all(kind != "string" for _, kind in rows.dtypes):
+        return rows.dropDuplicates([key])
+    if not is_small(rows) and _hot_keys(rows, key) is not None:
+        return rows.distinct()
+    return rows.repartition(key).distinct()
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -55,8 +81,9 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The most frequent keys, null included, as a fixed table; None if no key is frequent."""
+    """The most frequent keys, null included, with their numbers of salts; None if there is none."""
     spark = rows.sparkSession
+    most_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     frequent = (
         rows.sample(fraction=min(1.0, _DRAWS_PER_HOT_KEY / hot_key_rows(spark)), seed=0)
         .groupBy(F.expr(f"{key} AS _hot_key"))
@@ -64,7 +91,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
         .where(f"count >= {_DRAWS_PER_HOT_KEY // 2}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .drop("count")
+        .selectExpr("_hot_key", f"int(least(count, {most_salts})) AS _salts")
     )
     keys = frequent.collect()
     return F.broadcast(literal_table(spark, keys, frequent.schema.toDDL())) if keys else None

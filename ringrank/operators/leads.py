@@ -7,6 +7,8 @@ and falls back to a splittable shuffle if they ever outgrow it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +76,7 @@ def client_accounts(sources: Sources) -> DataFrame:
 
 def lead_origins(sources: Sources) -> DataFrame:
     """Each lead's channel, device and ad group, once."""
-    origins = sources["lead_sources"].withColumnRenamed("lead_id", "contact_id")
-    return origins.dropDuplicates(["contact_id"])
+    return sources["lead_sources"].withColumnRenamed("lead_id", "contact_id").distinct()
 
 
 def lead_campaigns(sources: Sources) -> DataFrame:
@@ -96,7 +97,7 @@ def classify_channel(leads: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def lead_profiles(sources: Sources) -> DataFrame:
+def lead_profiles(sources: Sources, columns: Sequence[str] = ("*",)) -> DataFrame:
     """The profiles of leads that came from outside on or after ``rules.profiles_since``."""
     recent = F.col("contact_created_date") >= F.lit(sources.rules.profiles_since.isoformat())
     return (
@@ -105,14 +106,14 @@ def lead_profiles(sources: Sources) -> DataFrame:
         .selectExpr(
             "* EXCEPT (email, contact_created_date)", "int(email IS NOT NULL) AS is_email_id_given"
         )
-        .dropDuplicates(["contact_id"])
+        .select(*columns)
+        .distinct()
     )
 
 
 def profiles_with_visits(sources: Sources) -> DataFrame:
     """``lead_profiles`` with the summary of each lead's web visits."""
-    visits = sources["visits"].dropDuplicates(["contact_id"])
-    return lead_profiles(sources).join(visits, "contact_id", "left")
+    return lead_profiles(sources).join(sources["visits"].distinct(), "contact_id", "left")
 
 
 def contact_taggings(sources: Sources) -> DataFrame:
@@ -133,10 +134,15 @@ def join_leads(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def trait_roles(sources: Sources) -> list[str]:
+    """The tables keyed by contact that ``with_lead_traits`` reads."""
+    return ["lead_sources", "profiles", *(["taggings"] if sources.rules.tag_fanout else [])]
+
+
 def with_lead_traits(leads: DataFrame, sources: Sources) -> DataFrame:
     """Add what models know of a lead apart from its calls: its channel, subject and profile."""
     rules = sources.rules
-    profiles = lead_profiles(sources).select("contact_id", *PROFILE_DEFAULTS)
+    profiles = lead_profiles(sources, ["contact_id", *PROFILE_DEFAULTS])
     defaulted = {name: F.coalesce(name, F.lit(value)) for name, value in PROFILE_DEFAULTS.items()}
     leads = join_leads(leads, lead_campaigns(sources), profiles).withColumns(
         {"is_phone_lead": phone_lead_flag(rules), **subject_flags(rules), **defaulted}

@@ -28,36 +28,44 @@ def active_lead_calls(sources: Sources, *extra: str) -> DataFrame:
     return resolve_calls(sources).where("is_active").selectExpr(*LEAD_CALL_COLUMNS, *extra)
 
 
-def latest_calls(calls: DataFrame) -> DataFrame:
+def latest_calls(calls: DataFrame, with_predecessor: bool = False) -> DataFrame:
     """Each contact's highest-id call, with the history columns that a timeline would give it.
 
     The last row of a running measure is a plain aggregate, so this needs no window and a hot
-    contact is reduced on the map side. ``calls`` is read twice and should be materialized.
+    contact is reduced on the map side. Only ``prior_cc90s`` depends on which call is the latest, so
+    the CC90s alone are joined back to it. ``calls`` is read again and should be materialized.
+
+    Args:
+        with_predecessor: Add ``last_call_cc90``, the outcome of the call before the latest. For
+            that all calls are joined back. Scoring does not need it.
     """
+    own = ("call_created_at", "contact_created_at", "is_inbound", "talk_duration", "cc90")
+    totals = {
+        "call_id": "max(call_id)",
+        **{name: f"max_by({name}, call_id)" for name in own},
+        "attempt_ord": "count(*)",
+        "previous_attempts": "count(*)",
+        "total_connects": "sum(is_answered)",
+        "total_inbounds": "sum(is_inbound)",
+        "cumulative_talktime_secs": "sum(talk_duration)",
+        "last_cc90_timestamp": f"max_by(call_created_at, {history.TIMED_CC90_ID})",
+        "first_call": "named_struct('call_created_at', min_by(call_created_at, call_id))",
+        "last_outbound_at": "max(if(is_inbound = 0, call_created_at, NULL))",
+    }
     ends = calls.groupBy("contact_id").agg(
         *named(latest_id="max(call_id)", latest_at="max_by(call_created_at, call_id)")
     )
-    own = ("call_created_at", "contact_created_at", "is_inbound", "talk_duration", "cc90")
-    return (
-        lookup(calls, ends, "contact_id")
-        .groupBy("contact_id")
-        .agg(
-            *named(
-                call_id="max(call_id)",
-                **{name: f"max(if(call_id = latest_id, {name}, NULL))" for name in own},
-                attempt_ord="count(*)",
-                previous_attempts="count(*)",
-                total_connects="sum(is_answered)",
-                total_inbounds="sum(is_inbound)",
-                cumulative_talktime_secs="sum(talk_duration)",
-                last_call_cc90="max_by(cc90, if(call_id < latest_id, call_id, NULL))",
-                last_cc90_timestamp=f"max_by(call_created_at, {history.TIMED_CC90_ID})",
-                prior_cc90s="sum(if(cc90 = 1 AND call_created_at < latest_at, 1, NULL))",
-                first_call="named_struct('call_created_at', min_by(call_created_at, call_id))",
-                last_outbound_at="max(if(is_inbound = 0, call_created_at, NULL))",
-            )
-        )
-    )
+
+    def against_latest(rows: DataFrame, **measures: str) -> DataFrame:
+        prior = "sum(if(cc90 = 1 AND call_created_at < latest_at, 1, NULL))"
+        joined = lookup(rows, ends, "contact_id", spread_by="call_id")
+        return joined.groupBy("contact_id").agg(*named(**measures, prior_cc90s=prior))
+
+    if with_predecessor:
+        previous = "max_by(cc90, if(call_id < latest_id, call_id, NULL))"
+        return against_latest(calls, **totals, last_call_cc90=previous)
+    summed = calls.groupBy("contact_id").agg(*named(**totals))
+    return join_leads(summed, against_latest(calls.where("cc90 = 1")))
 
 
 def describe_calls(calls: DataFrame, rules: Rules) -> DataFrame:
@@ -80,9 +88,10 @@ def describe_calls(calls: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def lead_states(calls: DataFrame, sources: Sources) -> DataFrame:
-    """The part of the lead snapshot that scoring needs: all but the channel class and labels."""
-    return describe_calls(with_lead_traits(latest_calls(calls), sources), sources.rules)
+def lead_states(calls: DataFrame, sources: Sources, with_predecessor: bool = False) -> DataFrame:
+    """``latest_calls`` as the lead snapshot describes them, without channel class and labels."""
+    latest = latest_calls(calls, with_predecessor)
+    return describe_calls(with_lead_traits(latest, sources), sources.rules)
 
 
 def with_lead_outcomes(leads: DataFrame, facts: DataFrame, sources: Sources) -> DataFrame:

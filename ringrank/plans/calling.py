@@ -131,7 +131,7 @@ def provider_outage_days(
     """Each carrier's days, flagged where its answer rate fell below half of its recent rate."""
     sources = Sources.at(spark, location)
     daily = (
-        call_headers(sources["calls"], sources.rules)
+        call_headers(sources["calls"], sources.rules, ["provider"])
         .where("call_created_at IS NOT NULL")
         .groupBy("provider", *named(call_date="date(call_created_at)"))
         .agg(*named(calls="count(*)", connects="sum(is_answered)"))

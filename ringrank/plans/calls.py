@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.config import DEFAULT_AS_OF
 from ringrank.functions.columns import named
 from ringrank.functions.leads import phone_lead_flag
 from ringrank.operators import history, leads
 from ringrank.operators.attribution import CONVERSATION_COLUMNS, attribute_sales, closing_calls
 from ringrank.operators.calls import (
+    CALL_DETAILS,
     FACT_COLUMNS,
     cc90_calls,
     classify_dialer,
@@ -46,7 +46,7 @@ def stored_conversations(sources: Sources) -> DataFrame:
 
 def call_facts(spark: SparkSession, location: Location) -> DataFrame:
     """One row per countable call, with its contact, talk time and CC90 flag."""
-    return resolve_calls(Sources.at(spark, location)).selectExpr(*FACT_COLUMNS)
+    return resolve_calls(Sources.at(spark, location), CALL_DETAILS).selectExpr(*FACT_COLUMNS)
 
 
 def call_legs(spark: SparkSession, location: Location) -> DataFrame:
@@ -118,7 +118,7 @@ def prior_cc90_counts(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def call_calendar_ages(
-    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: Location, as_of: datetime | None = None
 ) -> DataFrame:
     """Local calendar fields of each call and its lead, and the lead's age then and at ``as_of``."""
     sources = Sources.at(spark, location)
@@ -164,7 +164,7 @@ def sale_attribution(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def call_history(
-    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: Location, as_of: datetime | None = None
 ) -> DataFrame:
     """The master call table: every countable call with its history, lead record and outcome.
 
@@ -172,7 +172,7 @@ def call_history(
     ``lead_age_current``; it does not cut the history.
     """
     sources = Sources.at(spark, location)
-    resolved = resolve_calls(sources, with_dialer=True)
+    resolved = resolve_calls(sources, CALL_DETAILS, with_dialer=True)
     facts = materialize(resolved.selectExpr(*FACT_COLUMNS, "auto_1_manual_2"))
     records = leads.join_leads(
         leads.contact_records(sources).drop("date_contact"),

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF
 from ringrank.functions.clock import local_clock, wall_time, weekday_from_sunday
 from ringrank.functions.columns import named
 from ringrank.operators import history, snapshot
@@ -56,7 +55,7 @@ def lead_snapshot(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def scoring_features(
-    spark: SparkSession, location: Location, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: Location, as_of: datetime | None = None
 ) -> DataFrame:
     """The model frame: two identifiers, the 19 features of a call at ``as_of``, and three labels.
 
@@ -75,7 +74,8 @@ def scoring_features(
 def filled_lead_metrics(spark: SparkSession, location: Location) -> DataFrame:
     """Each lead's engagement measures with stand-ins for missing values, and how many it needed."""
     sources = Sources.at(spark, location)
-    states = snapshot.lead_states(materialize(snapshot.active_lead_calls(sources)), sources)
+    calls = materialize(snapshot.active_lead_calls(sources))
+    states = snapshot.lead_states(calls, sources, with_predecessor=True)
     gaps = " + ".join(f"int({name} IS NULL)" for name in FILLED_METRICS)
     return fill_missing(states.selectExpr("*", f"{gaps} AS filled_values")).selectExpr(
         "contact_id", *FILLED_METRICS, "prior_cc90s / attempt_ord AS percent_cc90s", "filled_values"
@@ -91,7 +91,7 @@ def next_call_features(spark: SparkSession, location: Location) -> DataFrame:
 def unordered_snapshot(sources: Sources) -> DataFrame:
     """``lead_snapshot`` without its sort."""
     facts = _labelling_facts(sources)
-    states = snapshot.lead_states(facts.where("is_active"), sources)
+    states = snapshot.lead_states(facts.where("is_active"), sources, with_predecessor=True)
     labelled = snapshot.with_lead_outcomes(states, facts, sources)
     return snapshot.project_call_features(labelled).selectExpr("*", "1 AS rn")
 

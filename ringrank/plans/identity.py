@@ -13,7 +13,9 @@ from ringrank.operators.components import connected_components, link_by_shared_v
 from ringrank.operators.joins import lookup
 from ringrank.operators.leads import join_leads
 from ringrank.sources.tables import Location, Sources
-from ringrank.storage.scratch import materialize
+from ringrank.storage.scratch import Scratch, materialize
+
+_NUMBERS = ("caller_id", "dialed_number")
 
 
 def unmatched_call_recovery(spark: SparkSession, location: Location) -> DataFrame:
@@ -22,7 +24,7 @@ def unmatched_call_recovery(spark: SparkSession, location: Location) -> DataFram
     The evidence is reduced to one row per number first, so a shared line costs no more than any
     other. Ties go to the highest contact id.
     """
-    facts = resolve_calls(Sources.at(spark, location))
+    facts = resolve_calls(Sources.at(spark, location), _NUMBERS)
     calls = materialize(facts.select("call_id", "contact_id", outside_phone().alias("phone")))
     evidence = (
         calls.where("contact_id IS NOT NULL AND phone IS NOT NULL")
@@ -48,21 +50,21 @@ def duplicate_contact_clusters(spark: SparkSession, location: Location) -> DataF
     """
     sources = Sources.at(spark, location)
     contacts = sources["contacts"].selectExpr("id AS contact_id", "client_id")
-    lines = materialize(
-        resolve_calls(sources)
-        .where("contact_id IS NOT NULL")
-        .groupBy("contact_id", outside_phone().alias("phone"))
-        .agg(*named(calls="count(*)", cc90s="sum(cc90)"))
-    )
-    handles = materialize(_handles(contacts, sources["profiles"], lines))
-    roots = connected_components(link_by_shared_value(handles, "contact_id", "handle"))
-
-    totals = lines.groupBy("contact_id").agg(*named(calls="sum(calls)", cc90s="sum(cc90s)"))
-    members = materialize(
-        join_leads(contacts, roots.withColumnRenamed("node", "contact_id"), totals).selectExpr(
-            "contact_id", "coalesce(root, contact_id) AS cluster_id", "calls", "cc90s"
+    with Scratch(spark) as scratch:
+        lines = scratch.keep(
+            resolve_calls(sources, _NUMBERS)
+            .where("contact_id IS NOT NULL")
+            .groupBy("contact_id", outside_phone().alias("phone"))
+            .agg(*named(calls="count(*)", cc90s="sum(cc90)"))
+        )
+        handles = scratch.keep(_handles(contacts, sources["profiles"], lines))
+        roots = connected_components(link_by_shared_value(handles, "contact_id", "handle"))
+        totals = lines.groupBy("contact_id").agg(*named(calls="sum(calls)", cc90s="sum(cc90s)"))
+        members = materialize(
+            join_leads(contacts, roots.withColumnRenamed("node", "contact_id"), totals).selectExpr(
+                "contact_id", "coalesce(root, contact_id) AS cluster_id", "calls", "cc90s"
+            )
         )
-    )
     clusters = members.groupBy("cluster_id").agg(
         *named(
             cluster_size="count(*)",

@@ -57,7 +57,7 @@ def approx_talk_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     sources = Sources.at(spark, location)
     shares = list(_TALK_QUANTILES.values())
     return (
-        answered_calls(sources)
+        answered_calls(sources, ["provider"])
         .where("talk_duration >= 0")
         .groupBy("provider", "is_inbound")
         .agg(

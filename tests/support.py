@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -21,9 +25,25 @@ from ringrank.sources.schemas import TABLES
 
 STOPPED = "stopped on purpose"
 
+# The moment at which the test tables end, and for which the SQL definitions are written.
+AS_OF = datetime(2024, 2, 1, 18)
+_DATES = {
+    "as_of": AS_OF,
+    "run_times": [AS_OF - timedelta(weeks=back) for back in range(4)],
+    "holdout_from": datetime(2023, 11, 1),
+}
+
+
+def dated(job: Callable) -> Callable:
+    """``job``, with whichever dates it takes set to suit the test tables."""
+    taken = inspect.signature(job).parameters
+    return partial(job, **{name: value for name, value in _DATES.items() if name in taken})
+
 
 def sample_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ringrank import DEFAULT_AS_OF, Sources
+from ringrank import Sources
 from ringrank.operators.joins import lookup, skew_join
+from ringrank.operators.narrowing import for_calls, key_ranges, within
+from ringrank.operators.snapshot import active_lead_calls, latest_calls
 from ringrank.plans.calls import call_facts, call_history, contact_call_totals
 from ringrank.plans.queues import call_queue_top_leads, current_scores
-from tests.support import assert_same_table, session_settings
+from ringrank.sources.literals import literal_table
+from ringrank.storage.scratch import materialize
+from tests.support import AS_OF, assert_same_table, session_settings
 
 # No broadcasts, and skew thresholds scaled down to the size of a test.
 AS_IF_LARGE = {
@@ -38,13 +42,48 @@ def test_call_facts_take_four_shuffles_and_filter_in_the_scan(spark, messy):
     assert re.search(r"PushedFilters: \[.*In\(call_type, \[1,2\]\).*In\(line_type", plan)
 
 
+def test_call_facts_sort_no_copies_and_scan_each_log_once_despite_a_hot_contact(spark, messy):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = physical_plan(call_facts(spark, messy))
+    assert "_salt" in plan and "SortAggregate" not in plan
+    assert len(re.findall(r"FileScan parquet \[v_call_log_id", plan)) == 2
+
+
+def test_only_conversations_are_joined_back_for_scoring(spark, messy):
+    calls = materialize(active_lead_calls(Sources(spark, messy)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(latest_calls(calls))
+    joined_back = re.search(r"Join [^\n]*Inner.*?FileScan ([^\n]*)", plan, re.DOTALL)[1]
+    assert "EqualTo(cc90,1)" in joined_back
+
+
+def test_one_old_call_does_not_widen_what_a_batch_reads(spark, messy):
+    ids = sorted({row.id for row in Sources(spark, messy)["calls"].collect()})
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        whole = Sources(spark, messy)
+        batch = whole["calls"].where(F.col("id").isin(ids[0], *ids[-5:]))
+        narrow = for_calls(whole, batch)
+        assert "GreaterThanOrEqual(v_call_log_id" in physical_plan(narrow["dials"])
+        assert narrow["dials"].count() < whole["dials"].count() / 10
+        assert narrow["contacts"].count() < whole["contacts"].count() / 2
+        assert_same_table(call_facts(spark, narrow), call_facts(spark, whole.replace(calls=batch)))
+
+
+def test_ranges_cover_keys_of_any_size_with_a_bounded_filter(spark):
+    keys = [-(2**63), -1, 0, 2**63 - 1, *(3**power for power in range(39)), *range(0, 90_000, 9)]
+    table = literal_table(spark, zip([None, *keys]), "id bigint")
+    condition = within("id", key_ranges(table))
+    assert table.where(condition).count() == len(keys)
+    assert condition.count("BETWEEN") == 64
+
+
 def test_unused_columns_are_never_read(spark, messy):
     plan = physical_plan(contact_call_totals(spark, messy))
     assert not re.search("message|caller_id|provider|originator_type|created_at", plan)
 
 
 def test_scoring_reads_nothing_that_only_the_labels_need(spark, messy):
-    scores = current_scores(Sources(spark, messy), "production", DEFAULT_AS_OF)
+    scores = current_scores(Sources(spark, messy), "production", AS_OF)
     assert not any("client_accounts" in file or "ew_gw" in file for file in scores.inputFiles())
 
 
@@ -63,7 +102,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_leaves_hot_rows_where_they_are(spark, how):
+def test_a_lookup_spreads_hot_rows_without_adaptive_execution(spark, how):
     keys = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
     rows = spark.range(0, 8000, 1, 16).selectExpr("id", keys)
     table = spark.range(4000).selectExpr("id AS key", "-id AS value")
