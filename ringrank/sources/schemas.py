@@ -79,6 +79,10 @@ TABLES = {
     ),
 }
 
+# Read only if it is given. It then supplies ``contact_status``, which the contacts need not have.
+STATUS_LOOKUP = Table("contact_statuses", "id int, name string")
+ROLES = {**TABLES, "statuses": STATUS_LOOKUP}
+
 CALL_FEATURE_SCHEMA = (
     "call_id bigint, date_call timestamp_ntz, hr_call_made int, day_call_made int, "
     "dow_call_made int, week_call_made int, is_phone_lead int, hrs_response_weblead double, "

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 from collections.abc import Mapping
 from itertools import chain
 from os import PathLike
@@ -12,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringrank.concurrency import run_together
 from ringrank.config import DEFAULT_RULES, Rules
-from ringrank.sources.schemas import TABLES, Table, column_types
+from ringrank.functions.columns import named
+from ringrank.operators.joins import skew_join
+from ringrank.sources.schemas import ROLES, TABLES, column_names, column_types
+from ringrank.storage.files import Folder
+
+# The column types last found at each path, with the version of the files that they were found in.
+_inspected: dict[str, tuple[str, dict[str, str]]] = {}
 
 
 class SourceError(ValueError):
@@ -23,39 +30,50 @@ class SourceError(ValueError):
 class Sources:
     """Where a job finds its tables, and the rules by which it reads them.
 
-    ``sources["calls"]`` is ``<folder>/v_call_logs.parquet``; ``schemas.TABLES`` lists all roles.
-    ``replace`` puts any other DataFrame in a role, such as a catalog table or one day's load.
+    ``sources["calls"]`` is ``<folder>/v_call_logs.parquet``; ``schemas.ROLES`` lists all roles. A
+    table is compared with its declared schema when it is first read, because that schema alone
+    would give nulls for a missing column. ``replace`` puts any other DataFrame in a role, such as
+    one day's load.
 
     Attributes:
-        strict: ``verify`` each stored table whenever it is read.
+        locations: For roles that are not in the folder, a catalog name such as ``crm.contacts``,
+            or the path of a Parquet table. Only a path contains a slash.
         resolved_calls: The call facts, once ``share_call_facts`` has computed them.
     """
 
     spark: SparkSession
-    folder: str | PathLike
+    folder: str | PathLike | None = None
     rules: Rules = DEFAULT_RULES
+    locations: Mapping[str, str] = dataclasses.field(default_factory=dict)
     replacements: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
-    strict: bool = False
     resolved_calls: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        unknown = sorted({*self.locations, *self.replacements} - ROLES.keys())
+        if unknown:
+            raise SourceError(f"unknown table roles {unknown}; expected some of {list(ROLES)}")
+
     @classmethod
     def at(cls, spark: SparkSession, location: Location) -> Sources:
         """The sources that a query was given; a bare folder is read by the default rules."""
         return location if isinstance(location, cls) else cls(spark, location)
 
     def __getitem__(self, role: str) -> DataFrame:
-        if role in self.replacements:
-            return self.replacements[role]
-        if self.strict:
-            self.verify(role)
-        table = TABLES[role]
-        return self.spark.read.schema(table.schema).parquet(self._path(table))
+        """The table in a role.
+
+        Raises:
+            SourceError: if it is missing, or has a missing or mistyped column.
+        """
+        table = self._read(role)
+        if role != "contacts" or not self._has_statuses:
+            return table
+        names = self["statuses"].groupBy(*named(contact_status_id="id"))
+        names = names.agg(*named(contact_status="min(name)"))
+        contacts = skew_join(table.drop("contact_status"), names, "contact_status_id", "left")
+        return contacts.select(*column_names(TABLES[role].schema))
 
     def replace(self, **tables: DataFrame) -> Sources:
         """The same sources with other DataFrames in the named roles."""
-        unknown = sorted(set(tables) - set(TABLES))
-        if unknown:
-            raise SourceError(f"unknown table roles {unknown}; expected some of {list(TABLES)}")
         replacements = {**self.replacements, **tables}
         return dataclasses.replace(self, replacements=replacements, resolved_calls=None)
 
@@ -69,30 +87,94 @@ class Sources:
     def verify(self, *roles: str) -> None:
         """Compare the stored tables (all, if none is named) with their declared schemas.
 
-        A declared schema alone would read a missing column as nulls.
-
         Raises:
             SourceError: naming every missing table and every missing or mistyped column.
         """
-        stored = [role for role in roles or TABLES if role not in self.replacements]
-        problems = list(chain.from_iterable(run_together(self.spark, self._problems, stored)))
+
+        def problems_of(role: str) -> list[str]:
+            try:
+                self._read(role)
+            except SourceError as error:
+                return [str(error)]
+            return []
+
+        problems = list(chain.from_iterable(run_together(self.spark, problems_of, roles or TABLES)))
         if problems:
-            raise SourceError(f"unusable input in {self.folder}: " + "; ".join(problems))
+            raise SourceError("; ".join(problems))
+
+    def fingerprint(self, *roles: str) -> str:
+        """A digest of where these tables come from and of the state of their files."""
+
+        def describe(role: str) -> str:
+            table = self._read(role)
+            if role in self.replacements:
+                return f"{table.semanticHash()} {_file_names(table)}"
+            location = self._location(role)
+            return _version(table, location) if "/" in location else location + _file_names(table)
+
+        return _digest(" ".join(map(describe, roles)))
 
-    def _path(self, table: Table) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
+    @property
+    def _has_statuses(self) -> bool:
+        return "statuses" in self.locations or "statuses" in self.replacements
 
-    def _problems(self, role: str) -> list[str]:
-        table = TABLES[role]
+    def _location(self, role: str) -> str:
+        if role in self.locations:
+            return str(self.locations[role])
+        if self.folder is None:
+            raise SourceError(f"no table is given for the role {role}")
+        return f"{str(self.folder).rstrip('/')}/{ROLES[role].name}.parquet"
+
+    def _read(self, role: str) -> DataFrame:
+        if role in self.replacements:
+            return self.replacements[role]
+        location, schema = self._location(role), ROLES[role].schema
+        label = self.locations.get(role, ROLES[role].name)
+        if role == "contacts" and self._has_statuses:
+            schema = schema.replace("contact_status string, ", "")
         try:
-            found = dict(self.spark.read.parquet(self._path(table)).dtypes)
+            table, found = _open(self.spark, location, schema)
         except AnalysisException as error:
-            return [f"table {table.name} is missing or unreadable ({error.getCondition()})"]
-        return [
-            f"column {table.name}.{name} is {found.get(name, 'missing')}, expected {declared}"
-            for name, declared in column_types(table.schema).items()
+            reason = f"{error.getCondition()} for {location}"
+            raise SourceError(f"table {label} is missing or unreadable ({reason})") from None
+        problems = [
+            f"column {label}.{name} is {found.get(name, 'missing')}, expected {declared}"
+            for name, declared in column_types(schema).items()
             if found.get(name) != declared
         ]
+        if problems:
+            raise SourceError("; ".join(problems))
+        return table if "/" in location else table.select(*column_names(schema))
+
+
+def _open(spark: SparkSession, location: str, schema: str) -> tuple[DataFrame, dict[str, str]]:
+    """A table, and the types that it is stored with. Files are inspected once per version."""
+    if "/" not in location:
+        table = spark.table(location)
+        return table, _types(table)
+    table = spark.read.schema(schema).parquet(location)
+    version = _version(table, location)
+    if location not in _inspected or _inspected[location][0] != version:
+        _inspected[location] = version, _types(spark.read.parquet(location))
+    return table, _inspected[location][1]
+
+
+def _types(table: DataFrame) -> dict[str, str]:
+    return {name.lower(): kind for name, kind in table.dtypes}
+
+
+def _version(table: DataFrame, path: str) -> str:
+    return f"{_file_names(table)} {Folder(table.sparkSession, path).last_change()}"
+
+
+def _file_names(table: DataFrame) -> str:
+    """A digest of the names, which are joined in the JVM so that many cost one call."""
+    scala = getattr(table.sparkSession._jvm, "scala.Predef")
+    return _digest(scala.genericWrapArray(table._jdf.inputFiles()).mkString(" "))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 # What every query takes as its input: the folder of the tables, or sources set up by the caller.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
@@ -42,11 +46,32 @@ class Folder:
         with closing(self._fs.create(self._at(name), False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
 
+    def publish(self, name: str, text: str) -> None:
+        """``create``, except that the file gets its name only when it has all of its text."""
+        parent = name.rpartition("/")[0] or "."
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+        self.create(draft, text)
+        self.move(draft, self / name)
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._fs.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def last_change(self) -> str:
+        """The size and time of this path if it is a single file, which keeps its name."""
+        own = self._new_path(self.path)
+        if not self._fs.isFile(own):
+            return ""
+        status = self._fs.getFileStatus(own)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def move(self, name: str, path: str) -> None:
         """Move a file to a path on the same file system that is not taken yet."""
         target = self._new_path(path)
         if self._fs.exists(target):
             raise FileExistsError(path)
+        self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._at(name), target):
             raise OSError(f"could not move {self / name} to {path}")
 
@@ -64,6 +89,7 @@ class Folder:
             self.create(name)
             self._fs.concat(target, array)
             return
+        logger.warning("%s cannot join files, so %s is copied by this process", self.path, name)
         with closing(self._fs.create(target, False)) as joined:
             for path in paths:
                 with closing(self._fs.open(path)) as part:

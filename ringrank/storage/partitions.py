@@ -53,17 +53,29 @@ class PartitionedOutput:
         revisions = sorted((marker.removesuffix(f"/{_MARKER}") for marker in markers), key=_number)
         return {_values(revision)[:-1]: self._folder / revision for revision in revisions}
 
-    def write_partition(self, partition: Partition, rows: DataFrame) -> None:
-        """Make ``rows`` the content of one partition. Sorted rows stay sorted across its files."""
+    def note_of(self, partition: Partition) -> str | None:
+        """The note that a partition's current data was written with; None if it has no data."""
+        markers = self._folder.find(f"{self._name(partition)}/revision=*/{_MARKER}")
+        revisions = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        return self._folder.read(f"{max(revisions, key=_number)}/{_MARKER}") if revisions else None
+
+    def write_partition(self, partition: Partition, rows: DataFrame, note: str = "") -> str:
+        """Make ``rows`` the content of one partition, and return the folder that holds them.
+
+        Sorted rows stay sorted across its files.
+        """
         name = self._name(partition)
         revision = f"{name}/revision={self._next_number(name)}"
         data = rows.select(*column_names(self._schema))
         data.write.format(self._format).save(self._folder / revision)
-        self._folder.create(f"{revision}/{_MARKER}")
+        self._folder.publish(f"{revision}/{_MARKER}", note)
+        return self._folder / revision
 
     def write(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace all partitions that occur in ``rows``, with one job and no shuffle.
 
+        A task writes one file per partition that it meets; rebalance the rows if those are many.
+
         Args:
             covering: Partitions that become empty if they do not occur.
         """

@@ -27,21 +27,31 @@ def shared_root(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-class Scratch:
-    """A newly made, uniquely named folder inside the shared root or another ``parent``.
+class OwnFolder:
+    """A newly made, uniquely named folder inside ``parent``. Only such folders are ever removed."""
 
-    That new folder, and nothing else, is removed at the end of its ``with`` block or otherwise
-    when the application exits.
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/ringrank-{uuid.uuid4().hex}"
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._own_folder = self._new_path(self.path)
+        self._fs = self._own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._own_folder)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._own_folder, True)
+
+
+class Scratch(OwnFolder):
+    """A folder of its own inside the shared root or another ``parent``.
+
+    It is removed at the end of its ``with`` block, or otherwise when the application exits.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        self.path = f"{(parent or shared_root(spark)).rstrip('/')}/ringrank-{uuid.uuid4().hex}"
+        super().__init__(spark, parent or shared_root(spark))
         self._spark = spark
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._own_folder = self._new_path(self.path)
         self._own_tables: list[str] = []
-        self._fs = self._own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._fs.mkdirs(self._own_folder)
         self._fs.deleteOnExit(self._own_folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ class Scratch:
 
     def __exit__(self, *_error) -> None:
         self._fs.cancelDeleteOnExit(self._own_folder)
-        self._fs.delete(self._own_folder, True)
+        self.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

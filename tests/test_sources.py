@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringrank import Sources
+from ringrank.jobs.scoring import score_leads, score_snapshot
 from ringrank.plans.features import unordered_snapshot
 from ringrank.plans.quality import source_load_audit
 from ringrank.sources.extracts import conform, read_extract, write_extract
@@ -15,7 +16,8 @@ from ringrank.sources.models import Node, TreeModel, load_model
 from ringrank.sources.tables import SourceError
 from ringrank.sources.warehouse import Warehouse
 from ringrank.storage.scratch import materialize
-from tests.support import assert_same_table, write_tables
+from tests.support import AS_OF, arrow_table, assert_same_table, by_key, write_tables
+from tests.worked_example import EXPECTED_SCORES, WORKED_EXAMPLE
 
 
 def test_every_schema_problem_is_named(spark, tmp_path):
@@ -58,18 +60,46 @@ def test_a_delivery_without_a_column_is_refused(spark):
         conform(spark.range(1).toDF("ID"), "id int, name string")
 
 
-def test_a_warehouse_query_is_fetched_whole_over_several_connections(spark):
-    # Derby runs inside this process here; nothing listens on a port.
+def test_a_missing_column_stops_a_job_instead_of_being_read_as_nulls(spark, tmp_path):
+    location = write_tables(tmp_path, WORKED_EXAMPLE)
+    Sources(spark, location).verify("dials")
+    dials = arrow_table("dials", WORKED_EXAMPLE["dials"]).drop(["talk_duration"])
+    pq.write_table(dials, tmp_path / "v_call_dial_logs.parquet")
+    with pytest.raises(SourceError, match="talk_duration is missing"):
+        score_leads(spark, location)
+
+
+@pytest.fixture
+def url(spark):
+    """A new Derby database. It runs inside this process; nothing listens on a port."""
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
+def test_a_table_is_fetched_in_ranges_and_a_query_only_once(spark, url):
     rows = [(None, 0), (-(2**62), 1), *((number**5, 1) for number in range(50)), (7, -1)]
-    literal_table(spark, rows, "K bigint, V int").write.jdbc(url, "numbers")
+    numbers = literal_table(spark, rows, "K bigint, V int")
+    numbers.write.jdbc(url, "numbers")
+    numbers.limit(0).write.jdbc(url, "nothing")
     warehouse = Warehouse(url, connections=4)
 
-    fetched = warehouse.read_query(spark, "SELECT * FROM numbers WHERE v >= 0;", "k")
+    fetched = warehouse.read_table(spark, "numbers", "k")
     assert fetched.rdd.getNumPartitions() == 4
-    assert sorted(map(tuple, fetched.collect()), key=str) == sorted(rows[:-1], key=str)
-    assert warehouse.read_query(spark, "SELECT * FROM numbers WHERE v > 9", "k").count() == 0
+    assert sorted(map(tuple, fetched.collect()), key=str) == sorted(rows, key=str)
+    assert warehouse.read_table(spark, "nothing", "k").count() == 0
+
+    result = warehouse.read_query(spark, "SELECT * FROM numbers WHERE v >= 0;")
+    numbers.write.jdbc(url, "numbers", mode="append")
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(rows[:-1], key=str)
+
+
+@pytest.mark.parametrize("origin", [{"query": "SELECT * FROM features"}, {"table": "features"}])
+def test_a_snapshot_from_the_warehouse_is_scored(spark, example, url, origin):
+    snapshot = unordered_snapshot(Sources(spark, example))
+    snapshot.toDF(*map(str.upper, snapshot.columns)).write.jdbc(url, "features")
+    model = load_model(Sources(spark, example)["models"], "production")
+    scores = score_snapshot(Warehouse(url).read_snapshot(spark, **origin), model, as_of=AS_OF)
+    assert by_key(scores, "contact_id", "score_final") == EXPECTED_SCORES
 
 
 def test_connection_settings_are_not_printed():
