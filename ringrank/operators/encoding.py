@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.operators.features import CHANNEL_GROUP, NUMERIC_FEATURES
+from ringrank.sources.literals import literal_table
 
 DUMMY_PREFIX = f"is_{CHANNEL_GROUP}_"
 
-# Every level becomes a value in every row. A column with more levels than this is not a category.
-MAX_LEVELS = 100_000
-
 
 def model_input(name: str) -> Column:
     """The value of one named input, as a double.
@@ -46,31 +44,30 @@ def null_inputs(inputs: Sequence[str]) -> Column:
     return F.expr(f"concat_ws(',', array({', '.join(names)})::array<string>)")
 
 
-def batch_levels(features: DataFrame) -> list[str]:
-    """The channel groups that occur, by code point.
-
-    Raises:
-        ValueError: if there are more than ``MAX_LEVELS``.
-    """
-    found = features.select(CHANNEL_GROUP).dropna().distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{CHANNEL_GROUP} has over {MAX_LEVELS} levels and cannot be encoded")
-    return sorted(level for (level,) in found)
-
-
 def one_hot(features: DataFrame, levels: Sequence[str] | None = None) -> DataFrame:
-    """Add ``column_name`` and ``flag``, with one row per level.
+    """Add ``column_name`` and ``flag``, with one row per level, for any number of levels.
 
-    The long form keeps apart levels that differ only in case, which column names would not.
+    The long form keeps apart levels that differ only in case, which column names would not. The
+    rows are hashed into even blocks, each of which is sent its own copy of the levels.
 
     Args:
+        features: Should be materialized.
         levels: By default those of this batch except the first, which serves as the baseline.
     """
+    spark = features.sparkSession
     if levels is None:
-        levels = batch_levels(features)[1:]
-    each_level = F.explode(F.array(*map(F.lit, levels)).cast("array<string>"))
-    return features.select("*", each_level.alias("level")).selectExpr(
-        "* EXCEPT (level)",
-        f"concat('{DUMMY_PREFIX}', level) AS column_name",
-        f"int({CHANNEL_GROUP} <=> level) AS flag",
+        found = features.selectExpr(f"{CHANNEL_GROUP} AS level").distinct()
+        each_level = found.where(F.col("level") > found.select(F.min("level")).scalar())
+    else:
+        each_level = literal_table(spark, zip(levels), "level string")
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = each_level.selectExpr("level", f"explode(sequence(0, {blocks - 1})) AS _block")
+    return (
+        features.selectExpr("*", f"pmod(hash(*), {blocks}) AS _block")
+        .join(copies.hint("merge"), "_block")
+        .selectExpr(
+            "* EXCEPT (_block, level)",
+            f"concat('{DUMMY_PREFIX}', level) AS column_name",
+            f"int({CHANNEL_GROUP} <=> level) AS flag",
+        )
     )

@@ -11,7 +11,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import DEFAULT_AS_OF, PRODUCTION_MODEL
+from ringrank.config import PRODUCTION_MODEL
 from ringrank.functions.clock import local_clock, wall_time
 from ringrank.functions.columns import named
 from ringrank.operators.features import FEATURES
@@ -20,10 +20,10 @@ from ringrank.operators.snapshot import active_lead_calls
 from ringrank.plans.features import past_call_features
 from ringrank.sources.literals import literal_table
 from ringrank.sources.models import load_model
-from ringrank.sources.tables import Location, Sources
+from ringrank.sources.tables import Location, SourceError, Sources
 from ringrank.storage.scratch import materialize
 from ringrank.training.boosting import DEFAULT_TREE_SETTINGS, TreeSettings, fit_tree_model
-from ringrank.training.examples import DEFAULT_HOLDOUT_FROM, TrainingSet, holdout_flag
+from ringrank.training.examples import TrainingSet, holdout_flag
 from ringrank.training.registry import ModelRegistry
 
 
@@ -31,7 +31,7 @@ def train_cc90_model(
     spark: SparkSession,
     location: Location,
     output: str | None = None,
-    holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
+    holdout_from: datetime | None = None,
     settings: TreeSettings = DEFAULT_TREE_SETTINGS,
 ) -> DataFrame:
     """Fit boosted trees on earlier calls, save them as ``cc90``, and predict all past calls.
@@ -59,7 +59,7 @@ def retrain_and_rescore_leads(
     location: Location,
     model_name: str = "retrained",
     output: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     lookback: timedelta = timedelta(days=365),
     features: Sequence[str] = FEATURES,
     settings: TreeSettings = DEFAULT_TREE_SETTINGS,
@@ -68,15 +68,20 @@ def retrain_and_rescore_leads(
 
     The model is published in the layout of the model table. Each lead's new ``score_final`` comes
     with its ``production_score``, to show what switching would change.
+
+    Raises:
+        SourceError: if those calls do not have both outcomes. Nothing is published then.
     """
-    sources = Sources.at(spark, location)
+    sources, as_of = Sources.at(spark, location), utc_clock(as_of)
     calls = materialize(active_lead_calls(sources))
     now = local_clock(as_of, sources.rules.zone)
     recent = F.col("date_call").between(wall_time(now - lookback), wall_time(now))
     past = past_call_features(sources, calls)
-    examples = materialize(past.where(recent).select("cc90", *FEATURES))
+    training = TrainingSet(materialize(past.where(recent).select("cc90", *FEATURES)), "cc90")
+    if not training.has_both_outcomes:
+        raise SourceError(f"the {training.size} calls before {now} do not have both outcomes")
     registry = ModelRegistry(spark, output)
-    registry.save(fit_tree_model(TrainingSet(examples, "cc90"), model_name, features, settings))
+    registry.save(fit_tree_model(training, model_name, features, settings))
 
     production = {"production_score": load_model(sources["models"], PRODUCTION_MODEL)}
     leads = score_side_by_side(lead_features(calls, sources, as_of), production)
@@ -89,7 +94,7 @@ def calibrate_lead_scores(
     spark: SparkSession,
     location: Location,
     model_name: str = PRODUCTION_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Today's scores, corrected by how often past calls with such scores became CC90s."""
     sources = Sources.at(spark, location)

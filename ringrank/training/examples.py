@@ -3,32 +3,29 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringrank.functions.clock import wall_time
+from ringrank.functions.clock import utc_clock, wall_time
 from ringrank.functions.columns import Expression, column, flag, named
 from ringrank.operators.encoding import DUMMY_PREFIX
 from ringrank.operators.features import CHANNEL_GROUP
 
-# Calls from this local time on are held out unless the caller says otherwise.
-DEFAULT_HOLDOUT_FROM = datetime(2023, 11, 1)
-
-# A channel group gets an input of its own from this share of the rows, so at most 1,000 do.
-_MIN_LEVEL_SHARE = 0.001
-
-# A fit makes many passes, and below this size a task costs more to start than to run.
-_MIN_ROWS_PER_TASK = 25_000
+# The calls of this last period are held out unless the caller says otherwise.
+DEFAULT_HOLDOUT = timedelta(days=90)
 
 # MLlib refuses infinite inputs, which a broken coordinate would be.
 _FINITE_EXTREMES = {math.inf: 1e30, -math.inf: -1e30}
 
 
-def holdout_flag(holdout_from: datetime) -> Column:
+def holdout_flag(holdout_from: datetime | None) -> Column:
     """``is_holdout``: 1 for calls from that local time on."""
+    holdout_from = holdout_from or utc_clock(None) - DEFAULT_HOLDOUT
     return flag(F.col("date_call") >= wall_time(holdout_from)).alias("is_holdout")
 
 
@@ -38,8 +35,8 @@ class TrainingSet:
     Attributes:
         size: The number of rows.
         label_sum: The sum of their labels.
-        dummies: The input names of the common channel groups. Rare and unseen groups have none,
-            and share the baseline.
+        dummies: The input name of every channel group among them, however rare. Unseen groups
+            have none, and share the baseline.
     """
 
     def __init__(self, rows: DataFrame, label: Expression):
@@ -47,9 +44,8 @@ class TrainingSet:
         self._label = column(label).cast("double")
         self.size, label_sum = rows.agg(F.count("*"), F.sum(self._label)).first()
         self.label_sum = label_sum or 0.0
-        levels = rows.groupBy(CHANNEL_GROUP).count()
-        common = levels.where(F.col("count") >= self.size * _MIN_LEVEL_SHARE).collect()
-        self.dummies = sorted(DUMMY_PREFIX + level for level, _ in common)
+        levels = rows.select(CHANNEL_GROUP).dropna().distinct().collect()
+        self.dummies = sorted(DUMMY_PREFIX + level for (level,) in levels)
 
     @property
     def has_both_outcomes(self) -> bool:
@@ -61,14 +57,20 @@ class TrainingSet:
         """The log-odds of a 0/1 label, smoothed so as to be finite."""
         return math.log((self.label_sum + 1) / (self.size - self.label_sum + 1))
 
-    def for_mllib(self, inputs: Column) -> DataFrame:
-        """``label``, and the array ``inputs`` as the vector ``features``."""
+    def for_mllib(self, numbers: Column, dummies: Sequence[str]) -> DataFrame:
+        """``label``, and as the vector ``features`` the array ``numbers`` followed by ``dummies``.
+
+        The dummies are sparse, so a row's size does not depend on how many there are.
+        """
         doubles = [name for name, kind in self._rows.dtypes if kind == "double"]
         finite = self._rows.replace(_FINITE_EXTREMES, subset=doubles) if doubles else self._rows
-        vectors = finite.select(*named(label=self._label, features=array_to_vector(inputs)))
-        return fit_sized(vectors, self.size)
-
-
-def fit_sized(rows: DataFrame, row_count: int) -> DataFrame:
-    """Merge partitions that are too small for an iterative fit; large tables keep theirs."""
-    return rows.coalesce(max(1, row_count // _MIN_ROWS_PER_TASK))
+        own_dummy = f"'{DUMMY_PREFIX}' || {CHANNEL_GROUP}"
+        rows = finite.select(
+            *named(label=self._label, numbers=array_to_vector(numbers), dummy=own_dummy)
+        )
+        if not dummies:
+            return rows.selectExpr("label", "numbers AS features")
+        rows = StringIndexerModel.from_labels(dummies, "dummy", "slot", "keep").transform(rows)
+        rows = OneHotEncoder(inputCol="slot", outputCol="flags").fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=["numbers", "flags"], outputCol="features")
+        return assembler.transform(rows).select("label", "features")

@@ -7,6 +7,8 @@ logarithmic scale, which tames day-long calls and the catch-all contact's counts
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +17,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.operators.encoding import DUMMY_PREFIX, model_input
+from ringrank.operators.encoding import DUMMY_PREFIX
+from ringrank.operators.features import CHANNEL_GROUP
 from ringrank.sources.literals import literal_table
 from ringrank.training.examples import TrainingSet
 
+logger = logging.getLogger(__name__)
+
 LINEAR_MODEL_SCHEMA = (
     "model_name string, intercept double, inputs array<string>, weights array<double>"
 )
@@ -47,42 +52,47 @@ class LinearModel:
         return literal_table(spark, [row], LINEAR_MODEL_SCHEMA)
 
     def margin(self) -> Column:
-        """The intercept plus the weighted inputs."""
-        pairs = zip(self.inputs, self.weights, strict=True)
-        return sum((_input(name) * weight for name, weight in pairs), F.lit(self.intercept))
+        """The intercept plus the weighted inputs. All channel groups together are one lookup."""
+        weights = dict(zip(self.inputs, self.weights, strict=True))
+        dummies = [name for name in self.inputs if name.startswith(DUMMY_PREFIX)]
+        by_group = {name.removeprefix(DUMMY_PREFIX): weights.pop(name) for name in dummies}
+        own = F.from_json(F.lit(json.dumps(by_group)), "map<string,double>")[F.col(CHANNEL_GROUP)]
+        start = self.intercept + F.coalesce(own, F.lit(0.0))
+        return sum((_input(name) * weight for name, weight in weights.items()), start)
 
 
 def fit_logistic(training: TrainingSet, name: str, inputs: Sequence[str]) -> LinearModel:
     """A model of the log-odds of a 0/1 label, from ``inputs`` and the channel group."""
-    inputs = (*inputs, *training.dummies)
     if not training.has_both_outcomes:
-        return LinearModel(name, training.base_log_odds, inputs, (0.0,) * len(inputs))
+        return _constant(training, name, training.base_log_odds)
     learner = LogisticRegression(regParam=_PENALTY_ROWS / training.size, tol=1e-4)
     return _fit(learner, training, name, inputs)
 
 
 def fit_least_squares(training: TrainingSet, name: str, inputs: Sequence[str]) -> LinearModel:
-    """A model of the mean of a label, from ``inputs`` and the channel group, in a single pass."""
-    inputs = (*inputs, *training.dummies)
+    """A model of the mean of a label, from ``inputs`` and the channel group."""
     if training.size < 2:
-        return LinearModel(name, training.label_sum, inputs, (0.0,) * len(inputs))
-    learner = LinearRegression(regParam=_PENALTY_ROWS / training.size, solver="normal")
-    return _fit(learner, training, name, inputs)
+        return _constant(training, name, training.label_sum)
+    return _fit(LinearRegression(regParam=_PENALTY_ROWS / training.size), training, name, inputs)
+
+
+def _constant(training: TrainingSet, name: str, margin: float) -> LinearModel:
+    logger.warning("model %r is constant: %d examples have nothing to teach", name, training.size)
+    return LinearModel(name, margin, (), ())
 
 
 def _fit(
     learner: LogisticRegression | LinearRegression,
     training: TrainingSet,
     name: str,
-    inputs: tuple[str, ...],
+    inputs: Sequence[str],
 ) -> LinearModel:
-    fitted = learner.fit(training.for_mllib(F.array(*map(_input, inputs))))
-    return LinearModel(name, fitted.intercept, inputs, tuple(map(float, fitted.coefficients)))
+    fitted = learner.fit(training.for_mllib(F.array(*map(_input, inputs)), training.dummies))
+    weights = tuple(fitted.coefficients.toArray().tolist())
+    return LinearModel(name, fitted.intercept, (*inputs, *training.dummies), weights)
 
 
 def _input(name: str) -> Column:
-    if name.startswith(DUMMY_PREFIX):
-        return model_input(name)
     if name.startswith("no_"):
         return F.expr(f"double({name.removeprefix('no_')} IS NULL)")
     value = f"coalesce(double({name.removeprefix('log_')}), 0)"

@@ -12,7 +12,7 @@ from ringrank.functions.scores import logistic
 from ringrank.plans.features import call_features, past_call_features
 from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
-from ringrank.training.examples import DEFAULT_HOLDOUT_FROM, TrainingSet, holdout_flag
+from ringrank.training.examples import TrainingSet, holdout_flag
 from ringrank.training.linear import LinearModel, fit_least_squares, fit_logistic
 from ringrank.training.registry import ModelRegistry
 
@@ -62,7 +62,7 @@ def train_lead_close_model(
     spark: SparkSession,
     location: Location,
     output: str | None = None,
-    holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
+    holdout_from: datetime | None = None,
 ) -> DataFrame:
     """Predict from each lead's first call whether it will ever buy. Saved as ``lead_close``."""
     calls = call_features(spark, location)
@@ -78,7 +78,7 @@ def train_closing_call_model(
     spark: SparkSession,
     location: Location,
     output: str | None = None,
-    holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
+    holdout_from: datetime | None = None,
 ) -> DataFrame:
     """Predict which conversations close a sale. Saved as ``closing_call``."""
     cc90s = _split(call_features(spark, location).where("cc90 = 1"), holdout_from)
@@ -91,7 +91,7 @@ def train_talk_time_model(
     spark: SparkSession,
     location: Location,
     output: str | None = None,
-    holdout_from: datetime = DEFAULT_HOLDOUT_FROM,
+    holdout_from: datetime | None = None,
 ) -> DataFrame:
     """Predict how long an outbound call lasts if it is answered. Saved as ``talk_time``.
 

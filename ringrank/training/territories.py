@@ -11,7 +11,6 @@ from ringrank.concurrency import run_together
 from ringrank.operators.leads import active_leads
 from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
-from ringrank.training.examples import fit_sized
 
 # (0, 0) is what a failed address lookup leaves behind.
 _IS_LOCATED = (
@@ -21,29 +20,36 @@ _IS_LOCATED = (
 
 # The search ends once no centre moves by more than this many degrees.
 _SETTLED_DEGREES = 0.005
-_MAX_PASSES = 300
 
 
 def lead_territories(
-    spark: SparkSession, location: Location, territories: int = 12, restarts: int = 3
+    spark: SparkSession,
+    location: Location,
+    territories: int = 12,
+    restarts: int = 3,
+    max_passes: int = 1_000,
 ) -> DataFrame:
     """Each located active lead with the nearest of up to ``territories`` k-means centres.
 
     Distance is Euclidean in degrees. The best of ``restarts`` searches is kept, and its
     territories are numbered from south to north.
+
+    Raises:
+        RuntimeError: if a search has not settled after ``max_passes``.
     """
     sources = Sources.at(spark, location)
     points = materialize(
         sources["profiles"]
         .where(_IS_LOCATED)
         .select("contact_id", "latitude", "longitude")
-        .dropDuplicates(["contact_id"])
+        .distinct()
         .join(active_leads(sources), "contact_id", "left_semi")
     )
+    centres = _find_centres(points, territories, restarts, max_passes)
     options = ", ".join(
         f"(hypot(latitude - ({north!r}D), longitude - ({east!r}D)) AS distance, "
         f"{number} AS territory, {north!r}D AS centre_latitude, {east!r}D AS centre_longitude)"
-        for number, (north, east) in enumerate(_find_centres(points, territories, restarts))
+        for number, (north, east) in enumerate(centres)
     )
     return (
         points.selectExpr("*", f"array_min(array({options})) AS nearest")
@@ -52,15 +58,20 @@ def lead_territories(
     )
 
 
-def _find_centres(points: DataFrame, count: int, restarts: int) -> list[list[float]]:
+def _find_centres(
+    points: DataFrame, count: int, restarts: int, max_passes: int
+) -> list[list[float]]:
     places = points.select("latitude", "longitude").distinct().take(count + 1)
     if len(places) <= count:
         return sorted(map(list, places)) or [[0.0, 0.0]]
-    position = array_to_vector(F.array("latitude", "longitude")).alias("features")
-    vectors = fit_sized(points.select(position), points.count())
+    vectors = points.select(array_to_vector(F.array("latitude", "longitude")).alias("features"))
 
     def search(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, tol=_SETTLED_DEGREES, maxIter=_MAX_PASSES).fit(vectors)
+        learner = KMeans(k=count, seed=seed, tol=_SETTLED_DEGREES, maxIter=max_passes + 1)
+        fitted = learner.fit(vectors)
+        if fitted.summary.numIter > max_passes:
+            raise RuntimeError(f"the territories have not settled after {max_passes} passes")
+        return fitted
 
     searches = run_together(points.sparkSession, search, range(restarts))
     best = min(searches, key=lambda model: model.summary.trainingCost)

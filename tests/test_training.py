@@ -16,8 +16,15 @@ from ringrank.operators.sizing import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from ringrank.plans.features import past_call_features
 from ringrank.plans.queues import current_scores
 from ringrank.sources.literals import literal_table
+from ringrank.sources.tables import SourceError
 from ringrank.storage.scratch import materialize
-from ringrank.training.boosting import TreeSettings, fit_ensemble, to_tree_model, tree_inputs
+from ringrank.training.boosting import (
+    TreeSettings,
+    fit_ensemble,
+    fit_tree_model,
+    to_tree_model,
+    tree_inputs,
+)
 from ringrank.training.cc90 import (
     calibrate,
     calibrate_lead_scores,
@@ -25,17 +32,24 @@ from ringrank.training.cc90 import (
     train_cc90_model,
 )
 from ringrank.training.examples import TrainingSet
+from ringrank.training.linear import fit_logistic
 from ringrank.training.outcomes import (
     train_closing_call_model,
     train_lead_close_model,
     train_talk_time_model,
 )
 from ringrank.training.registry import ModelRegistry
-from ringrank.training.selection import choose_features_and_settings
+from ringrank.training.selection import (
+    choose_features_and_settings,
+    select_cc90_features_and_settings,
+)
 from ringrank.training.territories import lead_territories
 from tests.support import (
+    AS_OF,
     assert_same_table,
     by_key,
+    dated,
+    file_contents,
     run_each,
     run_sql,
     sample_folder,
@@ -68,7 +82,7 @@ def on_the_sample(spark):
     jobs = train_cc90_model, train_closing_call_model, train_lead_close_model, train_talk_time_model
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: str(DEFAULT_HOT_KEY_ROWS)}):
         sources = share_call_facts(Sources(spark, sample_folder("sf0.1")))
-        return run_each(lambda train: earlier_and_later(train(spark, sources)), jobs)
+        return run_each(lambda train: earlier_and_later(dated(train)(spark, sources)), jobs)
 
 
 def test_the_cc90_model_beats_production_on_later_calls(on_the_sample):
@@ -116,7 +130,7 @@ def test_held_out_calls_do_not_change_the_model(spark, messy, messy_rows, tmp_pa
     }
     models = []
     for name, location in (("a", messy), ("b", write_tables(tmp_path / "in", with_later_cc90s))):
-        train_cc90_model(spark, location, tmp_path / name, settings=SMALL_TREES)
+        dated(train_cc90_model)(spark, location, tmp_path / name, settings=SMALL_TREES)
         models.append(ModelRegistry(spark, tmp_path / name).load_trees("cc90"))
     assert [node[:-1] for node in models[0].nodes] == [node[:-1] for node in models[1].nodes]
     leaves = [[node.leaf_value or 0 for node in model.nodes] for model in models]
@@ -126,8 +140,9 @@ def test_held_out_calls_do_not_change_the_model(spark, messy, messy_rows, tmp_pa
 @pytest.mark.parametrize(
     "train", [train_cc90_model, train_closing_call_model, train_talk_time_model]
 )
-def test_without_training_rows_every_call_still_gets_a_prediction(spark, example, train):
-    earlier, later = earlier_and_later(train(spark, example))
+def test_without_training_rows_every_call_still_gets_a_prediction(spark, example, train, caplog):
+    earlier, later = earlier_and_later(dated(train)(spark, example))
+    assert "is constant" in caplog.text
     assert (len(earlier), len(later)) == (0, 2)
     assert later.iloc[:, -1].between(0, 1).all()
 
@@ -161,6 +176,30 @@ def test_a_retrained_model_is_published_for_ordinary_scoring(spark, messy, tmp_p
     )
 
 
+def test_a_constant_model_is_never_published(spark, example, tmp_path):
+    with pytest.raises(SourceError, match="both outcomes"):
+        retrain_and_rescore_leads(spark, example, "production", tmp_path, datetime(2030, 1, 1))
+    assert not file_contents(tmp_path)
+
+
+def test_a_rare_channel_group_that_decides_the_label_is_learnt(spark):
+    group = "if(id % 2000 = 0, '', string(id % 7)) AS lead_source_roll_up"
+    rows = spark.range(40_000).selectExpr(group, "id % 3 AS lead_age", "int(id % 2000 = 0) AS cc90")
+    training, features = TrainingSet(rows, "cc90"), ["lead_age", "lead_source_roll_up"]
+    trees = fit_tree_model(training, "trees", features, SMALL_TREES)
+    linear = fit_logistic(training, "linear", ["lead_age"])
+    scored = predict(rows, trees).withColumn("linear", linear.margin())
+    assert scored.where("int(probability > 0.5) != cc90 OR int(linear > 0) != cc90").isEmpty()
+
+
+def test_selection_validates_on_the_full_months_before_its_clock(spark, messy):
+    months = "SELECT DISTINCT date_trunc('month', date_call) AS month FROM ({}) ORDER BY month"
+    months = run_sql(months.format(sql_definition("next_call_features")), messy)["month"]
+    report = select_cc90_features_and_settings(spark, messy, months[2].as_py().replace(day=9))
+    assert by_key(report, "feature", "validation_months") == dict.fromkeys(FEATURES, 1)
+    assert select_cc90_features_and_settings(spark, messy, months[1].as_py()).isEmpty()
+
+
 def test_selection_finds_the_interaction_that_decides_the_outcome(spark):
     # Made-up calls that succeed exactly when the lead is young and the hour is late.
     make = np.random.default_rng(0)
@@ -192,7 +231,7 @@ def test_calibration_equals_the_max_min_formula(spark, messy):
             for start in range(at + 1)
         )
 
-    calibrated = calibrate_lead_scores(spark, messy)
+    calibrated = calibrate_lead_scores(spark, messy, as_of=AS_OF)
     today = run_sql(sql_definition("score_leads"), messy).to_pylist()
     assert by_key(calibrated, "contact_id", "score_final", "calibrated_score") == {
         row["contact_id"]: (row["score_final"], pytest.approx(isotonic(row["score_final"])))
@@ -227,6 +266,22 @@ def test_territories_are_settled_and_nearest(spark, messy, scale):
     means = by_territory[["latitude", "longitude"]].mean().to_numpy()
     assert np.abs(means - centres.to_numpy()).max() < 0.1
     assert distances.min(axis=1).sum() < ((points - points.mean(axis=0)) ** 2).sum() / 10
+    assert distances.min(axis=1).sum() <= 2 * min(k_means_cost(points, seed) for seed in range(10))
+
+
+def k_means_cost(points, seed):
+    centres, nearest = np.random.default_rng(seed).choice(points, 12, replace=False), None
+    while True:
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        if np.array_equal(nearest, nearest := distances.argmin(axis=1)):
+            return distances.min(axis=1).sum()
+        for territory in np.unique(nearest):
+            centres[territory] = points[nearest == territory].mean(axis=0)
+
+
+def test_territories_that_have_not_settled_are_refused(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        lead_territories(spark, sample_folder("sf0.01"), restarts=1, max_passes=1)
 
 
 def test_fewer_places_than_territories(spark, example, tmp_path):
