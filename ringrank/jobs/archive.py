@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.functions.calls import screening_verdict
-from ringrank.functions.clock import to_local_time
+from ringrank.functions.clock import to_local_time, utc_clock
 from ringrank.functions.columns import named
-from ringrank.operators.calls import FACT_SCHEMA, cc90_calls
+from ringrank.operators.calls import CALL_DETAILS, FACT_SCHEMA, cc90_calls
+from ringrank.operators.narrowing import for_calls
 from ringrank.sources.schemas import TABLES
 from ringrank.sources.tables import Location, Sources
 from ringrank.storage.partitions import PartitionedOutput
@@ -38,17 +41,31 @@ def cc90_call_archive(
     Args:
         months: Rebuild only these, such as ``2023-07``, or ``unknown`` for calls without a time.
     """
+    sources = Sources.at(spark, location)
     archive = open_archive(spark, output_folder(spark, output))
+    covering = archive.finished() if months is None else [(name,) for name in months]
+    if months is not None:
+        wanted = " OR ".join(_made_in(name, sources.rules.zone) for name in months) or "false"
+        sources = for_calls(sources, sources["calls"].where(wanted))
     month = "coalesce(date_format(date(call_created_at), 'yyyy-MM'), 'unknown') AS call_month"
-    cc90s = cc90_calls(Sources.at(spark, location)).selectExpr("*", month)
-    if months is None:
-        archive.write(cc90s, covering=archive.finished())
-    else:
-        rebuilt = cc90s.where(F.col("call_month").isin(*months))
-        archive.write(rebuilt, covering=[(name,) for name in months])
+    cc90s = cc90_calls(sources, CALL_DETAILS).selectExpr("*", month)
+    if months is not None:
+        cc90s = cc90s.where(F.col("call_month").isin(*months))
+    archive.write(cc90s.hint("rebalance", "call_month"), covering)
     return archive.read()
 
 
+def _made_in(month: str, zone: str) -> str:
+    """A filter on stored UTC times that passes a local month, even if clocks change at midnight."""
+    if month == "unknown":
+        return "created_at IS NULL"
+    first = datetime.strptime(month, "%Y-%m").replace(tzinfo=ZoneInfo(zone))
+    following = (first + timedelta(days=31)).replace(day=1)
+    instants = [utc_clock(day.replace(fold=fold)) for day in (first, following) for fold in (0, 1)]
+    start, end = (f"TIMESTAMP_NTZ '{instant}'" for instant in (min(instants), max(instants)))
+    return f"created_at >= {start} AND created_at < {end}"
+
+
 def call_log_screening(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:

@@ -5,26 +5,32 @@ A run writes JSON records under its UTC date and time::
     <output>/scores/run_date=2024-02-01/run_time=180000/revision=1/part-*.json
     <output>/set_aside/run_date=2024-02-01/run_time=180000/revision=1/part-*.json
 
+It also records its ``run_identity``. Repeating a run writes nothing, but a run at the same time by
+another job or model, under other rules or from other files, is a new revision.
+
 Without an ``output`` folder, a job writes to a scratch folder and only its returned rows last.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.concurrency import run_together
-from ringrank.config import DEFAULT_AS_OF, DEFAULT_RULES, PRODUCTION_MODEL, Rules
+from ringrank.config import DEFAULT_RULES, PRODUCTION_MODEL, Rules
 from ringrank.functions.clock import local_clock, utc_clock, wall_time
 from ringrank.functions.columns import named
 from ringrank.operators.audit import count_copies, report_contact_ids
 from ringrank.operators.encoding import null_inputs
 from ringrank.operators.features import STATE_COLUMNS, features_at
-from ringrank.operators.scoring import lead_features, predict, score
+from ringrank.operators.leads import trait_roles
+from ringrank.operators.scoring import predict
 from ringrank.operators.snapshot import active_lead_calls, lead_states
 from ringrank.sources.models import TreeModel, load_model
 from ringrank.sources.tables import Location, Sources
@@ -40,7 +46,9 @@ SCORE_SCHEMA = "contact_id bigint, score_final double"
 # Consumers expect the best lead last, by the probability before it is cut to five decimals.
 SCORE_ORDER = ["probability", "contact_id"]
 
-LAST_FOUR_WEEKLY_RUNS = tuple(DEFAULT_AS_OF - timedelta(weeks=back) for back in (3, 2, 1, 0))
+
+class RunConflict(RuntimeError):
+    """A file that consumers may have loaded already was made by a different run."""
 
 
 def run_name(as_of: datetime) -> Partition:
@@ -49,6 +57,14 @@ def run_name(as_of: datetime) -> Partition:
     return f"{moment:%Y-%m-%d}", f"{moment:%H%M%S}"
 
 
+def run_identity(job: str, model: TreeModel, rules: Rules, origin: str) -> str:
+    """All that decides a run's scores besides its clock, as JSON text."""
+    content = repr((model.intercept, model.inputs, sorted(model.nodes)))
+    fingerprint = hashlib.sha256(content.encode()).hexdigest()
+    identity = {"job": job, "model": model.name, "model_sha256": fingerprint, "input": origin}
+    return json.dumps({**identity, "rules": vars(rules)}, default=str, indent=1)
+
+
 class ScoreHistory:
     """The scoring runs in one output folder."""
 
@@ -59,22 +75,20 @@ class ScoreHistory:
             spark, f"{folder}/set_aside", "contact_id bigint, null_inputs string", by_run, "json"
         )
 
-    def pending(self, run_times: Iterable[datetime], redo: bool = False) -> list[datetime]:
-        """The runs to make, each once: those without a complete output, or all if ``redo``."""
-        runs = {run_name(as_of): as_of for as_of in run_times}
-        complete = set() if redo else runs.keys() & self.scores.finished().keys()
-        for name in sorted(complete):
-            logger.warning("the run of %s at %s is already complete and is kept", *name)
-        return [as_of for name, as_of in runs.items() if name not in complete]
+    def has(self, as_of: datetime, identity: str) -> bool:
+        """Whether this very run is complete."""
+        stored = self.scores.note_of(run_name(as_of))
+        if stored == identity:
+            logger.info("the run of %s at %s is already complete and is kept", *run_name(as_of))
+        elif stored is not None:
+            logger.warning("a different run of %s at %s is superseded", *run_name(as_of))
+        return stored == identity
 
-    def publish(self, as_of: datetime, assessed: DataFrame) -> None:
+    def publish(self, as_of: datetime, identity: str, assessed: DataFrame) -> None:
         """Write the result of ``assess_leads``. The scores come last, and complete the run."""
         self.set_aside.write_partition(run_name(as_of), assessed.where("score_final IS NULL"))
-        self.write_scores(as_of, assessed.where("score_final IS NOT NULL"))
-
-    def write_scores(self, as_of: datetime, scored: DataFrame) -> None:
-        """Write one run's scores, lowest probability first."""
-        self.scores.write_partition(run_name(as_of), scored.orderBy(*SCORE_ORDER))
+        scored = assessed.where("score_final IS NOT NULL").orderBy(*SCORE_ORDER)
+        self.scores.write_partition(run_name(as_of), scored, identity)
 
     def read(self, run_times: Iterable[datetime] | None = None) -> DataFrame:
         """``as_of`` (UTC), ``contact_id`` and ``score_final`` of the given runs, or of all."""
@@ -114,17 +128,20 @@ def score_leads(
     location: Location,
     model_name: str = PRODUCTION_MODEL,
     output: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     redo: bool = False,
 ) -> DataFrame:
     """The whole job: write each active lead's chance that a call at ``as_of`` becomes a CC90.
 
-    ``as_of`` is the clock of the features; it does not cut the call history. A run that is already
-    complete is kept, unless ``redo`` asks for a new revision of it. Returns the scores as written.
+    ``as_of`` is the clock of the features, by default now; it does not cut the call history. The
+    same run is not made twice unless ``redo`` asks for it. Returns the scores as written.
     """
+    sources, as_of = Sources.at(spark, location), utc_clock(as_of)
+    model, identity = prepare_run("live", sources, model_name)
     history = ScoreHistory(spark, output_folder(spark, output))
-    if history.pending([as_of], redo):
-        history.publish(as_of, _assess_tables(Sources.at(spark, location), model_name, as_of))
+    if redo or not history.has(as_of, identity):
+        calls = materialize(active_lead_calls(sources))
+        history.publish(as_of, identity, assess_calls(calls, sources, model, as_of))
     return history.read([as_of]).drop("as_of")
 
 
@@ -133,19 +150,31 @@ def score_run_export(
     location: Location,
     model_name: str = PRODUCTION_MODEL,
     output: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
+    redo: bool = False,
 ) -> DataFrame:
     """Publish a run as one JSON array, ``<output>/run_date=<date>/scores_<HHMMSS>.json``.
 
-    A file that is already published is kept. Returns its elements with their positions.
+    The same run is published once. With ``redo`` any file of that name is first moved to
+    ``_runs``, where it stays beside its identity. Returns the elements with their positions.
+
+    Raises:
+        RunConflict: if a different run made the file, and ``redo`` is not set.
     """
+    sources, as_of = Sources.at(spark, location), utc_clock(as_of)
+    model, identity = prepare_run("live", sources, model_name)
     run_date, run_time = run_name(as_of)
     day = Folder(spark, f"{output_folder(spark, output)}/run_date={run_date}")
     file_name = f"scores_{run_time}.json"
-    if day.exists(file_name):
-        logger.warning("%s is already published and is kept", day / file_name)
+    attempts = day.find(f"_runs/{run_time}-*.identity")
+    if day.exists(file_name) and not redo:
+        if not attempts or day.read(attempts[-1]) != identity:
+            raise RunConflict(f"{day / file_name} is from a different run; pass redo to replace it")
     else:
-        assessed = _assess_tables(Sources.at(spark, location), model_name, as_of)
+        assessed = assess_calls(materialize(active_lead_calls(sources)), sources, model, as_of)
+        if day.exists(file_name):
+            day.move(file_name, day / f"_runs/{run_time}-{len(attempts):06d}.json")
+        day.publish(f"_runs/{run_time}-{len(attempts) + 1:06d}.identity", identity)
         scored = assessed.where("score_final IS NOT NULL")
         write_json_array(scored, SCORE_ORDER, ["contact_id", "score_final"], day / file_name)
     origin = named(run_date=f"DATE '{run_date}'", file_name=F.lit(file_name))
@@ -157,7 +186,8 @@ def score_backfill(
     location: Location,
     model_name: str = PRODUCTION_MODEL,
     output: str | None = None,
-    run_times: Sequence[datetime] = LAST_FOUR_WEEKLY_RUNS,
+    *,
+    run_times: Sequence[datetime],
     redo: bool = False,
 ) -> DataFrame:
     """Replay scoring for past run times, each seeing only the calls made by then.
@@ -166,15 +196,16 @@ def score_backfill(
     unfinished ones are made unless ``redo`` is set. Returns the runs as read back.
     """
     sources = Sources.at(spark, location)
+    model, identity = prepare_run("backfill", sources, model_name)
     history = ScoreHistory(spark, output_folder(spark, output))
-    pending = history.pending(run_times, redo)
+    runs = {run_name(as_of): as_of for as_of in run_times}.values()
+    pending = [as_of for as_of in runs if redo or not history.has(as_of, identity)]
     if pending:
-        model = load_model(sources["models"], model_name)
         calls = materialize(active_lead_calls(sources, "started_at"))
 
         def replay(as_of: datetime) -> None:
             known = calls.where(F.col("started_at") <= wall_time(utc_clock(as_of)))
-            history.write_scores(as_of, score(lead_features(known, sources, as_of), model))
+            history.publish(as_of, identity, assess_calls(known, sources, model, as_of))
 
         run_together(spark, replay, pending)
     return history.read(run_times)
@@ -184,7 +215,7 @@ def score_snapshot(
     snapshot: DataFrame,
     model: TreeModel,
     output: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     redo: bool = False,
 ) -> DataFrame:
@@ -192,15 +223,27 @@ def score_snapshot(
 
     Returns each scored lead with its parsed times and the number of times its row was delivered.
     """
-    spark = snapshot.sparkSession
+    spark, as_of = snapshot.sparkSession, utc_clock(as_of)
     assessed = assess_leads(snapshot, model, as_of, rules)
+    # A query's result has no files to recognise it by, so its own rows stand for it.
+    checksum = assessed.selectExpr("string(sum(CAST(xxhash64(*) AS decimal(28, 0))))").first()[0]
+    identity = run_identity("snapshot", model, rules, checksum or "")
     history = ScoreHistory(spark, output_folder(spark, output))
-    if history.pending([as_of], redo):
-        history.publish(as_of, assessed)
+    if redo or not history.has(as_of, identity):
+        history.publish(as_of, identity, assessed)
     return assessed.where("score_final IS NOT NULL").drop("probability", "null_inputs")
 
 
-def _assess_tables(sources: Sources, model_name: str, as_of: datetime) -> DataFrame:
+def assess_calls(
+    calls: DataFrame, sources: Sources, model: TreeModel, as_of: datetime
+) -> DataFrame:
+    """``assess_leads`` for the leads of materialized ``active_lead_calls``."""
+    states = lead_states(calls, sources).selectExpr("date_call", *STATE_COLUMNS)
+    return assess_leads(states, model, as_of, sources.rules)
+
+
+def prepare_run(job: str, sources: Sources, model_name: str) -> tuple[TreeModel, str]:
+    """The model, and the identity of a run of it over the raw tables."""
     model = load_model(sources["models"], model_name)
-    states = lead_states(materialize(active_lead_calls(sources)), sources)
-    return assess_leads(states.selectExpr("date_call", *STATE_COLUMNS), model, as_of, sources.rules)
+    roles = ("calls", "originators", "dials", "contacts", "campaigns", *trait_roles(sources))
+    return model, run_identity(job, model, sources.rules, sources.fingerprint(*roles))

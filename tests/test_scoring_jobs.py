@@ -5,27 +5,38 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from ringrank import DEFAULT_AS_OF, Sources
+from ringrank import Rules, Sources
+from ringrank.functions.clock import utc_clock
+from ringrank.jobs import scoring
 from ringrank.jobs.archive import (
     call_log_screening,
     cc90_call_archive,
     open_archive,
     open_screened_log,
 )
-from ringrank.jobs.scoring import (
-    ScoreHistory,
-    score_backfill,
-    score_leads,
-    score_run_export,
-    score_snapshot,
-)
+from ringrank.jobs.scoring import RunConflict, ScoreHistory
 from ringrank.plans.features import unordered_snapshot
 from ringrank.sources.models import load_model
 from ringrank.storage.files import Folder
+from ringrank.storage.partitions import PartitionedOutput
 from ringrank.storage.scratch import materialize
-from tests.support import STOPPED, by_key, file_contents, write_tables
-from tests.worked_example import EXPECTED_SCORES, WORKED_EXAMPLE, call, contact, dial
+from tests.support import (
+    AS_OF,
+    STOPPED,
+    by_key,
+    dated,
+    file_contents,
+    session_settings,
+    write_tables,
+)
+from tests.worked_example import EXPECTED_SCORES, TWO_STUMPS, WORKED_EXAMPLE, call, contact, dial
+
+score_backfill = dated(scoring.score_backfill)
+score_leads = dated(scoring.score_leads)
+score_run_export = dated(scoring.score_run_export)
+score_snapshot = dated(scoring.score_snapshot)
 
+EVEN_ODDS = {**TWO_STUMPS, "model_name": "candidate", "intercept": 0.0, "nodes": []}
 RECORDS = [{"contact_id": 2, "score_final": 0.24974}, {"contact_id": 1, "score_final": 0.40131}]
 
 
@@ -75,16 +86,60 @@ def test_a_run_that_stopped_is_completed_once(
     assert file_contents(tmp_path) == written
 
 
+def test_another_model_other_rules_or_new_input_is_another_run(spark, tmp_path):
+    tables = {**WORKED_EXAMPLE, "models": [TWO_STUMPS, EVEN_ODDS]}
+    folder, output = write_tables(tmp_path / "in", tables), tmp_path / "out"
+
+    def scores(location, **options):
+        found = score_leads(spark, location, output=output, **options)
+        return by_key(found, "contact_id", "score_final")
+
+    assert scores(folder, model_name="candidate") == {1: 0.5, 2: 0.5}
+    assert scores(Sources(spark, folder, Rules(cc90_seconds=999)))[1] == 0.15447
+    assert scores(folder) == EXPECTED_SCORES
+    write_tables(tmp_path / "in", {**tables, "contacts": tables["contacts"][:1]})
+    assert scores(folder).keys() == {1}
+
+
+def test_a_backfill_does_not_take_a_live_run_for_its_own(spark, example, tmp_path):
+    moment = datetime(2024, 1, 8, 18)
+    assert score_leads(spark, example, output=tmp_path, as_of=moment).count() == 2
+    replayed = score_backfill(spark, example, output=tmp_path, run_times=[moment])
+    assert by_key(replayed, "contact_id", "score_final") == {1: 0.54983}
+
+
+def test_without_a_clock_a_run_is_made_now(spark, example, tmp_path):
+    scoring.score_leads(spark, example, output=tmp_path)
+    made_at = ScoreHistory(spark, tmp_path).read().first().as_of
+    assert timedelta(0) <= utc_clock(None) - made_at < timedelta(hours=1)
+
+
+def test_an_export_is_replaced_only_on_request(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path / "in", {**WORKED_EXAMPLE, "models": [TWO_STUMPS, EVEN_ODDS]})
+    score_run_export(spark, folder, output=tmp_path)
+    assert "copied by this process" in caplog.text
+    written = file_contents(tmp_path)
+    score_run_export(spark, folder, output=tmp_path)
+    with pytest.raises(RunConflict):
+        score_run_export(spark, folder, "candidate", tmp_path)
+    assert file_contents(tmp_path) == written
+
+    replaced = score_run_export(spark, folder, "candidate", tmp_path, redo=True)
+    assert by_key(replaced, "contact_id", "score_final") == {1: 0.5, 2: 0.5}
+    (superseded,) = tmp_path.glob("*/_runs/*.json")
+    assert json.loads(superseded.read_text()) == RECORDS
+
+
 def test_exports_at_one_time_on_two_days_are_separate_ordered_arrays(spark, example, tmp_path):
     exported = score_run_export(spark, example, output=tmp_path)
-    score_run_export(spark, example, output=tmp_path, as_of=DEFAULT_AS_OF + timedelta(days=5))
+    score_run_export(spark, example, output=tmp_path, as_of=AS_OF + timedelta(days=5))
     files = sorted(tmp_path.glob("*/scores_180000.json"))
     today, later = (json.loads(file.read_text()) for file in files)
     assert today == RECORDS
     assert later == [{"contact_id": 2, "score_final": 0.15447}, RECORDS[1]]
     assert sorted(map(tuple, exported.collect())) == [
-        (DEFAULT_AS_OF.date(), "scores_180000.json", 1, 2, 0.24974),
-        (DEFAULT_AS_OF.date(), "scores_180000.json", 2, 1, 0.40131),
+        (AS_OF.date(), "scores_180000.json", 1, 2, 0.24974),
+        (AS_OF.date(), "scores_180000.json", 2, 1, 0.40131),
     ]
 
 
@@ -128,6 +183,34 @@ def test_one_month_of_the_archive_is_rebuilt_alone(spark, example, with_undated_
     assert file_contents(tmp_path / "call_month=2024-01") == january
 
 
+def test_months_are_found_by_a_scan_filter_across_clock_changes(spark, tmp_path, monkeypatch):
+    midnights = [(3, 6), (4, 5), (11, 5), (12, 6)]
+    edges = [datetime(2023, month, 1, hour) for month, hour in midnights]
+    times = [None, *(edge - timedelta(microseconds=back) for edge in edges for back in (1, 0))]
+    tables = {
+        "calls": [call(number, moment) for number, moment in enumerate(times)],
+        "dials": [dial(number, 1) for number in range(len(times))],
+    }
+    write, plans = PartitionedOutput.write, []
+
+    def write_and_note_the_plan(output, rows, covering):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(output, rows, covering)
+
+    monkeypatch.setattr(PartitionedOutput, "write", write_and_note_the_plan)
+    folder, months = write_tables(tmp_path / "in", tables), ["2023-03", "2023-11", "unknown"]
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
+    with session_settings(spark, as_if_large):
+        rebuilt = cc90_call_archive(spark, folder, tmp_path / "out", months)
+    expected = {0: "unknown", 2: "2023-03", 3: "2023-03", 6: "2023-11", 7: "2023-11"}
+    assert by_key(rebuilt, "call_id", "call_month") == expected
+    assert "GreaterThanOrEqual(created_at,2023-03-01T06:00)" in plans[0]
+    assert "GreaterThanOrEqual(v_call_log_id,6)" in plans[0]
+
+
 def test_screening_keeps_whole_rows_apart_from_the_quarantine(spark, example, tmp_path):
     call_log_screening(spark, example, tmp_path)
     screened = open_screened_log(spark, tmp_path)
