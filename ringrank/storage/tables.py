@@ -2,117 +2,175 @@
 
 ::
 
-    <table>/00000003/part-*.parquet      the rows of one load
-    <table>/_commits/00000003.<load>     created last; without it the folder is ignored
-
-A load writes only its own rows, so its cost does not grow with the table. After ``compact_after``
-loads the current rows are written out once more, which bounds the folders that a read opens; the
-older ones are then unused but left in place. A table has one writer at a time, and any number of
-readers.
+    <table>/<folder>/part-*.parquet      the rows of one load, or of several that were merged
+    <table>/<folder>/_files.json         the range of keys in each of those files
+    <table>/_journal/<revision>.json     written last: a load's name and the folders then in force
+    <table>/_loads/load=<name>           the revision of an earlier load
+
+A load costs as much as its own rows, not as the table. It writes only those rows, in key order.
+To look keys up it opens only the files whose range holds one, and skips pages within them. When
+folders become many, the newest are merged with those of about their size, so a row is rewritten a
+logarithmic number of times. Merged folders are left in place, and nothing is ever listed but the
+folders in force.
+
+A table has one writer at a time, and any number of readers.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringrank.functions.columns import named
+from ringrank.operators.joins import lookup
+from ringrank.operators.narrowing import Range, key_ranges, within
 from ringrank.sources.literals import literal_table
-from ringrank.sources.schemas import column_names
+from ringrank.sources.schemas import column_names, column_types
 from ringrank.storage.files import Folder
+from ringrank.storage.journal import Journal
 
 ACTION = "merge_action"
 DELETED = "deleted"
 
 DEFAULT_COMPACT_AFTER = 32
-_COMPACTION = "_compaction-through-"
+
+
+class _Part(NamedTuple):
+    """A folder of rows in key order."""
+
+    folder: str
+    rows: int
 
 
 class _LoadLog(ABC):
-    """Numbered folders of rows, each of which counts once its load is committed."""
+    """Folders of rows that are ordered by the column ``ordered_by``, and looked up by it."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        compact_after: int | None = DEFAULT_COMPACT_AFTER,
+        ordered_by: str | None = None,
+        compact_after: int = DEFAULT_COMPACT_AFTER,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._journal = Journal(spark, self._folder / "_journal")
         self._schema = schema
         self._compact_after = compact_after
+        self._ordered_by = ordered_by = ordered_by or column_names(schema)[0]
+        is_number = column_types(schema)[ordered_by] == "bigint"
+        self._position = ordered_by if is_number else f"xxhash64({ordered_by})"
+
+    @property
+    def revision(self) -> int:
+        """The number of completed loads."""
+        return len(self._journal)
 
     def has(self, load: str) -> bool:
         """Whether the load was completed."""
-        return load in self._commits()
+        return self._revision_of(load) is not None
 
     @abstractmethod
-    def _compacted(self) -> DataFrame:
-        """The rows of a single load that can stand for all loads so far."""
+    def _merged(self, parts: Sequence[_Part], are_all: bool) -> DataFrame:
+        """The rows that can stand for the newest ``parts``."""
 
     def _apply(self, load: str, rows: DataFrame) -> DataFrame:
         if not self.has(load):
-            live = self._live_revisions()
-            if self._compact_after and len(live) > self._compact_after:
-                self._commit(f"{_COMPACTION}{live[-1]}", self._compacted())
-            self._commit(load, rows)
+            revision, latest = self.revision, self._journal.read()
+            if latest and not self._folder.exists(_marker(latest["load"])):
+                self._folder.publish(_marker(latest["load"]), str(revision))
+            parts = self._compacted(self._parts())
+            own = self._write(rows.withColumn("_revision", F.lit(revision + 1)))
+            parts = [part for part in (*parts, own) if part.rows]
+            self._journal.append({"load": load, "own": own, "parts": parts})
         return self._rows_of(load)
 
-    def _commit(self, load: str, rows: DataFrame) -> None:
-        # A folder left by a load that stopped keeps its number, so it is never written twice.
-        revision = 1 + max(map(int, self._folder.find("[0-9]*")), default=0)
-        numbered = rows.selectExpr(*column_names(self._schema), f"{revision} AS _revision")
-        numbered.write.parquet(self._folder / f"{revision:08d}")
-        self._folder.create(f"_commits/{revision:08d}.{quote(load, safe='')}")
-
-    def _commits(self) -> dict[str, int]:
-        """The revision of each completed load, oldest first."""
-        markers = (name.removeprefix("_commits/") for name in self._folder.find("_commits/[0-9]*"))
-        parts = (marker.split(".", 1) for marker in markers)
-        return {unquote(load): int(revision) for revision, load in parts}
-
-    def _live_revisions(self, before: str | None = None) -> list[int]:
-        live: list[int] = []
-        for load, revision in self._commits().items():
-            if load == before:
-                break
-            if load.startswith(_COMPACTION):
-                live.clear()
-            live.append(revision)
-        return live
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+        if len(parts) <= self._compact_after:
+            return parts
+        first = len(parts) - 2
+        while first and parts[first - 1].rows <= 2 * sum(part.rows for part in parts[first:]):
+            first -= 1
+        return [*parts[:first], self._write(self._merged(parts[first:], are_all=first == 0))]
+
+    def _write(self, rows: DataFrame) -> _Part:
+        folder = uuid.uuid4().hex
+        rows = rows.selectExpr(*column_names(self._schema), "_revision", f"{self._position} AS _at")
+        # The hash lets the rows of a hot key spread over several files.
+        rows.orderBy("_at", F.hash(*rows.columns)).write.parquet(self._folder / folder)
+        files = self._open([folder]).groupBy("_metadata.file_name")
+        files = files.agg(*named(low="min(_at)", high="max(_at)", n="count(*)")).collect()
+        self._folder.create(f"{folder}/_files.json", json.dumps([file[:3] for file in files]))
+        return _Part(folder, sum(file.n for file in files))
+
+    def _revision_of(self, load: str) -> int | None:
+        if self._folder.exists(_marker(load)):
+            return int(self._folder.read(_marker(load)))
+        return self.revision if self._journal.read().get("load") == load else None
+
+    def _parts(self, before: str | None = None) -> list[_Part]:
+        revision = None if before is None else self._revision_of(before)
+        state = self._journal.read(None if revision is None else revision - 1)
+        return [_Part(*part) for part in state.get("parts", ())]
 
     def _rows_of(self, load: str) -> DataFrame:
-        return self._read_revisions([self._commits()[load]]).drop("_revision")
-
-    def _read_revisions(self, revisions: Sequence[int]) -> DataFrame:
-        schema = f"{self._schema}, _revision int"
-        if not revisions:
+        own = _Part(*self._journal.read(self._revision_of(load))["own"])
+        return self._scan([own]).drop("_revision")
+
+    def _scan(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        if matching is None or not parts:
+            return self._open([part.folder for part in parts]).drop("_at")
+        keys = matching.select(self._ordered_by)
+        ranges = key_ranges(keys.selectExpr(self._position))
+        files = [name for part in parts for name in self._files_within(part, ranges)]
+        rows = self._open(files).where(within("_at", ranges)).drop("_at")
+        return lookup(rows, keys.distinct(), self._ordered_by)
+
+    def _files_within(self, part: _Part, ranges: Sequence[Range]) -> list[str]:
+        def overlaps(low: int, high: int) -> bool:
+            first = bisect_left(ranges, low, key=lambda wanted: wanted[1])
+            return first < len(ranges) and ranges[first][0] <= high
+
+        files = json.loads(self._folder.read(f"{part.folder}/_files.json"))
+        needed = (name for name, low, high in files if low is not None and overlaps(low, high))
+        return [f"{part.folder}/{name}" for name in needed]
+
+    def _open(self, names: Sequence[str]) -> DataFrame:
+        schema = f"{self._schema}, _revision int, _at bigint"
+        if not names:
             return literal_table(self._spark, [], schema)
-        folders = [self._folder / f"{revision:08d}" for revision in revisions]
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(schema).parquet(*(self._folder / name for name in names))
 
 
 class AppendTable(_LoadLog):
-    """A table that only grows. Pass ``compact_after=None`` if it is too large to rewrite."""
+    """A table that only grows. It is ordered by its first column unless another is named."""
 
     def append(self, load: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the load was completed before, and return its stored rows."""
         return self._apply(load, rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all completed loads."""
-        return self._read_revisions(self._live_revisions()).drop("_revision")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of all completed loads, or those whose ``ordered_by`` is in ``matching``."""
+        return self._scan(self._parts(), matching).drop("_revision")
 
-    def _compacted(self) -> DataFrame:
-        return self.read()
+    def _merged(self, parts: Sequence[_Part], are_all: bool) -> DataFrame:
+        return self._scan(parts)
 
 
 class KeyedTable(_LoadLog):
-    """A table with one row per key, stored as a log of changes in which the newest one wins."""
+    """A table with one row per key, stored as a log of changes in which the newest one wins.
+
+    ``ordered_by`` must never change for a key. By default it is the first column of the key.
+    """
 
     def __init__(
         self,
@@ -120,9 +178,11 @@ class KeyedTable(_LoadLog):
         path: str,
         schema: str,
         key: Sequence[str],
+        ordered_by: str | None = None,
         compact_after: int = DEFAULT_COMPACT_AFTER,
     ):
-        super().__init__(spark, path, f"{schema}, {ACTION} string", compact_after)
+        stored = f"{schema}, {ACTION} string"
+        super().__init__(spark, path, stored, ordered_by or key[0], compact_after)
         self.columns = column_names(schema)
         self._key = list(key)
 
@@ -130,18 +190,10 @@ class KeyedTable(_LoadLog):
         """The current rows.
 
         Args:
-            matching: Keep only rows that agree with one of these on all their columns, which
-                must be columns that never change for a key. Applied before versions are compared.
+            matching: Keep only rows whose ``ordered_by`` column has a value of this table's.
             before: Give the table as it was before this load, if the load was completed.
         """
-        revisions = self._live_revisions(before)
-        rows = self._read_revisions(revisions)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(revisions) > 1:
-            # A key has at most one row per live revision, so these groups are tiny.
-            age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _revision DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        rows = self._newest(self._parts(before), matching)
         return rows.where(f"{ACTION} != '{DELETED}'").selectExpr(*self.columns)
 
     def upsert(self, load: str, changes: DataFrame) -> DataFrame:
@@ -176,8 +228,21 @@ class KeyedTable(_LoadLog):
         kept = changes.where(f"{ACTION} != '{DELETED}'")
         return kept.unionByName(_with_action(untouched, otherwise))
 
-    def _compacted(self) -> DataFrame:
-        return _with_action(self.read(), "kept")
+    def _newest(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts, matching)
+        if len(parts) < 2:
+            return rows
+        # A key has at most one row per folder, so these groups are tiny.
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _revision DESC)"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+
+    def _merged(self, parts: Sequence[_Part], are_all: bool) -> DataFrame:
+        # A deletion must stay for as long as an older folder may hold its key.
+        return self._newest(parts).where(f"{ACTION} != '{DELETED}'" if are_all else "true")
+
+
+def _marker(load: str) -> str:
+    return f"_loads/load={quote(load, safe='')}"
 
 
 def _with_action(rows: DataFrame, action: str) -> DataFrame:

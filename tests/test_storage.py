@@ -12,7 +12,7 @@ from ringrank.storage.json_array import read_json_array, write_json_array
 from ringrank.storage.partitions import PartitionedOutput
 from ringrank.storage.scratch import Scratch, materialize, shared_root
 from ringrank.storage.tables import AppendTable, KeyedTable
-from tests.support import STOPPED, by_key, file_contents, session_settings, stopping
+from tests.support import STOPPED, by_key, file_contents, session_settings, stop, stopping
 
 SCHEMA = "id bigint, value string"
 
@@ -67,6 +67,38 @@ def test_compaction_bounds_what_a_read_opens(spark, rows, tmp_path):
     assert by_key(table.read(before="load 2"), "id", "value") == {-2: "kept", 0: "1"}
 
 
+def test_small_loads_open_and_rewrite_a_small_share_of_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["id"], compact_after=2)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        table.upsert("large", spark.range(30_000).selectExpr("id", "'old' AS value").repartition(3))
+    large = set(table.read().inputFiles())
+    table.upsert("delete", rows({7: None}).withColumn("merge_action", F.lit("deleted")))
+    for number in range(3):
+        table.upsert(f"load {number}", rows({29_000: str(number)}))
+
+    found = table.read(matching=rows(dict.fromkeys([7, 8, 29_000, 10**9])))
+    assert by_key(found, "id", "value") == {8: "old", 29_000: "2"}
+    assert len(large) >= 30 and len(large & set(found.inputFiles())) == 2
+    assert large < set(table.read().inputFiles())
+
+
+def test_a_table_is_looked_up_by_text_and_lists_no_history(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "find", stop)
+    for number in range(5):
+        table = AppendTable(spark, tmp_path, SCHEMA, ordered_by="value", compact_after=2)
+        table.append(f"load {number}", rows({number: "ab"[number % 2]}))
+    assert table.revision == 5 and table.has("load 0") and not table.has("load 5")
+    assert by_key(table.read(matching=rows({0: "b", 1: "b"})), "id", "value") == {1: "b", 3: "b"}
+
+
+def test_a_loop_keeps_only_its_latest_table(spark, rows, tmp_path):
+    held = Scratch(spark, str(tmp_path))
+    table = held.keep(rows({1: "a"}))
+    for _ in range(2):
+        table = held.supersede(table.union(table))
+    assert table.count() == 4 and len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
 def test_partitions_are_rebuilt_independently(spark, rows, tmp_path):
     output = PartitionedOutput(spark, tmp_path, "id bigint", ["value"])
     output.write(rows({1: "007", 2: "b", 3: "c"}))
@@ -135,7 +167,7 @@ def test_files_are_joined_by_the_file_system_where_it_can(spark, tmp_path):
 
 
 def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, rows, tmp_path):
-    assert shared_root(spark).removeprefix("file:") in materialize(rows({1: "a"})).inputFiles()[0]
+    assert shared_root(spark).removeprefix("file://") in materialize(rows({1: "a"})).inputFiles()[0]
     (tmp_path / "bystander").write_text("stays")
     with Scratch(spark, str(tmp_path)) as scratch:
         assert scratch.keep(rows({1: "a"})).count() == 1
