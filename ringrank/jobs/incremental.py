@@ -1,20 +1,32 @@
 """Stored tables that are kept current load by load, rather than rebuilt.
 
 Every load has a name. A name that was completed before changes nothing, and a load that stopped
-midway is invisible until it is applied again.
+midway is invisible until it is applied again, which must happen before the next one.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ringrank.config import PRODUCTION_MODEL
+from ringrank.functions.leads import is_active
 from ringrank.operators import calls, snapshot
-from ringrank.operators.joins import lookup, prefilter
-from ringrank.operators.leads import classify_channel, join_leads, purchases
+from ringrank.operators.leads import (
+    active_leads,
+    classify_channel,
+    join_leads,
+    purchases,
+    trait_roles,
+)
+from ringrank.operators.narrowing import for_calls, for_legs, narrowed, parties
+from ringrank.operators.scoring import lead_features, score
+from ringrank.sources.models import load_model
 from ringrank.sources.schemas import CALL_FEATURE_SCHEMA, column_names
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import Scratch
-from ringrank.storage.tables import ACTION, AppendTable, KeyedTable
+from ringrank.storage.tables import ACTION, DELETED, AppendTable, KeyedTable
 
 
 class CallFactStore:
@@ -35,56 +47,143 @@ class CallFactStore:
         Returns the whole table, each call marked ``inserted``, ``updated`` or ``unchanged``.
         """
         if not self.facts.has(load):
-            new_legs = self._legs.append(load, calls.summarize_legs(arrivals))
-            touched = new_legs.select("call_id").union(arrivals["calls"].select("id"))
-            stored = self.facts.read(matching=touched)
-            known = stored.select(*column_names(calls.HEADER_SCHEMA))
-            logged = calls.call_headers(arrivals["calls"], arrivals.rules).select(*known.columns)
-            headers = logged.join(known, "call_id", "left_anti").union(known)
-            legs = calls.merge_leg_summaries(prefilter(self._legs.read(), touched))
-            self.facts.merge(load, calls.collapse_legs(headers, legs), replacing=stored)
+            new_legs = self._legs.append(load, calls.summarize_legs(for_legs(arrivals)))
+            ids = new_legs.select("call_id").union(arrivals["calls"].select("id"))
+            with Scratch(self._spark) as scratch:
+                touched = scratch.keep(ids.distinct())
+                stored = self.facts.read(matching=touched)
+                known = stored.select(*column_names(calls.HEADER_SCHEMA))
+                logged = calls.call_headers(arrivals["calls"], arrivals.rules, calls.CALL_DETAILS)
+                new = logged.select(*known.columns).join(known, "call_id", "left_anti")
+                legs = calls.merge_leg_summaries(self._legs.read(matching=touched))
+                self.facts.merge(load, calls.collapse_legs(new.union(known), legs), stored)
         return self.facts.outcome_of(load)
 
 
+class CallLedger:
+    """The few facts per call that features are made of, for every contact, active or not.
+
+    A lead that becomes active again thus returns with its whole history. A call's contact is
+    settled when the call arrives, so a contact must be known no later than its calls.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.calls = AppendTable(spark, f"{folder}/calls", snapshot.LEAD_CALL_SCHEMA, "contact_id")
+        self._seen = AppendTable(spark, f"{folder}/call_ids", "call_id bigint")
+
+    def add(self, load: str, arrivals: Sources, scratch: Scratch) -> DataFrame:
+        """Store the calls that no earlier load had, and return the ids of their contacts."""
+        facts = calls.resolve_calls(arrivals).where("contact_id IS NOT NULL")
+        facts = scratch.keep(facts.select(*snapshot.LEAD_CALL_COLUMNS))
+        unseen = facts.join(self._seen.read(matching=facts), "call_id", "left_anti")
+        stored = self.calls.append(load, unseen)
+        self._seen.append(load, stored)
+        return stored.select("contact_id")
+
+
 class SnapshotStore:
-    """The lead snapshot, refreshed only for contacts that have new calls.
+    """The lead snapshot, refreshed only for contacts that have new calls or another status.
 
     A new call may have a lower id or an earlier time than stored ones, so a touched contact is
-    recomputed from a narrow ledger of its calls. ``closed_that_call`` is not stored: a call to
-    another contact of the same account can change it.
+    recomputed from the ledger of its calls. ``closed_that_call`` is not stored: a call to another
+    contact of the same account can change it.
     """
 
     SCHEMA = CALL_FEATURE_SCHEMA.replace("closed_that_call int, ", "")
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._calls = AppendTable(spark, f"{folder}/calls", snapshot.LEAD_CALL_SCHEMA)
+        self._ledger = CallLedger(spark, folder)
         self.leads = KeyedTable(spark, f"{folder}/leads", self.SCHEMA, ["contact_id"])
 
-    def apply(self, load: str, arrivals: Sources) -> DataFrame:
+    def apply(self, load: str, arrivals: Sources, changed: DataFrame | None = None) -> DataFrame:
         """Take in new call log rows. ``arrivals`` has only those, but all other tables whole.
 
         Returns the whole snapshot, each lead marked ``inserted``, ``refreshed`` or ``untouched``.
+
+        Args:
+            changed: The ``contact_id`` of every contact whose record changed since the last load.
+                Without it, status changes are found by comparing all active and all stored ids.
         """
         if not self.leads.has(load):
-            arrived = snapshot.active_lead_calls(arrivals)
-            unseen = arrived.join(self._calls.read(), "call_id", "left_anti")
-            touched = self._calls.append(load, unseen).select("contact_id").distinct()
+            if changed is None:
+                changed = out_of_step(self.leads, arrivals)
             with Scratch(self._spark) as scratch:
-                histories = scratch.keep(lookup(self._calls.read(), touched, "contact_id"))
-                self.leads.upsert(load, self._recompute(histories, touched, arrivals))
+                called = self._ledger.add(load, for_calls(arrivals, arrivals["calls"]), scratch)
+                touched = scratch.keep(called.union(changed.select("contact_id")).distinct())
+                self.leads.upsert(load, self._changes(touched, arrivals, scratch))
         return self.leads.outcome_of(load, otherwise="untouched")
 
-    def _recompute(self, histories: DataFrame, touched: DataFrame, sources: Sources) -> DataFrame:
+    def _changes(self, touched: DataFrame, sources: Sources, scratch: Scratch) -> DataFrame:
+        sources = narrowed(sources, touched, "contacts", *trait_roles(sources))
+        active = scratch.keep(touched.join(active_leads(sources), "contact_id", "left_semi"))
+        histories = scratch.keep(self._ledger.calls.read(matching=active))
+        states = snapshot.lead_states(histories, sources, with_predecessor=True)
+        sources = narrowed(sources, sources["contacts"].select("client_id"), "accounts")
+        states = classify_channel(join_leads(states, purchases(sources)), sources)
         known = self.leads.read(matching=touched).selectExpr("contact_id", "true AS known")
-        states = join_leads(snapshot.lead_states(histories, sources), purchases(sources), known)
-        return classify_channel(states, sources).selectExpr(
+        return states.join(known, "contact_id", "full").selectExpr(
             "*",
             "int(client_id IS NOT NULL) AS closed_ever",
-            f"if(known, 'refreshed', 'inserted') AS {ACTION}",
+            f"if(call_id IS NULL, '{DELETED}', if(known, 'refreshed', 'inserted')) AS {ACTION}",
         )
 
 
+class LeadScoreStore:
+    """Every active lead's score, kept current by loads of new calls, changed contacts, or both.
+
+    A lead that is lost, won or must not be called leaves. One that is reactivated returns, and the
+    calls that came in the meantime count. Only the leads that a load touches are read or written.
+    """
+
+    _CONTACTS = "id bigint, created_at timestamp_ntz, valid_lead int, contact_status_id int"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._contacts = KeyedTable(spark, f"{folder}/contacts", self._CONTACTS, ["id"])
+        self._ledger = CallLedger(spark, folder)
+        schema = "contact_id bigint, previous_attempts bigint, score_final double"
+        self.scores = KeyedTable(spark, f"{folder}/scores", schema, ["contact_id"])
+
+    def apply(
+        self,
+        load: str,
+        arrivals: Sources,
+        model_name: str = PRODUCTION_MODEL,
+        as_of: datetime | None = None,
+    ) -> DataFrame:
+        """Take in a load, and return the scores just after it with what it did to each.
+
+        ``arrivals`` has only the new calls and the new or changed contacts, either of which may be
+        empty, but all other tables whole.
+        """
+        if not self.scores.has(load):
+            model = load_model(arrivals["models"], model_name)
+            changed = self._contacts.upsert(load, arrivals["contacts"]).select("id")
+            with Scratch(self._spark) as scratch:
+                called = self._ledger.add(load, self._for_calls(arrivals, scratch), scratch)
+                touched = scratch.keep(called.union(changed).distinct())
+                contacts = self._contacts.read(matching=touched.toDF("id"))
+                active = contacts.where(is_active(arrivals.rules)).selectExpr("id AS contact_id")
+                histories = scratch.keep(self._ledger.calls.read(matching=scratch.keep(active)))
+                sources = narrowed(arrivals, touched, *trait_roles(arrivals))
+                scored = score(lead_features(histories, sources, as_of), model)
+                scored = scratch.keep(scored.select(*self.scores.columns))
+                self.scores.merge(load, scored, replacing=self.scores.read(matching=touched))
+        return self.scores.outcome_of(load)
+
+    def _for_calls(self, arrivals: Sources, scratch: Scratch) -> Sources:
+        """The new calls with their legs, and the stored contacts that those legs can name."""
+        sources = narrowed(arrivals, arrivals["calls"].select("id"), "originators", "dials")
+        return sources.replace(contacts=scratch.keep(self._contacts.read(parties(sources))))
+
+
+def out_of_step(stored: KeyedTable, sources: Sources) -> DataFrame:
+    """The ids of leads that are stored but no longer active, or active but not stored."""
+    both = stored.read().select("contact_id").union(active_leads(sources).select("contact_id"))
+    return both.groupBy("contact_id").count().where("count = 1").drop("count")
+
+
 class CurrentScores:
     """The table of every active lead's latest score."""
 

@@ -55,7 +55,7 @@ class RedialBursts(StreamJob):
                 connects=F.count_if(is_answered(self.sources.rules)),
             )
         )
-        stored = self.bursts.read(matching=batch.select("dialed_number").distinct())
+        stored = self.bursts.read(matching=batch)
         spans = arrived.select(*stored.columns).union(stored)
         self.bursts.merge(load, self._join_spans(spans), replacing=stored)
 
@@ -92,14 +92,14 @@ class UnreturnedInbounds(StreamJob):
 
     @cached_property
     def alerts(self) -> KeyedTable:
-        schema = "call_id bigint, phone string, missed_at timestamp_ntz"
-        return KeyedTable(self.spark, f"{self.store}/alerts", schema, ["call_id"])
+        schema = "call_id bigint, phone string, missed_at timestamp_ntz, slot bigint"
+        return KeyedTable(self.spark, f"{self.store}/alerts", schema, ["call_id"], "slot")
 
     @cached_property
     def dialled(self) -> AppendTable:
         """The first and last outbound call to each phone in each slot, per batch."""
         schema = "phone string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz"
-        return AppendTable(self.spark, f"{self.store}/dialled", schema)
+        return AppendTable(self.spark, f"{self.store}/dialled", schema, "slot")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         outbound = F.expr(f"call_type = {OUTBOUND}")
@@ -112,25 +112,23 @@ class UnreturnedInbounds(StreamJob):
         return super().prepare(calls).select("id", "phone", "created_at", "outbound")
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        slots = batch.where("outbound").groupBy(
-            "phone", *named(slot=_slot("created_at", self.wait_minutes))
-        )
-        self.dialled.append(
-            load, slots.agg(*named(first_at="min(created_at)", last_at="max(created_at)"))
-        )
-
-        phones = batch.select("phone").distinct()
-        missed = batch.where("NOT outbound").selectExpr("id", "phone", "created_at", "false")
-        listed = self.alerts.read(matching=phones).selectExpr("*", "true AS listed")
-        open_calls = listed.union(missed)
-        checked = self._check(open_calls, self.dialled.read().join(phones, "phone", "left_semi"))
+        batch = batch.select("*", *named(slot=_slot("created_at", self.wait_minutes)))
+        by_slot = batch.where("outbound").groupBy("phone", "slot")
+        spans = by_slot.agg(*named(first_at="min(created_at)", last_at="max(created_at)"))
+        self.dialled.append(load, spans)
+
+        # A call matters only to its own slot and those next to it, so no other is read.
+        near = batch.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot")
+        listed = self.alerts.read(matching=near).selectExpr("*", "true AS listed")
+        missed = batch.where("NOT outbound").selectExpr("* EXCEPT (outbound)", "false")
+        checked = self._check(listed.union(missed), self.dialled.read(matching=near))
         changes = checked.where("listed = returned").selectExpr(
             "*", f"if(returned, '{DELETED}', 'inserted') AS {ACTION}"
         )
         self.alerts.upsert(load, changes)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("slot")
 
     def _check(self, missed: DataFrame, dialled: DataFrame) -> DataFrame:
         """Add ``returned``.
@@ -144,9 +142,7 @@ class UnreturnedInbounds(StreamJob):
             .groupBy(*named(phone_slot="phone || '@' || slot"))
             .agg(*named(last_own="max(own)", first_next="min(next)"))
         )
-        slotted = missed.selectExpr(
-            "*", f"phone || '@' || ({_slot('missed_at', self.wait_minutes)}) AS phone_slot"
-        )
+        slotted = missed.selectExpr("*", "phone || '@' || slot AS phone_slot")
         in_time = f"first_next <= missed_at + INTERVAL {self.wait_minutes} MINUTES"
         return skew_join(slotted, nearby, "phone_slot", "left").selectExpr(
             "*", f"coalesce(last_own > missed_at OR {in_time}, false) AS returned"

@@ -11,7 +11,8 @@ from ringrank.config import INBOUND
 from ringrank.functions.calls import is_answered, is_long_leg
 from ringrank.functions.columns import flag, named
 from ringrank.operators.attribution import CONVERSATION_COLUMNS, attribute_sales
-from ringrank.operators.calls import FACT_SCHEMA, call_headers
+from ringrank.operators.calls import CALL_DETAILS, FACT_SCHEMA, call_headers
+from ringrank.operators.narrowing import narrowed
 from ringrank.storage.scratch import Scratch
 from ringrank.storage.tables import AppendTable, KeyedTable
 from ringrank.streaming.job import StreamJob
@@ -22,10 +23,10 @@ class CallFacts(StreamJob):
 
     @cached_property
     def facts(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/facts", FACT_SCHEMA, compact_after=None)
+        return AppendTable(self.spark, f"{self.store}/facts", FACT_SCHEMA)
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        self.facts.append(load, self.resolve(batch))
+        self.facts.append(load, self.resolve(batch, CALL_DETAILS))
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -35,7 +36,6 @@ class LateDialLegs(StreamJob):
     """Keeps each countable call's talk time and CC90 flag current while its legs trickle in."""
 
     role = "dials"
-    output_mode = "update"
 
     @cached_property
     def calls(self) -> KeyedTable:
@@ -43,19 +43,24 @@ class LateDialLegs(StreamJob):
         return KeyedTable(self.spark, f"{self.store}/calls", schema, ["call_id"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        legs = self.first_arrivals(arrivals, arrivals.columns)
-        return legs.groupBy(*named(call_id="v_call_log_id")).agg(
+        return self.first_arrivals(arrivals, arrivals.columns)
+
+    def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
+        legs = batch.groupBy(*named(call_id="v_call_log_id")).agg(
             *named(
                 distinct_legs="count(*)",
                 talk_duration="max(talk_duration)",
                 long_leg=F.max(flag(is_long_leg(self.sources.rules))),
             )
         )
-
-    def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        logged = self.narrowed_to(batch.select("call_id"), "calls")["calls"]
-        changed = batch.join(call_headers(logged, self.sources.rules), "call_id")
-        self.calls.upsert(load, changed.selectExpr("*", "is_answered * long_leg AS cc90"))
+        ids = batch.selectExpr("v_call_log_id AS call_id")
+        headers = call_headers(narrowed(self.sources, ids, "calls")["calls"], self.sources.rules)
+        arrived = legs.join(headers, "call_id").selectExpr("*", "is_answered * long_leg AS cc90")
+        both = arrived.select(*self.calls.columns).union(self.calls.read(matching=ids))
+        merged = named(
+            distinct_legs="sum(distinct_legs)", talk_duration="max(talk_duration)", cc90="max(cc90)"
+        )
+        self.calls.upsert(load, both.groupBy("call_id").agg(*merged))
 
     def result(self) -> DataFrame:
         return self.calls.read()
@@ -64,8 +69,6 @@ class LateDialLegs(StreamJob):
 class HourlyCallVolume(StreamJob):
     """Counts calls and answers per carrier and UTC hour. A late call counts in its own hour."""
 
-    output_mode = "update"
-
     @cached_property
     def hours(self) -> KeyedTable:
         schema = (
@@ -76,22 +79,21 @@ class HourlyCallVolume(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         timed = arrivals.where("created_at IS NOT NULL").drop("caller_id", "dialed_number")
-        return (
-            super()
-            .prepare(timed)
-            .groupBy(F.window("created_at", "1 hour"), "provider")
-            .agg(
-                *named(
-                    calls="count(*)",
-                    inbounds=f"count_if(call_type = {INBOUND})",
-                    connects=F.count_if(is_answered(self.sources.rules)),
-                )
-            )
-            .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-        )
+        return super().prepare(timed)
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        self.hours.upsert(load, batch)
+        arrived = batch.select(
+            *named(
+                hour_start=F.window("created_at", "1 hour")["start"],
+                provider="provider",
+                calls="1L",
+                inbounds=flag(f"call_type = {INBOUND}"),
+                connects=flag(is_answered(self.sources.rules)),
+            )
+        )
+        both = arrived.union(self.hours.read(matching=arrived))
+        sums = named(**{name: f"sum({name})" for name in ("calls", "inbounds", "connects")})
+        self.hours.upsert(load, both.groupBy("hour_start", "provider").agg(*sums))
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -110,8 +112,10 @@ class SaleAttribution(StreamJob):
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
         cc90s = scratch.keep(self.resolve(batch).where("cc90 = 1").select(*CONVERSATION_COLUMNS))
-        arrived = attribute_sales(cc90s, self.sources).select(*self.credits.columns)
-        stored = self.credits.read(matching=arrived.select("client_id"))
+        theirs = narrowed(self.sources, cc90s.select("contact_id"), "contacts")
+        theirs = narrowed(theirs, theirs["contacts"].select("client_id"), "accounts")
+        arrived = scratch.keep(attribute_sales(cc90s, theirs).select(*self.credits.columns))
+        stored = self.credits.read(matching=arrived)
         merged = named(
             call_id="max(call_id)",
             contact_id="max_by(contact_id, call_id)",

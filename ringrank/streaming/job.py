@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringrank.functions.calls import is_countable
 from ringrank.operators.calls import resolve_calls
-from ringrank.operators.joins import prefilter
+from ringrank.operators.narrowing import for_calls
 from ringrank.sources.schemas import TABLES
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import Scratch
@@ -44,7 +44,6 @@ class StreamJob(ABC):
     """
 
     role = "calls"
-    output_mode = "append"
 
     def __init__(self, sources: Sources, store: str, forget_after: str | None = None):
         self.spark = sources.spark
@@ -61,8 +60,7 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = (
             self.prepare(arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store}/_checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.store}/_checkpoint")
             .foreachBatch(self._commit)
         )
         with _STARTING, _defaults(self.spark, _STATE_DEFAULTS):
@@ -97,23 +95,9 @@ class StreamJob(ABC):
             .drop("arrived_at")
         )
 
-    def resolve(self, calls: DataFrame) -> DataFrame:
-        """The facts of a batch of calls."""
-        sources = self.narrowed_to(calls.select("id"), "originators", "dials")
-        return resolve_calls(sources.replace(calls=calls))
-
-    def narrowed_to(self, ids: DataFrame, *roles: str) -> Sources:
-        """The sources, with the named tables cut down as far as is cheap to rows about ``ids``.
-
-        The range of the ids reaches the scan, so a table stored in id order is mostly skipped.
-        """
-        low, high = ids.toDF("id").selectExpr("min(id)", "max(id)").first()
-        narrowed = {}
-        for role in roles:
-            key = TABLES[role].key
-            in_range = self.sources[role].where(F.col(key).between(low, high))
-            narrowed[role] = prefilter(in_range, ids.toDF(key))
-        return self.sources.replace(**narrowed)
+    def resolve(self, calls: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+        """The facts of a batch of calls, from as little of the static tables as will do."""
+        return resolve_calls(for_calls(self.sources, calls), details)
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         with Scratch(self.spark) as scratch:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from ringrank.config import DEFAULT_AS_OF, PRODUCTION_MODEL
+from ringrank.config import PRODUCTION_MODEL
 from ringrank.functions.clock import local_clock, wall_time, weekday_from_sunday
 from ringrank.functions.columns import named
 from ringrank.functions.leads import is_active, phone_lead_flag, subject_flags
+from ringrank.jobs.incremental import out_of_step
 from ringrank.operators import history, leads
 from ringrank.operators.features import features_at
 from ringrank.operators.joins import lookup
-from ringrank.operators.scoring import predict
+from ringrank.operators.narrowing import narrowed
+from ringrank.operators.scoring import score
 from ringrank.operators.snapshot import LEAD_CALL_COLUMNS
 from ringrank.sources.models import load_model
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import Scratch
-from ringrank.storage.tables import ACTION, DELETED, AppendTable, KeyedTable
+from ringrank.storage.tables import ACTION, AppendTable, KeyedTable
 from ringrank.streaming.job import StreamJob
 
 
@@ -43,7 +47,7 @@ class LeadIntake(StreamJob):
 
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
         rules = self.sources.rules
-        theirs = self.narrowed_to(batch.select("contact_id"), "lead_sources")
+        theirs = narrowed(self.sources, batch.select("contact_id"), "lead_sources")
         sourced = leads.join_leads(batch, leads.lead_campaigns(theirs))
         flags = {"is_phone_lead": phone_lead_flag(rules), **subject_flags(rules)}
         self.intake.append(load, leads.classify_channel(sourced, theirs).withColumns(flags))
@@ -99,7 +103,7 @@ class ContactState(StreamJob):
             last_cc90_timestamp="max_by(last_cc90_timestamp, last_timed_cc90_id)",
             last_timed_cc90_id="max(last_timed_cc90_id)",
         )
-        stored = self.states.read(matching=calls.select("contact_id").distinct())
+        stored = self.states.read(matching=calls)
         both = one_call_states.unionByName(stored)
         return self.states.upsert(load, both.groupBy("contact_id").agg(*merged)).drop(ACTION)
 
@@ -108,46 +112,76 @@ class ContactState(StreamJob):
 
 
 class LeadScores(ContactState):
-    """Rescores an active lead whenever one of its calls arrives, with the clock held at ``as_of``.
+    """Rescores an active lead whenever one of its calls arrives.
 
-    One feature does not fit a fixed-size state: the CC90s that took place before the lead's last
-    call. The times of all CC90s are kept in a narrow ledger and counted from there.
+    The clock is held at ``as_of``, or is that of each batch. One feature does not fit a fixed-size
+    state: the CC90s that took place before the lead's last call. The times of all CC90s are kept
+    in a narrow ledger and counted from there.
+
+    Every contact has a state, and its status only decides whether it has a score. Statuses also
+    change without a call, so all are compared when the job starts and every ``status_seconds``.
     """
 
+    status_seconds = 3_600
+
     def __init__(
         self,
         sources: Sources,
         store: str,
         forget_after: str | None = None,
         model_name: str = PRODUCTION_MODEL,
-        as_of: datetime = DEFAULT_AS_OF,
+        as_of: datetime | None = None,
     ):
         super().__init__(sources, store, forget_after)
         self._model = load_model(sources["models"], model_name)
-        self._now = local_clock(as_of, sources.rules.zone)
+        self._as_of = as_of
+        self._statuses_read_at = time.monotonic()
         ledger = "contact_id bigint, call_created_at timestamp_ntz"
         self._cc90s = AppendTable(self.spark, f"{self.store}/cc90_times", ledger)
         schema = "contact_id bigint, last_call_id bigint, score_final double"
         self.scores = KeyedTable(self.spark, f"{self.store}/scores", schema, ["contact_id"])
 
+    def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        self.follow_statuses()
+        return super().start(arrivals, **trigger)
+
     def apply(self, load: str, batch: DataFrame, scratch: Scratch) -> None:
-        calls = scratch.keep(self.resolve(batch).where("is_active").selectExpr(*LEAD_CALL_COLUMNS))
+        calls = self.resolve(batch).where("contact_id IS NOT NULL")
+        calls = scratch.keep(calls.selectExpr(*LEAD_CALL_COLUMNS))
         self._cc90s.append(load, calls.where("cc90 = 1"))
-        features = self._features(self.add_calls(load, calls))
-        action = f"if(score_final IS NULL, '{DELETED}', 'rescored') AS {ACTION}"
-        self.scores.upsert(load, predict(features, self._model).selectExpr("*", action))
+        self._rescore(load, self.add_calls(load, calls), scratch)
+        if time.monotonic() - self._statuses_read_at >= self.status_seconds:
+            self.follow_statuses()
+
+    def follow_statuses(self) -> None:
+        """Take the score from leads that are no longer active, and score those that are again."""
+        self._statuses_read_at = time.monotonic()
+        if self.scores.revision:
+            with Scratch(self.spark) as scratch:
+                changed = scratch.keep(out_of_step(self.scores, self.sources))
+                states = scratch.keep(self.states.read(matching=changed))
+                if not states.isEmpty():
+                    self._rescore(f"statuses-after-{self.scores.revision}", states, scratch)
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
-    def _features(self, states: DataFrame) -> DataFrame:
+    def _rescore(self, load: str, states: DataFrame, scratch: Scratch) -> None:
+        ids = states.select("contact_id")
+        theirs = narrowed(self.sources, ids, "contacts", *leads.trait_roles(self.sources))
+        active = states.join(leads.active_leads(theirs), "contact_id", "left_semi")
+        scored = score(self._features(active, theirs), self._model).select(*self.scores.columns)
+        self.scores.merge(load, scratch.keep(scored), replacing=self.scores.read(matching=ids))
+
+    def _features(self, states: DataFrame, sources: Sources) -> DataFrame:
+        cc90s = self._cc90s.read(matching=states)
         prior = (
-            lookup(self._cc90s.read(), states.select("contact_id", "date_call"), "contact_id")
+            lookup(cc90s, states.select("contact_id", "date_call"), "contact_id")
             .where("call_created_at < date_call")
             .groupBy("contact_id")
             .agg(*named(prior_cc90s="count(*)"))
         )
-        states = leads.with_lead_traits(leads.join_leads(states, prior), self.sources)
+        states = leads.with_lead_traits(leads.join_leads(states, prior), sources)
         states = states.withColumnsRenamed(
             {"last_call_cc90": "cc90", "talk_secs": "cumulative_talktime_secs"}
         )
@@ -158,4 +192,5 @@ class LeadScores(ContactState):
             hr_contact_created="hour(date_contact)",
             dow_contact_created=weekday_from_sunday("date_contact"),
         )
-        return features_at(states.select("*", *derived), wall_time(self._now))
+        now = wall_time(local_clock(self._as_of, sources.rules.zone))
+        return features_at(states.select("*", *derived), now)

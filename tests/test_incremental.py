@@ -6,10 +6,11 @@ import pytest
 
 from ringrank import Sources
 from ringrank.definitions import sql_definition
-from ringrank.jobs.incremental import CallFactStore, CurrentScores, SnapshotStore
+from ringrank.jobs.incremental import CallFactStore, CurrentScores, LeadScoreStore, SnapshotStore
 from ringrank.sources.literals import literal_table
 from ringrank.storage.tables import KeyedTable
 from tests.support import (
+    AS_OF,
     STOPPED,
     assert_same_table,
     by_key,
@@ -18,6 +19,9 @@ from tests.support import (
     stop,
     write_tables,
 )
+from tests.worked_example import EXPECTED_SCORES, WORKED_EXAMPLE, with_statuses
+
+WORKING, LOST, DO_NOT_CALL = 2, 3, 5
 
 
 def two_loads(spark, tables, roles, folder):
@@ -76,6 +80,43 @@ def test_the_snapshot_is_refreshed_only_for_contacts_with_new_calls(
     assert {"untouched", "refreshed"} <= {row.merge_action for row in rows}
 
 
+def example_load(spark, folder, calls, contacts):
+    tables = {**WORKED_EXAMPLE, "calls": calls, "contacts": contacts}
+    return Sources(spark, write_tables(folder, tables))
+
+
+def test_the_snapshot_follows_statuses_that_change_without_a_call(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path / "store")
+    calls = WORKED_EXAMPLE["calls"]
+    first = example_load(spark, tmp_path / "1", calls, with_statuses(LOST, WORKING))
+    second = example_load(spark, tmp_path / "2", [], with_statuses(WORKING, DO_NOT_CALL))
+    assert by_key(store.apply("first", first), "contact_id", "previous_attempts") == {2: 1}
+    assert by_key(store.apply("second", second), "contact_id", "previous_attempts") == {1: 4}
+
+
+def test_stored_scores_take_calls_and_changed_contacts_separately(spark, tmp_path, monkeypatch):
+    store = LeadScoreStore(spark, tmp_path / "store")
+
+    def apply(load, calls, contacts):
+        arrivals = example_load(spark, tmp_path / load, calls, contacts)
+        found = store.apply(load, arrivals, as_of=AS_OF)
+        return by_key(found, "contact_id", "previous_attempts", "merge_action")
+
+    calls = WORKED_EXAMPLE["calls"]
+    assert apply("both", calls[2:], with_statuses(LOST, WORKING)) == {2: (1, "inserted")}
+    assert apply("calls", calls[:3], []) == {2: (1, "unchanged")}
+    changed = with_statuses(WORKING, DO_NOT_CALL)[:2]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOPPED):
+        patch.setattr(KeyedTable, "merge", stop)
+        apply("contacts", [], changed)
+    assert by_key(store.scores.read(), "contact_id", "score_final") == {2: EXPECTED_SCORES[2]}
+    assert apply("contacts", [], changed) == {1: (4, "inserted")}
+    written = file_contents(tmp_path / "store")
+    apply("contacts", [], changed)
+    assert file_contents(tmp_path / "store") == written
+    assert by_key(store.scores.read(), "contact_id", "score_final") == {1: EXPECTED_SCORES[1]}
+
+
 def test_the_score_table_becomes_the_run(spark, tmp_path):
     def run(scores):
         return literal_table(spark, scores.items(), "contact_id bigint, score_final double")

@@ -1,5 +1,6 @@
 """Each streaming job, fed shuffled batches and stopped once, ends where a batch run does."""
 
+import json
 import re
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -20,11 +21,20 @@ from tests.support import (
     arrow_table,
     assert_same_table,
     by_key,
+    dated,
     run_each,
     run_sql,
     write_tables,
 )
-from tests.worked_example import TWO_STUMPS, call, contact, dial
+from tests.worked_example import (
+    EXPECTED_SCORES,
+    TWO_STUMPS,
+    WORKED_EXAMPLE,
+    call,
+    contact,
+    dial,
+    with_statuses,
+)
 
 ANSWERED = (2, 6)
 
@@ -39,19 +49,20 @@ def deliver(job, inbox, rows):
 @pytest.fixture(scope="module")
 def replay(spark, messy, messy_rows, tmp_path_factory):
     """Each job's result after two batches. The second stops after its first commit, and resumes."""
-    root, create, doomed = tmp_path_factory.mktemp("streams"), Folder.create, set()
+    root, publish, doomed = tmp_path_factory.mktemp("streams"), Folder.publish, set()
 
-    def commit_and_stop_if_doomed(folder, marker):
-        create(folder, marker)
-        if doomed & set(folder.path.split("/")):
-            raise RuntimeError(STOPPED)
+    def commit_and_stop_if_doomed(folder, name, text):
+        publish(folder, name, text)
+        if folder.path.endswith("_journal") and doomed & set(folder.path.split("/")):
+            if json.loads(text)["load"].startswith("batch-"):
+                raise RuntimeError(STOPPED)
 
     def run(job_type):
         name, rows = job_type.__name__, messy_rows[job_type.role]
         inbox = root / f"inbox of {name}"
 
         def new_job():
-            return job_type(Sources(spark, messy), root / name)
+            return dated(job_type)(Sources(spark, messy), root / name)
 
         deliver(new_job(), inbox, rows[::2])
         doomed.add(name)
@@ -62,7 +73,7 @@ def replay(spark, messy, messy_rows, tmp_path_factory):
         return resumed.catch_up(resumed.read_arrivals(inbox, files_per_batch=1))
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "create", commit_and_stop_if_doomed)
+        patch.setattr(Folder, "publish", commit_and_stop_if_doomed)
         outcomes = run_each(run, STREAM_JOBS.values())
     return lambda job_type: outcomes[job_type].result()
 
@@ -137,7 +148,10 @@ def test_contact_state(replay, defined):
 
 
 def test_lead_scores(replay, defined):
-    assert_same_table(replay(LeadScores).drop("last_call_id"), defined("score_leads"))
+    scores = replay(LeadScores)
+    assert_same_table(scores.drop("last_call_id"), defined("score_leads"))
+    latest = {row["contact_id"]: row["call_id"] for row in defined("lead_snapshot").to_pylist()}
+    assert by_key(scores, "contact_id", "last_call_id").items() <= latest.items()
 
 
 def test_lead_intake(replay, defined, messy_rows):
@@ -212,3 +226,20 @@ def test_bounded_state_still_takes_late_calls_and_drops_recent_repeats(spark, ex
     late = [call(1, datetime(2024, 1, 1)), call(2, datetime(2001, 1, 1)), call(3, None)]
     facts = deliver(job, tmp_path / "inbox", late)
     assert sorted(row.call_id for row in facts.collect()) == [1, 2, 3]
+
+
+def test_scores_follow_a_reactivation_and_a_request_not_to_call(spark, tmp_path):
+    def deliver_under(name, contacts, calls):
+        folder = write_tables(tmp_path / name, {**WORKED_EXAMPLE, "contacts": contacts})
+        job = dated(LeadScores)(Sources(spark, folder), tmp_path / "store")
+        return by_key(deliver(job, tmp_path / "inbox", calls), "contact_id", "score_final")
+
+    assert deliver_under("1", with_statuses(3, 2), WORKED_EXAMPLE["calls"]).keys() == {2}
+    assert deliver_under("2", with_statuses(2, 5), []) == {1: EXPECTED_SCORES[1]}
+
+
+@pytest.mark.parametrize("job_type", STREAM_JOBS.values())
+def test_all_stream_state_can_be_forgotten(spark, example, tmp_path, job_type):
+    job = job_type(Sources(spark, example), tmp_path / "store", forget_after="1 day")
+    plan = job.prepare(job.read_arrivals(tmp_path, 1))._jdf.queryExecution().analyzed().toString()
+    assert not re.search(r"Aggregate|Deduplicate \[", plan)

@@ -110,3 +110,9 @@ WORKED_EXAMPLE = {
     "taggings": [{"taggable_id": 1, "taggable_type": "Contact", "tag_id": tag} for tag in (1, 2)],
     "models": [TWO_STUMPS],
 }
+
+
+def with_statuses(first, second):
+    """The example's contacts, with other statuses for leads 1 and 2."""
+    one, two, *others = WORKED_EXAMPLE["contacts"]
+    return [{**one, "contact_status_id": first}, {**two, "contact_status_id": second}, *others]
