@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.clock import local_clock, wall_time
@@ -14,31 +14,36 @@ from ringrank.functions.scores import logistic, round_score
 from ringrank.operators.encoding import has_inputs, model_input
 from ringrank.operators.features import features_at
 from ringrank.operators.snapshot import lead_states
-from ringrank.sources.models import TreeModel
+from ringrank.sources.models import Node, TreeModel
 from ringrank.sources.tables import Sources
 
 
-def predict(
-    features: DataFrame, model: TreeModel, value_of: Callable[[str], Column] = model_input
-) -> DataFrame:
-    """Add ``probability`` and its five-decimal ``score_final``; both are null if an input is.
-
-    Args:
-        value_of: Gives the value of a named input; replace it to ask what-if questions.
-    """
-    slots = {name: f"_input_{index}" for index, name in enumerate(sorted(model.split_counts))}
-    # Inputs that cannot be null spare each of the thousands of splits a null check.
-    zero = F.lit(0.0)
-    values = {slot: F.coalesce(value_of(name), zero) for name, slot in slots.items()}
-    probability = F.when(has_inputs(model.inputs), logistic(_margin(model, slots)))
+def predict(features: DataFrame, model: TreeModel) -> DataFrame:
+    """Add ``probability`` and its five-decimal ``score_final``; both are null if an input is."""
     return (
-        features.withColumns(values)
-        .withColumn("probability", probability)
+        with_margin(features, model)
+        .withColumn("probability", F.when(has_inputs(model.inputs), logistic("margin")))
         .withColumn("score_final", round_score("probability"))
-        .drop(*values)
+        .drop("margin")
     )
 
 
+def with_margin(features: DataFrame, model: TreeModel) -> DataFrame:
+    """Add the model's log-odds as ``margin``. A null input counts as 0."""
+    trees = _Trees(model)
+    return trees.evaluate(features, margin=trees.margin())
+
+
+def with_shifts(features: DataFrame, model: TreeModel, changes: Mapping[str, float]) -> DataFrame:
+    """Add the array ``shifts``: how the margin would move if just one input took its new value.
+
+    For each change, only the branches that lead to a split on that input are evaluated.
+    """
+    trees = _Trees(model)
+    shifts = ", ".join(trees.shift(name, value) for name, value in changes.items())
+    return trees.evaluate(features, shifts=f"array({shifts})::array<double>")
+
+
 def score(features: DataFrame, model: TreeModel) -> DataFrame:
     """``predict`` for the rows that have all of the model's inputs."""
     return predict(features.where(has_inputs(model.inputs)), model)
@@ -59,23 +64,66 @@ def lead_features(calls: DataFrame, sources: Sources, as_of: datetime) -> DataFr
     return features_at(lead_states(calls, sources), now)
 
 
-def _margin(model: TreeModel, slots: Mapping[str, str]) -> str:
-    """The model's log-odds as SQL text, which is far quicker to build than nested columns."""
-    nodes = {(node.tree_id, node.node_id): node for node in model.nodes}
+class _Trees:
+    """A model's trees as SQL text, which is far quicker to build than nested columns."""
+
+    def __init__(self, model: TreeModel):
+        self._intercept = model.intercept
+        self._nodes = {(node.tree_id, node.node_id): node for node in model.nodes}
+        self._roots = sorted(node for node in model.nodes if node.node_id == 0)
+        self._slots = {name: f"_input_{at}" for at, name in enumerate(sorted(model.split_counts))}
+
+    def evaluate(self, features: DataFrame, **expressions: str) -> DataFrame:
+        """Add columns whose SQL came from ``margin`` or ``shift``."""
+        # Inputs that cannot be null spare each of the thousands of splits a null check.
+        zero = F.lit(0.0)
+        values = {slot: F.coalesce(model_input(name), zero) for name, slot in self._slots.items()}
+        added = {name: F.expr(sql) for name, sql in expressions.items()}
+        return features.withColumns(values).withColumns(added).drop(*values)
 
-    def branch(tree_id: int, node_id: int) -> str:
-        node = nodes[tree_id, node_id]
+    def margin(self) -> str:
+        """The log-odds."""
+        return _balanced_sum([_opaque(self._intercept), *map(self._leaf, self._roots)])
+
+    def shift(self, name: str, value: float) -> str:
+        """What setting one input to ``value`` adds to the log-odds."""
+        shifts = (self._shift(root, name, value) for root in self._roots)
+        return _balanced_sum([_opaque(0), *filter(None, shifts)])
+
+    def _leaf(self, node: Node, name: str | None = None, value: float = math.nan) -> str:
+        """The value that a row reaches from ``node``, with the input ``name`` held at ``value``."""
         if node.feature is None:
             return _double(node.leaf_value)
-        test = f"{slots[node.feature]} <= {_double(node.threshold)}"
-        return f"if({test}, {branch(tree_id, node.left_id)}, {branch(tree_id, node.right_id)})"
-
-    # The higher-order function keeps this one projection out of whole-stage code generation.
-    # There all trees would form a single method too large for the JVM to compile. Outside it
-    # Spark emits many small methods, which run about seven times faster.
-    intercept = f"aggregate(array({_double(model.intercept)}), 0D, (a, b) -> a + b)"
-    trees = sorted({node.tree_id for node in model.nodes})
-    return _balanced_sum([intercept, *(branch(tree_id, 0) for tree_id in trees)])
+        left, right = (self._leaf(child, name, value) for child in self._children(node))
+        if node.feature == name:
+            return left if value <= node.threshold else right
+        return self._choose(node, left, right)
+
+    def _shift(self, node: Node, name: str, value: float) -> str | None:
+        if node.feature is None:
+            return None
+        children = self._children(node)
+        shifts = [self._shift(child, name, value) for child in children]
+        if node.feature == name:
+            taken = 0 if value <= node.threshold else 1
+            new, old = self._leaf(children[taken], name, value), self._leaf(children[1 - taken])
+            shifts[1 - taken] = f"({new} - {old})"
+        return self._choose(node, *(shift or "0D" for shift in shifts)) if any(shifts) else None
+
+    def _children(self, node: Node) -> tuple[Node, Node]:
+        return self._nodes[node.tree_id, node.left_id], self._nodes[node.tree_id, node.right_id]
+
+    def _choose(self, node: Node, left: str, right: str) -> str:
+        return f"if({self._slots[node.feature]} <= {_double(node.threshold)}, {left}, {right})"
+
+
+def _opaque(value: float) -> str:
+    """A constant behind a higher-order function, to keep a projection out of whole-stage codegen.
+
+    There all trees would form a single method too large for the JVM to compile. Outside it Spark
+    emits many small methods, which run about seven times faster.
+    """
+    return f"aggregate(array({_double(value)}), 0D, (a, b) -> a + b)"
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

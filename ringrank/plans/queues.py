@@ -8,23 +8,26 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.config import CANDIDATE_MODEL, DEFAULT_AS_OF, PRODUCTION_MODEL
+from ringrank.config import CANDIDATE_MODEL, PRODUCTION_MODEL
 from ringrank.functions.clock import local_clock, wall_time
 from ringrank.functions.columns import named
-from ringrank.functions.scores import score_points
+from ringrank.functions.scores import POINTS, logistic, score_points
+from ringrank.operators.assignment import assign_slots
 from ringrank.operators.calls import resolve_calls
-from ringrank.operators.encoding import has_inputs, input_vector, model_input
+from ringrank.operators.encoding import has_inputs, input_vector
 from ringrank.operators.features import FEATURES, features_at
 from ringrank.operators.history import contact_totals
 from ringrank.operators.leads import active_leads, join_leads
 from ringrank.operators.ranking import lower_medians, rank_by_score
-from ringrank.operators.scoring import predict, score, score_side_by_side
+from ringrank.operators.scoring import score, score_side_by_side, with_margin, with_shifts
 from ringrank.operators.snapshot import active_lead_calls, lead_states
 from ringrank.plans.features import current_features
 from ringrank.sources.models import load_model
 from ringrank.sources.tables import Location, Sources
 from ringrank.storage.scratch import materialize
 
+CALLING_HOURS = range(8, 21)
+
 # A quantile sketch of this accuracy is off by at most one ten-thousandth of the rows.
 _SKETCH_ACCURACY = 10_000
 
@@ -39,7 +42,7 @@ def lead_score_ranking(
     spark: SparkSession,
     location: Location,
     model_name: str = PRODUCTION_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """All scored leads in one calling order, with deciles and the CC90s to expect so far down."""
     scores = current_scores(Sources.at(spark, location), model_name, as_of)
@@ -52,7 +55,7 @@ def approx_score_cutoffs(
     spark: SparkSession,
     location: Location,
     model_name: str = PRODUCTION_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The 99 score percentiles that a dialler uses as cut-offs, from a sketch instead of a sort."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in range(1, 100))
@@ -69,7 +72,7 @@ def call_queue_top_leads(
     spark: SparkSession,
     location: Location,
     model_name: str = PRODUCTION_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     per_area: int = 50,
     rest: timedelta = timedelta(days=1),
 ) -> DataFrame:
@@ -94,7 +97,7 @@ def call_queue_top_leads(
 def neglected_leads(
     spark: SparkSession,
     location: Location,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     quiet: timedelta = timedelta(days=14),
 ) -> DataFrame:
     """Active leads that nobody is calling, including those that have no call and so no score."""
@@ -121,16 +124,11 @@ def best_call_hour_per_lead(
     spark: SparkSession,
     location: Location,
     model_name: str = PRODUCTION_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
-    hours: Sequence[int] = range(8, 21),
+    as_of: datetime | None = None,
+    hours: Sequence[int] = CALLING_HOURS,
 ) -> DataFrame:
     """For each lead, the earliest local hour tomorrow at which it scores highest."""
-    sources = Sources.at(spark, location)
-    model = load_model(sources["models"], model_name)
-    tomorrow = local_clock(as_of, sources.rules.zone).date() + timedelta(days=1)
-    moments = F.array(*(wall_time(datetime.combine(tomorrow, time(hour))) for hour in hours))
-    states = lead_states(materialize(active_lead_calls(sources)), sources)
-    hourly = score(features_at(states.withColumn("moment", F.explode(moments)), "moment"), model)
+    hourly = _hourly_scores(Sources.at(spark, location), model_name, as_of, hours)
     merit = score_points("score_final") * 24 - F.col("hr_call_made")
     return hourly.groupBy("contact_id").agg(
         *named(
@@ -141,12 +139,48 @@ def best_call_hour_per_lead(
     )
 
 
+def daily_call_plan(
+    spark: SparkSession,
+    location: Location,
+    model_name: str = PRODUCTION_MODEL,
+    as_of: datetime | None = None,
+    hours: Sequence[int] = CALLING_HOURS,
+) -> DataFrame:
+    """One local hour tomorrow for every lead, so that the day has nearly the most CC90s it can.
+
+    Most leads score best at the same few hours, but no hour may get more than its even share.
+    """
+    hours = sorted(set(hours))
+    hourly = _hourly_scores(Sources.at(spark, location), model_name, as_of, hours)
+    points = score_points("score_final")
+    by_hour = (F.max(F.when(F.col("hr_call_made") == hour, points)) for hour in hours)
+    leads = hourly.groupBy(*named(id="contact_id")).agg(*named(values=F.array(*by_hour)))
+    return assign_slots(materialize(leads), len(hours)).select(
+        *named(
+            contact_id="id",
+            call_hour=F.get(F.lit(hours), F.expr("int(slot)")),
+            planned_score=f"value / {POINTS}",
+        )
+    )
+
+
+def _hourly_scores(
+    sources: Sources, model_name: str, as_of: datetime | None, hours: Sequence[int]
+) -> DataFrame:
+    """Each lead's score at each of these local hours of the day after ``as_of``."""
+    model = load_model(sources["models"], model_name)
+    tomorrow = local_clock(as_of, sources.rules.zone).date() + timedelta(days=1)
+    moments = F.array(*(wall_time(datetime.combine(tomorrow, time(hour))) for hour in hours))
+    states = lead_states(materialize(active_lead_calls(sources)), sources)
+    return score(features_at(states.withColumn("moment", F.explode(moments)), "moment"), model)
+
+
 def model_decile_migration(
     spark: SparkSession,
     location: Location,
     production: str = PRODUCTION_MODEL,
     candidate: str = CANDIDATE_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """How the leads that both models can score would move between deciles under the candidate."""
     sources = Sources.at(spark, location)
@@ -180,49 +214,45 @@ def lead_score_reasons(
     spark: SparkSession,
     location: Location,
     model_name: str = PRODUCTION_MODEL,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     reasons: int = 3,
 ) -> DataFrame:
     """The inputs that move each lead's score most.
 
     An input's effect is the lead's score minus its score with only that input set to the median
-    of all scored leads, in points of 0.00001. Inputs that no tree uses, or that already equal
-    the median, have no effect and are not scored again.
+    of all scored leads, in points of 0.00001. All effects are worked out and ranked within the
+    lead's own row.
     """
     sources = Sources.at(spark, location)
     model = load_model(sources["models"], model_name)
     inputs = sorted(model.split_counts)
-    scored = materialize(
-        score(current_features(sources, as_of), model).select(
-            "contact_id", score_points("score_final").alias("own_points"), *FEATURES
-        )
-    )
-    values = scored.select("*", F.posexplode(input_vector(inputs)).alias("slot", "input_value"))
-    medians = lower_medians(values, "slot", "input_value").toDF("slot", "typical_value")
+    complete = current_features(sources, as_of).where(has_inputs(model.inputs))
+    scored = materialize(with_margin(complete, model).select("contact_id", "margin", *FEATURES))
+    values = scored.select(F.posexplode(input_vector(inputs)).alias("slot", "input_value"))
+    # The medians have one row per model input.
+    medians = sorted(lower_medians(values, "slot", "input_value").collect())
+    typical = {inputs[slot]: value for slot, value in medians}
 
-    def with_one_input_typical(name: str) -> Column:
-        replaced = F.expr(f"slot = {inputs.index(name)}")
-        return F.when(replaced, F.expr("typical_value")).otherwise(model_input(name))
+    def effect(shift: Column, slot: Column) -> Column:
+        own, changed = (logistic(F.col("margin") + moved) for moved in (0.0, shift))
+        points = score_points(own) - score_points(changed)
+        return F.struct(*named(weaker=-F.abs(points), slot=slot, effect_points=points))
 
-    # The medians have one row per model input.
-    variants = values.join(F.broadcast(medians), "slot").where("input_value != typical_value")
-    effects = predict(variants, model, with_one_input_typical).withColumn(
-        "effect_points", F.col("own_points") - score_points("score_final")
-    )
-    # A lead's list holds at most one entry per model input.
-    entry = "struct(-abs(effect_points) AS weaker, slot, input_value, typical_value, effect_points)"
-    strongest = f"slice(sort_array(collect_list({entry})), 1, {int(reasons)})"
-    input_name = F.get(F.array(*map(F.lit, inputs)).cast("array<string>"), "reason.slot")
+    effects = F.filter(F.transform("shifts", effect), lambda entry: entry["effect_points"] != 0)
+    strongest = F.slice(F.sort_array(effects), 1, reasons)
+    names = F.lit(list(typical)).cast("array<string>")
+    typical_values = F.lit(list(typical.values())).cast("array<double>")
     return (
-        effects.groupBy("contact_id")
-        .agg(*named(strongest=strongest))
-        .selectExpr("contact_id", "posexplode(strongest) AS (place, reason)")
-        .where("reason.effect_points != 0")
+        with_shifts(scored, model, typical)
+        .select("*", F.posexplode(strongest).alias("place", "reason"))
         .select(
             "contact_id",
-            *named(reason_rank="place + 1", input_name=input_name),
-            "reason.input_value",
-            "reason.typical_value",
+            *named(
+                reason_rank="place + 1",
+                input_name=F.get(names, "reason.slot"),
+                input_value=F.get(input_vector(inputs), "reason.slot"),
+                typical_value=F.get(typical_values, "reason.slot"),
+            ),
             "reason.effect_points",
         )
     )

@@ -1,10 +1,5 @@
--- uses: lead_snapshot
-WITH moments AS (
-    SELECT *, TIMESTAMP '2024-02-02 00:00:00' + to_hours(unnest(range(8, 21))) AS now
-    FROM lead_snapshot
-),
-examples AS (SELECT *, 'production' AS model_name FROM ($features_at_moments))
+-- uses: hourly_scores
 SELECT contact_id, first(hr_call_made ORDER BY score_final DESC, hr_call_made) AS best_hour,
        max(score_final) AS best_score, min(score_final) AS worst_score
-FROM ($example_scores)
+FROM hourly_scores
 GROUP BY contact_id
