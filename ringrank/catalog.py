@@ -18,7 +18,7 @@ from ringrank.plans import (
 from ringrank.streaming.alerts import RedialBursts, UnreturnedInbounds
 from ringrank.streaming.calls import CallFacts, HourlyCallVolume, LateDialLegs, SaleAttribution
 from ringrank.streaming.leads import ContactState, LeadIntake, LeadScores
-from ringrank.training import cc90, outcomes, selection, territories
+from ringrank.training import cc90, outcomes, promotion, selection, territories
 
 _BATCH_FUNCTIONS = (
     scoring.score_leads,
@@ -59,6 +59,7 @@ _BATCH_FUNCTIONS = (
     queues.call_queue_top_leads,
     queues.neglected_leads,
     queues.best_call_hour_per_lead,
+    queues.daily_call_plan,
     queues.model_decile_migration,
     queues.lead_score_reasons,
     backtest.backtest_model_metrics,
@@ -89,6 +90,7 @@ _BATCH_FUNCTIONS = (
     cc90.train_cc90_model,
     cc90.retrain_and_rescore_leads,
     cc90.calibrate_lead_scores,
+    promotion.model_promotion_gate,
     selection.select_cc90_features_and_settings,
     outcomes.train_lead_close_model,
     outcomes.train_closing_call_model,

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return, for DuckDB.
 
 A definition is written for clarity, with self-joins and whole-table windows, and shares no logic
-with the Spark plan. It documents the query under the default rules and clock, and the tests use
-it as an independent check. The input tables are expected as views under their stored names.
+with the Spark plan. It documents the query under the default rules at 2024-02-01 18:00 UTC, and
+the tests use it as an independent check. The input tables are views under their stored names.
 
 A definition can read another as a table, after naming it in a line that starts with ``-- uses:``.
 ``$name`` is replaced by one of the lists below, or else by the text of that definition.
@@ -17,7 +17,7 @@ from string import Template
 from ringrank.config import TEST_PREP_SUBJECTS
 from ringrank.operators.features import FEATURES, NUMERIC_FEATURES
 
-_PACKAGES = ("ringrank.plans", "ringrank.jobs")
+_PACKAGES = ("ringrank.plans", "ringrank.jobs", "ringrank.training")
 _USES = "-- uses:"
 _LISTS = {
     "features": ", ".join(FEATURES),
