@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import hashlib
 import inspect
 import json
 import logging
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame
 
 from ringrank.catalog import BATCH_JOBS, STREAM_JOBS
 from ringrank.config import PRODUCTION_MODEL, Rules
-from ringrank.jobs.incremental import CallFactStore, CurrentScores, SnapshotStore
-from ringrank.jobs.scoring import run_name, score_snapshot
+from ringrank.jobs.erasure import PersonalRecords
+from ringrank.jobs.incremental import CallFactStore, CurrentScores, LeadScoreStore, SnapshotStore
+from ringrank.jobs.publishing import publish_scores
+from ringrank.jobs.scoring import RunConflict, prepare_run, run_name, score_snapshot
 from ringrank.operators.calls import share_call_facts
 from ringrank.plans.queues import current_scores
 from ringrank.session import build_session
@@ -32,6 +35,7 @@ Handler = Callable[[Sources, argparse.Namespace], DataFrame]
 _OPTIONS = {
     "model_name": {"help": "the stored model to use"},
     "output": {"required": True, "help": "the folder that the job writes to"},
+    "name": {"required": True, "help": "the table to publish, such as marts.scores"},
     "as_of": {"type": datetime.fromisoformat, "help": "the job's clock, in UTC (default: now)"},
     "run_times": {"type": datetime.fromisoformat, "nargs": "+", "required": True, "help": "in UTC"},
     "holdout_from": {"type": datetime.fromisoformat, "help": "first local time to hold out"},
@@ -39,7 +43,11 @@ _OPTIONS = {
     "redo": {"action": "store_true", "help": "write a new revision of a run that is complete"},
     "forget_after": {"help": "how long repeats are recognised, such as '30 days'"},
 }
-_STORES = {"upsert_call_facts": CallFactStore, "refresh_lead_snapshot": SnapshotStore}
+_STORES = {
+    "upsert_call_facts": CallFactStore,
+    "refresh_lead_snapshot": SnapshotStore,
+    "sync_lead_scores": LeadScoreStore,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ringrank").setLevel(logging.INFO)
     try:
         rows = args.handler(_sources(args), args)
-    except SourceError as error:
+    except (SourceError, RunConflict) as error:
         raise SystemExit(f"ringrank: {error}") from error
     if args.save:
         rows.write.parquet(args.save)
@@ -64,7 +72,14 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, job: Callable, handler: Handler) -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", required=True, help="the folder of the input tables")
+        command.add_argument("--input", help="the folder of the input tables")
+        command.add_argument(
+            "--table",
+            action="append",
+            default=[],
+            metavar="ROLE=NAME_OR_PATH",
+            help="read one table from elsewhere, such as accounts=crm.clients; may be repeated",
+        )
         command.add_argument("--save", help="write the returned rows to this new Parquet folder")
         command.add_argument("--registry", help="also use the models that were trained into here")
         command.add_argument("--zone", default=Rules.zone, help="the sales floor's time zone")
@@ -82,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         stream = add(f"stream_{name}", job_type, _run_stream)
         stream.add_argument("--inbox", required=True, help="the folder in which new files land")
         stream.add_argument("--store", required=True, help="the job's tables and checkpoint")
+        stream.set_defaults(as_of=None)
         stream.add_argument("--files-per-batch", type=int, default=1000)
         stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     for name, store_type in _STORES.items():
@@ -97,17 +113,23 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = add("score_snapshot", score_snapshot, _score_snapshot)
     origin = snapshot.add_mutually_exclusive_group(required=True)
     origin.add_argument("--extract", help="a folder of JSON-lines files")
-    origin.add_argument("--warehouse", type=Path, help="a JSON file with url, query and options")
-    for command in (several, merge):
+    origin.add_argument("--warehouse", type=Path, help="a JSON file: url, options, query or table")
+    add("publish_scores", publish_scores, _run_batch)
+    erase = add("erase_contacts", _erase_contacts, _erase_contacts)
+    erase.add_argument("--store", required=True, help="the folder of the stored records")
+    erase.add_argument("--requests", required=True, help="a Parquet table of contact_id")
+    sync = commands.choices["sync_lead_scores"]
+    for command in (several, merge, sync):
         command.add_argument("--as-of", default=argparse.SUPPRESS, **_OPTIONS["as_of"])
-    for command in (merge, snapshot):
+    for command in (merge, snapshot, sync):
         command.add_argument("--model-name", default=PRODUCTION_MODEL, **_OPTIONS["model_name"])
     return parser
 
 
 def _sources(args: argparse.Namespace) -> Sources:
     rules = Rules(args.zone, same_clock_attribution=args.same_clock, tag_fanout=args.tag_fanout)
-    sources = Sources(build_session(), args.input, rules, strict=True)
+    locations = dict(option.partition("=")[::2] for option in args.table)
+    sources = Sources(build_session(), args.input, rules, locations)
     if args.registry is None:
         return sources
     trained = ModelRegistry(sources.spark, args.registry).tree_table()
@@ -147,12 +169,23 @@ def _run_stream(sources: Sources, args: argparse.Namespace) -> DataFrame:
 
 
 def _apply_load(sources: Sources, args: argparse.Namespace) -> DataFrame:
-    return args.job(sources.spark, args.store).apply(args.load, sources)
+    store = args.job(sources.spark, args.store)
+    return store.apply(args.load, sources, **_given(store.apply, args))
 
 
 def _merge_scores(sources: Sources, args: argparse.Namespace) -> DataFrame:
+    _, identity = prepare_run("merge", sources, args.model_name)
+    load = "-".join([*run_name(args.as_of), hashlib.sha256(identity.encode()).hexdigest()])
     run = current_scores(sources, args.model_name, args.as_of)
-    return CurrentScores(sources.spark, args.store).merge("-".join(run_name(args.as_of)), run)
+    return CurrentScores(sources.spark, args.store).merge(load, run)
+
+
+def _erase_contacts(sources: Sources, args: argparse.Namespace) -> DataFrame:
+    """Erase people and their calls from the stored records; input tables are stored there first."""
+    records = PersonalRecords(sources.spark, args.store)
+    if args.input or args.table:
+        records.store(sources)
+    return records.erase(sources.spark.read.parquet(args.requests))
 
 
 def _score_snapshot(sources: Sources, args: argparse.Namespace) -> DataFrame:
@@ -160,7 +193,7 @@ def _score_snapshot(sources: Sources, args: argparse.Namespace) -> DataFrame:
         snapshot = read_extract(sources.spark, args.extract)
     else:
         settings = json.loads(args.warehouse.read_text(encoding="utf-8"))
-        query = settings.pop("query")
-        snapshot = Warehouse(**settings).read_snapshot(sources.spark, query)
+        wanted = {part: settings.pop(part, None) for part in ("query", "table")}
+        snapshot = Warehouse(**settings).read_snapshot(sources.spark, **wanted)
     model = load_model(sources["models"], args.model_name)
-    return score_snapshot(snapshot, model, **_given(score_snapshot, args))
+    return score_snapshot(snapshot, model, rules=sources.rules, **_given(score_snapshot, args))

@@ -1,5 +1,7 @@
 """The command line reaches batch jobs, stores and streams with the options given."""
 
+import uuid
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,6 +11,7 @@ from ringrank.definitions import sql_definition
 from ringrank.jobs.scoring import ScoreHistory
 from ringrank.plans.features import unordered_snapshot
 from ringrank.sources.extracts import write_extract
+from ringrank.sources.literals import literal_table
 from ringrank.sources.models import IDENTIFIERS, TreeModel
 from ringrank.training.registry import ModelRegistry
 from tests.support import arrow_table, assert_same_table, by_key, run_sql
@@ -20,8 +23,9 @@ AS_OF = ("--as-of", "2024-02-01T12:00:00-06:00")
 @pytest.fixture
 def run(spark, example, tmp_path):
     def run_and_read(command, *options):
-        main([command, "--input", example, "--save", str(tmp_path / "rows"), *map(str, options)])
-        return spark.read.parquet(str(tmp_path / "rows"))
+        saved = str(tmp_path / f"rows-{uuid.uuid4().hex}")
+        main([command, "--input", example, "--save", saved, *map(str, options)])
+        return spark.read.parquet(saved)
 
     return run_and_read
 
@@ -38,9 +42,45 @@ def test_scoring_an_extract(spark, example, run, tmp_path):
     assert by_key(scores, "contact_id", "score_final") == EXPECTED_SCORES
 
 
-def test_merging_scores(run, tmp_path):
-    changes = run("merge_scores", "--store", tmp_path / "store", *AS_OF)
-    assert by_key(changes, "contact_id", "new_score") == EXPECTED_SCORES
+def test_the_zone_sets_the_clock_of_an_extract(spark, example, run, tmp_path):
+    # Lead 2 is then two days old in Chicago, but three in Tokyo.
+    write_extract(unordered_snapshot(Sources(spark, example)), str(tmp_path / "extract"))
+    options = ("--as-of", "2024-02-03T18:00:00", "--zone", "Asia/Tokyo", "--output", tmp_path)
+    scores = run("score_snapshot", "--extract", tmp_path / "extract", *options)
+    assert by_key(scores, "contact_id", "score_final")[2] == 0.15447
+
+
+def test_merging_scores_of_two_models_at_one_time(spark, run, tmp_path):
+    store = ("--store", tmp_path / "store", *AS_OF)
+    assert by_key(run("merge_scores", *store), "contact_id", "new_score") == EXPECTED_SCORES
+    ModelRegistry(spark, tmp_path).save(TreeModel("even", 0.0, IDENTIFIERS, nodes=()))
+    changes = run("merge_scores", *store, "--registry", tmp_path, "--model-name", "even")
+    assert by_key(changes, "contact_id", "new_score") == {1: 0.5, 2: 0.5}
+
+
+def test_named_tables_in_and_out_with_a_status_lookup(spark, example, run, tmp_path):
+    spark.sql(f"CREATE SCHEMA crm LOCATION '{tmp_path / 'crm'}'")
+    Sources(spark, example)["contacts"].drop("contact_status").write.saveAsTable("crm.people")
+    names = literal_table(spark, [(1, "new"), (1, "new"), (9, "other")], "id int, name string")
+    names.write.parquet(str(tmp_path / "names"))
+    options = ("--name", "crm.scores", "--output", tmp_path / "runs", *AS_OF)
+    options += ("--table", "contacts=crm.people")
+    with pytest.raises(SystemExit, match="crm.people.contact_status is missing"):
+        run("publish_scores", *options)
+    with pytest.raises(SystemExit, match="table crm.absent is missing"):
+        run("publish_scores", *options, "--table", "statuses=crm.absent")
+
+    options += ("--table", f"statuses={tmp_path / 'names'}")
+    published = run("publish_scores", *options)
+    assert by_key(published, "contact_id", "contact_status", "score_final") == {
+        1: ("new", EXPECTED_SCORES[1]),
+        2: (None, EXPECTED_SCORES[2]),
+    }
+    ModelRegistry(spark, tmp_path).save(TreeModel("even", 0.0, IDENTIFIERS, nodes=()))
+    run("publish_scores", *options, "--registry", tmp_path, "--model-name", "even")
+    assert by_key(spark.table("crm.scores"), "contact_id", "score_final") == {1: 0.5, 2: 0.5}
+    with pytest.raises(SystemExit, match="does not hold published scores"):
+        run("publish_scores", *options, "--name", "crm.people")
 
 
 def test_a_rule_option(run):
