@@ -5,9 +5,9 @@ lead records into per-call facts and per-lead histories, and estimates for every
 chance that a call placed now becomes one.
 """
 
-from ringrank.config import DEFAULT_AS_OF, Rules
+from ringrank.config import Rules
 from ringrank.operators.calls import share_call_facts
 from ringrank.session import build_session
 from ringrank.sources.tables import Sources
 
-__all__ = ["DEFAULT_AS_OF", "Rules", "Sources", "build_session", "share_call_facts"]
+__all__ = ["Rules", "Sources", "build_session", "share_call_facts"]

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
-
-# The clock (UTC) of a job that is given none. It is fixed so that results can be reproduced.
-DEFAULT_AS_OF = datetime(2024, 2, 1, 18, 0, 0)
+from datetime import date
 
 PRODUCTION_MODEL = "production"
 CANDIDATE_MODEL = "candidate"

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from ringrank.functions.columns import Expression, column
 
 
-def utc_clock(as_of: datetime) -> datetime:
-    """``as_of`` as a naive UTC time. A naive argument is taken to be UTC already."""
+def utc_clock(as_of: datetime | None) -> datetime:
+    """``as_of`` as a naive UTC time. A naive argument is UTC already, and None means now."""
+    as_of = as_of or datetime.now(timezone.utc)
     if as_of.tzinfo is None:
         return as_of
     return as_of.astimezone(timezone.utc).replace(tzinfo=None)
 
 
-def local_clock(as_of: datetime, zone: str) -> datetime:
+def local_clock(as_of: datetime | None, zone: str) -> datetime:
     """The wall time in ``zone`` at the instant ``as_of``."""
     instant = utc_clock(as_of).replace(tzinfo=timezone.utc)
     return instant.astimezone(ZoneInfo(zone)).replace(tzinfo=None)

@@ -8,6 +8,7 @@ from ringrank.operators.sizing import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from tests.messy import messy_tables
 from tests.support import (
     assert_same_table,
+    dated,
     run_each,
     run_sql,
     sample_folder,
@@ -33,7 +34,8 @@ SETTINGS = {
 
 
 def check(spark, name, location):
-    assert_same_table(BATCH_JOBS[name](spark, location), run_sql(sql_definition(name), location))
+    found = dated(BATCH_JOBS[name])(spark, location)
+    assert_same_table(found, run_sql(sql_definition(name), location))
 
 
 @pytest.fixture(scope="module", params=SETTINGS)

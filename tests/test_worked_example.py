@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from ringrank import DEFAULT_AS_OF, Rules, Sources, share_call_facts
+from ringrank import Rules, Sources, share_call_facts
 from ringrank.config import TEST_PREP_SUBJECTS
 from ringrank.plans.calls import call_facts, call_history, prior_cc90_counts, sale_attribution
 from ringrank.plans.features import (
@@ -13,7 +13,8 @@ from ringrank.plans.features import (
     next_call_features,
     scoring_features,
 )
-from tests.support import by_key, write_tables
+from ringrank.plans.leads import campaign_subject_flags
+from tests.support import AS_OF, by_key, write_tables
 from tests.worked_example import call, contact, dial, originator
 
 
@@ -36,7 +37,7 @@ def test_call_features_follow_the_history(spark, example):
 
 def test_scoring_features_describe_a_call_placed_now(spark, example, caplog):
     caplog.set_level("INFO", "ringrank")
-    first, second = sorted(scoring_features(spark, example).collect())
+    first, second = sorted(scoring_features(spark, example, AS_OF).collect())
     assert first[2:11] == (38.6, -90.2, 1, "Paid", 0, 0, 10, 1, 1)
     assert first[11:] == (12, 3, 4, 1, 0.4, 0.25, 0.75, 600, 21, 1, 1, 1, 1)
     assert second[2:11] == (-200, -200, 0, "None", 1, 3, 21, 1, 5)
@@ -94,7 +95,7 @@ def test_prior_conversations_go_by_strictly_earlier_wall_time(spark, tmp_path):
     tables = {
         "calls": [call(call_id, moment) for call_id, moment in times.items()],
         "dials": [dial(call_id, 1) for call_id in times],
-        "contacts": [contact(1, DEFAULT_AS_OF)],
+        "contacts": [contact(1, AS_OF)],
     }
     counts = prior_cc90_counts(spark, write_tables(tmp_path, tables))
     assert by_key(counts, "call_id", "prior_cc90s") == {1: 1, 2: None, 3: 2, 4: 2, 5: None}
@@ -119,5 +120,35 @@ def test_the_snapshot_lists_unknown_times_first_and_then_the_most_recent(spark,
     assert times == [None] * (len(times) - len(known)) + sorted(known, reverse=True)
 
 
-def test_there_are_56_test_preparation_subjects():
-    assert len(set(TEST_PREP_SUBJECTS)) == 56
+def test_exactly_the_56_test_preparation_subjects_are_flagged(spark, tmp_path):
+    exams = "ACT,CFA Exam,Colleges,Competition,Cpa,CPA Exam,Ged,GMAT,GRE,HSPT,Isat,ISEE,LSAT,MCAT"
+    exams += ",PSAT,Quantitative Reasoning,SAT,SHSAT,SSAT"
+    sections = {
+        "Competition": "Law,Math",
+        "Gmat": "Verbal",
+        "Gre": "Analytical Writing,Verbal",
+        "Hspt": "Language Skills,Reading",
+        "Isee": "Lower Level,Lower Level Mathematics Achievement,Middle Level,Primary,Upper Level",
+        "Lsat": "Analytical Reasoning,Logical Reasoning",
+        "Mcat": "Biological And Biochemical Foundations Of Living Systems,"
+        "Chemical And Physical Foundations Of Biological Systems,"
+        "Psychological Social And Biological Foundations Of Behavior,Verbal Reasoning",
+        "Psat": "Critical Reading,Mathematics,Writing Skills",
+        "Quantitative Reasoning": "for Business",
+        "Sat Subject Test In": "Biology E M,Chemistry,German,Japanese With Listening,Latin,"
+        "Literature,Mathematics Level 1,Mathematics Level 2,Physics,Spanish,"
+        "United States History,World History",
+        "Ssat": "Elementary Level,Middle Level,Upper Level",
+    }
+    subjects = exams.split(",")
+    subjects += [f"{exam} {part}" for exam, parts in sections.items() for part in parts.split(",")]
+    assert len(set(subjects)) == len(set(TEST_PREP_SUBJECTS)) == 56
+
+    offered = dict(enumerate([*subjects, "sat", "GED", "SAT ", "Sat Subject Test In French"]))
+    tables = {
+        "contacts": [contact(number, AS_OF) for number in offered],
+        "lead_sources": [{"lead_id": number, "ad_group_id": number} for number in offered],
+        "campaigns": [{"ad_group_id": number, "subject": name} for number, name in offered.items()],
+    }
+    flags = campaign_subject_flags(spark, write_tables(tmp_path, tables))
+    assert by_key(flags, "contact_id", "is_test_prep") == {n: int(n < 56) for n in offered}
