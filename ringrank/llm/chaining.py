@@ -74,7 +74,7 @@ def merge_seeds(seeds: Iterable[tuple[int, int]], seed_words: int) -> list[Match
 def score_chains(
     matches: Sequence[Match], seed_words: int, gap_cost: float
 ) -> tuple[list[float], list[int]]:
-    """For each of the sorted matches: the best score of a chain that ends in it, and the one before.
+    """For each sorted match: the best score of a chain that ends in it, and its predecessor.
 
     A match may follow another if it starts after that one's last seed in both documents. The step
     costs ``gap_cost`` per word from that seed on, in each document. A first match follows -1.
@@ -112,7 +112,7 @@ def find_chains(
 
 
 def align(chain: Sequence[Match], words: Sequence[int], source: Sequence[int]) -> list[Match]:
-    """All matches along a chain: its own grown to full length, and those between and around them."""
+    """A chain's matches grown to their full length, and all matches between and around them."""
     aligned: list[Match] = []
     done = source_done = 0
 

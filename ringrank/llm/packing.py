@@ -32,6 +32,7 @@ from ringrank.storage.scratch import materialize
 
 # Credit is counted in whole parts of a packet, so that every task computes the same deficits.
 CREDITS_PER_PACKET = 1 << 20
+_ENCODED = "doc_id bigint, source string, doc_tokens bigint, ids binary"
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -85,7 +86,7 @@ def pack_documents(
         return batch["doc_id"], batch["source"], lengths, binary_array(ids, offsets_of(lengths))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", VALID_TEXT)
-    tokens = map_slices(texts, encode, "doc_id bigint, source string, doc_tokens bigint, ids binary")
+    tokens = map_slices(texts, encode, _ENCODED)
     tokens = materialize(tokens.selectExpr("*", "xxhash64(ids) AS content"))
 
     sources, schedule = _plan(tokens, mixture)

@@ -85,7 +85,7 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
 
 
 def report_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Every document's ``doc_id``, ``removed_words``, sorted ``passages`` and remaining ``text``."""
+    """Every document's ``doc_id``, ``removed_words``, ``passages`` and remaining ``text``."""
     return _with_cuts(docs.select("doc_id", "text"), rules).selectExpr(
         "doc_id",
         "coalesce(removed_words, 0) AS removed_words",

@@ -162,5 +162,5 @@ def _repeat_words(words: str) -> str:
         transform(starts, (at, k) -> least({_WINDOW_WORDS}, get(starts, k + 1) - at)),
         0, (total, more) -> total + more)"""
     count = let("starts", let("by_hash", by_hash, repeated), covered)
-    count = let("windows", windows, f"if(size(array_distinct(windows)) = size(windows), 0, {count})")
-    return f"if(size({words}) > {_WINDOW_WORDS}, {count}, 0)"
+    count = f"if(size(array_distinct(windows)) = size(windows), 0, {count})"
+    return f"if(size({words}) > {_WINDOW_WORDS}, {let('windows', windows, count)}, 0)"

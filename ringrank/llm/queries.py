@@ -90,7 +90,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     ``law`` says what is balanced. ``grown_shard`` is null, as one more shard means a new schedule.
     """
     return assign_shards(read_table(spark, folder, "documents"), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 
@@ -111,7 +111,9 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read_table(spark, folder, "documents"))
 
 
-def mixture_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def mixture_packing(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """All documents as pieces of 2,048-token sequences that each have the corpus's own mixture."""
     docs = read_table(spark, folder, "documents")
     return describe_pieces(

@@ -1,7 +1,7 @@
 """An R-tree over the count vectors of sets, for finding the sets that may be similar.
 
 Tokens are hashed into groups, and a set becomes the point that counts its tokens per group (Zhang
-et al., "A Transformation-Based Framework for KNN Set Similarity Search", TKDE 2020). Within a group,
+et al., "A Transformation-Based Framework for KNN Set Similarity Search", TKDE 2020). In a group,
 two sets share no more than the smaller count, so the summed minima of two points bound their
 overlap. Against the upper corner of a node's box, the sum bounds the overlap with all sets below.
 """
@@ -26,7 +26,9 @@ def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.bincount(tokens % groups, minlength=groups) for tokens in sets], np.int32)
 
 
-def is_similar(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+def is_similar(
+    overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int
+) -> np.ndarray:
     """Whether sets of these sizes and overlaps have a Jaccard similarity of ``percent`` or more."""
     return 100 * overlap >= percent * (size + other - overlap)
 
@@ -53,7 +55,7 @@ class RTree:
         """Each member that some ``queries`` may be similar to, with those queries."""
         asking = points[queries]
         overlap = np.minimum(asking, self._upper).sum(axis=1)
-        # The most similar set that the box could hold has this overlap and as little else as it can.
+        # The most similar set that the box could hold has this overlap and little else.
         best_size = np.maximum(overlap, self._least_size)
         queries = queries[is_similar(overlap, asking.sum(axis=1), best_size, percent)]
         if len(queries) == 0:

@@ -107,7 +107,7 @@ def _place_groups(rows: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
 
 
 def _schedule(histogram: DataFrame, shards: int) -> DataFrame:
-    """For each group size, the shards that take such groups and the running total of their quotas."""
+    """For each group size, the shards that take such groups and where their quotas end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heap = [(0, shard) for shard in range(shards)]

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import string
 
-from ringrank.llm.corpus import let
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _CANONICAL_TAG = r"(?i)<link\s(?=[^<>]*(?<![\w-])rel\s*=\s*[\x22\x27]?canonical\b)[^<>]*>"

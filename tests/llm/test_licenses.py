@@ -36,7 +36,8 @@ def test_pruning_loses_no_match(spark, min_dice):
     texts = [*ODD_TEXTS]
     for number, (_, wording) in enumerate([*TEMPLATES[:14], *TEMPLATES[14::5]]):
         near = edited(wording, 1 + number % 3, number)
-        texts += [wording, near, f"{prose(40, number)}.\n{near}\n{prose(9, 0)}. All rights reserved"]
+        embedded = f"{prose(40, number)}.\n{near}\n{prose(9, 0)}. All rights reserved"
+        texts += [wording, near, embedded]
     found = scan_licenses(with_clashes(documents(spark, enumerate(texts))), min_dice=min_dice)
     expected = {number: brute_force(text or "", min_dice) for number, text in enumerate(texts)}
     assert by_key(found, "doc_id", "license", "dice", "licenses") == expected
@@ -63,7 +64,8 @@ def test_a_tie_goes_to_the_first_identifier(spark):
 
 def test_the_query_finds_exactly_the_documents_with_a_notice(spark):
     folder = sample_folder("sf0.01")
-    stating = read_table(spark, folder, "documents").where("text RLIKE '[Ll]icense|rights reserved'")
+    docs = read_table(spark, folder, "documents")
+    stating = docs.where("text RLIKE '[Ll]icense|rights reserved'")
     found = license_scan(spark, folder).where("license IS NOT NULL")
     assert rows_of(found, "doc_id") == rows_of(stating, "doc_id") != []
 

@@ -52,7 +52,7 @@ def tokens_by_window(pieces):
 
 @pytest.mark.parametrize(
     "mixture",
-    [Mixture(window=500, max_queues=5), Mixture(100, {"web": 1, "rare5": 9, "absent": 1}, packet=7)],
+    [Mixture(500, max_queues=5), Mixture(100, {"web": 1, "rare5": 9, "absent": 1}, packet=7)],
 )
 def test_every_token_lies_in_exactly_one_piece(spark, tokenizer, library, mixture):
     rows = [*ROWS, *ODD_ROWS]

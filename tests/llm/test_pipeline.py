@@ -30,7 +30,8 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, library):
         left.append({row.doc_id for row in docs.select("doc_id").collect()} - clean.keys())
     assert left == [{200, 300, 400}, {300, 400}, {400}, {400}]
     expected = {**clean, 400: f"{prose(100, 'own')} "}
-    assert by_key(docs, "doc_id", "text", "n_chars") == {n: (t, len(t)) for n, t in expected.items()}
+    assert by_key(docs, "doc_id", "text") == expected
+    assert by_key(docs, "doc_id", "n_chars") == {n: len(text) for n, text in expected.items()}
 
     packed = dict.fromkeys(expected, b"")
     for piece in corpus_pipeline.pack_sequences(spark, docs, "unused").orderBy("start").collect():
@@ -40,5 +41,6 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, library):
 
 
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
-    documents(spark, [(1, None), (None, "short")]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = documents(spark, [(1, None), (None, "short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ringrank.llm.corpus import read_table
 from ringrank.llm.quality import drop_low_quality, judge_quality
@@ -85,7 +86,7 @@ def test_the_query_agrees_with_sql_and_with_the_quality_labels(spark):
     expected = run_definition(sql_definition("text_statistics"), corpus)
     assert_same_table(judged.drop("kept", "distance"), expected)
     labelled = judged.where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.35
 
 

@@ -53,7 +53,9 @@ def test_the_query(spark):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.integers(0, 200), min_size=1, max_size=9), st.integers(1, 40), st.integers(1, 60))
+@given(
+    st.lists(st.integers(0, 200), min_size=1, max_size=9), st.integers(1, 40), st.integers(1, 60)
+)
 def test_dealing_in_bulk_equals_dealing_one_by_one(loads, size, count):
     bulk = sorted((load, shard) for shard, load in enumerate(loads))
     single, taken = list(bulk), Counter()

@@ -68,7 +68,8 @@ def test_any_list_of_merges_gives_what_applying_them_gives(seed):
         if len(joined := b"".join(pair)) < 7 and joined not in tokens:
             tokens.append(joined)
             merges.append(pair)
-    vocabulary = {text: n for n, text in enumerate([*(bytes([b]) for b in range(256)), *tokens[2:]])}
+    singles = (bytes([byte]) for byte in range(256))
+    vocabulary = {text: number for number, text in enumerate([*singles, *tokens[2:]])}
 
     def merged(piece):
         parts = [bytes([byte]) for byte in piece]

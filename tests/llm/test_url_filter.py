@@ -42,12 +42,13 @@ def judge(spark, rows, rules=URL_RULES, redirects=None):
 def test_odd_urls_are_taken_apart_and_the_longest_rule_wins(spark):
     odd = [None, "", "a.net/x", "://", "http://net", "http://net/", "http://internet/", "x://.net/"]
     odd += ["http://A.Example.NET/en/É?x#y", "http://É.example.net/EN/", "http://example.net/en"]
-    odd += ["http://a.net:80/", "http://a.net./", "http://a.org?/fr/", "http://a.org/fr/#/", "a://\n"]
+    odd += ["http://a.net:80/", "http://a.net./", "http://a.org?/fr/", "http://a.org/fr/#/"]
     odd += ["http://badexample.com/de/", "http://a.io/?u=http://b.net/", "?://example.com/de/\nx"]
-    odd += ["http://" + "a." * 20_000 + "net/" + "p" * 50_000]
+    odd += ["a://\n", "http://" + "a." * 20_000 + "net/" + "p" * 50_000]
     found = judge(spark, [(number, url, None) for number, url in enumerate(odd)])
     expected = dict(enumerate(map(by_the_rules, odd)))
-    assert by_key(found, "page_id", "host", "path", "rule") == {n: e[:3] for n, e in expected.items()}
+    parsed = by_key(found, "page_id", "host", "path", "rule")
+    assert parsed == {number: row[:3] for number, row in expected.items()}
     ruled = by_key(found.where("rule IS NOT NULL"), "page_id", "verdict")
     assert ruled == {number: row[3] for number, row in expected.items() if row[2]}
 
@@ -93,7 +94,8 @@ def test_blocks_reach_every_alias_that_is_not_explicitly_allowed(spark):
 
 
 def test_allow_wins_a_tie_and_every_row_gets_a_verdict(spark):
-    rules = [("block", "a.io", "/"), ("allow", "a.io", "/"), ("block", None, "/"), (None, "io", "/")]
+    rules = [("block", "a.io", "/"), ("allow", "a.io", "/")]
+    rules += [("block", None, "/"), (None, "io", "/")]
     rows = [(1, "http://a.io/", None), (1, "http://a.io/", None), (None, "http://b.io/", None)]
     found = rows_of(judge(spark, rows, rules), "page_id", "rule", "verdict")
     assert found == [(None, None, "allow"), (1, "a.io/", "allow"), (1, "a.io/", "allow")]
