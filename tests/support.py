@@ -96,7 +96,7 @@ def run_each(action: Callable, items: Iterable) -> dict[object, Future]:
         return {item: pool.submit(action, item) for item in items}
 
 
-def stop(*_arguments) -> None:
+def stop(*_arguments, **_options) -> None:
     """Stands in for the step at which a job is to break off."""
     raise RuntimeError(STOPPED)
 

@@ -55,4 +55,5 @@ def test_every_lead_is_planned_at_its_score_for_that_hour(spark, messy):
 
 
 def test_no_leads_give_no_plan(spark, messy_rows, tmp_path):
-    assert daily_call_plan(spark, write_tables(tmp_path, {"models": messy_rows["models"]})).isEmpty()
+    folder = write_tables(tmp_path, {"models": messy_rows["models"]})
+    assert daily_call_plan(spark, folder).isEmpty()
