@@ -181,7 +181,11 @@ def feature_vectors(texts: pa.Array, hash_bits: int) -> list[tuple[np.ndarray, n
 
 
 def _occurrences(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the coordinate of every word, stem and pair of words, and of each bias."""
+    """The text and the coordinate of every word, stem and pair of words, and of each bias.
+
+    Pairs have the upper half of the coordinates to themselves. They are so many that a long, clean
+    text would otherwise often hit the weight of a toxic word by chance.
+    """
     found, offsets = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
     which = found.indices.to_numpy()
     words = hash_each(found.dictionary)[which]
@@ -190,14 +194,15 @@ def _occurrences(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarra
     every_text = np.arange(len(texts), dtype=np.int32)
     owner = np.repeat(every_text, np.diff(offsets))
 
-    owners, hashes = [owner, owner], [words, stems]
+    shift, half = 65 - hash_bits, 1 << (hash_bits - 1)
+    singles = (np.maximum(np.int32(hashes >> shift), _BIAS + 1) for hashes in (words, stems))
+    owners, coordinates = [every_text, owner, owner], [np.full_like(every_text, _BIAS), *singles]
     for distance in _DISTANCES:
         together = owner[:-distance] == owner[distance:]
+        pairs = combine(words[:-distance] + distance, words[distance:])[together]
         owners.append(owner[distance:][together])
-        hashes.append(combine(words[:-distance] + distance, words[distance:])[together])
-    coordinates = (np.maximum(np.int32(own >> (64 - hash_bits)), _BIAS + 1) for own in hashes)
-    biases = np.full_like(every_text, _BIAS)
-    return np.concatenate([every_text, *owners]), np.concatenate([biases, *coordinates])
+        coordinates.append(np.int32(pairs >> shift) + half)
+    return np.concatenate(owners), np.concatenate(coordinates)
 
 
 def _count(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
