@@ -79,7 +79,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         private = work.keep(_count_private_shingles(texts, similarity))
         sets = work.keep(
             map_slices(
-                texts.join(private, "doc_id", "left"),
+                texts.join(_hashed(private), "doc_id", "left"),
                 partial(_describe_sets, similarity=similarity),
                 "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>",
             )
@@ -88,8 +88,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         classes = linkable.groupBy("digest").agg(*named(set_id="min(doc_id)", copies="count(*)"))
         classes = work.keep(classes)
         points = linkable.selectExpr("doc_id AS set_id", "n_shingles", "shingles")
-        points = work.keep(points.join(classes.drop("digest"), "set_id"))
-        linked = work.keep(_search_blocks(points, work.keep(_blocks(points, similarity)), similarity))
+        points = work.keep(points.join(_hashed(classes.drop("digest")), "set_id"))
+        members = work.keep(_blocks(points, similarity))
+        linked = work.keep(_search_blocks(points, members, similarity))
 
         roots = connected_components(linked.select("set_id", "lowest_id")).toDF("set_id", "root")
         partners = linked.groupBy("set_id").agg(*named(partners="sum(partners)"))
@@ -114,6 +115,11 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
 
 
+def _hashed(narrow: DataFrame) -> DataFrame:
+    """A narrow table with a row per document, to be joined without sorting the bulky side."""
+    return narrow.hint("shuffle_hash")
+
+
 def _count_private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A lower bound ``n_private`` on the shingles that a document shares with no other."""
     share = min(1.0, _SCREEN_MARGIN * (100 - similarity.percent) / 100 + 0.01)
@@ -199,7 +205,7 @@ def _search_blocks(points: DataFrame, members: DataFrame, similarity: Similarity
         .agg(*named(homes="collect_list(struct(block, parts))"))
     )
     tiles = (
-        points.join(homes, "set_id")
+        points.join(_hashed(homes), "set_id")
         .select("*", F.inline("homes"))
         .selectExpr(
             "*",

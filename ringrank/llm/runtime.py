@@ -33,6 +33,8 @@ class Workspace(Scratch):
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store one step's result, and let go of the shuffle files that led to it."""
+        # A plan outlives the collection that directly follows its job, so that is repeated here.
+        release_shuffles(rows.sparkSession)
         table = super().keep(rows)
         release_shuffles(rows.sparkSession)
         return table
