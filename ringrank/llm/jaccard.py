@@ -13,7 +13,7 @@ One tree cannot hold a corpus, so the join first brings the sets that could be s
 
 A tile returns one row per linked set, never its pairs, and connected components join the tiles'
 groups. Counting links exactly takes time in proportion to their number, spread over the tiles.
-Shingles are compared by 64-bit hashes.
+``near_copy_groups`` finds the same components without that. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ from ringrank.storage.scratch import materialize
 _SCREEN_MARGIN = 1.5
 # What a set costs a tile besides its shingles. This bounds the number of tiny sets in one.
 _SET_OVERHEAD = 1_000
+# From this many parts on, comparing a block with one part first saves more tiles than it adds.
+_CROWDED_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,22 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     and no links. Rows that share an id are one document, that with the greatest text. A row without
     an id has no links and a null component.
     """
+    return _join(docs, similarity, every_link=True)
+
+
+def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``jaccard_join`` without ``n_links``, at linear cost even in a huge, tight group."""
+    return _join(docs, similarity, every_link=False).drop("n_links")
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Of each of the ``near_copy_groups``, the document with the smallest id."""
+    docs = unique_documents(docs)
+    dropped = near_copy_groups(docs, similarity).where("doc_id != component_id")
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+
+
+def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     texts = unique_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     with Workspace(docs.sparkSession) as work:
         private = work.keep(_count_private_shingles(texts, similarity))
@@ -90,7 +108,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         points = linkable.selectExpr("doc_id AS set_id", "n_shingles", "shingles")
         points = work.keep(points.join(_hashed(classes.drop("digest")), "set_id"))
         members = work.keep(_blocks(points, similarity))
-        linked = work.keep(_search_blocks(points, members, similarity))
+        if every_link:
+            linked = work.keep(_search_blocks(points, members, similarity))
+        else:
+            linked = _connect_blocks(points, members, similarity, work)
 
         roots = connected_components(linked.select("set_id", "lowest_id")).toDF("set_id", "root")
         partners = linked.groupBy("set_id").agg(*named(partners="sum(partners)"))
@@ -108,13 +129,6 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         )
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each component of ``jaccard_join``, the document with the smallest id."""
-    docs = unique_documents(docs)
-    dropped = jaccard_join(docs, similarity).where("doc_id != component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
-
-
 def _hashed(narrow: DataFrame) -> DataFrame:
     """A narrow table with a row per document, to be joined without sorting the bulky side."""
     return narrow.hint("shuffle_hash")
@@ -195,22 +209,64 @@ def _blocks(points: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _search_blocks(points: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked set: the ``lowest_id`` it reaches there, and its ``partners`` there."""
-    parts = f"ceil(sum(n_shingles + {_SET_OVERHEAD}) / {similarity.part_shingles})"
-    blocks = members.groupBy("block").agg(*named(n="count(*)", parts=f"least({parts}, count(*))"))
+def _connect_blocks(
+    points: DataFrame, members: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """As much of ``_search_blocks`` as it takes to give the same components.
+
+    A crowded block is first compared with just one of its parts. The sets that this puts into its
+    largest component need not be compared with each other, so only the rest is compared with all.
+    """
+    sizes = members.groupBy("block").agg(*named(crowd=_parts("true", similarity)))
+    sizes = work.keep(sizes.where(f"crowd >= {_CROWDED_PARTS}"))
+    if sizes.isEmpty():
+        return work.keep(_search_blocks(points, members, similarity))
+    crowded = skew_join(members, sizes, "block")
+    first = work.keep(_search_blocks(points, crowded, similarity, "pmod(hash(set_id), crowd) = 0"))
+
+    roots = connected_components(first.select("set_id", "lowest_id")).toDF("set_id", "root")
+    rooted = members.join(roots, "set_id", "left")
+    groups = crowded.join(roots, "set_id").groupBy("block", "root").count()
+    largest = groups.groupBy("block").agg(*named(largest="max_by(root, struct(count, root))"))
+    rooted = work.keep(skew_join(rooted, largest, "block", "left"))
+    rest = _search_blocks(points, rooted, similarity, "(root = largest) IS NOT TRUE")
+    return first.union(work.keep(rest))
+
+
+def _parts(condition: str, similarity: Similarity) -> str:
+    """SQL for the number of parts that the members of a block which meet a condition need."""
+    volume = f"sum(if({condition}, n_shingles + {_SET_OVERHEAD}, 0))"
+    return f"least(ceil({volume} / {similarity.part_shingles}), count_if({condition}))"
+
+
+def _search_blocks(
+    points: DataFrame, members: DataFrame, similarity: Similarity, is_open: str = "true"
+) -> DataFrame:
+    """Per tile and linked set: the ``lowest_id`` it reaches there, and its ``partners`` there.
+
+    Args:
+        is_open: A condition on ``members``. A pair is compared only if one of the two meets it.
+    """
+    members = members.selectExpr("set_id", "n_shingles", "block", f"{is_open} AS open")
+    open_parts, other_parts = _parts("open", similarity), _parts("NOT open", similarity)
+    blocks = members.groupBy("block").agg(
+        *named(n="count(*)", open_parts=open_parts, parts=f"{open_parts} + {other_parts}")
+    )
     homes = (
-        skew_join(members, blocks.where("n > 1"), "block")
+        skew_join(members, blocks.where("n > 1 AND open_parts > 0"), "block")
         .groupBy("set_id")
-        .agg(*named(homes="collect_list(struct(block, parts))"))
+        .agg(*named(homes="collect_list(struct(block, open, open_parts, parts))"))
     )
+    own_part = """if(open,
+        pmod(xxhash64(set_id), open_parts),
+        open_parts + pmod(xxhash64(set_id), parts - open_parts))"""
     tiles = (
         points.join(_hashed(homes), "set_id")
         .select("*", F.inline("homes"))
         .selectExpr(
             "*",
-            "pmod(xxhash64(set_id), parts) AS part",
-            "explode(sequence(0, parts - 1)) AS other_part",
+            f"{own_part} AS part",
+            "explode(sequence(0, if(open, parts, open_parts) - 1)) AS other_part",
         )
         .select(
             "block",

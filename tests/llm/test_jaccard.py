@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from ringrank.llm import jaccard
 from ringrank.llm.corpus import read_table
-from ringrank.llm.jaccard import Similarity, drop_near_copies, jaccard_join
+from ringrank.llm.jaccard import Similarity, drop_near_copies, jaccard_join, near_copy_groups
 from ringrank.llm.queries import ngram_jaccard_join, sql_definition
 from ringrank.llm.rtree import RTree, count_vectors
+from ringrank.storage.scratch import materialize
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -41,6 +43,23 @@ def test_links_and_components_match_all_pairs_however_blocks_are_cut(spark, part
     assert_same_table(found, run_definition(sql_definition("shingle_components"), docs))
 
 
+def test_groups_are_exact_without_comparing_a_large_one_with_itself(spark, monkeypatch):
+    tight = [edited(prose(200, "tight"), 1, number) for number in range(300)]
+    docs = documents(spark, enumerate([*hard_texts(), *tight]))
+    search, verified = jaccard._search_blocks, []
+
+    def search_and_count(*arguments):
+        found = materialize(search(*arguments))
+        verified.append(found.selectExpr("coalesce(sum(partners), 0)").first()[0])
+        return found
+
+    monkeypatch.setattr(jaccard, "_search_blocks", search_and_count)
+    groups = near_copy_groups(docs, Similarity(part_shingles=15_000))
+    expected = run_definition(sql_definition("shingle_components"), docs)
+    assert_same_table(groups, expected.drop(["n_links"]))
+    assert sum(verified) < expected["n_links"].to_numpy().sum() / 4
+
+
 def test_the_query_matches_sql(spark):
     folder = sample_folder("sf0.01")
     docs = read_table(spark, folder, "documents")
