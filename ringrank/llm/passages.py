@@ -116,14 +116,15 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
         )
         listed = work.keep(listed)
         spans = listed.selectExpr("doc_id", "passages.start AS starts", "passages.end AS ends")
-        schema = "doc_id bigint, removed_words bigint, remainder string"
+        schema = "doc_id bigint, removed_words bigint, remainder binary"
         cuts = map_slices(involved.join(spans, "doc_id"), _cut_texts, schema)
+        cuts = cuts.withColumn("remainder", F.col("remainder").cast("string"))
         return rows.join(materialize(cuts.join(listed, "doc_id")), "doc_id", "left")
 
 
 def _search(docs: DataFrame, rules: PassageRules, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The passages, and the texts of the documents that any chain touches."""
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text").dropna()
     schema = "doc_id bigint, start int, seed bigint, offered boolean"
     seeds = work.keep(map_slices(texts, partial(_pick_seeds, rules=rules), schema))
     origins = work.keep(
@@ -250,14 +251,14 @@ def _join_pages(pages: Sequence[dict], side: int) -> tuple[int, list[int]]:
 def _cut_texts(batch: pa.RecordBatch) -> Sequence:
     def remainders() -> Iterator[tuple]:
         for doc_id, text, starts, ends in _rows(batch):
-            data = np.frombuffer(text.encode(), np.uint8)
+            data = np.frombuffer(text, np.uint8)
             word_starts, _ = word_spans(data, np.array([0]))
             stays = np.ones(len(word_starts), bool)
             for start, end in zip(starts, ends, strict=True):
                 stays[start:end] = False
             lengths = np.diff(word_starts, prepend=0, append=len(data))
             remainder = data[np.repeat(np.append(stays.any(), stays), lengths)]
-            yield doc_id, np.count_nonzero(~stays), remainder.tobytes().decode()
+            yield doc_id, np.count_nonzero(~stays), remainder.tobytes()
 
     return _columns(remainders(), 3)
 

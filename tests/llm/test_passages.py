@@ -95,6 +95,13 @@ def test_a_document_that_loses_every_word_goes_and_odd_ids_are_defined(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, text), (1, text), (3, "end"), (4, "")]
 
 
+def test_bytes_that_are_not_unicode_survive(spark):
+    # The byte FF is put in on purpose; it is never valid UTF-8.
+    docs = documents(spark, [(1, prose(60, 0)), (2, prose(60, 0))])
+    docs = docs.selectExpr("doc_id", "concat(string(X'FF'), doc_id, ' ', text) AS text")
+    assert report_passages(docs).where("doc_id = 2").selectExpr("hex(text)").first()[0] == "FF3220"
+
+
 def test_an_empty_table(spark):
     assert find_passages(documents(spark, [])).isEmpty()
 
