@@ -118,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     erase = add("erase_contacts", _erase_contacts, _erase_contacts)
     erase.add_argument("--store", required=True, help="the folder of the stored records")
     erase.add_argument("--requests", required=True, help="a Parquet table of contact_id")
+    commands.choices["refresh_lead_snapshot"].add_argument(
+        "--changed", help="a Parquet table with the contact_id of every changed contact"
+    )
     sync = commands.choices["sync_lead_scores"]
     for command in (several, merge, sync):
         command.add_argument("--as-of", default=argparse.SUPPRESS, **_OPTIONS["as_of"])
@@ -170,7 +173,10 @@ def _run_stream(sources: Sources, args: argparse.Namespace) -> DataFrame:
 
 def _apply_load(sources: Sources, args: argparse.Namespace) -> DataFrame:
     store = args.job(sources.spark, args.store)
-    return store.apply(args.load, sources, **_given(store.apply, args))
+    options = _given(store.apply, args)
+    if getattr(args, "changed", None):
+        options["changed"] = sources.spark.read.parquet(args.changed)
+    return store.apply(args.load, sources, **options)
 
 
 def _merge_scores(sources: Sources, args: argparse.Namespace) -> DataFrame:

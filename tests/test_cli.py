@@ -105,6 +105,23 @@ def test_a_load(run, tmp_path):
     assert run("upsert_call_facts", "--store", tmp_path / "store", "--load", "monday").count() == 6
 
 
+def test_a_load_of_the_score_store(run, tmp_path):
+    scores = run("sync_lead_scores", "--store", tmp_path / "store", "--load", "monday", *AS_OF)
+    assert by_key(scores, "contact_id", "score_final") == EXPECTED_SCORES
+
+
+def test_an_erasure(spark, run, tmp_path):
+    spark.range(3, 4).toDF("contact_id").write.parquet(str(tmp_path / "asked"))
+    report = run("erase_contacts", "--store", tmp_path / "kept", "--requests", tmp_path / "asked")
+    erased = by_key(report.where("rows_erased > 0"), "table_name", "rows_after")
+    assert erased == {
+        "contacts": 3,
+        "v_call_logs": 6,
+        "v_call_originator_logs": 6,
+        "v_call_dial_logs": 6,
+    }
+
+
 def test_a_stream(run, tmp_path):
     (tmp_path / "inbox").mkdir()
     contacts = arrow_table("contacts", WORKED_EXAMPLE["contacts"])
