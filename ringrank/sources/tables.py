@@ -47,6 +47,7 @@ class Sources:
     locations: Mapping[str, str] = dataclasses.field(default_factory=dict)
     replacements: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
     resolved_calls: DataFrame | None = None
+    _verified: set[tuple[str, str]] = dataclasses.field(default_factory=set, repr=False)
 
     def __post_init__(self) -> None:
         unknown = sorted({*self.locations, *self.replacements} - ROLES.keys())
@@ -132,6 +133,8 @@ class Sources:
         label = self.locations.get(role, ROLES[role].name)
         if role == "contacts" and self._has_statuses:
             schema = schema.replace("contact_status string, ", "")
+        if "/" in location and (location, schema) in self._verified:
+            return self.spark.read.schema(schema).parquet(location)
         try:
             table, found = _open(self.spark, location, schema)
         except AnalysisException as error:
@@ -144,6 +147,7 @@ class Sources:
         ]
         if problems:
             raise SourceError("; ".join(problems))
+        self._verified.add((location, schema))
         return table if "/" in location else table.select(*column_names(schema))
 
 

@@ -13,7 +13,7 @@ from ringrank.plans.sketches import (
     approx_rolling_reach,
     approx_talk_quantiles,
 )
-from tests.support import by_key, run_sql, sample_folder
+from tests.support import AS_OF, by_key, run_sql, sample_folder
 
 
 @pytest.fixture(params=["odd rows", "sample"])
@@ -70,7 +70,7 @@ def test_frequent_callers(spark, location):
 
 def test_score_cutoffs(spark, location):
     scores = sorted(run_sql(sql_definition("score_leads"), location)["score_final"].to_pylist())
-    found = sorted(approx_score_cutoffs(spark, location).collect())
+    found = sorted(approx_score_cutoffs(spark, location, as_of=AS_OF).collect())
     assert [row[:2] for row in found] == [(percentile, len(scores)) for percentile in range(1, 100)]
     for row in found:
         assert holds_a_position_near(scores, row.cutoff, row.score_percentile / 100, error=0.001)
