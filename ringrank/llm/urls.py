@@ -30,7 +30,7 @@ def address(url: str) -> str:
 
 
 def declared_targets(html: str) -> str:
-    """The references in a page's canonical links and refresh redirects, as written.
+    """The targets of a page's canonical links and refresh redirects, as written.
 
     Tags inside comments and scripts do not count.
     """
@@ -40,21 +40,21 @@ def declared_targets(html: str) -> str:
     return f"array_remove(transform({tags}, tag -> {target}), '')"
 
 
-def resolve(base: str, reference: str) -> str:
-    """The absolute URL that ``reference`` means on the page at ``base``."""
-    own_path = f"regexp_extract({reference}, '^[^?#]*', 0)"
+def resolve(base: str, link: str) -> str:
+    """The absolute URL that ``link`` means on the page at ``base``."""
+    own_path = f"regexp_extract({link}, '^[^?#]*', 0)"
     folder = f"coalesce(nullif(regexp_extract({path(base)}, '(?s)^.*/', 0), ''), '/')"
-    joined = f"concat(if(startswith({reference}, '/'), '', {folder}), {own_path})"
+    joined = f"concat(if(startswith({link}, '/'), '', {folder}), {own_path})"
     steps = rf"split(substr(regexp_replace({joined}, r'(/\.\.?)$', '$1/'), 2), '/')"
     walked = f"""aggregate({steps}, '', (so_far, step) -> CASE step
         WHEN '.' THEN so_far
         WHEN '..' THEN regexp_replace(so_far, '/[^/]*$', '')
         ELSE concat(so_far, '/', step) END)"""
-    rest = f"substr({reference}, length({own_path}) + 1)"
+    rest = f"substr({link}, length({own_path}) + 1)"
     return f"""CASE
-        WHEN {reference} RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN {reference}
-        WHEN startswith({reference}, '//') THEN concat('https:', {reference})
-        WHEN startswith({reference}, '#') OR {reference} = '' THEN {base}
-        WHEN startswith({reference}, '?')
-            THEN concat('https://', {host(base)}, {path(base)}, {reference})
+        WHEN {link} RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN {link}
+        WHEN startswith({link}, '//') THEN concat('https:', {link})
+        WHEN startswith({link}, '#') OR {link} = '' THEN {base}
+        WHEN startswith({link}, '?')
+            THEN concat('https://', {host(base)}, {path(base)}, {link})
         ELSE concat('https://', {host(base)}, {walked}, {rest}) END"""

@@ -101,12 +101,12 @@ def test_allow_wins_a_tie_and_every_row_gets_a_verdict(spark):
     assert found == [(None, None, "allow"), (1, "a.io/", "allow"), (1, "a.io/", "allow")]
 
 
-def test_references_resolve_as_in_a_browser(spark):
-    references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y#s", ".", "..", "../g", "../../../g"]
+def test_links_resolve_as_in_a_browser(spark):
+    links = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y#s", ".", "..", "../g", "../../../g"]
     bases = ["https://a/b/c/d?q", "https://a/b/", "https://a"]
-    pairs = [(base, reference) for base in bases for reference in references]
-    table = literal_table(spark, pairs, "base string, reference string")
-    found = table.selectExpr(urls.resolve("base", "reference")).collect()
+    pairs = [(base, link) for base in bases for link in links]
+    table = literal_table(spark, pairs, "base string, link string")
+    found = table.selectExpr(urls.resolve("base", "link")).collect()
     assert [url for (url,) in found] == [urljoin(*pair) for pair in pairs]
 
 
