@@ -1,7 +1,7 @@
 """A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams.
 
-Training is parallel by iterative parameter mixing (McDonald et al., NAACL 2010). In each epoch the
-examples are dealt into shards, every shard runs FTRL-proximal from the same state, and Spark
+Training is parallel by iterative parameter mixing (McDonald et al., NAACL 2010). The examples are
+dealt into shards once. In each epoch every shard runs FTRL-proximal from the same state, and Spark
 averages what they learnt. The weights that survive the L1 penalty are the whole model. It is
 broadcast, and scoring is one pass without a shuffle.
 """
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from ringrank.functions.columns import named
 from ringrank.llm.arrays import flat_bytes
 from ringrank.llm.ftrl import Ftrl, sigmoid
-from ringrank.llm.runtime import map_slices, release_shuffles, slices
+from ringrank.llm.runtime import Workspace, map_slices, slices
 from ringrank.llm.words import ALPHANUMERIC, combine, hash_each, split_words
 from ringrank.sources.literals import literal_table
-from ringrank.storage.scratch import Scratch
 from ringrank.workers import ship_package
 
 logger = logging.getLogger(__name__)
@@ -121,16 +120,19 @@ def train_toxicity(
         .limit(training.max_examples)
     )
     state = np.zeros((2, 1 << training.hash_bits), np.float32)
-    with Scratch(spark) as scratch:
-        examples = docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id")
-        examples = scratch.keep(examples)
+    with Workspace(spark) as work, Workspace(spark) as states:
+        examples = work.keep(docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id"))
         count, classes = examples.selectExpr("count(*)", "count(DISTINCT toxic)").first()
         if classes < 2:
             logger.warning("the %d examples do not include both toxic and clean texts", count)
         shards = max(1, math.ceil(count / training.shard_examples))
-        for epoch in range(training.epochs):
-            release_shuffles(spark)
-            state = _epoch(examples, state, shards, epoch, training)
+        shard = F.expr(f"int(pmod(xxhash64(doc_id, text), {shards}))")
+        dealt = examples.repartitionById(shards, shard).persist()
+        try:
+            for epoch in range(training.epochs):
+                state = _epoch(dealt, state, epoch, training, states)
+        finally:
+            dealt.unpersist()
     weights = training.rule.weights(*state)
     if classes == 2:
         # Counting toxic examples several times has multiplied all odds by as much.
@@ -140,10 +142,10 @@ def train_toxicity(
 
 
 def _epoch(
-    examples: DataFrame, state: np.ndarray, shards: int, epoch: int, training: Training
+    dealt: DataFrame, state: np.ndarray, epoch: int, training: Training, states: Workspace
 ) -> np.ndarray:
-    """The mean of the states that the shards reach in one pass each."""
-    start = examples.sparkSession.sparkContext.broadcast(state)
+    """The mean of the states that the partitions of ``dealt`` reach in one pass each."""
+    start = dealt.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = start.value.copy()
@@ -159,15 +161,13 @@ def _epoch(
         mean = np.mean(values, axis=0, dtype=np.float64).astype(np.float32)
         return pa.table({"block": block["block"][:1], "values": [mean.tobytes()]})
 
-    order, schema = F.expr(f"xxhash64({epoch}, doc_id, text)"), "block bigint, values binary"
-    mixed = (
-        examples.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
-        .sortWithinPartitions(order)
+    schema = "block bigint, values binary"
+    mixed = states.supersede(
+        dealt.sortWithinPartitions(F.expr(f"xxhash64({epoch}, doc_id, crc32(binary(text)))"))
         .mapInArrow(learn, schema)
         .groupBy("block")
         .applyInArrow(average, schema)
-        .toArrow()
-    )
+    ).toArrow()
     start.destroy()
     data, _ = flat_bytes(mixed.sort_by("block")["values"].combine_chunks())
     return data.view(np.float32).reshape(state.shape)
