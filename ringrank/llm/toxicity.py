@@ -120,6 +120,7 @@ def train_toxicity(
         .limit(training.max_examples)
     )
     state = np.zeros((2, 1 << training.hash_bits), np.float32)
+    weights = np.zeros_like(state[0])
     with Workspace(spark) as work, Workspace(spark) as states:
         examples = work.keep(docs.selectExpr("doc_id", _TEXT).join(F.broadcast(chosen), "doc_id"))
         count, classes = examples.selectExpr("count(*)", "count(DISTINCT toxic)").first()
@@ -129,11 +130,12 @@ def train_toxicity(
         shard = F.expr(f"int(pmod(xxhash64(doc_id, text), {shards}))")
         dealt = examples.repartitionById(shards, shard).persist()
         try:
-            for epoch in range(training.epochs):
+            for epoch in range(training.epochs if count else 0):
                 state = _epoch(dealt, state, epoch, training, states)
+                # The mean over all epochs but the first depends less on the last few examples.
+                weights += (training.rule.weights(*state) - weights) / max(epoch, 1)
         finally:
             dealt.unpersist()
-    weights = training.rule.weights(*state)
     if classes == 2:
         # Counting toxic examples several times has multiplied all odds by as much.
         weights[_BIAS] -= math.log(training.rule.positive_weight)
