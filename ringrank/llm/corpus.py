@@ -26,6 +26,14 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """A table with a row per document, for a join that does not sort the texts on its other side.
+
+    It grows with the corpus, so it is never broadcast, and the plan is the same at every size.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``: of rows that share one, that with the greatest text.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.llm.corpus import WHITE_SPACE, let, unique_documents
+from ringrank.llm.corpus import WHITE_SPACE, hashed, let, unique_documents
 from ringrank.operators.joins import skew_join
 from ringrank.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that ``find_copies`` keeps. Rows that share an id become one first."""
     docs = unique_documents(docs)
     dropped = find_copies(docs.where("doc_id IS NOT NULL")).where("NOT kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+    return docs.join(hashed(dropped.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
 
 
 def merge_digests(digests: DataFrame, fan_in: int, run_entries: int) -> DataFrame:

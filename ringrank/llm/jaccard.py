@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
 from ringrank.llm.arrays import offsets_of
-from ringrank.llm.corpus import unique_documents
+from ringrank.llm.corpus import hashed, unique_documents
 from ringrank.llm.rtree import RTree, count_vectors, is_similar
 from ringrank.llm.runtime import Workspace, map_slices
 from ringrank.llm.words import hash_grams, hash_words
@@ -88,7 +88,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Of each of the ``near_copy_groups``, the document with the smallest id."""
     docs = unique_documents(docs)
     dropped = near_copy_groups(docs, similarity).where("doc_id != component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+    return docs.join(hashed(dropped.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
 
 
 def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
@@ -97,7 +97,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFram
         private = work.keep(_count_private_shingles(texts, similarity))
         sets = work.keep(
             map_slices(
-                texts.join(_hashed(private), "doc_id", "left"),
+                texts.join(hashed(private), "doc_id", "left"),
                 partial(_describe_sets, similarity=similarity),
                 "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>",
             )
@@ -106,7 +106,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFram
         classes = linkable.groupBy("digest").agg(*named(set_id="min(doc_id)", copies="count(*)"))
         classes = work.keep(classes)
         points = linkable.selectExpr("doc_id AS set_id", "n_shingles", "shingles")
-        points = work.keep(points.join(_hashed(classes.drop("digest")), "set_id"))
+        points = work.keep(points.join(hashed(classes.drop("digest")), "set_id"))
         members = work.keep(_blocks(points, similarity))
         if every_link:
             linked = work.keep(_search_blocks(points, members, similarity))
@@ -129,11 +129,6 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFram
         )
 
 
-def _hashed(narrow: DataFrame) -> DataFrame:
-    """A narrow table with a row per document, to be joined without sorting the bulky side."""
-    return narrow.hint("shuffle_hash")
-
-
 def _count_private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A lower bound ``n_private`` on the shingles that a document shares with no other."""
     share = min(1.0, _SCREEN_MARGIN * (100 - similarity.percent) / 100 + 0.01)
@@ -261,7 +256,7 @@ def _search_blocks(
         pmod(xxhash64(set_id), open_parts),
         open_parts + pmod(xxhash64(set_id), parts - open_parts))"""
     tiles = (
-        points.join(_hashed(homes), "set_id")
+        points.join(hashed(homes), "set_id")
         .select("*", F.inline("homes"))
         .selectExpr(
             "*",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ringrank.functions.columns import named
 from ringrank.llm.arrays import binary_array, expand
 from ringrank.llm.chaining import Match, align, find_chains, merge_seeds, similar_stretches
-from ringrank.llm.corpus import unique_documents
+from ringrank.llm.corpus import hashed, unique_documents
 from ringrank.llm.runtime import Workspace, map_slices
 from ringrank.llm.words import combine, hash_grams, hash_words, word_spans
 from ringrank.operators.joins import skew_join
@@ -146,7 +146,7 @@ def _search(docs: DataFrame, rules: PassageRules, work: Workspace) -> tuple[Data
     chains = work.keep(map_slices(pairs, partial(_chain_pairs, rules=rules), schema, "starts"))
 
     ids = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
-    involved = work.keep(texts.join(ids, "doc_id", "left_semi"))
+    involved = work.keep(texts.join(hashed(ids), "doc_id", "left_semi"))
     fetched = _with_pages(chains, involved, rules.min_words)
     passages = map_slices(fetched, partial(_align_chains, rules=rules), _PASSAGES, "pages")
     return passages.distinct(), involved

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.llm.corpus import WHITE_SPACE, let
+from ringrank.llm.corpus import WHITE_SPACE, hashed, let
 from ringrank.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from ringrank.operators.joins import skew_join
 from ringrank.storage.scratch import Scratch, materialize
@@ -75,7 +75,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that ``judge_quality`` keeps."""
     rejected = _judge(docs, rules).where("NOT kept").selectExpr("struct(doc_id, content) AS key")
     rows = docs.selectExpr(f"struct(doc_id, {_CONTENT} AS content) AS key", "struct(*) AS row")
-    return rows.join(materialize(rejected.distinct()), "key", "left_anti").select("row.*")
+    return rows.join(hashed(materialize(rejected.distinct())), "key", "left_anti").select("row.*")
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
