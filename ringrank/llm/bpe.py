@@ -19,6 +19,7 @@ import numpy as np
 from ringrank.llm.arrays import offsets_of
 
 _MEMO_BITS = 21
+_RESULT_BITS = 22
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 # Advancing fewer pieces than this by array operations is slower than a plain loop over each.
 _FEWEST_ABREAST = 64
@@ -28,18 +29,18 @@ class Memo:
     """The remembered results of a function between small whole numbers, in a fixed space."""
 
     def __init__(self, compute: Callable[[int], int]):
-        self.one = lru_cache(maxsize=1 << 17)(compute)
-        self._slots = np.full(1 << _MEMO_BITS, -1, [("key", np.int64), ("value", np.int64)])
+        self.one = lru_cache(maxsize=1 << 15)(compute)
+        self._slots = np.full(1 << _MEMO_BITS, -1, np.int64)
 
     def many(self, keys: np.ndarray) -> np.ndarray:
-        """The result for each key. A key has one slot, and pushes out whatever was there."""
+        """The result for each key. Both share one slot, and push out whatever was there."""
         slots = (keys.view(np.uint64) * _SCATTER >> (64 - _MEMO_BITS)).view(np.int64)
         found = self._slots.take(slots)
-        missing = np.flatnonzero(found["key"] != keys)
+        missing = np.flatnonzero(found >> _RESULT_BITS != keys)
         if len(missing):
-            found[missing] = [(key, self.one(key)) for key in keys[missing].tolist()]
+            found[missing] = [key << _RESULT_BITS | self.one(key) for key in keys[missing].tolist()]
             self._slots[slots[missing]] = found[missing]
-        return found["value"]
+        return found & ((1 << _RESULT_BITS) - 1)
 
 
 class BytePairModel:
@@ -64,6 +65,8 @@ class BytePairModel:
         # A state of the automaton is the longest suffix of the input that begins some token. The
         # tokens that end there are its longest match, and each match's next shorter one.
         starts = {text[:end] for text in self._tokens for end in range(len(text) + 1)}
+        if max(len(starts), 4 * self._stride) >> _RESULT_BITS:
+            raise ValueError("the vocabulary is too large")
         self._state_texts = sorted(starts)
         self._states = {text: state for state, text in enumerate(self._state_texts)}
         self._longest = np.array([self._longest_match(text) for text in self._state_texts])

@@ -54,6 +54,8 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, bulk):
             yield pa.record_batch(list(work(batch)), schema=layout)
+        # The worker lives on beside the executor's next tasks, which may need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
