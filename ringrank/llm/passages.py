@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,8 @@ class PassageRules:
         seed_words: Words per seed.
         window: Of this many neighbouring k-mers, at least one is a seed.
         gap_cost: What a chain pays per word between seeds, against a gain of 1 per word in them.
+        passes: All seeds are joined, in this many turns. The executors' disks hold the shuffle of
+            only one turn at a time. It never changes the result.
     """
 
     min_words: int = 50
@@ -58,10 +60,13 @@ class PassageRules:
     seed_words: int = 8
     window: int = 8
     gap_cost: float = 0.1
+    passes: int = 2
 
     def __post_init__(self) -> None:
         if self.seed_words + self.window - 1 > self.min_words or not 0 < self.min_identity <= 1:
             raise ValueError("a passage must hold a window of seeds, and identity must be a share")
+        if self.passes < 1:
+            raise ValueError("the seeds need at least one pass")
 
     @property
     def min_chain(self) -> int:
@@ -125,18 +130,8 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
 def _search(docs: DataFrame, rules: PassageRules, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The passages, and the texts of the documents that any chain touches."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text").dropna()
-    schema = "doc_id bigint, start int, seed bigint, offered boolean"
-    seeds = work.keep(map_slices(texts, partial(_pick_seeds, rules=rules), schema))
-    origins = work.keep(
-        seeds.where("offered")
-        .groupBy("seed")
-        .agg(*named(source_id="min(doc_id)", source_start="min_by(start, doc_id)", n="count(*)"))
-        .where("n > 1")
-        .drop("n")
-    )
     pairs = (
-        skew_join(seeds, origins, "seed")
-        .where("doc_id > source_id")
+        _shared_seeds(texts, rules, work)
         .groupBy("doc_id", "source_id")
         .agg(*named(seeds="collect_list(struct(start, source_start))"))
         .selectExpr("doc_id", "source_id", "seeds.start AS starts", "seeds.source_start AS sources")
@@ -152,6 +147,23 @@ def _search(docs: DataFrame, rules: PassageRules, work: Workspace) -> tuple[Data
     return passages.distinct(), involved
 
 
+def _shared_seeds(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
+    """Each seed that an earlier document has too: its ``start``, and where it first occurs."""
+
+    def match(seeds: DataFrame, steps: Workspace) -> DataFrame:
+        first = named(source_id="min(doc_id)", source_start="min_by(start, doc_id)", n="count(*)")
+        origins = seeds.where("offered").groupBy("seed").agg(*first).where("n > 1").drop("n")
+        later = skew_join(seeds, steps.keep(origins), "seed").where("doc_id > source_id")
+        return work.keep(later.select("doc_id", "start", "source_id", "source_start"))
+
+    schema = "doc_id bigint, start int, seed bigint, offered boolean"
+    with Workspace(texts.sparkSession) as steps:
+        seeds = steps.keep(map_slices(texts, partial(_pick_seeds, rules=rules), schema))
+        turn = F.pmod("seed", F.lit(rules.passes))
+        matched = [match(seeds.where(turn == number), steps) for number in range(rules.passes)]
+    return reduce(DataFrame.union, matched)
+
+
 def _pick_seeds(batch: pa.RecordBatch, rules: PassageRules) -> Sequence:
     """The seeds of each text.
 

@@ -6,7 +6,12 @@ from hypothesis import strategies as st
 
 from ringrank.llm.chaining import Match, merge_seeds, score_chains
 from ringrank.llm.corpus import read_table
-from ringrank.llm.passages import drop_repeated_passages, find_passages, report_passages
+from ringrank.llm.passages import (
+    PassageRules,
+    drop_repeated_passages,
+    find_passages,
+    report_passages,
+)
 from ringrank.llm.queries import substring_dedup
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, with_clashes, words
 from tests.support import sample_folder
@@ -70,6 +75,15 @@ def test_case_and_spacing_do_not_hide_a_passage_and_the_rest_keeps_its_bytes(rep
     assert report[108].text == "é\t漢 \U0001f600 "
 
 
+def test_the_number_of_passes_does_not_change_the_passages(spark, report):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *PLANTED.items()])
+    at_once = find_passages(docs, PassageRules(passes=1))
+    in_turns = [(doc_id, *passage) for doc_id, row in report.items() for passage in row.passages]
+    assert rows_of(at_once, "*") == sorted(in_turns)
+    with pytest.raises(ValueError, match="pass"):
+        PassageRules(passes=0)
+
+
 def test_the_query_removes_what_a_search_for_every_long_repeat_finds(spark):
     folder = sample_folder("sf0.01")
     found = {row.doc_id: row.passages for row in substring_dedup(spark, folder).collect()}
