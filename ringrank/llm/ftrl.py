@@ -28,9 +28,9 @@ class Ftrl:
         positive_weight: How many times an example of the rare class 1 counts.
     """
 
-    alpha: float = 2.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 30.0
+    l1: float = 20.0
     l2: float = 0.1
     positive_weight: float = 3.0
 
