@@ -6,14 +6,17 @@
    passage in a million documents gives a million matches, not their square.
 3. The seeds of each pair of documents are chained, and chains that are too short are forgotten.
 4. The pages of words that a chain touches are fetched from both documents and aligned.
+5. Seeds may first occur in documents that hold too little of a passage. So wherever shared seeds
+   follow each other closely, every run of ``min_words`` words is hashed, and those that are not
+   wholly cut yet are joined with their own first occurrence.
 
-The first occurrence of a passage always stays. A passage is missed if so many of its seeds first
-occur in other documents, each with too little of it, that half a passage's length of chain is not
-left.
+The first occurrence of a passage always stays. Every run of ``min_words`` words that an earlier
+document has word for word is found. An edited copy is found only through a chain of seeds.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.llm.arrays import binary_array, expand
+from ringrank.llm.arrays import binary_array, expand, offsets_of
 from ringrank.llm.chaining import Match, align, find_chains, merge_seeds, similar_stretches
 from ringrank.llm.corpus import hashed, unique_documents
 from ringrank.llm.runtime import Workspace, map_slices
@@ -128,10 +131,11 @@ def _with_cuts(docs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _search(docs: DataFrame, rules: PassageRules, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The passages, and the texts of the documents that any chain touches."""
+    """The passages, and the texts of the documents that may have or supply one."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text").dropna()
+    shared = _shared_seeds(texts, rules, work)
     pairs = (
-        _shared_seeds(texts, rules, work)
+        shared.where("doc_id > source_id")
         .groupBy("doc_id", "source_id")
         .agg(*named(seeds="collect_list(struct(start, source_start))"))
         .selectExpr("doc_id", "source_id", "seeds.start AS starts", "seeds.source_start AS sources")
@@ -140,21 +144,27 @@ def _search(docs: DataFrame, rules: PassageRules, work: Workspace) -> tuple[Data
     schema = "doc_id bigint, source_id bigint, chain_id int, matches array<array<int>>"
     chains = work.keep(map_slices(pairs, partial(_chain_pairs, rules=rules), schema, "starts"))
 
-    ids = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
+    seeded = shared.groupBy("doc_id").agg(*named(starts="collect_list(start)"))
+    schema = "doc_id bigint, regions array<array<int>>"
+    regions = work.keep(map_slices(seeded, partial(_find_regions, rules=rules), schema, "starts"))
+
+    ids = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+    ids = ids.union(regions.select("doc_id")).distinct()
     involved = work.keep(texts.join(hashed(ids), "doc_id", "left_semi"))
     fetched = _with_pages(chains, involved, rules.min_words)
     passages = map_slices(fetched, partial(_align_chains, rules=rules), _PASSAGES, "pages")
-    return passages.distinct(), involved
+    aligned = work.keep(passages.distinct())
+    return aligned.union(_exact_repeats(involved, regions, aligned, rules, work)), involved
 
 
 def _shared_seeds(texts: DataFrame, rules: PassageRules, work: Workspace) -> DataFrame:
-    """Each seed that an earlier document has too: its ``start``, and where it first occurs."""
+    """Each seed that another document has too: its ``start``, and where it first occurs."""
 
     def match(seeds: DataFrame, steps: Workspace) -> DataFrame:
         first = named(source_id="min(doc_id)", source_start="min_by(start, doc_id)", n="count(*)")
         origins = seeds.where("offered").groupBy("seed").agg(*first).where("n > 1").drop("n")
-        later = skew_join(seeds, steps.keep(origins), "seed").where("doc_id > source_id")
-        return work.keep(later.select("doc_id", "start", "source_id", "source_start"))
+        shared = skew_join(seeds, steps.keep(origins), "seed")
+        return work.keep(shared.select("doc_id", "start", "source_id", "source_start"))
 
     schema = "doc_id bigint, start int, seed bigint, offered boolean"
     with Workspace(texts.sparkSession) as steps:
@@ -260,6 +270,104 @@ def _join_pages(pages: Sequence[dict], side: int) -> tuple[int, list[int]]:
     return own[0]["page"] * _PAGE_WORDS, words.tolist()
 
 
+def _find_regions(batch: pa.RecordBatch, rules: PassageRules) -> Sequence:
+    """The spans of words that are long enough for a passage and have a shared seed in each window.
+
+    Equal words give equal seeds, so both sides of every exact repeat lie within such a span.
+    """
+
+    def regions() -> Iterator[tuple]:
+        for doc_id, starts in _rows(batch):
+            starts = np.sort(starts)
+            gaps = np.diff(starts) > rules.window
+            firsts = np.maximum(starts[np.append(True, gaps)] - rules.window + 1, 0)
+            ends = starts[np.append(gaps, True)] + rules.seed_words + rules.window - 1
+            spans = np.column_stack((firsts, ends))[ends - firsts >= rules.min_words]
+            if len(spans):
+                yield doc_id, spans.tolist()
+
+    return _columns(regions(), 2)
+
+
+def _exact_repeats(
+    texts: DataFrame, regions: DataFrame, aligned: DataFrame, rules: PassageRules, work: Workspace
+) -> DataFrame:
+    """Passages for all runs of ``min_words`` repeated words that ``aligned`` does not cover."""
+
+    def match(runs: DataFrame, steps: Workspace) -> DataFrame:
+        uncut = runs.where("uncut").select("doc_id", "start", "run")
+        first = named(source_id="min(doc_id)", source_start="min_by(start, doc_id)", n="count(*)")
+        origins = runs.where("offered").groupBy("run").agg(*first).where("n > 1").drop("n")
+        origins = origins.join(hashed(uncut.select("run").distinct()), "run", "left_semi")
+        later = skew_join(uncut, steps.keep(origins), "run").where("doc_id > source_id")
+        return work.keep(later.drop("run"))
+
+    cuts = aligned.groupBy("doc_id").agg(*named(cuts="collect_list(array(start, end))"))
+    marked = texts.join(hashed(regions.join(hashed(cuts), "doc_id", "left")), "doc_id")
+    schema = "doc_id bigint, start int, run bigint, offered boolean, uncut boolean"
+    with Workspace(texts.sparkSession) as steps:
+        runs = steps.keep(map_slices(marked, partial(_hash_runs, rules=rules), schema))
+        turn = F.pmod("run", F.lit(rules.passes))
+        matched = [match(runs.where(turn == number), steps) for number in range(rules.passes)]
+    repeats = (
+        reduce(DataFrame.union, matched)
+        .groupBy("doc_id")
+        .agg(*named(runs="collect_list(struct(start, source_id, source_start))"))
+        .selectExpr("doc_id", "runs.start AS starts", "runs.source_id", "runs.source_start")
+    )
+    return map_slices(repeats, partial(_fuse_runs, rules=rules), _PASSAGES, "starts")
+
+
+def _hash_runs(batch: pa.RecordBatch, rules: PassageRules) -> Sequence:
+    """The hash of every run of ``min_words`` words within each text's ``regions``.
+
+    Its first occurrence in a text is ``offered`` as a source, whether it is cut there or not. It is
+    ``uncut`` if any of its words lies outside the text's ``cuts``.
+    """
+    words, offsets = hash_words(batch["text"])
+    text, position = expand(np.diff(offsets))
+    begins, stays = np.zeros(len(words), bool), np.ones(len(words), bool)
+    for number, (regions, cuts) in enumerate(_rows(batch.select(["regions", "cuts"]))):
+        base, limit = offsets[number : number + 2]
+        for start, end in regions:
+            count = max(min(end, limit - base) - start - rules.min_words + 1, 0)
+            begins[base + start : base + start + count] = True
+        for start, end in () if cuts is None else cuts:
+            stays[base + start : base + end] = False
+
+    runs, at = hash_grams(words, rules.min_words), np.flatnonzero(begins)
+    ranked = at[np.argsort(runs[at], kind="stable")]
+    offered = np.ones(len(words), bool)
+    offered[ranked[1:]] = (np.diff(runs[ranked]) != 0) | (np.diff(text[ranked]) != 0)
+    staying = offsets_of(stays)
+    uncut = staying[at + rules.min_words] > staying[at]
+    return batch["doc_id"].take(text[at]), position[at], runs[at].view(np.int64), offered[at], uncut
+
+
+def _fuse_runs(batch: pa.RecordBatch, rules: PassageRules) -> Sequence:
+    """Each document's repeated runs, fused into as few passages as cover all their words."""
+
+    def passages() -> Iterator[tuple]:
+        for doc_id, *columns in _rows(batch):
+            by_source = defaultdict(list)
+            for start, source_id, source_start in np.column_stack(columns).tolist():
+                by_source[source_id].append((start, source_start))
+            fused = sorted(
+                (match.start, match.end, source_id, match.source_start, match.source_end)
+                for source_id, runs in by_source.items()
+                for match in merge_seeds(runs, rules.min_words)
+            )
+            needed: list[tuple] = []
+            for start, end, *source in fused:
+                if not needed or end > needed[-1][1]:
+                    if len(needed) > 1 and start <= needed[-2][1]:
+                        needed.pop()
+                    needed.append((start, end, *source))
+            yield from ((doc_id, *passage, 1.0) for passage in needed)
+
+    return _columns(passages(), 7)
+
+
 def _cut_texts(batch: pa.RecordBatch) -> Sequence:
     def remainders() -> Iterator[tuple]:
         for doc_id, text, starts, ends in _rows(batch):

@@ -84,6 +84,23 @@ def test_the_number_of_passes_does_not_change_the_passages(spark, report):
         PassageRules(passes=0)
 
 
+def test_shorter_earlier_pieces_do_not_hide_an_exact_repeat(spark):
+    quoted, lines = words(60, "quoted"), [words(30, ("line", number)) for number in range(2)]
+    mosaic = words(50, "mosaic")
+    pieces = [quoted[:49], *lines * 3, *(mosaic[at : at + 20] for at in range(0, 35, 5))]
+    pieces += [["la"] * 49]
+    rows = [(number, around(number, *piece)) for number, piece in enumerate(pieces)]
+    expected = dict(rows)
+    passages = {100: quoted, 200: lines[0] + lines[1], 300: mosaic, 400: ["la"] * 55}
+    for first, passage in passages.items():
+        rows += [(number, around(number, *passage)) for number in range(first, first + 5)]
+        expected |= {number: around(number) for number in range(first + 1, first + 5)}
+        expected[first] = around(first, *passage)
+    found = {row.doc_id: row for row in report_passages(documents(spark, rows)).collect()}
+    assert [doc_id for doc_id, text in expected.items() if found[doc_id].text != text] == []
+    assert list(map(tuple, found[304].passages)) == [(60, 110, 300, 60, 110, 1.0)]
+
+
 def test_the_query_removes_what_a_search_for_every_long_repeat_finds(spark):
     folder = sample_folder("sf0.01")
     found = {row.doc_id: row.passages for row in substring_dedup(spark, folder).collect()}
@@ -97,7 +114,7 @@ def test_the_query_removes_what_a_search_for_every_long_repeat_finds(spark):
         assert not covered or not seen_short.isdisjoint(short)
         seen_long.update(long)
         seen_short.update(short)
-    assert removed >= 0.999 * repeated > 0
+    assert removed == repeated > 0
 
 
 def test_a_document_that_loses_every_word_goes_and_odd_ids_are_defined(spark):
