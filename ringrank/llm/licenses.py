@@ -1,9 +1,10 @@
 """Licence detection by the Dice coefficient over word bigrams, in DataFrame functions alone.
 
-A licence may be a whole file or one sentence of a long page, so every sentence, line and paragraph
-is compared as well as the whole text. Two sets of sizes ``a`` and ``b`` cannot reach a coefficient
-above ``2 * min(a, b) / (a + b)``. With ``a`` lowered to the number of bigrams that occur in any
-template at all, this bound rules out nearly every template before a set is intersected.
+A licence may be a whole file or one sentence of a long page, so every sentence, line, paragraph and
+run of neighbouring paragraphs is compared, up to the whole text. Two sets of sizes ``a`` and ``b``
+cannot reach a coefficient above ``2 * min(a, b) / (a + b)``. With ``a`` lowered to the number of
+bigrams that occur in any template at all, this bound rules out nearly every template before a set
+is intersected.
 
 The templates are constants of the plan, so the scan is one pass without a shuffle.
 """
@@ -21,7 +22,8 @@ from ringrank.llm.license_templates import TEMPLATES, Template
 from ringrank.sources.literals import literal_table
 
 # Where paragraphs, lines and sentences end. A line of only comment marks also ends a paragraph.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|[.!?]\s")
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_BREAKS = (r"\n", r"\n|[.!?]\s")
 
 
 def scan_licenses(
@@ -49,9 +51,11 @@ def scan_licenses(
     is_known = f"bigram -> bigram IN ({_longs({one for _, bigrams in sets for one in bigrams})})"
 
     splits = ", ".join(f"split(text, r'{pattern}')" for pattern in _BREAKS)
-    parts = f"array_distinct(concat(array(text), {splits}))"
+    parts = f"array_distinct(concat({splits}))"
     best = let("known", f"filter(own, {is_known})", _best_match(f"array({catalog})", min_dice))
     matches = f"array_compact(transform({parts}, part -> {let('own', _bigrams('part'), best)}))"
+    largest = max(len(bigrams) for _, bigrams in sets)
+    matches = f"concat({matches}, {_run_matches(best, is_known, largest, min_dice)})"
     worth_splitting = f"exists({_bigrams('text')}, {is_known})"
     found = docs.selectExpr("doc_id", "coalesce(text, '') AS text").select(
         "doc_id",
@@ -80,12 +84,48 @@ def _best_match(catalog: str, min_dice: float) -> str:
     return f"if({promising}, array_min({good}), NULL)"
 
 
+def _run_matches(best: str, is_known: str, largest: int, min_dice: float) -> str:
+    """SQL for the ``best`` match of every run of one or more neighbouring paragraphs of ``text``.
+
+    One pass carries the bigrams of the runs that end at the current paragraph. A run is let go once
+    it has too many bigrams, or too many unknown ones, for even the ``largest`` template, as further
+    text can only add to both. Equal sets are carried once, so repetitive texts take linear time.
+    """
+    paragraphs = f"transform(split(text, r'{_PARAGRAPH_BREAK}'), part -> {_words('part')})"
+    unknown = f"size(run) - size(filter(run, {is_known}))"
+    viable = f"""run -> {2 * largest} / ({largest} + size(run)) >= {min_dice}D
+        AND {2 * largest} / ({2 * largest} + {unknown}) >= {min_dice}D"""
+    longer = """transform(state.runs, run ->
+        array_union(array_append(added, xxhash64(state.last_word, words[0])), run))"""
+    runs = f"array_distinct(filter(array_append({longer}, added), {viable}))"
+    following = f"""struct(
+        element_at(words, -1) AS last_word,
+        runs AS runs,
+        array_union(state.matches, transform(runs, own -> {best})) AS matches)"""
+    initial = """struct(
+        '' AS last_word,
+        CAST(array() AS array<array<bigint>>) AS runs,
+        CAST(array() AS array<struct<negated_dice: double, license: int>>) AS matches)"""
+    return f"""aggregate(
+        filter({paragraphs}, words -> size(words) > 0),
+        {initial},
+        (state, words) -> {let("runs", let("added", _pairs("words"), runs), following)},
+        state -> array_compact(state.matches))"""
+
+
 def _bigrams(text: str) -> str:
     """SQL for the distinct pairs of neighbouring words in a text, as 64-bit hashes."""
+    return let("words", _words(text), _pairs("words"))
+
+
+def _words(text: str) -> str:
     spelled = f"replace(lower({text}), 'licenc', 'licens')"
-    words = rf"array_remove(split({spelled}, r'[^\p{{L}}\p{{N}}]+'), '')"
-    pairs = "transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i]))"
-    return let("words", words, f"if(size(words) > 1, array_distinct({pairs}), array())")
+    return rf"array_remove(split({spelled}, r'[^\p{{L}}\p{{N}}]+'), '')"
+
+
+def _pairs(words: str) -> str:
+    pairs = f"transform(sequence(1, size({words}) - 1), i -> xxhash64({words}[i - 1], {words}[i]))"
+    return f"if(size({words}) > 1, array_distinct({pairs}), array())"
 
 
 def _template_bigrams(

@@ -2,7 +2,7 @@
 
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -21,6 +21,8 @@ def bigrams(text):
 def brute_force(text, min_dice):
     breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"\n|[.!?]\s")
     parts = {text, *(part for pattern in breaks for part in re.split(pattern, text))}
+    paragraphs = re.split(breaks[0], text)
+    parts |= {" ".join(paragraphs[a:b]) for a, b in combinations(range(len(paragraphs) + 1), 2)}
     sets = [(name, bigrams(wording)) for name, wording in TEMPLATES]
     best = [
         min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in sets)
@@ -43,6 +45,21 @@ def test_pruning_loses_no_match(spark, min_dice):
     assert by_key(found, "doc_id", "license", "dice", "licenses") == expected
 
 
+@pytest.mark.parametrize("min_dice", [0.85, 0.5])
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark, min_dice):
+    bsd = next(wording for name, wording in TEMPLATES if name == "BSD-2-Clause")
+    usual = re.split(r"\s+(?=[12]\. |THIS SOFTWARE IS)", bsd)
+    assert len(usual) == 4
+    middles = [usual, textwrap.wrap(bsd, 70), ["Released", "under", "", "the MIT", "License"]]
+    middles += [[*usual[:2], prose(count, count), *usual[2:]] for count in range(44, 64, 2)]
+    middles += [["All rights reserved."] * 30]
+    texts = ["\n\n".join([prose(300, "above"), *middle, prose(300, "below")]) for middle in middles]
+    found = scan_licenses(documents(spark, enumerate(texts)), min_dice=min_dice)
+    found = by_key(found, "doc_id", "license", "dice", "licenses")
+    assert [found[number][:2] for number in range(3)] == [*[("BSD-2-Clause", 1)] * 2, ("MIT", 1)]
+    assert found == {number: brute_force(text, min_dice) for number, text in enumerate(texts)}
+
+
 def test_notices_are_found_in_comments_sentences_and_at_the_end_of_long_texts(spark):
     gpl = next(wording for name, wording in TEMPLATES if name == "GPL-3.0")
     header = textwrap.indent(textwrap.fill(" ".join(gpl.split()), 60), " * ")
