@@ -48,7 +48,9 @@ class PassageRules:
 
     Attributes:
         min_words: The least length of a passage.
-        min_identity: The least share of its words that equal those of the source.
+        min_identity: The least share of its words that equal those of the source. An edited copy
+            must also share seeds with it: with the default seeds, short passages under about 0.95
+            are increasingly missed, as is any without ``seed_words`` equal words in a row.
         max_edit: The most words in a row that may differ. Longer insertions are new text and stay.
         seed_words: Words per seed.
         window: Of this many neighbouring k-mers, at least one is a seed.
