@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.functions.clock import utc_clock, wall_time
@@ -19,6 +20,10 @@ from ringrank.operators.features import CHANNEL_GROUP
 # The calls of this last period are held out unless the caller says otherwise.
 DEFAULT_HOLDOUT = timedelta(days=90)
 
+# MLlib caches some 300 bytes per example, far more than Parquet holds, so tasks are sized by rows.
+TASK_ROWS_SETTING = "spark.ringrank.fitTaskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # MLlib refuses infinite inputs, which a broken coordinate would be.
 _FINITE_EXTREMES = {math.inf: 1e30, -math.inf: -1e30}
 
@@ -29,6 +34,23 @@ def holdout_flag(holdout_from: datetime | None) -> Column:
     return flag(F.col("date_call") >= wall_time(holdout_from)).alias("is_holdout")
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many examples one task of a fit may hold."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Materialized ``rows`` as they are, or dealt out evenly if a task has over ``task_rows``."""
+    spark = rows.sparkSession
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    size, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    if not size or most <= task_rows(spark):
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    # Dealing is only nearly even, so a tenth is left free.
+    return rows.repartition(cores * math.ceil(size / (0.9 * task_rows(spark) * cores)))
+
+
 class TrainingSet:
     """Materialized rows with a label, and the few figures about them that a fit needs.
 
@@ -57,13 +79,18 @@ class TrainingSet:
         """The log-odds of a 0/1 label, smoothed so as to be finite."""
         return math.log((self.label_sum + 1) / (self.size - self.label_sum + 1))
 
+    @cached_property
+    def _bounded_rows(self) -> DataFrame:
+        return in_bounded_tasks(self._rows)
+
     def for_mllib(self, numbers: Column, dummies: Sequence[str]) -> DataFrame:
         """``label``, and as the vector ``features`` the array ``numbers`` followed by ``dummies``.
 
         The dummies are sparse, so a row's size does not depend on how many there are.
         """
-        doubles = [name for name, kind in self._rows.dtypes if kind == "double"]
-        finite = self._rows.replace(_FINITE_EXTREMES, subset=doubles) if doubles else self._rows
+        rows = self._bounded_rows
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        finite = rows.replace(_FINITE_EXTREMES, subset=doubles) if doubles else rows
         own_dummy = f"'{DUMMY_PREFIX}' || {CHANNEL_GROUP}"
         rows = finite.select(
             *named(label=self._label, numbers=array_to_vector(numbers), dummy=own_dummy)

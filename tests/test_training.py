@@ -5,7 +5,9 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from ringrank import Sources, share_call_facts
 from ringrank.definitions import sql_definition
@@ -31,7 +33,7 @@ from ringrank.training.cc90 import (
     retrain_and_rescore_leads,
     train_cc90_model,
 )
-from ringrank.training.examples import TrainingSet
+from ringrank.training.examples import TASK_ROWS_SETTING, TrainingSet
 from ringrank.training.linear import fit_logistic
 from ringrank.training.outcomes import (
     train_closing_call_model,
@@ -176,6 +178,29 @@ def test_a_retrained_model_is_published_for_ordinary_scoring(spark, messy, tmp_p
     )
 
 
+@pytest.fixture
+def fitted_tasks(monkeypatch):
+    """For each fit of boosted trees, the number of examples in each of its tasks."""
+    fit, found = GBTClassifier.fit, []
+
+    def counting_fit(learner, examples):
+        tasks = examples.groupBy(F.spark_partition_id()).count().collect()
+        found.append([task["count"] for task in tasks])
+        return fit(learner, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counting_fit)
+    return found
+
+
+def test_retraining_deals_every_example_to_bounded_tasks(spark, messy, fitted_tasks):
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        retrain_and_rescore_leads(spark, messy, as_of=AS_OF, settings=SMALL_TREES)
+    last_year = "date_call BETWEEN '2023-02-01 12:00:00' AND '2024-02-01 12:00:00'"
+    examples = run_sql(f"FROM ({sql_definition('next_call_features')}) WHERE {last_year}", messy)
+    (tasks,) = fitted_tasks
+    assert max(tasks) <= 100 < sum(tasks) == examples.num_rows
+
+
 def test_a_constant_model_is_never_published(spark, example, tmp_path):
     with pytest.raises(SourceError, match="both outcomes"):
         retrain_and_rescore_leads(spark, example, "production", tmp_path, datetime(2030, 1, 1))
