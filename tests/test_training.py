@@ -244,6 +244,33 @@ def test_selection_finds_the_interaction_that_decides_the_outcome(spark):
     assert report[0].validation_log_loss < report[0].base_rate_log_loss / 2
 
 
+def test_large_fits_take_turns_and_reach_the_same_choice(spark, monkeypatch, fitted_tasks):
+    # Made-up calls that succeed more often the older the lead is.
+    make, size = np.random.default_rng(1), 250 * spark.sparkContext.defaultParallelism
+    calls = pd.DataFrame({name: make.integers(0, 10, size) for name in FEATURES})
+    calls["lead_source_roll_up"] = make.choice(["a", "b"], size)
+    calls["cc90"] = (make.integers(0, 10, size) < calls.lead_age).astype(int)
+    calls["month"] = [datetime(2023, month, 1).date() for month in make.integers(1, 5, size)]
+    examples = materialize(spark.createDataFrame(calls).coalesce(1))
+    candidates = [TreeSettings(trees=2, depth=depth, min_leaf_rows=20) for depth in (1, 2)]
+    together = choose_features_and_settings(examples, 2, candidates, shortlists=[])
+    fit, running, most = GBTClassifier.fit, [], []
+
+    def watched_fit(learner, rows):
+        running.append(learner)
+        fitted = fit(learner, rows)
+        most.append(len(running))
+        running.pop()
+        return fitted
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched_fit)
+    fitted_tasks.clear()
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        in_turns = choose_features_and_settings(examples, 2, candidates, shortlists=[])
+    assert most == [1] * 4 and max(map(max, fitted_tasks)) <= 100
+    assert_same_table(in_turns, together)
+
+
 def test_calibration_equals_the_max_min_formula(spark, messy):
     past = run_sql(sql_definition("past_call_scores"), messy).to_pandas()
     totals = past.groupby("score_final").cc90.agg(["sum", "size"])
