@@ -13,7 +13,7 @@ from ringrank.functions.calls import is_answered, is_countable, is_dialer, is_lo
 from ringrank.functions.clock import to_local_time
 from ringrank.functions.columns import flag, named
 from ringrank.functions.leads import is_active
-from ringrank.operators.joins import lookup, skew_join, without_copies
+from ringrank.operators.joins import lookup, one_to_many, without_copies
 from ringrank.sources.schemas import column_names
 from ringrank.sources.tables import Sources
 from ringrank.storage.scratch import materialize
@@ -198,18 +198,12 @@ def _dialer_code() -> Column:
 def expand_legs(sources: Sources) -> DataFrame:
     """Pair each originator row of a countable call with each of its dial rows."""
     rules = sources.rules
-    calls = call_headers(sources["calls"], rules).select("call_id", "call_type", "is_answered")
-    legs = calls
+    legs = call_headers(sources["calls"], rules).select("call_id", "call_type", "is_answered")
     for role, party in (("originators", "originator_id"), ("dials", "dialed_id")):
         side = sources[role].withColumnRenamed("v_call_log_id", "call_id")
         contacts = sources["contacts"].selectExpr(f"id AS {party}", f"id AS known_{party}")
-        # A row of nulls stands in for a missing side. That makes the join an inner one, in which
-        # a call with very many rows can be split on either side.
-        absent = calls.join(side.select("call_id").distinct(), "call_id", "left_anti")
-        padded = lookup(side, contacts, party, "left", spread_by="call_id").unionByName(
-            absent.select("call_id"), allowMissingColumns=True
-        )
-        legs = skew_join(legs, padded, "call_id")
+        with_contacts = lookup(side, contacts, party, "left", spread_by="call_id")
+        legs = one_to_many(legs, with_contacts, "call_id", basis=side)
     return legs.select(
         F.expr("* EXCEPT (is_answered, known_originator_id, known_dialed_id)"),
         *named(

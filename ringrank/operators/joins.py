@@ -59,6 +59,25 @@ def skew_join(
     return left.join(right, ["_join_key", *also_on], how).drop("_join_key")
 
 
+def one_to_many(rows: DataFrame, details: DataFrame, key: str, basis: DataFrame) -> DataFrame:
+    """A left join that can be split on either side, for ``details`` with very many rows per key.
+
+    A key that is frequent in the details is sure to match, so its rows take an inner join.
+
+    Args:
+        basis: A stored table with the same keys as ``details``, from which those keys are drawn.
+    """
+    hot = None if is_small(basis) else _hot_keys(basis, key)
+    if hot is None:
+        return skew_join(rows, details, key, "left")
+
+    def joined(choice: str, how: str) -> DataFrame:
+        sides = (side.join(hot, F.expr(f"{key} = _hot_key"), choice) for side in (rows, details))
+        return skew_join(*sides, key, how)
+
+    return joined("left_anti", "left").unionByName(joined("left_semi", "inner"))
+
+
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once, partitioned by it for a later join. Rows with one key must be equal.
 
