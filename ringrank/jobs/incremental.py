@@ -50,12 +50,16 @@ class CallFactStore:
             new_legs = self._legs.append(load, calls.summarize_legs(for_legs(arrivals)))
             ids = new_legs.select("call_id").union(arrivals["calls"].select("id"))
             with Scratch(self._spark) as scratch:
-                touched = scratch.keep(ids.distinct())
-                stored = self.facts.read(matching=touched)
+                if self.facts.revision:
+                    touched = scratch.keep(ids.distinct())
+                    stored = scratch.keep(self.facts.read(matching=touched))
+                    summaries = new_legs.union(self._legs.read(matching=touched, before=load))
+                else:
+                    stored, summaries = self.facts.read(), self._legs.read()
                 known = stored.select(*column_names(calls.HEADER_SCHEMA))
                 logged = calls.call_headers(arrivals["calls"], arrivals.rules, calls.CALL_DETAILS)
                 new = logged.select(*known.columns).join(known, "call_id", "left_anti")
-                legs = calls.merge_leg_summaries(self._legs.read(matching=touched))
+                legs = calls.merge_leg_summaries(summaries)
                 self.facts.merge(load, calls.collapse_legs(new.union(known), legs), stored)
         return self.facts.outcome_of(load)
 

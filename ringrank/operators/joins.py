@@ -16,6 +16,12 @@ _DRAWS_PER_HOT_KEY = 32
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
+# A sieve is a broadcast table of 64-bit words. About 2% of other keys pass it, more once it has
+# reached its greatest size, and half when it is full.
+_MOST_SIEVE_WORDS = 2**20
+_KEYS_PER_WORD = 6
+_KEYS_PER_FULL_WORD = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str = "*"
@@ -99,6 +105,29 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
 
 
+def worth_sifting(row_count: int, key_count: int) -> bool:
+    """Whether ``sift`` can be expected to keep enough rows out of a shuffle to pay for itself."""
+    return 0 < key_count <= min(row_count // 2, _MOST_SIEVE_WORDS * _KEYS_PER_FULL_WORD)
+
+
+def sift(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys``, and those that cannot, without shuffling either.
+
+    For keys that are too many to broadcast: only a Bloom filter of bounded size is.
+
+    Args:
+        key_count: About how many keys there are. It only sets the size of the filter.
+    """
+    names = ", ".join(keys.columns)
+    word = f"pmod(xxhash64({names}), {min(key_count // _KEYS_PER_WORD + 1, _MOST_SIEVE_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({names}), {at}) & 63)" for at in (0, 6, 12))
+    # Equal values have equal hashes only if they have one type.
+    alike = keys.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    sieve = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND ({bits} | _bits) = _bits")
+    return tuple(rows.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The most frequent keys, null included, with their numbers of salts; None if there is none."""
     spark = rows.sparkSession

@@ -23,10 +23,15 @@ _RANGES_PER_FILTER = 64
 
 def key_ranges(keys: DataFrame) -> list[Range]:
     """Sorted, tight ranges that cover the one whole-number column of ``keys``."""
+    return ranges_and_count(keys)[0]
+
+
+def ranges_and_count(keys: DataFrame) -> tuple[list[Range], int]:
+    """``key_ranges``, and from the same pass the number of keys, repeats included."""
     unit = f"pow(2, greatest(ceil(log2(abs(double(key)))) - {_LEADING_BITS}, 0))"
     cells = keys.toDF("key").dropna().groupBy(*named(cell=f"floor(key / {unit}) * {unit}"))
-    found = cells.agg(*named(low="min(key)", high="max(key)")).collect()
-    return sorted((cell.low, cell.high) for cell in found)
+    found = cells.agg(*named(low="min(key)", high="max(key)", n="count(*)")).collect()
+    return sorted((cell.low, cell.high) for cell in found), sum(cell.n for cell in found)
 
 
 def within(column: str, ranges: Sequence[Range]) -> str:

@@ -8,10 +8,10 @@
     <table>/_loads/load=<name>           the revision of an earlier load
 
 A load costs as much as its own rows, not as the table. It writes only those rows, in key order.
-To look keys up it opens only the files whose range holds one, and skips pages within them. When
-folders become many, the newest are merged with those of about their size, so a row is rewritten a
-logarithmic number of times. Merged folders are left in place, and nothing is ever listed but the
-folders in force.
+To look keys up it opens only the files whose range holds one, skips pages within them, and sifts
+out most other rows before any shuffle. When folders become many, the newest are merged with those
+of about their size, so a row is rewritten a logarithmic number of times. Merged folders are left in
+place, and nothing is ever listed but the folders in force.
 
 A table has one writer at a time, and any number of readers.
 """
@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.operators.joins import lookup
-from ringrank.operators.narrowing import Range, key_ranges, within
+from ringrank.operators.joins import lookup, sift, worth_sifting
+from ringrank.operators.narrowing import Range, ranges_and_count, within
+from ringrank.operators.sizing import is_small
 from ringrank.sources.literals import literal_table
 from ringrank.sources.schemas import column_names, column_types
 from ringrank.storage.files import Folder
@@ -69,6 +70,8 @@ class _LoadLog(ABC):
         self._ordered_by = ordered_by = ordered_by or column_names(schema)[0]
         is_number = column_types(schema)[ordered_by] == "bigint"
         self._position = ordered_by if is_number else f"xxhash64({ordered_by})"
+        # The stored column that holds the position. A number is its own.
+        self._at = ordered_by if is_number else "_at"
 
     @property
     def revision(self) -> int:
@@ -104,11 +107,13 @@ class _LoadLog(ABC):
 
     def _write(self, rows: DataFrame) -> _Part:
         folder = uuid.uuid4().hex
-        rows = rows.selectExpr(*column_names(self._schema), "_revision", f"{self._position} AS _at")
+        rows = rows.selectExpr(*column_names(self._schema), "_revision")
+        rows = rows.withColumn(self._at, F.expr(self._position))
         # The hash lets the rows of a hot key spread over several files.
-        rows.orderBy("_at", F.hash(*rows.columns)).write.parquet(self._folder / folder)
-        files = self._open([folder]).groupBy("_metadata.file_name")
-        files = files.agg(*named(low="min(_at)", high="max(_at)", n="count(*)")).collect()
+        ordered = rows.orderBy(self._at, F.hash(*rows.columns))
+        ordered.write.parquet(self._folder / folder, compression="zstd")
+        extent = named(low=f"min({self._at})", high=f"max({self._at})", n="count(*)")
+        files = self._open([folder]).groupBy("_metadata.file_name").agg(*extent).collect()
         self._folder.create(f"{folder}/_files.json", json.dumps([file[:3] for file in files]))
         return _Part(folder, sum(file.n for file in files))
 
@@ -122,17 +127,21 @@ class _LoadLog(ABC):
         state = self._journal.read(None if revision is None else revision - 1)
         return [_Part(*part) for part in state.get("parts", ())]
 
+    def _part_of(self, load: str) -> _Part:
+        return _Part(*self._journal.read(self._revision_of(load))["own"])
+
     def _rows_of(self, load: str) -> DataFrame:
-        own = _Part(*self._journal.read(self._revision_of(load))["own"])
-        return self._scan([own]).drop("_revision")
+        return self._scan([self._part_of(load)]).drop("_revision")
 
     def _scan(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
         if matching is None or not parts:
             return self._open([part.folder for part in parts]).drop("_at")
         keys = matching.select(self._ordered_by)
-        ranges = key_ranges(keys.selectExpr(self._position))
+        ranges, key_count = ranges_and_count(keys.selectExpr(self._position))
         files = [name for part in parts for name in self._files_within(part, ranges)]
-        rows = self._open(files).where(within("_at", ranges)).drop("_at")
+        rows = self._open(files).where(within(self._at, ranges)).drop("_at")
+        if _needs_sifting(rows, parts, keys, key_count):
+            rows, _ = sift(rows, keys, key_count)
         return lookup(rows, keys.distinct(), self._ordered_by)
 
     def _files_within(self, part: _Part, ranges: Sequence[Range]) -> list[str]:
@@ -158,9 +167,9 @@ class AppendTable(_LoadLog):
         """Store ``rows`` unless the load was completed before, and return its stored rows."""
         return self._apply(load, rows)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of all completed loads, or those whose ``ordered_by`` is in ``matching``."""
-        return self._scan(self._parts(), matching).drop("_revision")
+    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """The rows of all completed loads. The arguments are those of ``KeyedTable.read``."""
+        return self._scan(self._parts(before), matching).drop("_revision")
 
     def _merged(self, parts: Sequence[_Part], are_all: bool) -> DataFrame:
         return self._scan(parts)
@@ -224,7 +233,13 @@ class KeyedTable(_LoadLog):
     def outcome_of(self, load: str, otherwise: str = "unchanged") -> DataFrame:
         """The table just after a load, with what the load did to each row in ``merge_action``."""
         changes = self._rows_of(load)
-        untouched = self.read(before=load).join(changes, self._key, "left_anti")
+        earlier, keys = self.read(before=load), changes.select(*self._key)
+        key_count = self._part_of(load).rows
+        if _needs_sifting(earlier, self._parts(load), keys, key_count):
+            doubtful, others = sift(earlier, keys, key_count)
+            untouched = others.unionByName(doubtful.join(keys, self._key, "left_anti"))
+        else:
+            untouched = earlier.join(keys, self._key, "left_anti")
         kept = changes.where(f"{ACTION} != '{DELETED}'")
         return kept.unionByName(_with_action(untouched, otherwise))
 
@@ -241,6 +256,12 @@ class KeyedTable(_LoadLog):
         return self._newest(parts).where(f"{ACTION} != '{DELETED}'" if are_all else "true")
 
 
+def _needs_sifting(rows: DataFrame, parts: Sequence[_Part], keys: DataFrame, count: int) -> bool:
+    """Whether joining the ``rows`` of ``parts`` with ``count`` keys would shuffle many in vain."""
+    stored = sum(part.rows for part in parts)
+    return worth_sifting(stored, count) and not is_small(keys) and not is_small(rows)
+
+
 def _marker(load: str) -> str:
     return f"_loads/load={quote(load, safe='')}"
 
