@@ -201,6 +201,13 @@ def test_retraining_deals_every_example_to_bounded_tasks(spark, messy, fitted_ta
     assert max(tasks) <= 100 < sum(tasks) == examples.num_rows
 
 
+def test_training_deals_every_earlier_call_to_bounded_tasks(spark, messy, fitted_tasks):
+    with session_settings(spark, {TASK_ROWS_SETTING: "50"}):
+        predictions = dated(train_cc90_model)(spark, messy, settings=SMALL_TREES)
+    (tasks,) = fitted_tasks
+    assert max(tasks) <= 50 < sum(tasks) == predictions.where("is_holdout = 0").count()
+
+
 def test_a_constant_model_is_never_published(spark, example, tmp_path):
     with pytest.raises(SourceError, match="both outcomes"):
         retrain_and_rescore_leads(spark, example, "production", tmp_path, datetime(2030, 1, 1))
