@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from ringrank.functions.columns import named
-from ringrank.operators.joins import prefilter
+from ringrank.operators.joins import prefilter, sift, worth_sifting
 from ringrank.operators.sizing import is_small
 from ringrank.sources.schemas import TABLES
 from ringrank.sources.tables import Sources
@@ -49,16 +49,20 @@ def within(column: str, ranges: Sequence[Range]) -> str:
 def narrowed(sources: Sources, ids: DataFrame, *roles: str) -> Sources:
     """The sources, with the named tables cut down as far as is cheap to the rows about ``ids``.
 
-    A table that is stored in id order is then mostly skipped. Other rows may remain, so this is
-    only for tables that are joined on those ids afterwards.
+    A table that is stored in id order is mostly skipped if the ids cluster, and sifted if they are
+    many. Other rows may remain, so this is only for tables that are joined on those ids afterwards.
     """
     large = {role: table for role in roles if not is_small(table := sources[role])}
     if not large:
         return sources
-    ranges, tables = key_ranges(ids), {}
+    (ranges, id_count), tables = ranges_and_count(ids), {}
     for role, table in large.items():
         key = TABLES[role].key
-        tables[role] = prefilter(table.where(within(key, ranges)), ids.toDF(key))
+        rows, keys = table.where(within(key, ranges)), ids.toDF(key)
+        if id_count and not is_small(keys) and worth_sifting(table.count(), id_count):
+            tables[role], _ = sift(rows, keys, id_count)
+        else:
+            tables[role] = prefilter(rows, keys)
     return sources.replace(**tables)
 
 

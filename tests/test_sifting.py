@@ -2,7 +2,9 @@
 
 import uuid
 
+from ringrank import Sources
 from ringrank.operators.joins import sift
+from ringrank.operators.narrowing import narrowed
 from ringrank.storage.tables import KeyedTable
 from tests.support import by_key, session_settings
 
@@ -51,3 +53,11 @@ def test_a_scattered_merge_is_applied_and_read_back_without_shuffling_the_table(
         20_000: ("new", "inserted"),
     }
     assert 0 < shuffled < 10_000
+
+
+def test_legs_are_narrowed_to_scattered_calls_that_are_too_many_to_broadcast(spark):
+    sources = Sources(spark).replace(dials=spark.range(20_000).toDF("v_call_log_id"))
+    with session_settings(spark, NO_BROADCASTS):
+        legs = narrowed(sources, spark.range(0, 20_000, 20), "dials")["dials"].collect()
+    assert set(range(0, 20_000, 20)) <= {leg.v_call_log_id for leg in legs}
+    assert len(legs) < 2000
