@@ -19,6 +19,8 @@ Range = tuple[int, int]
 _LEADING_BITS = 10
 # A scan tests every row against its filter, so the nearest ranges are joined down to this many.
 _RANGES_PER_FILTER = 64
+# Each range also costs time per file, which a gap under this share of all ranges cannot win back.
+_LEAST_GAP_SHARE = 1 / 256
 
 
 def key_ranges(keys: DataFrame) -> list[Range]:
@@ -34,6 +36,16 @@ def ranges_and_count(keys: DataFrame) -> tuple[list[Range], int]:
     return sorted((cell.low, cell.high) for cell in found), sum(cell.n for cell in found)
 
 
+def bridged(ranges: Sequence[Range]) -> list[Range]:
+    """The sorted ``ranges``, joined across the gaps that are too slight to be worth skipping."""
+    least_gap = _LEAST_GAP_SHARE * sum(high - low for low, high in ranges)
+    joined: list[Range] = []
+    for low, high in ranges:
+        is_near = joined and low - joined[-1][1] < least_gap
+        joined.append((joined.pop()[0] if is_near else low, high))
+    return joined
+
+
 def within(column: str, ranges: Sequence[Range]) -> str:
     """A SQL filter that passes at least the sorted ``ranges``, and that reaches a Parquet scan."""
     if not ranges:
@@ -58,7 +70,7 @@ def narrowed(sources: Sources, ids: DataFrame, *roles: str) -> Sources:
     (ranges, id_count), tables = ranges_and_count(ids), {}
     for role, table in large.items():
         key = TABLES[role].key
-        rows, keys = table.where(within(key, ranges)), ids.toDF(key)
+        rows, keys = table.where(within(key, bridged(ranges))), ids.toDF(key)
         if id_count and not is_small(keys) and worth_sifting(table.count(), id_count):
             tables[role], _ = sift(rows, keys, id_count)
         else:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
 from ringrank.operators.joins import lookup, sift, worth_sifting
-from ringrank.operators.narrowing import Range, ranges_and_count, within
+from ringrank.operators.narrowing import Range, bridged, ranges_and_count, within
 from ringrank.operators.sizing import is_small
 from ringrank.sources.literals import literal_table
 from ringrank.sources.schemas import column_names, column_types
@@ -139,7 +139,7 @@ class _LoadLog(ABC):
         keys = matching.select(self._ordered_by)
         ranges, key_count = ranges_and_count(keys.selectExpr(self._position))
         files = [name for part in parts for name in self._files_within(part, ranges)]
-        rows = self._open(files).where(within(self._at, ranges)).drop("_at")
+        rows = self._open(files).where(within(self._at, bridged(ranges))).drop("_at")
         if _needs_sifting(rows, parts, keys, key_count):
             rows, _ = sift(rows, keys, key_count)
         return lookup(rows, keys.distinct(), self._ordered_by)

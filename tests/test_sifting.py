@@ -61,3 +61,13 @@ def test_legs_are_narrowed_to_scattered_calls_that_are_too_many_to_broadcast(spa
         legs = narrowed(sources, spark.range(0, 20_000, 20), "dials")["dials"].collect()
     assert set(range(0, 20_000, 20)) <= {leg.v_call_log_id for leg in legs}
     assert len(legs) < 2000
+
+
+def test_a_narrowing_filter_keeps_wide_gaps_and_closes_slight_ones(spark):
+    sources = Sources(spark).replace(contacts=spark.range(200_000))
+    ids = spark.range(5, 6).union(spark.range(100_000, 150_000))
+    with session_settings(spark, NO_BROADCASTS):
+        contacts = narrowed(sources, ids, "contacts")["contacts"]
+    plan = contacts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(">=") == 2
+    assert ids.subtract(contacts).isEmpty() and contacts.count() == 50_001
