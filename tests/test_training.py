@@ -33,7 +33,7 @@ from ringrank.training.cc90 import (
     retrain_and_rescore_leads,
     train_cc90_model,
 )
-from ringrank.training.examples import TASK_ROWS_SETTING, TrainingSet
+from ringrank.training.examples import TASK_BYTES_SETTING, TASK_ROWS_SETTING, TrainingSet
 from ringrank.training.linear import fit_logistic
 from ringrank.training.outcomes import (
     train_closing_call_model,
@@ -208,6 +208,27 @@ def test_training_deals_every_earlier_call_to_bounded_tasks(spark, messy, fitted
     assert max(tasks) <= 50 < sum(tasks) == predictions.where("is_holdout = 0").count()
 
 
+def test_tree_tasks_stay_small_however_many_channel_groups_there_are(spark, fitted_tasks):
+    rows = spark.range(40_000, numPartitions=1).selectExpr(
+        "string(id % 500) AS lead_source_roll_up", "int(id % 500 = 0) AS cc90"
+    )
+    stump = TreeSettings(trees=1, depth=1, min_leaf_rows=5)
+    model = fit_tree_model(TrainingSet(rows, "cc90"), "wide", ["lead_source_roll_up"], stump)
+    (tasks,) = fitted_tasks
+    bin_bytes, reads = 500 * 4, 3
+    assert max(tasks) * bin_bytes * reads <= 64 * 2**20 and sum(tasks) == 40_000
+    assert predict(rows, model).where("int(probability > 0.5) != cc90").isEmpty()
+
+
+def test_tasks_sized_by_bytes_give_the_same_predictions(spark, messy, fitted_tasks):
+    whole = dated(train_cc90_model)(spark, messy, settings=SMALL_TREES)
+    with session_settings(spark, {TASK_BYTES_SETTING: "20000"}):
+        dealt = dated(train_cc90_model)(spark, messy, settings=SMALL_TREES)
+    before, after = fitted_tasks
+    assert max(after) <= 50 < max(before) and sum(after) == sum(before)
+    assert_same_table(dealt, whole)
+
+
 def test_a_constant_model_is_never_published(spark, example, tmp_path):
     with pytest.raises(SourceError, match="both outcomes"):
         retrain_and_rescore_leads(spark, example, "production", tmp_path, datetime(2030, 1, 1))
